@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.ranking import aggregate_with_median
 from hearthmart.plans import ZIP_YEAR
-from hearthmart.plans.facts import ALL_SOURCES, PRICES, positive_prices, read_facts, read_sources, yearly_facts
+from hearthmart.plans.facts import (
+    ALL_SOURCES,
+    PRICES,
+    positive_prices,
+    read_facts,
+    read_sources,
+    yearly_facts,
+    yearly_tables,
+)
 from hearthmart.plans.postal import zip_dimension
 
 
@@ -36,7 +44,8 @@ def regional_figures(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 def region_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the fact table up to county, metro, state and nation without counting a ZIP twice."""
     sources = read_sources(spark, data_dir, ALL_SOURCES)
-    return regional_figures(yearly_facts(sources), zip_dimension(sources["postal_codes"], sources["home_values"]))
+    dimension = zip_dimension(sources["postal_codes"], sources["home_values"])
+    return regional_figures(yearly_facts(yearly_tables(sources)), dimension)
 
 
 def growth_ratios(facts: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Comparisons of computed doubles, whose last bits depend on the order of summation."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,13 +13,13 @@ def differs(old: Column, new: Column, tolerance: float = 1e-9) -> Column:
     return ~(old.eqNullSafe(new) | F.coalesce(close & finite_gap, F.lit(False)))
 
 
-def relative_cells(columns: list[str], width: float, shift: float) -> Column:
-    """The columns' cells on a grid whose lines lie a factor ``1 + width`` apart, moved by ``shift`` cells.
+def coarse_values(columns: Sequence[str], scale: float) -> Column:
+    """The columns times ``scale``, each rounded to 33 significant bits, or about ten digits. Null becomes NaN.
 
-    Zero, null and each sign have cells of their own.
+    Rounding is by Veltkamp's splitting, which needs neither logarithms nor text.
     """
     values = ", ".join(f"`{name}`" for name in columns)
-    # The logarithm of a finite double lies within ±750.
-    magnitude = f"floor((least(ln(abs(x)), 750D) + 750D) / {width}D + {shift}D)"
-    cell = f"CASE WHEN x = 0 THEN 0L WHEN x > 0 THEN {magnitude} WHEN x < 0 THEN -{magnitude} END"
-    return F.expr(f"transform(array({values}), x -> {cell})")
+    scaled = f"x * {scale}D"
+    shifted = f"{scaled} * {2**20 + 1}D"
+    rounded = f"nanvl({shifted} - ({shifted} - {scaled}), x)"
+    return F.expr(f"transform(array({values}), x -> coalesce({rounded}, double('NaN')))")

@@ -21,7 +21,7 @@ def region_zip(label: Column | str) -> Column:
 
     One anchored match takes half the time of splitting, trimming and then checking the field.
     """
-    return _captured_number(label, rf"(?s)\A(?>.*?: ){_ZIP}(?:: |\z)")
+    return _captured_number(label, rf"(?s)\A[^:]*+(?>.*?: ){_ZIP}(?:: |\z)")
 
 
 def iso_date(text: Column | str) -> Column:

@@ -3,24 +3,26 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.columns import double_columns
 from hearthmart.operators.joins import union_all
-from hearthmart.plans.appraisals import APPRAISAL_SOURCES, yearly_appraisals
-from hearthmart.plans.facts import ALL_SOURCES, FACT_TABLE, Sources, malformed_rows, read_sources, yearly_facts
-from hearthmart.plans.postal import DIMENSION_TABLE, zip_dimension
+from hearthmart.plans import ZIP_YEAR
+from hearthmart.plans.appraisals import APPRAISAL_TABLE
+from hearthmart.plans.facts import ALL_SOURCES, FACT_TABLE, Sources, checked_yearly_tables, read_sources, yearly_facts
+from hearthmart.plans.postal import DIMENSION_TABLE, checked_dimension
 from hearthmart.runtime.concurrency import run_together
 from hearthmart.sinks.run import Run
 from hearthmart.sinks.snapshots import SnapshotTable
 from hearthmart.sinks.warehouse import FolderWarehouse, Warehouse, load_snapshots
 
-APPRAISAL_TABLE = "zip_uad_table"
-
 BUILT_TABLES = (APPRAISAL_TABLE, FACT_TABLE, DIMENSION_TABLE)
 PUBLISHED_TABLES = (DIMENSION_TABLE, APPRAISAL_TABLE)
 LOADED_TABLES = (DIMENSION_TABLE, FACT_TABLE)
 
+_UNIQUE_KEYS = {APPRAISAL_TABLE: ZIP_YEAR, FACT_TABLE: ZIP_YEAR}
+
 
 class Job:
     """A run together with its destinations.
@@ -47,22 +49,16 @@ class Job:
         self._copies: dict[str, SnapshotTable] = {}
 
     def execute(self, sources: Sources) -> None:
-        """Build and deliver all tables. The fact table reads the appraisals from their snapshot."""
+        """Build all tables, then take each through its destinations independently of the others."""
         run = self.run
+        tables = {} if all(map(run.has, BUILT_TABLES)) else build_tables(sources, run)
 
-        def build_dimension() -> None:
-            run.save(DIMENSION_TABLE, zip_dimension(sources["postal_codes"], sources["home_values"]))
-            self._deliver(DIMENSION_TABLE)
-
-        def build_facts(appraisals: DataFrame) -> None:
-            run.save(FACT_TABLE, yearly_facts(sources, appraisals))
-            self._deliver(FACT_TABLE)
+        def store(name: str) -> None:
+            if tables:
+                run.save(name, tables[name])
+            self._deliver(name)
 
-        def build_prices() -> None:
-            appraisals = save_appraisals(sources, run)
-            run_together(run.spark, partial(build_facts, appraisals), partial(self._deliver, APPRAISAL_TABLE))
-
-        run.screen(malformed_rows(sources), build_prices, build_dimension)
+        run_together(run.spark, *(partial(store, name) for name in BUILT_TABLES))
 
     def summary(self) -> DataFrame:
         """Control totals of every table in every destination, measured on what ``execute`` left there."""
@@ -85,16 +81,22 @@ class Job:
         if name in self.published_tables:
             steps.append(partial(self._publish, table))
         if name in self.loaded_tables:
-            steps.append(partial(load_snapshots, table, self.warehouse, self.run.label))
+            key = _UNIQUE_KEYS.get(name, ())
+            steps.append(partial(load_snapshots, table, self.warehouse, self.run.label, unique_key=key))
         run_together(self.run.spark, *steps)
 
     def _publish(self, table: SnapshotTable) -> None:
         self._copies[table.name] = table.publish(self.bucket)
 
 
-def save_appraisals(sources: Sources, run: Run) -> DataFrame:
-    """The job's first stage: store the appraisal figures per ZIP and year."""
-    return run.save(APPRAISAL_TABLE, yearly_appraisals(*(sources[name] for name in APPRAISAL_SOURCES)))
+def build_tables(sources: Sources, run: Run) -> dict[str, DataFrame]:
+    """The three tables, ready to be saved. The appraisal figures are computed once, for both tables that hold them."""
+    yearly, dimension = run_together(
+        run.spark,
+        lambda: checked_yearly_tables(sources, run),
+        lambda: checked_dimension(sources["postal_codes"], sources["home_values"], run),
+    )
+    return {APPRAISAL_TABLE: yearly["appraisals"], FACT_TABLE: yearly_facts(yearly), DIMENSION_TABLE: dimension}
 
 
 def full_job(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
@@ -105,10 +107,12 @@ def full_job(spark: SparkSession, data_dir: str, job: Job | None = None) -> Data
 
 
 def _row_figures(rows: DataFrame, destination: str, name: str) -> DataFrame:
-    return rows.selectExpr(
+    doubles = double_columns(rows)
+    filled_others = " + ".join(f"int(`{column}` IS NOT NULL)" for column in rows.columns if column not in doubles)
+    return rows.withColumn("_values", F.array_compact(F.array(*doubles))).selectExpr(
         f"'{destination}' AS destination",
         f"'{name}' AS table_name",
         "zip",
-        " + ".join(f"int(`{column}` IS NOT NULL)" for column in rows.columns) + " AS cells",
-        " + ".join(f"coalesce(`{column}`, 0D)" for column in double_columns(rows)) + " AS value",
+        f"size(_values) + {filled_others} AS cells",
+        "aggregate(_values, 0D, (total, value) -> total + value) AS value",
     )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmart.jobs.build import Job, save_appraisals
-from hearthmart.plans.appraisals import APPRAISAL_SOURCES
-from hearthmart.plans.facts import ALL_SOURCES, FACT_TABLE, malformed_rows
+from hearthmart.jobs.build import Job
+from hearthmart.plans.appraisals import APPRAISAL_SOURCES, APPRAISAL_TABLE, checked_yearly_appraisals
+from hearthmart.plans.facts import ALL_SOURCES, FACT_TABLE
 from hearthmart.plans.home_values import SERIES_NAMES
 from hearthmart.runtime.concurrency import run_together
 from hearthmart.runtime.workspace import stage
@@ -43,8 +43,7 @@ def appraisal_job(spark: SparkSession, data_dir: str, run: Run | None = None) ->
     run = run or Run(spark)
     files = read_table(spark, data_dir, "landed_files").where(F.col("feed").isin(*APPRAISAL_SOURCES))
     sources = landed_sources(files, run, APPRAISAL_SOURCES)
-    [saved] = run.screen(malformed_rows(sources), lambda: save_appraisals(sources, run))
-    return saved
+    return run.save(APPRAISAL_TABLE, checked_yearly_appraisals(*sources.values(), run))
 
 
 def full_job_from_files(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
@@ -53,4 +52,4 @@ def full_job_from_files(spark: SparkSession, data_dir: str, job: Job | None = No
     job.execute(landed_sources(read_table(spark, data_dir, "landed_files"), job.run))
     if FACT_TABLE in job.loaded_tables:
         return job.warehouse.read(FACT_TABLE)
-    return job.run.table(FACT_TABLE).read(job.run.label)
+    return job.run.read(FACT_TABLE)

@@ -15,6 +15,10 @@ class Measure:
     source: str
     is_mean: bool
 
+    @property
+    def sql(self) -> str:
+        return f"avg({self.source})" if self.is_mean else f"coalesce(sum({self.source}), 0D)"
+
     @property
     def sum_column(self) -> str:
         return f"{self.name}__sum"
@@ -41,8 +45,7 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFr
 
 def roll_up(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """One row per combination of non-null ``keys``, with the measures."""
-    columns = {m.name: f"avg({m.source})" if m.is_mean else f"coalesce(sum({m.source}), 0D)" for m in measures}
-    return aggregate(with_keys(rows, keys), keys, **columns)
+    return aggregate(with_keys(rows, keys), keys, **{m.name: m.sql for m in measures})
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:

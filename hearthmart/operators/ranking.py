@@ -23,7 +23,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     )
 
 
-def aggregate_with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, **others: str) -> DataFrame:
+def aggregate_with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, /, **others: str) -> DataFrame:
     """Per group, the SQL aggregates ``others`` and the exact median of the non-null ``value``."""
     staged = stage(rows)
     return Groups(staged.rows, keys, row_count=staged.count).transform(

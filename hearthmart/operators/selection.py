@@ -1,19 +1,20 @@
 """Choose rows by their order within a key, without ever bringing a whole group together."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmart.functions.numbers import relative_cells
+from hearthmart.functions.numbers import coarse_values
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.columns import double_columns
 from hearthmart.runtime.workspace import stage
 
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp"}
 
-# Far above the error of summing in another order, and far below any real change of a figure.
-NOISE_WIDTH = 1e-10
+# Irrational, so that no simple fraction sits on a rounding boundary and the two sets of boundaries are unrelated.
+_ROUNDING_SCALES = (1 / math.pi, 1 / math.e)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -51,16 +52,18 @@ def drop_last_per_key(rows: DataFrame, keys: Sequence[str], position: str) -> Da
 def distinct_up_to_noise(rows: DataFrame, compared: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of rows that agree in the ``compared`` columns, keep the first by ``order``; doubles may differ by noise.
 
-    Doubles are compared by their cell on a fine grid. Two nearly equal values can fall on either side of a grid
-    line, so the survivors are compared once more on a grid that is moved by half a cell.
+    Doubles are compared by a 128-bit hash of their first ten digits. Two nearly equal values can still be rounded
+    apart, so the survivors are compared once more with other rounding boundaries.
     """
     noisy = [name for name in double_columns(rows) if name in compared]
     exact = [name for name in compared if name not in noisy]
     if not noisy:
         return first_per_key(rows, exact, order)
-    for shift in (0.25, 0.75):
-        placed = rows.withColumn("_cells", relative_cells(noisy, NOISE_WIDTH, shift))
-        rows = first_per_key(placed, [*exact, "_cells"], order).drop("_cells")
+    for scale in _ROUNDING_SCALES:
+        hashed = rows.withColumn("_coarse", coarse_values(noisy, scale)).selectExpr(
+            "* EXCEPT (_coarse)", "xxhash64(1, _coarse) AS _high", "xxhash64(2, _coarse) AS _low"
+        )
+        rows = first_per_key(hashed, ["_high", "_low", *exact], order).drop("_high", "_low")
     return rows
 
 

@@ -1,14 +1,35 @@
-"""Row-level checks."""
+"""Find the rows that a job cannot use."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmart.operators.aggregates import Measure, aggregate, with_keys
+from hearthmart.operators.columns import compute_once, nan_to_null
+from hearthmart.runtime.workspace import stage
+
 
 def failing_rows(rows: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
     """The whole rows for which a condition holds, with the names of all that do in ``malformed_columns``."""
     names = F.array_compact(F.array(*(F.when(fails, name) for name, fails in failures.items())))
-    return rows.where(reduce(or_, failures.values())).withColumn("malformed_columns", names)
+    failing = compute_once(rows, _fails=reduce(or_, failures.values())).where("_fails").drop("_fails")
+    return failing.withColumn("malformed_columns", names)
+
+
+def roll_up_keeping_rest(
+    raw: DataFrame, keys: Mapping[str, Column], measures: Sequence[Measure]
+) -> tuple[DataFrame, DataFrame]:
+    """Roll ``raw`` up by the computed ``keys``; also return, unchanged, the rows for which a key is null.
+
+    Both results come from one scan. A row without keys passes through the aggregation as a group of its own,
+    together with its copies in the same input partition.
+    """
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+    whole_row = f"struct({', '.join(f'`{name}`' for name in raw.columns)}, spark_partition_id() AS _partition)"
+    rows = nan_to_null(raw.withColumns(dict(keys)).selectExpr("*", f"if({keyless}, {whole_row}, NULL) AS _rest"))
+    groups = stage(aggregate(rows, [*keys, "_rest"], _copies="count(*)", **{m.name: m.sql for m in measures})).rows
+    rest = groups.where(keyless).selectExpr("inline(array_repeat(_rest, int(_copies)))").drop("_partition")
+    return with_keys(groups, list(keys)).drop("_rest", "_copies"), rest

@@ -17,9 +17,12 @@ from hearthmart.operators.aggregates import (
 from hearthmart.operators.selection import first_per_key
 from hearthmart.operators.validation import failing_rows
 from hearthmart.plans import ZIP_YEAR
+from hearthmart.runtime.concurrency import run_together
+from hearthmart.runtime.workspace import stage
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import read_tables
 
+APPRAISAL_TABLE = "zip_uad_table"
 APPRAISAL_SOURCES = ("appraisals", "tract_map", "tract_zip")
 
 # The published series, and the column that each becomes.
@@ -78,8 +81,16 @@ def yearly_appraisals(raw: DataFrame, tract_map: DataFrame, tract_zip: DataFrame
     return finish_appraisals(zip_totals(appraisal_rows(raw), tract_zips(tract_map, tract_zip)))
 
 
+def checked_yearly_appraisals(raw: DataFrame, tract_map: DataFrame, tract_zip: DataFrame, run: Run) -> DataFrame:
+    """Compute ``yearly_appraisals``, and meanwhile reject the map rows that lead an appraised tract nowhere."""
+    yearly, _ = run_together(
+        run.spark,
+        lambda: stage(yearly_appraisals(raw, tract_map, tract_zip)),
+        lambda: run.reject("tract_map", dead_end_tracts(raw, tract_map)),
+    )
+    return yearly.rows
+
+
 def appraisal_zip_year(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Appraisal counts and mean statistics per ZIP and year; tracts that lead nowhere are reported."""
-    raw, tract_map, tract_zip = read_tables(spark, data_dir, *APPRAISAL_SOURCES)
-    (run or Run(spark)).screen({"tract_map": dead_end_tracts(raw, tract_map)})
-    return yearly_appraisals(raw, tract_map, tract_zip)
+    return checked_yearly_appraisals(*read_tables(spark, data_dir, *APPRAISAL_SOURCES), run or Run(spark))

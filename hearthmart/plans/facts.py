@@ -10,7 +10,7 @@ from hearthmart.operators.aggregates import mean, roll_up, total
 from hearthmart.operators.columns import suffix_columns
 from hearthmart.operators.joins import side_by_side
 from hearthmart.plans import ZIP_YEAR
-from hearthmart.plans.appraisals import APPRAISAL_SOURCES, dead_end_tracts, yearly_appraisals
+from hearthmart.plans.appraisals import APPRAISAL_SOURCES, checked_yearly_appraisals, yearly_appraisals
 from hearthmart.plans.home_values import (
     HOME_VALUE,
     observations,
@@ -18,9 +18,8 @@ from hearthmart.plans.home_values import (
     value_series,
     yearly_home_values,
 )
-from hearthmart.plans.listings import listing_rows, malformed_listings, without_footers, yearly_listings
-from hearthmart.plans.postal import malformed_postal_codes
-from hearthmart.plans.sales import malformed_sales, sales_rows, yearly_sales
+from hearthmart.plans.listings import checked_yearly_listings, listing_rows, without_footers, yearly_listings
+from hearthmart.plans.sales import checked_yearly_sales, sales_rows, yearly_sales
 from hearthmart.runtime.concurrency import run_together
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import read_table
@@ -44,44 +43,42 @@ PRICES = {
 Sources = Mapping[str, DataFrame]
 
 
-def read_sources(spark: SparkSession, data_dir: str, names: Sequence[str] = FACT_SOURCES) -> dict[str, DataFrame]:
-    """Open the source tables and check their columns."""
-
-    def read(name: str) -> DataFrame:
-        table = read_table(spark, data_dir, name)
-        if name == "listings":
-            return without_footers(table)
-        return value_series(refuse_stray_columns(table)) if name == "home_values" else table
+def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a source table, check its columns and bring it into the form that ``Sources`` holds."""
+    table = read_table(spark, data_dir, name)
+    if name == "listings":
+        return without_footers(table)
+    return value_series(refuse_stray_columns(table)) if name == "home_values" else table
 
-    return dict(zip(names, run_together(spark, *(partial(read, name) for name in names))))
 
-
-def malformed_rows(sources: Sources) -> dict[str, DataFrame]:
-    """The rows that a run cannot use, for those of the sources that can have any."""
-    checks = {
-        "zip_sales": malformed_sales,
-        "listings": malformed_listings,
-        "postal_codes": malformed_postal_codes,
-        "tract_map": lambda tract_map: dead_end_tracts(sources["appraisals"], tract_map),
-    }
-    return {name: check(sources[name]) for name, check in checks.items() if name in sources}
+def read_sources(spark: SparkSession, data_dir: str, names: Sequence[str] = FACT_SOURCES) -> dict[str, DataFrame]:
+    """Open several sources at once."""
+    return dict(zip(names, run_together(spark, *(partial(read_source, spark, data_dir, name) for name in names))))
 
 
-def yearly_tables(sources: Sources, appraisals: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Each price source per ZIP and year. Pass the yearly ``appraisals`` if they are already stored."""
-    if appraisals is None:
-        appraisals = yearly_appraisals(*(sources[name] for name in APPRAISAL_SOURCES))
+def yearly_tables(sources: Sources) -> dict[str, DataFrame]:
+    """Each price source per ZIP and year, as a plan that skips malformed rows silently."""
     return {
-        "appraisals": appraisals,
+        "appraisals": yearly_appraisals(*(sources[name] for name in APPRAISAL_SOURCES)),
         "sales": yearly_sales(sales_rows(sources["zip_sales"])),
         "listings": yearly_listings(listing_rows(sources["listings"])),
         "home_value": yearly_home_values(sources["home_values"]),
     }
 
 
-def yearly_facts(sources: Sources, appraisals: DataFrame | None = None) -> DataFrame:
-    """One row per ZIP and year that any source covers; the columns of the other sources are null."""
-    tables = yearly_tables(sources, appraisals)
+def checked_yearly_tables(sources: Sources, run: Run) -> dict[str, DataFrame]:
+    """The same tables for a run, which has rejected every source's malformed rows by the time this returns."""
+    builders = {
+        "appraisals": lambda: checked_yearly_appraisals(*(sources[name] for name in APPRAISAL_SOURCES), run),
+        "sales": lambda: checked_yearly_sales(sources["zip_sales"], run),
+        "listings": lambda: checked_yearly_listings(sources["listings"], run),
+        "home_value": lambda: yearly_home_values(sources["home_values"]),
+    }
+    return dict(zip(builders, run_together(run.spark, *builders.values())))
+
+
+def yearly_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per ZIP and year that any of the yearly tables covers; the columns of the others are null."""
     return side_by_side([suffix_columns(tables[name], ZIP_YEAR, tag) for name, tag in SUFFIXES.items()], ZIP_YEAR)
 
 
@@ -106,15 +103,13 @@ def monthly_facts(sources: Sources) -> DataFrame:
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly fact table as a plan, from which Spark prunes whatever a query does not use."""
-    return yearly_facts(read_sources(spark, data_dir))
+    return yearly_facts(yearly_tables(read_sources(spark, data_dir)))
 
 
 def house_price_table(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Build the yearly fact table and save it as a snapshot; malformed rows are quarantined."""
     run = run or Run(spark)
-    sources = read_sources(spark, data_dir)
-    [saved] = run.screen(malformed_rows(sources), lambda: run.save(FACT_TABLE, yearly_facts(sources)))
-    return saved
+    return run.save(FACT_TABLE, yearly_facts(checked_yearly_tables(read_sources(spark, data_dir), run)))
 
 
 def house_price_monthly(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from hearthmart.operators.columns import compute_once, nan_to_null
 from hearthmart.operators.joins import attach
 from hearthmart.operators.validation import failing_rows
 from hearthmart.plans.home_values import first_observations, value_series
+from hearthmart.runtime.concurrency import run_together
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import read_table, read_tables
 
@@ -39,10 +40,20 @@ def zip_dimension(directory: DataFrame, series: DataFrame) -> DataFrame:
     return attach(us_entries(directory), first_observations(series).select("zip", "metro", "county"), ["zip"], "left")
 
 
+def checked_dimension(directory: DataFrame, series: DataFrame, run: Run) -> DataFrame:
+    """Prepare ``zip_dimension``, and meanwhile reject the malformed US codes."""
+    dimension, _ = run_together(
+        run.spark,
+        lambda: zip_dimension(directory, series),
+        lambda: run.reject("postal_codes", malformed_postal_codes(directory)),
+    )
+    return dimension
+
+
 def us_postal_codes(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The US part of the postal directory, with numeric ZIPs; malformed codes are quarantined."""
     directory = read_table(spark, data_dir, "postal_codes")
-    (run or Run(spark)).screen({"postal_codes": malformed_postal_codes(directory)})
+    (run or Run(spark)).reject("postal_codes", malformed_postal_codes(directory))
     return us_entries(directory)
 
 
@@ -50,8 +61,4 @@ def zipcode_table(spark: SparkSession, data_dir: str, run: Run | None = None) ->
     """Build the ZIP dimension and save it as a snapshot; malformed codes are quarantined."""
     run = run or Run(spark)
     directory, wide = read_tables(spark, data_dir, "postal_codes", "home_values")
-    [saved] = run.screen(
-        {"postal_codes": malformed_postal_codes(directory)},
-        lambda: run.save(DIMENSION_TABLE, zip_dimension(directory, value_series(wide))),
-    )
-    return saved
+    return run.save(DIMENSION_TABLE, checked_dimension(directory, value_series(wide), run))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthmart.functions.parsing import iso_date, region_zip
 from hearthmart.operators.aggregates import mean, roll_up, total
 from hearthmart.operators.columns import compute_once, nan_to_null
-from hearthmart.operators.validation import failing_rows
+from hearthmart.operators.validation import failing_rows, roll_up_keeping_rest
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import read_table
@@ -53,6 +53,14 @@ def yearly_sales(sales: DataFrame) -> DataFrame:
     return roll_up(sales, ZIP_YEAR, SALES_MEASURES)
 
 
+def checked_yearly_sales(raw: DataFrame, run: Run) -> DataFrame:
+    """Roll raw rows up as ``yearly_sales`` does and reject the malformed ones, with a single scan for both."""
+    keys = {"zip": region_zip("region"), "year": F.year(iso_date("period_end"))}
+    yearly, unusable = roll_up_keeping_rest(raw, keys, SALES_MEASURES)
+    run.reject("zip_sales", malformed_sales(unusable))
+    return yearly
+
+
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of the sales source."""
     return sales_rows(read_table(spark, data_dir, "zip_sales"))
@@ -60,6 +68,4 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_zip_year(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Mean prices and summed counts of sales per ZIP and year; malformed rows are quarantined."""
-    raw = read_table(spark, data_dir, "zip_sales")
-    (run or Run(spark)).screen({"zip_sales": malformed_sales(raw)})
-    return yearly_sales(sales_rows(raw))
+    return checked_yearly_sales(read_table(spark, data_dir, "zip_sales"), run or Run(spark))

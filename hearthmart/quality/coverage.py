@@ -71,4 +71,4 @@ def dimension_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ZIPs whose rows would be lost or multiplied when facts are joined to the ZIP dimension."""
     sources = read_sources(spark, data_dir, ALL_SOURCES)
     # Metro and county are the same in all of a ZIP's dimension rows, so they need not be looked up.
-    return join_problems(yearly_facts(sources), us_entries(sources["postal_codes"]))
+    return join_problems(yearly_facts(yearly_tables(sources)), us_entries(sources["postal_codes"]))

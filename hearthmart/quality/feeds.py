@@ -1,5 +1,7 @@
 """Audits of the monthly sales and listings feeds, and of the postal directory."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,36 +11,37 @@ from hearthmart.operators.aggregates import aggregate, roll_up, total
 from hearthmart.operators.columns import double_columns, nan_to_null
 from hearthmart.operators.joins import union_all
 from hearthmart.plans import ZIP_YEAR
-from hearthmart.plans.facts import malformed_rows, read_sources
-from hearthmart.plans.listings import listing_rows
-from hearthmart.plans.sales import IS_TOTAL, SALES_KEY, read_sales, sales_rows
+from hearthmart.plans.facts import read_source, read_sources
+from hearthmart.plans.listings import listing_rows, malformed_listings
+from hearthmart.plans.postal import malformed_postal_codes
+from hearthmart.plans.sales import IS_TOTAL, SALES_KEY, malformed_sales, read_sales, sales_rows
+from hearthmart.runtime.concurrency import run_together
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import read_table, read_tables
 
 MONTHLY_FEEDS = ("listings", "zip_sales")
 
-_CHECKED_COLUMNS = {
-    "listings": ("postal_code", "month_date_yyyymm"),
-    "zip_sales": ("region", "period_end"),
-    "postal_codes": ("postal_code",),
-}
+_CHECKS = {"listings": malformed_listings, "zip_sales": malformed_sales, "postal_codes": malformed_postal_codes}
+
+
+def offending_values(malformed: DataFrame) -> DataFrame:
+    """The number of quarantined rows per text column that failed and value that it held."""
+    values = " ".join(f"WHEN '{name}' THEN `{name}`" for name, kind in malformed.dtypes if kind == "string")
+    offences = malformed.selectExpr("*", "explode(malformed_columns) AS column_name").selectExpr(
+        "column_name", f"CASE column_name {values} END AS raw_value"
+    )
+    return aggregate(offences, ["column_name", "raw_value"], row_count="count(*)")
 
 
 def bad_row_quarantine(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Quarantine the rows that would stop a strict run, and count each offending value."""
     run = run or Run(spark)
-    run.screen(malformed_rows(read_sources(spark, data_dir, list(_CHECKED_COLUMNS))))
-    offences = [
-        run.quarantined(source)
-        .withColumn("column_name", F.explode("malformed_columns"))
-        .selectExpr(
-            f"'{source}' AS source",
-            "column_name",
-            f"CASE column_name {' '.join(f'WHEN {name!r} THEN {name}' for name in columns)} END AS raw_value",
-        )
-        for source, columns in _CHECKED_COLUMNS.items()
-    ]
-    return aggregate(union_all(offences), ["source", "column_name", "raw_value"], row_count="count(*)")
+
+    def audit(source: str) -> DataFrame:
+        run.quarantine(source, _CHECKS[source](read_source(spark, data_dir, source)))
+        return offending_values(run.quarantined(source))
+
+    return _by_source(dict(zip(_CHECKS, run_together(spark, *(partial(audit, source) for source in _CHECKS)))))
 
 
 def dropped_footers(raw: DataFrame) -> DataFrame:

@@ -1,13 +1,8 @@
 """One run's outputs: its snapshots and the rows it set aside."""
 
-from collections.abc import Callable, Mapping
-from functools import partial
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.errors import MalformedRowsError
-from hearthmart.runtime.concurrency import run_together
 from hearthmart.runtime.workspace import scratch_folder
 from hearthmart.sinks.snapshots import SnapshotTable, current_label
 
@@ -36,36 +31,33 @@ class Run:
             self._tables[name] = SnapshotTable(self.spark, self.output_dir, name)
         return self._tables[name]
 
+    def has(self, name: str) -> bool:
+        """Whether this run's snapshot of a table is complete."""
+        return self.label in self.table(name).labels()
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store this run's snapshot of a table, and return it as stored."""
-        self._save_once(name, rows)
+        if not self.has(name):
+            self.table(name).save(rows, self.label)
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """This run's snapshot of a table."""
         return self.table(name).read(self.label)
 
     def quarantine(self, source: str, rows: DataFrame) -> None:
-        """Keep rejected rows for inspection."""
-        self._save_once(f"quarantine/{source}", rows)
+        """Keep rows for inspection."""
+        name = f"quarantine/{source}"
+        if not self.has(name):
+            self.table(name).save(rows, self.label)
 
     def quarantined(self, source: str) -> DataFrame:
-        """The rows that this run rejected from ``source``."""
-        return self.table(f"quarantine/{source}").read(self.label)
-
-    def screen(self, malformed: Mapping[str, DataFrame], *work: Callable[[], Any]) -> list[Any]:
-        """Deal with each source's malformed rows, do the ``work``, and return its results.
-
-        A lenient run writes the quarantine while the work is under way; a strict run checks first.
-        """
-        if self.strict:
-            run_together(self.spark, *(partial(_refuse_any, *entry) for entry in malformed.items()))
-            return run_together(self.spark, *work)
-        writes = [partial(self.quarantine, *entry) for entry in malformed.items()]
-        return run_together(self.spark, *work, *writes)[: len(work)]
-
-    def _save_once(self, name: str, rows: DataFrame) -> None:
-        table = self.table(name)
-        if self.label not in table.labels():
-            table.save(rows, self.label)
-
-
-def _refuse_any(source: str, rows: DataFrame) -> None:
-    if example := rows.first():
-        raise MalformedRowsError(f"{source} has malformed rows, such as {example.asDict()}")
+        """The rows that this run set aside from ``source``."""
+        return self.read(f"quarantine/{source}")
+
+    def reject(self, source: str, malformed: DataFrame) -> None:
+        """Quarantine a source's malformed rows; in a strict run, raise if there are any."""
+        if not self.strict:
+            self.quarantine(source, malformed)
+        elif example := malformed.first():
+            raise MalformedRowsError(f"{source} has malformed rows, such as {example.asDict()}")

@@ -84,13 +84,24 @@ def load_snapshots(
     *,
     labels: Sequence[str] | None = None,
     ignore: Sequence[str] = (),
+    unique_key: Sequence[str] = (),
 ) -> None:
-    """Append the distinct rows of all snapshots, or of ``labels``, to the warehouse table of the same name.
+    """Append the distinct rows of all snapshots to the warehouse table of the same name.
 
-    Rows already in the warehouse are not looked at. The columns in ``ignore`` play no part in deciding whether two
-    rows are the same; of such rows the one from the earliest snapshot is kept, then the lowest in those columns.
+    Rows already in the warehouse are not looked at.
+
+    Args:
+        load_id: Names the load, so that a retry adds nothing. Defaults to the current time.
+        labels: Load these snapshots only.
+        ignore: Columns that play no part in deciding whether two rows are the same. Of such rows the one from the
+            earliest snapshot is kept, then the lowest in these columns.
+        unique_key: Columns that identify a row within a snapshot. Knowing them saves a shuffle or two.
     """
+    labels = table.labels() if labels is None else labels
     rows = table.read_all(labels)
     compared = [name for name in rows.columns if name not in (table.column, *ignore)]
-    distinct = distinct_up_to_noise(rows, compared, [table.column, *ignore]).drop(table.column)
-    warehouse.append(table.name.rpartition("/")[2], distinct, load_id or current_label())
+    is_keyed = bool(unique_key) and set(unique_key) <= set(compared)
+    if len(labels) > 1 or not is_keyed:
+        grouped = rows.repartition(*unique_key) if is_keyed else rows
+        rows = distinct_up_to_noise(grouped, compared, [table.column, *ignore])
+    warehouse.append(table.name.rpartition("/")[2], rows.drop(table.column), load_id or current_label())

@@ -11,6 +11,11 @@ _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def spec_names() -> set[str]:
+    """The names of all statements."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def spec_sql(name: str) -> str:
     """The complete statement for the query ``name``, over views named after the source tables."""
     return expand(_statement(name))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,8 @@ from hearthmart.sinks.keyed import KeyedTable, keep_latest
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import schema_ddl
 
+_POLL_SECONDS = 10
+
 
 def read_stream(spark: SparkSession, folder: str, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in and below ``folder``, as a stream with the declared schema of ``source``."""
@@ -26,14 +29,14 @@ class LiveTable:
     read: Callable[[], DataFrame]
     queries: Sequence[StreamingQuery]
 
-    def wait(self) -> DataFrame:
-        """Block until the queries end, and return the table."""
+    def wait(self) -> Self:
+        """Block until all queries end. If one fails, stop the others and raise its error."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
+                continue
         finally:
             self.stop()
-        return self.read()
+        return self
 
     def stop(self) -> None:
         for query in self.queries:

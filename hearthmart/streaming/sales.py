@@ -9,6 +9,7 @@ from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.skew import join_groups
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.sales import SALES_KEY, malformed_sales, sales_rows, yearly_sales
+from hearthmart.runtime.concurrency import run_together
 from hearthmart.runtime.workspace import stage
 from hearthmart.sinks.run import Run
 from hearthmart.sinks.snapshots import SnapshotTable
@@ -41,7 +42,9 @@ def maintain_distinct_sales(raw: DataFrame, output: StreamOutput) -> LiveTable:
     def store(batch: DataFrame, batch_id: int) -> None:
         run = output.batch_run(spark, batch_id)
         rows = sales_rows(batch).select(*SALES_KEY, *SALES_FIGURES).distinct()
-        run.screen({DISTINCT_SALES: malformed_sales(batch)}, lambda: _append_unseen(rows, run))
+        run_together(
+            spark, lambda: _append_unseen(rows, run), lambda: run.quarantine(DISTINCT_SALES, malformed_sales(batch))
+        )
 
     table = SnapshotTable(spark, output.folder, DISTINCT_SALES)
     return LiveTable(lambda: table.read_all().drop(table.column), [output.start(DISTINCT_SALES, raw, store)])
