@@ -16,8 +16,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            if name in statement:
+                # Loaded rather than viewed: Parquet statistics leave NaN out, and DuckDB would trust them.
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
         return pa.table(connection.sql(statement))
 
 
@@ -48,6 +49,7 @@ def _in_order(result: DataFrame | pa.Table) -> pa.Table:
         for name, column in zip(table.column_names, table.columns)
     }
     # Doubles are the last sort keys, and coarsened, so that noise does not reorder rows.
-    keys = {name: column for name, column in columns.items() if column.type != pa.float64()}
-    keys |= {name: column.cast(pa.float32()) for name, column in columns.items() if name not in keys}
+    scalars = {name: column for name, column in columns.items() if not pa.types.is_nested(column.type)}
+    keys = {name: column for name, column in scalars.items() if column.type != pa.float64()}
+    keys |= {name: column.cast(pa.float32()) for name, column in scalars.items() if name not in keys}
     return pa.table(columns).take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
