@@ -118,8 +118,9 @@ def price_outliers(sales: DataFrame, least_rows: int = 8, deviations: float = 6)
         sizes = stage(aggregate(rows, keys, group_rows="count(*)"))
         return outliers(join_groups(rows, sizes.lookup, keys), sliced_median)
 
-    priced = sales.where("median_sale_price IS NOT NULL").select(*keys, "period_end", "median_sale_price")
-    found = Groups(priced, keys).transform(ordinary=in_small_groups, hot=in_large_groups)
+    priced = stage(sales.where("median_sale_price IS NOT NULL").select(*keys, "period_end", "median_sale_price"))
+    groups = Groups(priced.rows, keys, row_count=priced.count)
+    found = groups.transform(ordinary=in_small_groups, hot=in_large_groups)
     return found.select(*SALES_KEY, "median_sale_price", "group_median", "group_mad")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371
+POSITION = "struct<latitude: double, longitude: double>"
 
 
 def great_circle_km(a: str, b: str) -> Column:

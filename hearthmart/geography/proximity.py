@@ -1,10 +1,12 @@
 """ZIPs that lie near each other."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.skew import Groups
-from hearthmart.operators.spatial import join_within, nearest_on_sphere
+from hearthmart.operators.spatial import nearest_on_sphere, sums_within
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.home_values import date_columns, positive_yearly_values
 from hearthmart.plans.postal import us_entries
@@ -29,28 +31,35 @@ def nearest_zips(spark: SparkSession, data_dir: str, places: int = 5) -> DataFra
 def estimates_from_neighbors(points: DataFrame, wide: DataFrame, radius_km: float = LOCAL_MARKET_KM) -> DataFrame:
     """For each ZIP and year without a value, the mean of all values in range, weighted by inverse squared distance.
 
-    ZIPs in the same position search, and are found, as one.
+    ZIPs in the same position search, and are found, as one, and each distance serves all years.
     """
-    years = ", ".join(str(year) for year in sorted({day.year for day in date_columns(wide)}))
-    zip_years = points.selectExpr("*", f"explode(CAST(array({years}) AS array<int>)) AS year")
-    known = stage(zip_years.join(positive_yearly_values(wide).hint("merge"), ZIP_YEAR, "left"))
-    spot = ["position", "year"]
-    wanting = known.rows.where("value IS NULL")
-    donors = aggregate(known.rows.where("value IS NOT NULL"), spot, zips="count(*)", value_sum="sum(value)")
-    pairs = join_within(
-        wanting.select(*spot).distinct(), donors.withColumnRenamed("position", "other_position"), radius_km, ["year"]
+    years = sorted({day.year for day in date_columns(wide)}) or [0]
+    by_year = ", ".join(f"max(value) FILTER (WHERE year = {year})" for year in years)
+    values = aggregate(positive_yearly_values(wide), ["zip"], yearly=f"array({by_year})")
+    zips = stage(points.join(values.hint("merge"), "zip", "left"))
+    # For each year the number of ZIPs with a value, then for each year the sum of those values.
+    amounts = [f"coalesce({figure}(yearly[{place}]), 0D)" for figure in ("count", "sum") for place in range(len(years))]
+    donors = aggregate(zips.rows.where("yearly IS NOT NULL"), ["position"], amounts=f"array({', '.join(amounts)})")
+    wanting = zips.rows.where("yearly IS NULL OR exists(yearly, value -> value IS NULL)")
+    sums = sums_within(wanting.select("position").distinct(), donors, radius_km, _inverse_square, len(amounts))
+    return (
+        Groups(wanting, ["position"], row_count=zips.count)
+        .join(sums.hint("merge"))
+        .select("*", F.posexplode(F.lit(years)).alias("place", "year"))
+        .where("yearly[place] IS NULL AND plain[place] > 0")
+        .selectExpr(
+            *ZIP_YEAR,
+            "bigint(plain[place]) AS donor_count",
+            f"weighted[place + {len(years)}] / weighted[place] AS estimated_value",
+        )
     )
-    estimates = aggregate(
-        pairs.selectExpr("*", "1 / greatest(distance * distance, 1D) AS weight"),
-        spot,
-        donor_count="sum(zips)",
-        estimated_value="sum(weight * value_sum) / sum(weight * zips)",
-    )
-    estimated = Groups(wanting, spot, row_count=known.count).join(estimates)
-    return estimated.select(*ZIP_YEAR, "donor_count", "estimated_value")
 
 
 def neighbor_value_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate yearly home values for ZIPs that the index misses, from the ZIPs within 25 km."""
     directory, wide = read_tables(spark, data_dir, "postal_codes", "home_values")
     return estimates_from_neighbors(zip_points(directory), wide)
+
+
+def _inverse_square(distances_km: np.ndarray) -> np.ndarray:
+    return 1 / np.maximum(distances_km, 1) ** 2

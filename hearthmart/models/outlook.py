@@ -1,33 +1,35 @@
 """Where home values are heading in the twelve months after a cut-off date.
 
 Growth is persistent, so both models learn from *momentum*: a ZIP's recent growth rates at some origin month. They
-are trained on earlier origins whose twelve months were over by the cut-off, and never see anything later.
+are trained with the cut-off's earlier anniversaries as origins, and never see anything after the cut-off.
 """
 
+import math
 from collections.abc import Iterable
 from datetime import date
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.functions.dates import month_end, month_ends, utc_date
+from hearthmart.models import is_finite_positive
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.vectors import gram_matrix
 from hearthmart.plans.home_values import date_columns, index_levels, read_home_values
 from hearthmart.plans.listings import listing_rows
-from hearthmart.runtime.workspace import stage
+from hearthmart.runtime.workspace import Staged, stage
 from hearthmart.sources.tables import read_tables
 
 CUT_OFF = date(2021, 12, 31)
 HORIZON = 12
 MOMENTUM_MONTHS = (1, 2, 3, 6, 12)
 
-# Faster monthly log growth is an error in the data, and is clipped so that it cannot dominate a fit.
-_FASTEST_GROWTH = 0.05
-_RIDGE = 1e-5
+# More log points of growth in a month are an error in the data, and are clipped so that they cannot dominate a fit.
+_FASTEST_GROWTH = 5
+_RIDGE = 0.1
 # What the year's listings say about a market, each between 0 and 1.
 _LISTING_SIGNALS = {
     "price_cuts": "price_reduced_count / active_listing_count",
@@ -41,23 +43,20 @@ def forecasts(wide: DataFrame, cut_off: date) -> DataFrame:
     past = _months_up_to(wide, cut_off)
     now = len(past) - 1
     inputs = 1 + len(MOMENTUM_MONTHS)
-    outcomes = [f"{months} * {_growth('origin', f'origin + {months}', months)}" for months in range(1, HORIZON + 1)]
-    examples = _with_momentum(index_levels(wide, past), range(now - HORIZON, 0, -6)).selectExpr(
-        f"concat(array(1D), momentum, array({', '.join(outcomes)})) AS example"
-    )
-    gram = gram_matrix(examples, "example", inputs + HORIZON)
+    outcomes = f"transform(sequence(1, {HORIZON}), months -> months * {_monthly_growth('origin', 'origin + months')})"
+    examples = _with_momentum(index_levels(wide, past), range(now - HORIZON, 0, -HORIZON))
+    gram = gram_matrix(examples, f"concat(array(1D), momentum, {outcomes})", inputs + HORIZON)
     weights = np.linalg.solve(gram[:inputs, :inputs] + _RIDGE * np.eye(inputs), gram[:inputs, inputs:]).T
 
     memory = max(MOMENTUM_MONTHS)
     around = index_levels(wide, [month_end(cut_off, step) for step in range(-memory, HORIZON + 1)])
-    months = ", ".join(
-        f"DATE '{month_end(cut_off, step)}', levels[{memory + step}], {_linear('momentum', intercept, slopes)}"
-        for step, (intercept, *slopes) in enumerate(weights, 1)
-    )
-    return (
-        _with_momentum(around, [memory])
-        .selectExpr("zip", "levels[origin] AS base_value", f"stack({HORIZON}, {months}) AS (date, actual_value, growth)")
-        .selectExpr("zip", "date", "base_value", "actual_value", "base_value * exp(growth) AS forecast_value")
+    steps = _with_momentum(around, [memory]).withColumn("weights", F.lit(weights.tolist()))
+    return steps.selectExpr("* EXCEPT (weights)", "posexplode(weights) AS (step, weights)").selectExpr(
+        "zip",
+        f"last_day(add_months(DATE '{cut_off}', step + 1)) AS date",
+        "levels[origin] AS base_value",
+        "levels[origin + step + 1] AS actual_value",
+        f"levels[origin] * exp({_linear('momentum', inputs - 1)} / 100) AS forecast_value",
     )
 
 
@@ -67,7 +66,7 @@ def home_value_forecast(spark: SparkSession, data_dir: str, cut_off: date = CUT_
 
 
 def decline_risks(wide: DataFrame, listings: DataFrame, cut_off: date) -> DataFrame:
-    """A logistic model of "lower in a year" on momentum and listings, trained on the cut-off's anniversaries."""
+    """A logistic model of "lower in a year" on momentum and on the listings that were known at the origin."""
     past = _months_up_to(wide, cut_off)
     now = len(past) - 1
     origins = _with_momentum(index_levels(wide, past), range(now, -1, -HORIZON)).selectExpr(
@@ -80,15 +79,12 @@ def decline_risks(wide: DataFrame, listings: DataFrame, cut_off: date) -> DataFr
     joined = origins.join(_listing_signals(listings, cut_off).hint("merge"), ["zip", "years_back"], "left")
     examples = stage(
         joined.selectExpr("zip", "years_back", "label", f"concat(momentum, array({signals})) AS inputs"),
-        labelled="count(label)",
+        others="count_if(label = 0)",
         declines="count_if(label = 1)",
     )
-    labelled, declines = examples.metrics["labelled"], examples.metrics["declines"]
-    if 0 < declines < labelled:
-        risk = _fit_logistic(examples.rows.where("label IS NOT NULL"))
-    else:
-        risk = F.lit((declines + 1) / (labelled + 2))
-    scored = examples.rows.where("years_back = 0").select("zip", risk.alias("risk"))
+    weights = _fit_logistic(examples)
+    current = examples.rows.where("years_back = 0").withColumn("weights", F.lit(weights))
+    scored = current.selectExpr("zip", f"1 / (1 + exp(-{_linear('inputs', len(weights) - 1)})) AS risk")
     outcomes = index_levels(wide, [past[now], month_end(cut_off, HORIZON)])
     return outcomes.selectExpr("zip", "levels[1] < levels[0] AS declined").join(scored.hint("merge"), "zip")
 
@@ -104,23 +100,23 @@ def _months_up_to(wide: DataFrame, cut_off: date) -> list[date]:
     return month_ends([cut_off, *(day for day in date_columns(wide) if day <= cut_off)])
 
 
-def _growth(start: str, end: str, months: int) -> str:
-    """SQL for the clipped monthly log growth between two places of ``levels``; null if either has no index."""
-    ratio = f"get(levels, {end}) / get(levels, {start})"
-    return f"if({ratio} > 0, greatest(least(ln({ratio}) / {months}, {_FASTEST_GROWTH}D), -{_FASTEST_GROWTH}D), NULL)"
+def _monthly_growth(start: str, end: str) -> str:
+    """SQL for the clipped growth per month, in log points, between two places of ``logs``; null across a gap."""
+    rate = f"100 * (get(logs, {end}) - get(logs, {start})) / ({end} - ({start}))"
+    return f"signum({rate}) * least(abs({rate}), {_FASTEST_GROWTH})"
 
 
 def _with_momentum(levels: DataFrame, origins: Iterable[int]) -> DataFrame:
-    """One row per ZIP and ``origin`` with an index. A rate that a gap hides is replaced by the most similar one."""
+    """One row per ZIP and ``origin`` with an index. A rate that a gap hides is replaced by the longest known one."""
     places = ", ".join(map(str, origins))
-    rows = levels.selectExpr("*", f"explode(CAST(array({places}) AS array<int>)) AS origin")
-    rates = [f"{_growth(f'origin - {months}', 'origin', months)} AS rate_{months}" for months in MOMENTUM_MONTHS]
-    choices = (sorted(MOMENTUM_MONTHS, key=lambda other: abs(other - months)) for months in MOMENTUM_MONTHS)
-    momentum = ", ".join(f"coalesce({', '.join(f'rate_{months}' for months in choice)}, 0D)" for choice in choices)
+    rates = f"transform(array{MOMENTUM_MONTHS}, months -> {_monthly_growth('origin - months', 'origin')})"
+    longest_first = ", ".join(f"rates[{place}]" for place in reversed(range(len(MOMENTUM_MONTHS))))
     return (
-        rows.where("levels[origin] IS NOT NULL")
-        .selectExpr("*", *rates)
-        .selectExpr("zip", "levels", "origin", f"array({momentum}) AS momentum")
+        levels.selectExpr("*", f"transform(levels, x -> if({is_finite_positive('x')}, ln(x), NULL)) AS logs")
+        .selectExpr("*", f"explode(CAST(array({places}) AS array<int>)) AS origin")
+        .where("levels[origin] IS NOT NULL")
+        .selectExpr("*", f"{rates} AS rates")
+        .selectExpr("*", f"transform(rates, rate -> coalesce(rate, {longest_first}, 0D)) AS momentum")
     )
 
 
@@ -138,10 +134,16 @@ def _listing_signals(listings: DataFrame, cut_off: date) -> DataFrame:
     return aggregate(rows, ["zip", "years_back"], **signals)
 
 
-def _fit_logistic(examples: DataFrame) -> Column:
-    model = LogisticRegression(regParam=1e-3, tol=1e-12).fit(examples.withColumn("features", array_to_vector("inputs")))
-    return F.expr(f"1 / (1 + exp(-({_linear('inputs', model.intercept, model.coefficients)})))")
+def _fit_logistic(examples: Staged) -> list[float]:
+    """The intercept and the slopes. Without examples of both outcomes, only a smoothed base rate."""
+    declines, others = examples.metrics["declines"], examples.metrics["others"]
+    if not (declines and others):
+        return [math.log((declines + 1) / (others + 1))]
+    labelled = examples.rows.where("label IS NOT NULL").select("label", array_to_vector("inputs").alias("features"))
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(labelled)
+    return [model.intercept, *model.coefficients.toArray().tolist()]
 
 
-def _linear(vector: str, intercept: float, slopes: Iterable[float]) -> str:
-    return " + ".join([f"{intercept}D", *(f"{slope}D * {vector}[{place}]" for place, slope in enumerate(slopes))])
+def _linear(inputs: str, width: int) -> str:
+    """SQL that applies the array ``weights``, an intercept and then slopes, to the array ``inputs``."""
+    return f"({' + '.join(['weights[0]', *(f'weights[{place + 1}] * {inputs}[{place}]' for place in range(width))])})"

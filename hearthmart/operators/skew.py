@@ -19,6 +19,11 @@ def task_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TASK_LIMIT_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 class Groups:
     """Rows grouped by ``keys``, where the groups of more than ``limit`` rows are known to be hot.
 

@@ -3,24 +3,31 @@
 A straight line is never longer than the arc, so the cubes that a ball touches hold everything within its radius.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.functions.geo import cartesian_km, great_circle_km, z_order
+from hearthmart.functions.geo import EARTH_RADIUS_KM, POSITION, cartesian_km, great_circle_km, z_order
+from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.columns import compute_once
+from hearthmart.operators.joins import attach
 from hearthmart.operators.nearest import nearest_others
-from hearthmart.operators.skew import Groups
+from hearthmart.operators.skew import Groups, shuffle_partitions
+from hearthmart.operators.vectors import to_matrix, to_vectors
 from hearthmart.runtime.workspace import Staged, stage
 
 _AXES = ("x", "y", "z")
 _CUBE = ["side", *(f"cube_{axis}" for axis in _AXES)]
 _IN_REACH = " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in _AXES) + " <= reach * reach"
 
-# Each searcher meets everything in its cube, so a crowded cube is split long before its rows would fill a task.
-SEARCHERS_PER_TASK = 1_000
+# Maps an array of distances in km to their weights.
+Weight = Callable[[np.ndarray], np.ndarray]
+
+POINTS_PER_BLOCK = 1_000
 # Distances tie when they round to the same metre, so a search must look a little beyond its last candidate.
 _TIE_MARGIN_KM = 0.002
 
@@ -30,16 +37,54 @@ def nearest_on_sphere(points: DataFrame, k: int, radius_km: float) -> DataFrame:
     return nearest_others(points, k, partial(_search, radius_km=radius_km))
 
 
-def join_within(searchers: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
-    """Join rows whose ``position`` and ``other_position`` lie within the radius and that agree in ``on``.
+def sums_within(searchers: DataFrame, sources: DataFrame, radius_km: float, weight: Weight, width: int) -> DataFrame:
+    """For each searcher's ``position``, sums of the ``amounts`` of all sources whose ``position`` is in range.
+
+    ``amounts`` is an array of ``width`` doubles. The result has their ``plain`` sums, and their sums ``weighted`` by
+    a function of the distance. Searchers must be distinct; those with nothing in range get no row.
 
-    Adds their ``distance``. Aggregate the result right away, and the pairs are never shuffled.
+    Every source in range matters, so dense places mean many distances. They are never rows: a cube's searchers and
+    sources are cut into blocks, and each pair of blocks is one matrix product.
     """
-    side = F.lit(float(radius_km))
-    searching = _in_touched_cubes(searchers.withColumns({"reach": side, "side": side}))
-    waiting = _in_own_cube(others.withColumn("side", side))
-    pairs = Groups(searching, [*_CUBE, *on], limit=SEARCHERS_PER_TASK).join(waiting.hint("merge"))
-    return _measure(pairs, radius_km).select(*dict.fromkeys([*searchers.columns, *others.columns]), "distance")
+    grid = {"side": F.lit(2.0 * radius_km), "reach": F.lit(float(radius_km))}
+    asking = _in_own_cube(searchers.select("position").withColumns(grid), "position")
+    visits = asking.unionByName(_in_touched_cubes(sources.withColumns(grid)), allowMissingColumns=True)
+    blocks = aggregate(
+        visits,
+        _CUBE,
+        across=f"ceil(count_if(amounts IS NULL) / {POINTS_PER_BLOCK})",
+        down=f"ceil(count(amounts) / {POINTS_PER_BLOCK})",
+    )
+    placed = attach(visits, blocks.where("across > 0 AND down > 0"), _CUBE)
+    for count, is_cut in (("across", "amounts IS NULL"), ("down", "amounts IS NOT NULL")):
+        numbers = f"if({is_cut}, array(pmod(xxhash64(position), {count})), sequence(0, {count} - 1))"
+        placed = placed.withColumn(count, F.explode(F.expr(numbers)))
+    partial_sums = (
+        placed.select(*_CUBE, "across", "down", "position", *_AXES, "amounts")
+        # An explicit number keeps Spark from merging partitions that are small in bytes but large in work.
+        .repartition(shuffle_partitions(placed), *_CUBE, "across", "down")
+        .groupBy(*_CUBE, "across", "down")
+        .applyInArrow(lambda block: _block_sums(block, radius_km, weight), f"position {POSITION}, sums array<double>")
+    )
+    plain, weighted = (", ".join(f"sum(sums[{start + i}])" for i in range(width)) for start in (0, width))
+    return aggregate(partial_sums, ["position"], plain=f"array({plain})", weighted=f"array({weighted})")
+
+
+def _block_sums(block: pa.Table, radius_km: float, weight: Weight) -> pa.Table:
+    searchers, sources = block.filter(block["amounts"].is_null()), block.filter(block["amounts"].is_valid())
+    if not (len(searchers) and len(sources)):
+        return block.select(["position", "amounts"]).rename_columns(["position", "sums"]).slice(0, 0)
+    here, there = (np.column_stack([points[axis] for axis in _AXES]) for points in (searchers, sources))
+    # Measured from a point nearby, the expanded square loses no precision that matters.
+    here, there = here - here[0], there - here[0]
+    squared_chords = (here**2).sum(axis=1)[:, None] + (there**2).sum(axis=1) - 2 * here @ there.T
+    diameter = 2 * EARTH_RADIUS_KM
+    in_range = squared_chords <= (diameter * np.sin(radius_km / diameter)) ** 2
+    weights = np.zeros(in_range.shape)
+    weights[in_range] = weight(diameter * np.arcsin(np.sqrt(np.abs(squared_chords[in_range])) / diameter))
+    amounts = to_matrix(sources["amounts"])
+    sums = to_vectors(np.hstack([in_range @ amounts, weights @ amounts]))
+    return pa.table({"position": searchers["position"], "sums": sums}).filter(in_range.any(axis=1))
 
 
 def _search(candidates: Staged, n: int, radius_km: float) -> DataFrame:
@@ -49,9 +94,10 @@ def _search(candidates: Staged, n: int, radius_km: float) -> DataFrame:
     on_every_grid = candidates.rows.selectExpr("id AS other", "position AS other_position").withColumn(
         "side", F.explode(F.lit(list(sides)))
     )
-    waiting = Groups(_in_own_cube(on_every_grid), _CUBE, row_count=candidates.count)
-    pairs = _measure(waiting.join(_in_touched_cubes(sites.rows).hint("merge")), radius_km)
-    return pairs.selectExpr("site", "other", "distance", "floor(distance * 1000 + 0.5D) AS sort_key")
+    waiting = Groups(_in_own_cube(on_every_grid, "other_position", "other_"), _CUBE, row_count=candidates.count)
+    near = waiting.join(_in_touched_cubes(sites.rows).hint("merge")).where(_IN_REACH)
+    found = compute_once(near, distance=great_circle_km("position", "other_position")).where(f"distance <= {radius_km}D")
+    return found.selectExpr("site", "other", "distance", "floor(distance * 1000 + 0.5D) AS sort_key")
 
 
 def _with_reach(candidates: DataFrame, n: int, radius_km: float) -> DataFrame:
@@ -77,11 +123,6 @@ def _in_touched_cubes(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _in_own_cube(rows: DataFrame) -> DataFrame:
-    rows = rows.withColumns({f"other_{axis}": value for axis, value in cartesian_km("other_position").items()})
-    return rows.selectExpr("*", *(f"floor(other_{axis} / side) AS cube_{axis}" for axis in _AXES))
-
-
-def _measure(pairs: DataFrame, radius_km: float) -> DataFrame:
-    measured = compute_once(pairs.where(_IN_REACH), distance=great_circle_km("position", "other_position"))
-    return measured.where(f"distance <= {radius_km}D")
+def _in_own_cube(rows: DataFrame, position: str, prefix: str = "") -> DataFrame:
+    rows = rows.withColumns({prefix + axis: value for axis, value in cartesian_km(position).items()})
+    return rows.selectExpr("*", *(f"floor({prefix}{axis} / side) AS cube_{axis}" for axis in _AXES))

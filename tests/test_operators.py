@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthmart.functions.numbers import coarse_values
+from hearthmart.operators import spatial
 from hearthmart.operators.gaussian import fit_gaussian
 from hearthmart.operators.graphs import connected_components, nearest_seeds
 from hearthmart.operators.joins import as_of_join, side_by_side
@@ -19,7 +20,7 @@ from hearthmart.operators.reach import Neighborhood, two_step_reach
 from hearthmart.operators.selection import distinct_up_to_noise, first_per_key
 from hearthmart.operators.similarity import similar_vectors
 from hearthmart.operators.skew import Groups
-from hearthmart.operators.spatial import join_within, nearest_on_sphere
+from hearthmart.operators.spatial import nearest_on_sphere, sums_within
 from tests.comparison import assert_same_table, rows_of
 from tests.tables import frame, prices
 
@@ -160,11 +161,21 @@ def test_nearest_points_on_the_sphere_are_exact(spark):
     assert rows_of(nearest_on_sphere(frame(spark, POINTS, points), 5, 25)) == expected
 
 
-def test_a_radius_join_finds_every_pair_once(spark):
+@pytest.mark.parametrize("block", [1_000, 7])
+def test_sums_within_a_radius_count_every_source_once(spark, monkeypatch, block):
+    monkeypatch.setattr(spatial, "POINTS_PER_BLOCK", block)
     points = scattered_points()
     table = frame(spark, POINTS, points)
-    pairs = join_within(table, table.toDF("other", "other_position"), 10)
-    assert rows_of(pairs, "id", "other") == [(a, b) for a, p in points for b, q in points if kilometres(p, q) <= 10]
+    sources = table.where("id % 2 = 1").selectExpr("position", "array(double(id)) AS amounts")
+
+    sums = sums_within(table.select("position").distinct(), sources, 10, lambda km: 1 + km**2, width=1)
+
+    expected = {}
+    for _, here in points:
+        near = [(name, km) for name, there in points[1::2] if (km := kilometres(here, there)) <= 10]
+        if near:
+            expected[here] = pytest.approx([sum(name for name, _ in near), sum(name * (1 + km**2) for name, km in near)])
+    assert {tuple(position): plain + weighted for position, plain, weighted in sums.collect()} == expected
 
 
 def test_similar_vectors_are_mostly_the_true_nearest(spark):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hearthmart.plans.sales import malformed_sales
+from hearthmart.runtime.workspace import stage
 from hearthmart.sinks.snapshots import SnapshotTable
 from hearthmart.sources.tables import read_table, read_tables
 from hearthmart.specs import spec_sql
@@ -87,7 +88,8 @@ def test_a_crash_and_restart_neither_lose_nor_recount_rows(
     assert_same_table(run(output).read(), run_sql(spec_sql(statement), odd_dir))
     if quarantine:
         rejected = SnapshotTable(spark, output.folder, f"quarantine/{quarantine}").read_all()
-        assert_same_table(rejected.drop("snapshot"), malformed_sales(read_table(spark, odd_dir, "zip_sales")))
+        stored_at_once = stage(malformed_sales(read_table(spark, odd_dir, "zip_sales"))).rows
+        assert_same_table(rejected.drop("snapshot"), stored_at_once)
 
 
 def test_revisions_add_change_and_withdraw_alerts(inbox, output):
