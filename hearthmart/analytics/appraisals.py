@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.operators.aggregates import aggregate, finish_totals, mean, merge_totals, running_totals, total
+from hearthmart.operators.skew import skew_join
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.appraisals import APPRAISAL_SOURCES, appraisal_rows, tract_zips, zip_totals
 from hearthmart.sources.tables import read_tables
 
 
-def overlap_shares(crosswalk: DataFrame, source: str, target: str, size: str) -> DataFrame:
-    """Each source ``area``'s ``share`` in each ``target``, by the positive ``size`` of their overlaps."""
+def share_out(totals: DataFrame, crosswalk: DataFrame, source: str, target: str, size: str) -> DataFrame:
+    """Move additive ``totals`` per ``area`` and ``year`` to the target areas, by the positive ``size`` of overlaps."""
     usable = crosswalk.where(f"{source} IS NOT NULL AND {target} IS NOT NULL AND {size} > 0 AND NOT isnan({size})")
     overlaps = usable.selectExpr(f"{source} AS area", f"{target} AS target", f"double({size}) AS size")
-    pairs = aggregate(overlaps, ["area", "target"], size="sum(size)")
-    wholes = aggregate(overlaps, ["area"], whole="sum(size)")
-    return pairs.join(wholes, "area").selectExpr("area", "target", "size / whole AS share")
+    wholes = totals.join(aggregate(overlaps, ["area"], whole="sum(size)"), "area")
+    shares = {name: f"sum({name} * (size / whole))" for name in totals.columns if name not in ("area", "year")}
+    moved = aggregate(skew_join(overlaps, wholes, ["area"]), ["target", "year"], **shares)
+    return moved.withColumnRenamed("target", "area")
 
 
 def allocated_appraisals(raw: DataFrame, tract_map: DataFrame, tract_zip: DataFrame) -> DataFrame:
@@ -24,16 +26,11 @@ def allocated_appraisals(raw: DataFrame, tract_map: DataFrame, tract_zip: DataFr
     """
     count = total("appraisal_count", "if(seriesid = 'COUNT', value, NULL)")
     measures = [count, mean("mean_value", "if(seriesid = 'MEAN', value, NULL)")]
-    keys = ["area", "year"]
     rows = appraisal_rows(raw, series=["COUNT", "MEAN"]).withColumnRenamed("tract", "area")
-    totals = running_totals(rows, keys, measures)
-    weighted = [f"share * {name} AS {name}" for name in totals.columns if name not in keys]
-    for shares in (
-        overlap_shares(tract_map, "geoid_tract_20", "geoid_tract_10", "land_area"),
-        overlap_shares(tract_zip, "tract", "zip", "res_ratio"),
-    ):
-        totals = merge_totals(shares.join(totals, "area").selectExpr("target AS area", "year", *weighted), keys, measures)
-    return finish_totals(totals.where(f"{count.count_column} > 0").withColumnRenamed("area", "zip"), ZIP_YEAR, measures)
+    by_tract = running_totals(rows, ["area", "year"], measures)
+    by_old_tract = share_out(by_tract, tract_map, "geoid_tract_20", "geoid_tract_10", "land_area")
+    by_zip = share_out(by_old_tract, tract_zip, "tract", "zip", "res_ratio").withColumnRenamed("area", "zip")
+    return finish_totals(by_zip.where(f"{count.count_column} > 0"), ZIP_YEAR, measures)
 
 
 def appraisal_weighted_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from hearthmart.functions.dates import date_array, month_ends, month_number
 from hearthmart.operators.aggregates import aggregate
-from hearthmart.operators.ranking import sliced_rank, window_rank
+from hearthmart.operators.ranking import Groups, within_groups
 from hearthmart.operators.selection import top_per_key
-from hearthmart.operators.skew import Groups
 from hearthmart.plans.home_values import (
     date_columns,
     index_levels,
@@ -18,7 +17,6 @@ from hearthmart.plans.home_values import (
     zip_metros,
 )
 from hearthmart.plans.postal import zip_states
-from hearthmart.runtime.workspace import stage
 from hearthmart.sources.tables import read_tables
 
 _IN_ORDER = "OVER (PARTITION BY zip ORDER BY date)"
@@ -46,14 +44,12 @@ def top_appreciating_zips(spark: SparkSession, data_dir: str, end_year: int = 20
 
 def tier_moves(values: DataFrame, tiers: int = 5) -> DataFrame:
     """How many ZIPs move from each national tier of ``value`` to each other one between consecutive years."""
-    staged = stage(values)
-    ranked = Groups(staged.rows, ["year"], row_count=staged.count).transform(
-        ordinary=lambda rows: window_rank(rows, ["year"], ["value", "zip"], "rank"),
-        hot=lambda rows: sliced_rank(rows, ["year"], ["value", "zip"], "rank"),
-    )
-    # One row per calendar year.
-    sizes = F.broadcast(aggregate(staged.rows, ["year"], zips="count(*)"))
-    placed = ranked.join(sizes, "year").selectExpr("zip", "year", f"int({tiers} * (rank - 1) DIV zips) + 1 AS to_tier")
+
+    def tiered(rows: DataFrame, years: Groups) -> DataFrame:
+        ranked = years.with_rank(years.with_size(rows, "zips"), ["value", "zip"], "rank")
+        return ranked.selectExpr("zip", "year", f"int({tiers} * (rank - 1) DIV zips) + 1 AS to_tier")
+
+    placed = within_groups(values, ["year"], tiered)
     before = "OVER (PARTITION BY zip ORDER BY year)"
     moves = placed.selectExpr("*", f"if(lag(year) {before} = year - 1, lag(to_tier) {before}, NULL) AS from_tier")
     counts = aggregate(moves.where("from_tier IS NOT NULL"), ["year", "from_tier", "to_tier"], zip_count="count(*)")

@@ -1,20 +1,15 @@
 """Reports on homes on offer."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthmart.functions.dates import month_number
 from hearthmart.operators.aggregates import aggregate
-from hearthmart.operators.ranking import sliced_rank, window_rank
+from hearthmart.operators.ranking import Groups, within_groups
 from hearthmart.operators.selection import last_per_key
-from hearthmart.operators.skew import Groups
 from hearthmart.plans.facts import read_sources
 from hearthmart.plans.home_values import zip_metros
 from hearthmart.plans.listings import listing_rows, read_listings, yearly_listings
-from hearthmart.runtime.workspace import stage
 
 
 def heat_ranks(listings: DataFrame, metros: DataFrame) -> DataFrame:
@@ -27,19 +22,17 @@ def heat_ranks(listings: DataFrame, metros: DataFrame) -> DataFrame:
         "firmness": "price_reduced_count / active_list_count",
     }
 
-    def ranked(rows: DataFrame, with_rank: Callable[..., DataFrame]) -> DataFrame:
+    def ranked(rows: DataFrame, groups: Groups) -> DataFrame:
         for name in criteria:
-            rows = with_rank(rows, keys, [name], f"{name}_rank")
+            rows = groups.with_rank(rows, [name], f"{name}_rank")
         rows = rows.selectExpr("*", " + ".join(f"{name}_rank" for name in criteria) + " AS heat")
-        return with_rank(rows, keys, ["heat"], "heat_rank")
+        return groups.with_rank(rows, ["heat"], "heat_rank")
 
     active = yearly_listings(listings).where("median_DOM IS NOT NULL AND active_list_count > 0")
     scores = [f"{sql} AS {name}" for name, sql in criteria.items()]
-    markets = stage(active.join(metros, "zip").selectExpr("zip", *keys, *scores))
-    ranks = Groups(markets.rows, keys, row_count=markets.count).transform(
-        ordinary=partial(ranked, with_rank=window_rank), hot=partial(ranked, with_rank=sliced_rank)
-    )
-    return ranks.selectExpr("zip", "year", "metro", *(f"int({name}_rank) AS {name}_rank" for name in (*criteria, "heat")))
+    markets = active.join(metros, "zip").selectExpr("zip", *keys, *scores)
+    ranks = [f"int({name}_rank) AS {name}_rank" for name in (*criteria, "heat")]
+    return within_groups(markets, keys, ranked).selectExpr("zip", "year", "metro", *ranks)
 
 
 def market_heat_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Reports on closed sales."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,14 +9,12 @@ from hearthmart.functions.dates import month_number
 from hearthmart.functions.names import ascii_lower
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.joins import as_of_join, attach
-from hearthmart.operators.ranking import sliced_median, window_median
+from hearthmart.operators.ranking import Groups, within_groups
 from hearthmart.operators.selection import last_per_key
-from hearthmart.operators.skew import Groups, join_groups
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.home_values import date_columns, monthly_index
 from hearthmart.plans.postal import zip_states
 from hearthmart.plans.sales import IS_TOTAL, SALES_KEY, read_sales, sales_rows
-from hearthmart.runtime.workspace import stage
 from hearthmart.sources.tables import read_tables
 
 
@@ -105,23 +102,14 @@ def price_outliers(sales: DataFrame, least_rows: int = 8, deviations: float = 6)
     """
     keys = [*ZIP_YEAR, "property_type"]
 
-    def outliers(rows: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:
-        rows = with_median(rows.where(f"group_rows >= {least_rows}"), keys, "median_sale_price", "group_median")
-        rows = with_median(rows.selectExpr("*", "abs(median_sale_price - group_median) AS gap"), keys, "gap", "group_mad")
-        return rows.where(f"group_mad > 0 AND gap > {deviations}D * group_mad")
+    def outliers(rows: DataFrame, groups: Groups) -> DataFrame:
+        rows = groups.with_median(groups.with_size(rows, "group_rows"), "median_sale_price", "group_median")
+        gaps = rows.selectExpr("*", "abs(median_sale_price - group_median) AS gap")
+        rows = groups.with_median(gaps, "gap", "group_mad")
+        return rows.where(f"group_rows >= {least_rows} AND group_mad > 0 AND gap > {deviations}D * group_mad")
 
-    def in_small_groups(rows: DataFrame) -> DataFrame:
-        return outliers(rows.withColumn("group_rows", F.count("zip").over(Window.partitionBy(*keys))), window_median)
-
-    def in_large_groups(rows: DataFrame) -> DataFrame:
-        rows = stage(rows).rows
-        sizes = stage(aggregate(rows, keys, group_rows="count(*)"))
-        return outliers(join_groups(rows, sizes.lookup, keys), sliced_median)
-
-    priced = stage(sales.where("median_sale_price IS NOT NULL").select(*keys, "period_end", "median_sale_price"))
-    groups = Groups(priced.rows, keys, row_count=priced.count)
-    found = groups.transform(ordinary=in_small_groups, hot=in_large_groups)
-    return found.select(*SALES_KEY, "median_sale_price", "group_median", "group_mad")
+    priced = sales.where("median_sale_price IS NOT NULL").select(*keys, "period_end", "median_sale_price")
+    return within_groups(priced, keys, outliers).select(*SALES_KEY, "median_sale_price", "group_median", "group_mad")
 
 
 def sale_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

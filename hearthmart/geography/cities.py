@@ -7,14 +7,19 @@ from hearthmart.operators.aggregates import aggregate, with_keys
 from hearthmart.operators.columns import compute_once
 from hearthmart.operators.graphs import connected_components
 from hearthmart.operators.selection import last_per_key
-from hearthmart.operators.skew import Groups
+from hearthmart.operators.skew import skew_join
 from hearthmart.plans.postal import us_entries
-from hearthmart.runtime.workspace import Staged, stage
+from hearthmart.runtime.workspace import stage
 from hearthmart.sources.tables import read_tables
 
 # One slip turns shorter names into other real names too easily.
 SHORTEST_NAME_WITH_TYPO = 6
 
+# The spelling for which this is greatest names the city.
+_PREFERENCE = """struct(
+    postal_rows > 0, spelling != upper(spelling), postal_rows, index_rows, spelling = initcap(spelling), spelling
+)"""
+
 
 def resolve_cities(mentions: DataFrame) -> DataFrame:
     """Group mentions (``state``, ``zip``, ``spelling``, ``is_postal``) into cities; one row per state and spelling.
@@ -31,24 +36,15 @@ def resolve_cities(mentions: DataFrame) -> DataFrame:
         index_rows="count_if(NOT is_postal)",
     )
     named = compute_once(counted, name=place_key("spelling")).where("name != ''")
-    uses = stage(named.selectExpr("*", "xxhash64(state, name) AS node"))
-    typos = connected_components(_typo_links(uses))
+    uses = stage(named.selectExpr("*", "xxhash64(state, name) AS node")).rows
     spellings = aggregate(
-        uses.rows, ["state", "spelling", "node"], postal_rows="sum(postal_rows)", index_rows="sum(index_rows)"
-    )
-    members = stage(
-        spellings.join(typos, "node", "left").selectExpr(
-            "coalesce(component, node) AS entity", "state", "spelling", "postal_rows", "index_rows"
-        )
+        uses, ["state", "spelling", "node"], postal_rows="sum(postal_rows)", index_rows="sum(index_rows)"
     )
-    preference = "struct(postal_rows > 0, spelling != upper(spelling), postal_rows, index_rows, -length(spelling))"
-    cities = aggregate(
-        members.rows,
-        ["entity"],
-        city=f"max_by(spelling, struct({preference}, spelling = initcap(spelling), spelling))",
-        spelling_count="count(*)",
+    members = spellings.join(connected_components(_typo_links(uses)), "node", "left").selectExpr(
+        "coalesce(component, node) AS entity", "state", "spelling", "postal_rows", "index_rows"
     )
-    resolved = Groups(members.rows, ["entity"], row_count=members.count).join(cities)
+    cities = aggregate(members, ["entity"], city=f"max_by(spelling, {_PREFERENCE})", spelling_count="count(*)")
+    resolved = skew_join(members, cities, ["entity"])
     return resolved.select("state", "city", "spelling", "spelling_count", "postal_rows", "index_rows")
 
 
@@ -59,12 +55,12 @@ def city_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_cities(postal.union(wide.selectExpr("state", "regionname", "city", "false")))
 
 
-def _typo_links(uses: Staged) -> DataFrame:
+def _typo_links(uses: DataFrame) -> DataFrame:
     """Each name is compared with its ZIP's main name only, so a ZIP with many names gives no pairs among them."""
     keys = ["state", "zip"]
-    names = with_keys(uses.rows, keys).select(*keys, "name", "node", "postal_rows", "index_rows")
+    names = with_keys(uses, keys).select(*keys, "name", "node", "postal_rows", "index_rows")
     main = last_per_key(names, keys, ["postal_rows", "index_rows", "node"])
-    pairs = Groups(names, keys, row_count=uses.count).join(main.selectExpr(*keys, "name AS main", "node AS b"))
+    pairs = skew_join(names, main.selectExpr(*keys, "name AS main", "node AS b"), keys)
     return pairs.where(
         f"least(length(name), length(main)) >= {SHORTEST_NAME_WITH_TYPO} AND levenshtein(name, main, 1) = 1 "
         "AND regexp_replace(name, '[^0-9]', '') = regexp_replace(main, '[^0-9]', '')"

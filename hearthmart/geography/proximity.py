@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.operators.aggregates import aggregate
-from hearthmart.operators.skew import Groups
+from hearthmart.operators.skew import skew_join
 from hearthmart.operators.spatial import nearest_on_sphere, sums_within
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.home_values import date_columns, positive_yearly_values
@@ -36,15 +36,14 @@ def estimates_from_neighbors(points: DataFrame, wide: DataFrame, radius_km: floa
     years = sorted({day.year for day in date_columns(wide)}) or [0]
     by_year = ", ".join(f"max(value) FILTER (WHERE year = {year})" for year in years)
     values = aggregate(positive_yearly_values(wide), ["zip"], yearly=f"array({by_year})")
-    zips = stage(points.join(values.hint("merge"), "zip", "left"))
+    zips = stage(points.join(values.hint("merge"), "zip", "left")).rows
     # For each year the number of ZIPs with a value, then for each year the sum of those values.
     amounts = [f"coalesce({figure}(yearly[{place}]), 0D)" for figure in ("count", "sum") for place in range(len(years))]
-    donors = aggregate(zips.rows.where("yearly IS NOT NULL"), ["position"], amounts=f"array({', '.join(amounts)})")
-    wanting = zips.rows.where("yearly IS NULL OR exists(yearly, value -> value IS NULL)")
+    donors = aggregate(zips.where("yearly IS NOT NULL"), ["position"], amounts=f"array({', '.join(amounts)})")
+    wanting = zips.where("yearly IS NULL OR exists(yearly, value -> value IS NULL)")
     sums = sums_within(wanting.select("position").distinct(), donors, radius_km, _inverse_square, len(amounts))
     return (
-        Groups(wanting, ["position"], row_count=zips.count)
-        .join(sums.hint("merge"))
+        skew_join(wanting, sums.hint("merge"), ["position"])
         .select("*", F.posexplode(F.lit(years)).alias("place", "year"))
         .where("yearly[place] IS NULL AND plain[place] > 0")
         .selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthmart.operators.aggregates import aggregate, with_keys
 from hearthmart.operators.graphs import connected_components, nearest_seeds
 from hearthmart.operators.reach import two_step_reach
-from hearthmart.operators.skew import Groups
+from hearthmart.operators.skew import skew_join
 from hearthmart.plans.appraisals import tract_routes
 from hearthmart.plans.home_values import value_series, zip_metros
 from hearthmart.runtime.workspace import stage
@@ -37,20 +37,17 @@ def tract_zones(tract_map: DataFrame) -> DataFrame:
     *anchor*, which leaves a much smaller graph of 2010 tracts.
     """
     overlaps = tract_map.selectExpr("geoid_tract_20 AS tract", "if(land_area > 0, geoid_tract_10, NULL) AS old_tract")
-    overlaps = stage(with_keys(overlaps, ["tract"]).distinct())
-    anchors = aggregate(overlaps.rows, ["tract"], anchor="min(old_tract)")
-    ties = Groups(overlaps.rows, ["tract"], row_count=overlaps.count).join(anchors)
-    components = connected_components(ties.selectExpr("anchor AS a", "old_tract AS b"))
+    overlaps = with_keys(overlaps, ["tract"])
+    anchors = aggregate(overlaps, ["tract"], anchor="min(old_tract)")
+    ties = skew_join(overlaps, anchors, ["tract"]).selectExpr("anchor AS a", "old_tract AS b")
     old_tracts = with_keys(tract_map.selectExpr("geoid_tract_10 AS tract"), ["tract"]).distinct()
     linked = old_tracts.selectExpr("2010 AS census_year", "tract", "tract AS node").union(
         with_keys(anchors, ["anchor"]).selectExpr("2020", "tract", "anchor")
     )
-    labelled = linked.join(components, "node", "left")
-    members = stage(labelled.selectExpr("census_year", "tract", "coalesce(component, node) AS zone"))
-    zones = aggregate(
-        members.rows, ["zone"], zone_tract="min(tract) FILTER (WHERE census_year = 2010)", zone_size="count(*)"
-    )
-    zoned = Groups(members.rows, ["zone"], row_count=members.count).join(zones)
+    labelled = skew_join(linked, connected_components(ties), ["node"], "left")
+    members = stage(labelled.selectExpr("census_year", "tract", "coalesce(component, node) AS zone")).rows
+    least_member = "min(tract) FILTER (WHERE census_year = 2010)"
+    zoned = skew_join(members, aggregate(members, ["zone"], zone_tract=least_member, zone_size="count(*)"), ["zone"])
     alone = anchors.where("anchor IS NULL").selectExpr("2020", "tract", "2020", "tract", "1L")
     return zoned.selectExpr("census_year", "tract", "2010 AS zone_year", "zone_tract", "zone_size").union(alone)
 
@@ -62,10 +59,10 @@ def stable_tract_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_metros(tract_zip: DataFrame, metros: DataFrame) -> DataFrame:
     """For each ZIP of the crosswalk, the metro of the ZIP that has one and is fewest shared tracts away."""
-    metros = stage(metros).rows
+    metros = stage(metros.select("zip", "metro")).rows
     memberships = with_keys(tract_zip, ["zip", "tract"]).selectExpr("zip AS node", "tract AS via")
     found = nearest_seeds(memberships, metros.selectExpr("zip AS node")).where("hops > 0")
-    inherited = found.join(metros.withColumnRenamed("zip", "seed"), "seed").select("node", "metro", "seed", "hops")
+    inherited = skew_join(found, metros.toDF("seed", "metro"), ["seed"]).select("node", "metro", "seed", "hops")
     known = metros.selectExpr("zip", "metro", "zip AS seed_zip", "0 AS hops").union(inherited)
     return with_keys(tract_zip, ["zip"]).select("zip").distinct().join(known, "zip", "left")
 

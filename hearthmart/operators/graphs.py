@@ -1,13 +1,10 @@
-"""Connected components and nearest seeds on graphs of any size and depth.
-
-Both shrink their problem with joins and aggregations, staging what is left after each step. A remainder that has
-been counted to fit one task is finished there, which spares a long tail of nearly empty steps.
-"""
+"""Connected components and nearest seeds on graphs of any size and depth. What is left after a step is staged."""
 
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +12,38 @@ from pyspark.sql import DataFrame
 
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.joins import union_all
-from hearthmart.operators.skew import Groups, task_limit
+from hearthmart.operators.skew import skew_join
+from hearthmart.runtime.limits import task_limit
 from hearthmart.runtime.workspace import stage
 
+# Small enough to keep all cores busy on a modest graph, large enough to contain most neighbourhoods.
+_EDGES_PER_RANGE = 100_000
 _MOST_PIECES = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` id, one of its members, for every ``node`` that the edges ``a``-``b`` link to another one.
 
-    In each step every node merges into the neighbour with the least hash, or stays if that is itself. This removes
-    a constant share of the nodes whatever the graph's shape, so chains take logarithmically many steps (Bögeholz,
-    Brand and Todor: In-database connected component analysis, 2020).
+    Each step cuts the edges into ranges of ids, and contracts what is connected within a range to one root. Only
+    nodes that got several roots leave edges for the next step. Ids that follow the geography, as tract numbers do,
+    leave almost none. Roots are chosen by hash, so that any other graph still loses a constant share of its nodes
+    (Bögeholz, Brand and Todor: In-database connected component analysis, 2020).
     """
     remaining = stage(_simple(edges))
-    merges: list[DataFrame] = []
-    while remaining.count > task_limit(edges):
-        ends = remaining.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        leaders = stage(aggregate(ends, ["node"], leader=f"min_by(other, xxhash64(other, {len(merges)}))")).rows
-        merges.append(leaders)
-        merged = remaining.rows
-        for end in ("a", "b"):
-            merged = Groups(merged, [end]).join(leaders.toDF(end, "leader")).drop(end).withColumnRenamed("leader", end)
-        finished, remaining = remaining, stage(_simple(merged))
-        finished.discard()
-    components = remaining.rows.coalesce(1).mapInArrow(_label_components, "node bigint, component bigint")
-    for leaders in reversed(merges):
-        joined = Groups(leaders, ["leader"]).join(components.toDF("leader", "component"), "left")
+    contractions: list[DataFrame] = []
+    while remaining.count:
+        ranges = ceil(2 * remaining.count / min(_EDGES_PER_RANGE, task_limit(edges)))
+        both_ways = remaining.rows.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange(ranges, "a", "b")
+        hashed = both_ways.selectExpr("*", *(f"xxhash64({len(contractions)}, {end}) AS {end}_hash" for end in "ab"))
+        roots = stage(hashed.mapInArrow(_contract, "node bigint, root bigint")).rows
+        remaining.discard()
+        contractions.append(aggregate(roots, ["node"], leader="min(root)"))
+        if ranges == 1:
+            break
+        remaining = stage(_simple(roots.join(contractions[-1], "node").selectExpr("root AS a", "leader AS b")))
+    components = (contractions.pop() if contractions else remaining.rows).toDF("node", "component")
+    for leaders in reversed(contractions):
+        joined = skew_join(leaders, components.toDF("leader", "component"), ["leader"], "left")
         components = stage(joined.selectExpr("node", "coalesce(component, leader) AS component")).rows
     return components
 
@@ -61,17 +63,17 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``memberships`` has non-null ``node`` and ``via``; nodes that share a ``via`` are one hop apart. The search
     runs through these groups, so it never lists pairs of nodes. ``seeds`` has distinct ``node`` values.
+
+    Each hop is a Spark job over the rows not yet reached. Once those have been counted to fit one task, the
+    search is finished there, which spares a long chain its many nearly empty jobs.
     """
-    members = stage(memberships.distinct())
-    reached = seeds.selectExpr("node", "node AS seed")
-    open_rows, open_count = members.rows, members.count
+    open_rows, reached = memberships.distinct(), seeds.selectExpr("node", "node AS seed")
     pieces: list[DataFrame] = []
     for hops in count():
-        level = stage(Groups(open_rows, ["node"], row_count=open_count).join(reached, "left"), found="count(seed)")
-        frontier = level.rows.where("seed IS NOT NULL")
+        level = stage(skew_join(open_rows, reached, ["node"], "left"), found="count(seed)")
+        frontier, open_rows = level.rows.where("seed IS NOT NULL"), level.rows.where("seed IS NULL").drop("seed")
         pieces.append(frontier.selectExpr("node", "seed", f"{hops} AS hops"))
-        open_rows, open_count = level.rows.where("seed IS NULL").drop("seed"), level.count - level.metrics["found"]
-        if not (level.metrics["found"] and open_count):
+        if level.metrics["found"] in (0, level.count):
             break
         if hops and level.count <= task_limit(memberships):
             tail = level.rows.coalesce(1).mapInArrow(_search_remainder, "node bigint, seed bigint, hops int")
@@ -80,7 +82,7 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
         if len(pieces) == _MOST_PIECES:
             pieces = [stage(union_all(pieces)).rows]
         offers = aggregate(frontier, ["via"], seed="min(seed)")
-        reached = aggregate(Groups(open_rows, ["via"], row_count=open_count).join(offers), ["node"], seed="min(seed)")
+        reached = aggregate(skew_join(open_rows, offers, ["via"]), ["node"], seed="min(seed)")
     return union_all(pieces).distinct()
 
 
@@ -88,11 +90,14 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if some := list(batches):
         edges = pa.Table.from_batches(some)
-        nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "component": nodes[component_roots(len(nodes), *np.split(ends, 2))]})
+        # The hash of a 64-bit number is a permutation, so it can stand for the node.
+        hashes = np.concatenate([edges["a_hash"], edges["b_hash"]])
+        _, firsts, ends = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes = np.concatenate([edges["a"], edges["b"]])[firsts]
+        yield pa.record_batch({"node": nodes, "root": nodes[component_roots(len(nodes), *np.split(ends, 2))]})
 
 
 def _search_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.functions.dates import month_number
 from hearthmart.operators.aggregates import aggregate
-from hearthmart.operators.skew import Groups
+from hearthmart.operators.skew import skew_join
 from hearthmart.runtime.workspace import stage
 
 
@@ -33,7 +33,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     staged = stage(lookup)
     if staged.fits_broadcast:
         return rows.join(staged.lookup, list(keys), how)
-    return Groups(rows, keys).join(staged.lookup, how)
+    return skew_join(rows, staged.lookup, keys, how)
 
 
 def as_of_join(

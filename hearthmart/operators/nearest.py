@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.selection import top_per_key
-from hearthmart.operators.skew import Groups
+from hearthmart.operators.skew import skew_join
 from hearthmart.runtime.workspace import Staged, stage
 
 # Takes candidates (``id``, ``position``, ``is_site``) and a number n. For each site it returns at least the n
@@ -20,13 +20,13 @@ def nearest_others(points: DataFrame, k: int, search: Search) -> DataFrame:
     Ties go to the lower id, so only the ``k + 1`` lowest ids of a position can ever be named. The lowest one is the
     position's *site* and searches on behalf of all.
     """
-    staged = stage(points)
-    twins = top_per_key(staged.rows, ["position"], ["id"], k + 1, "twin")
+    points = stage(points).rows
+    twins = top_per_key(points, ["position"], ["id"], k + 1, "twin")
     candidates = stage(twins.selectExpr("id", "position", "twin = 1 AS is_site"))
     best = top_per_key(search(candidates, k + 1), ["site"], ["sort_key", "other"], k + 1, "rank")
     lists = aggregate(best, ["site"], nearest="sort_array(collect_list(struct(rank, other, distance)))")
-    by_position = candidates.rows.where("is_site").selectExpr("id AS site", "position").join(lists.hint("merge"), "site")
-    listed = Groups(staged.rows, ["position"], row_count=staged.count).join(by_position.hint("merge"))
+    sites = candidates.rows.where("is_site").selectExpr("id AS site", "position")
+    listed = skew_join(points, sites.join(lists.hint("merge"), "site").hint("merge"), ["position"])
     return listed.selectExpr(
         "id", f"posexplode(slice(filter(nearest, entry -> entry.other != id), 1, {k})) AS (offset, entry)"
     ).selectExpr("id", "offset + 1 AS place", "entry.other", "entry.distance")

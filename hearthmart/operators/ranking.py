@@ -1,56 +1,79 @@
-"""Exact ranks and medians within groups of any size.
+"""Exact ranks, medians and sizes within groups of any size."""
 
-A rank is 1 plus the number of the group's rows that sort strictly lower. The ``window_`` functions need each group
-to fit one task; the ``sliced_`` ones give the same rows for any group, at the price of more shuffles.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthmart.operators.aggregates import aggregate, with_keys
-from hearthmart.operators.skew import Groups, join_groups
+from hearthmart.operators.joins import attach
+from hearthmart.operators.skew import by_group_size, join_groups
 from hearthmart.runtime.workspace import stage
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's rank in its group, by the cheapest way that the group's size allows."""
-    staged = stage(rows)
-    return Groups(staged.rows, keys, row_count=staged.count).transform(
-        ordinary=lambda small: window_rank(small, keys, order, name),
-        hot=lambda large: sliced_rank(large, keys, order, name),
-    )
+@dataclass(frozen=True)
+class Groups:
+    """Adds figures of its group to each row, by windows. Each group must fit one task."""
 
+    keys: Sequence[str]
 
-def aggregate_with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, /, **others: str) -> DataFrame:
-    """Per group, the SQL aggregates ``others`` and the exact median of the non-null ``value``."""
-    staged = stage(rows)
-    return Groups(staged.rows, keys, row_count=staged.count).transform(
-        ordinary=lambda small: aggregate(small, keys, **others, **{name: f"median({value})"}),
-        hot=lambda large: join_groups(aggregate(large, keys, **others), _medians(large, keys, value, name), keys, "left"),
+    def with_size(self, rows: DataFrame, name: str) -> DataFrame:
+        """The number of the group's rows."""
+        return rows.withColumn(name, F.count("*").over(Window.partitionBy(*self.keys)))
+
+    def with_rank(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        """1 plus the number of the group's rows that sort strictly lower."""
+        return rows.withColumn(name, F.rank().over(Window.partitionBy(*self.keys).orderBy(*order)).cast("bigint"))
+
+    def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """The median of the group's non-null values; the mean of the middle two if their number is even."""
+        return rows.withColumn(name, F.median(value).over(Window.partitionBy(*self.keys)))
+
+
+class HotGroups(Groups):
+    """The same figures for groups of any size, at the price of more shuffles."""
+
+    def with_size(self, rows: DataFrame, name: str) -> DataFrame:
+        return _hand_back(rows, aggregate(rows, self.keys, **{name: "count(*)"}), self.keys, name)
+
+    def with_rank(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        ranks = _cumulative_counts(rows, self.keys, order).withColumn(name, F.col("_before") + 1)
+        return _hand_back(rows, ranks, [*self.keys, *order], name)
+
+    def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        return _hand_back(rows, _medians(rows, self.keys, value, name), self.keys, name)
+
+
+def within_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+    """Apply ``compute`` to the ordinary and to the hot groups, each with the ``Groups`` that suits them."""
+    return by_group_size(
+        rows,
+        keys,
+        ordinary=lambda small: compute(small, Groups(keys)),
+        hot=lambda large: compute(large, HotGroups(keys)),
     )
 
 
-def window_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's rank in its group."""
-    return rows.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+    return within_groups(rows, keys, lambda some, groups: groups.with_rank(some, order, name))
 
 
-def sliced_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's rank in its group."""
-    ranks = _cumulative_counts(rows, keys, order).selectExpr(*keys, *order, f"_before + 1 AS {name}")
-    return join_groups(rows, ranks, [*keys, *order])
+def aggregate_with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, /, **others: str) -> DataFrame:
+    """Per group, the SQL aggregates ``others`` and the exact median of the non-null ``value``."""
 
+    def in_ranges(large: DataFrame) -> DataFrame:
+        return join_groups(aggregate(large, keys, **others), _medians(large, keys, value, name), keys, "left")
 
-def window_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the median of its group to each row."""
-    return rows.withColumn(name, F.median(value).over(Window.partitionBy(*keys)))
+    at_once = others | {name: f"median({value})"}
+    return by_group_size(rows, keys, ordinary=lambda small: aggregate(small, keys, **at_once), hot=in_ranges)
 
 
-def sliced_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the median of its group to each row."""
-    return join_groups(rows, stage(_medians(rows, keys, value, name)).lookup, keys, "left")
+def _hand_back(rows: DataFrame, figures: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    # Inside a struct, nulls are equal.
+    packed = f"struct({', '.join(f'`{key}`' for key in keys)}) AS _key"
+    return attach(rows.selectExpr("*", packed), figures.selectExpr(packed, name), ["_key"], "left").drop("_key")
 
 
 def _medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

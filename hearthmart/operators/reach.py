@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hearthmart.operators.aggregates import aggregate, with_keys
-from hearthmart.operators.joins import union_all
+from hearthmart.operators.joins import attach, union_all
 from hearthmart.operators.selection import last_per_key
-from hearthmart.operators.skew import Groups
+from hearthmart.operators.skew import SaltedRows, skew_join
 from hearthmart.runtime.workspace import stage
 
 # A group with more targets than this is wide.
@@ -33,11 +33,12 @@ def two_step_reach(entries: DataFrame, exits: DataFrame, narrow: int = NARROW_GR
     """Combine distinct ``source`` to ``via`` rows with distinct ``via`` to ``target`` rows; no id may be null."""
     wide = stage(aggregate(exits, ["via"], width="count(*)").where(f"width > {narrow}"))
     if not wide.count:
-        return Reach(None, entries.join(exits, "via").select("source", "target").distinct())
-    hubs = stage(last_per_key(entries.join(wide.lookup, "via"), ["source"], ["width", "via"])).rows
-    others = entries.join(hubs.selectExpr("source", "via AS hub"), "source", "left").where("NOT via <=> hub")
-    reached = others.join(exits, "via").selectExpr("source", "hub AS via", "target").distinct()
-    return Reach(hubs, reached.join(exits, ["via", "target"], "left_anti").select("source", "target"))
+        return Reach(None, skew_join(entries, exits, ["via"]).select("source", "target").distinct())
+    hubs = stage(last_per_key(attach(entries, wide.rows, ["via"]), ["source"], ["width", "via"])).rows
+    beside_hub = skew_join(entries, hubs.selectExpr("source", "via AS hub"), ["source"], "left")
+    detours = stage(beside_hub.where("NOT via <=> hub")).rows
+    reached = stage(skew_join(detours, exits, ["via"]).selectExpr("source", "hub AS via", "target").distinct()).rows
+    return Reach(hubs, skew_join(reached, exits, ["via", "target"], "left_anti").select("source", "target"))
 
 
 class Neighborhood:
@@ -56,7 +57,7 @@ class Neighborhood:
             hops = [_links(pairs, "target", "source")]
         else:
             own_box, group_box = "struct(false AS shared, source AS id)", "struct(true AS shared, via AS id)"
-            senders = entries.join(stage(reach.hubs.select("via").distinct()).lookup, "via")
+            senders = attach(entries, reach.hubs.select("via").distinct(), ["via"])
             outward = [
                 _links(pairs, "target", own_box),
                 _links(senders, "source", group_box),
@@ -67,7 +68,7 @@ class Neighborhood:
                 _links(reach.hubs, group_box, "source"),
             ]
             hops = [union_all(outward), union_all(homeward)]
-        self._hops = [Groups(links.rows, ["sender"], row_count=links.count) for links in map(stage, hops)]
+        self._hops = [SaltedRows(stage(links).rows, ["sender"]) for links in hops]
 
     def sums(self, values: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """Per node and ``by``, the sums of ``columns`` over its neighbours. Empty sums are 0, null or absent."""

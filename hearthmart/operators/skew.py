@@ -1,4 +1,8 @@
-"""Find the groups that are too large for one task, and give them a plan of their own."""
+"""Find the groups that are too large for one task, and give them a plan of their own.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is rarely so when
+one side is an aggregate, and it never splits a window.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -6,63 +10,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.operators.aggregates import aggregate
+from hearthmart.runtime.limits import source_bytes, task_limit
 from hearthmart.runtime.workspace import stage
 
-TASK_LIMIT_SETTING = "spark.hearthmart.taskRows"
-DEFAULT_TASK_ROWS = 500_000
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def task_limit(rows: DataFrame) -> int:
-    """The most rows that a single task is allowed to hold at once."""
-    return int(rows.sparkSession.conf.get(TASK_LIMIT_SETTING, str(DEFAULT_TASK_ROWS)))
+def by_group_size(rows: DataFrame, keys: Sequence[str], *, ordinary: Transform, hot: Transform) -> DataFrame:
+    """Apply ``ordinary`` to the groups that fit one task and ``hot``, which means the same, to the others."""
+    staged = stage(rows)
+    hot_keys = _hot_keys(staged.rows, keys) if staged.count > task_limit(rows) else None
+    if hot_keys is None:
+        return ordinary(staged.rows)
+    small, large = (join_groups(staged.rows, hot_keys, keys, how) for how in ("left_anti", "left_semi"))
+    return ordinary(small).unionByName(hot(stage(large).rows))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def skew_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti equi-join in which each hot key of ``rows`` is spread over enough tasks."""
+    return SaltedRows(rows, keys).join(partners, how)
 
 
-class Groups:
-    """Rows grouped by ``keys``, where the groups of more than ``limit`` rows are known to be hot.
+class SaltedRows:
+    """The side of a join that may have hot keys, examined once for any number of joins.
 
-    Finding them takes one pass over the keys, unless a known ``row_count`` rules them out. ``rows`` is read again
-    by every use, so stage it first if it is costly.
+    The examination is one pass over the keys; sources too small for skew to matter are spared it.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], *, limit: int | None = None, row_count: int | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = list(keys)
-        self._hot: DataFrame | None = None
-        limit = limit or task_limit(rows)
-        if row_count is None or row_count > limit:
-            sizes = aggregate(rows, keys, _pieces=f"CAST(ceil(count(*) / {limit}) AS int)")
-            found = stage(sizes.where("_pieces > 1"))
-            self._hot = found.lookup if found.count else None
-
-    def transform(self, *, ordinary: Transform, hot: Transform) -> DataFrame:
-        """Apply ``ordinary`` to the groups that fit one task and ``hot``, which means the same, to the others."""
-        if self._hot is None:
-            return ordinary(self._rows)
-        small, large = (join_groups(self._rows, self._hot, self._keys, how) for how in ("left_anti", "left_semi"))
-        return ordinary(small).unionByName(hot(large))
+        self._hot_keys = _hot_keys(rows, keys) if source_bytes(rows) > 8 * task_limit(rows) else None
 
     def join(self, partners: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join on the keys, in which each hot group is spread over as many tasks as it needs.
+        """Join on the keys, copying only the partners of hot keys.
 
-        Only the partners of hot keys are copied. The salt depends on a row's values and input partition alone,
-        so a retried task sends every row where the lost one did.
+        A retried task must send every row where the lost one did. So the salt comes from the row's input partition
+        and its values, except the doubles, whose last bits can change when they are computed again.
         """
-        if self._hot is None:
+        if self._hot_keys is None:
             return self._rows.join(partners, self._keys, how)
-        values = ", ".join(f"`{name}`" for name in self._rows.columns)
-        salted = self._salt(self._rows, f"pmod(hash({values}, spark_partition_id()), coalesce(_pieces, 1))")
+        values = "".join(f", `{name}`" for name, kind in self._rows.dtypes if "double" not in kind)
+        salted = self._salt(self._rows, f"pmod(hash(spark_partition_id(){values}), coalesce(_pieces, 1))")
         copied = self._salt(partners, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
         return salted.join(copied.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
     def _salt(self, rows: DataFrame, salt: str) -> DataFrame:
-        return join_groups(rows, self._hot, self._keys, "left").withColumn("_salt", F.expr(salt)).drop("_pieces")
+        return join_groups(rows, self._hot_keys, self._keys, "left").withColumn("_salt", F.expr(salt)).drop("_pieces")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -70,3 +64,10 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     renamed = {key: f"_group_{key}" for key in keys}
     same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys whose rows don't fit one task, with the number of ``_pieces`` that would; None if there are none."""
+    sizes = aggregate(rows, keys, _pieces=f"CAST(ceil(count(*) / {task_limit(rows)}) AS int)")
+    found = stage(sizes.where("_pieces > 1"))
+    return found.lookup if found.count else None

@@ -16,8 +16,9 @@ from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.columns import compute_once
 from hearthmart.operators.joins import attach
 from hearthmart.operators.nearest import nearest_others
-from hearthmart.operators.skew import Groups, shuffle_partitions
+from hearthmart.operators.skew import skew_join
 from hearthmart.operators.vectors import to_matrix, to_vectors
+from hearthmart.runtime.limits import shuffle_partitions
 from hearthmart.runtime.workspace import Staged, stage
 
 _AXES = ("x", "y", "z")
@@ -94,10 +95,11 @@ def _search(candidates: Staged, n: int, radius_km: float) -> DataFrame:
     on_every_grid = candidates.rows.selectExpr("id AS other", "position AS other_position").withColumn(
         "side", F.explode(F.lit(list(sides)))
     )
-    waiting = Groups(_in_own_cube(on_every_grid, "other_position", "other_"), _CUBE, row_count=candidates.count)
-    near = waiting.join(_in_touched_cubes(sites.rows).hint("merge")).where(_IN_REACH)
-    found = compute_once(near, distance=great_circle_km("position", "other_position")).where(f"distance <= {radius_km}D")
-    return found.selectExpr("site", "other", "distance", "floor(distance * 1000 + 0.5D) AS sort_key")
+    waiting = _in_own_cube(on_every_grid, "other_position", "other_")
+    near = skew_join(waiting, _in_touched_cubes(sites.rows).hint("merge"), _CUBE).where(_IN_REACH)
+    found = compute_once(near, distance=great_circle_km("position", "other_position"))
+    in_range = found.where(f"distance <= {radius_km}D")
+    return in_range.selectExpr("site", "other", "distance", "floor(distance * 1000 + 0.5D) AS sort_key")
 
 
 def _with_reach(candidates: DataFrame, n: int, radius_km: float) -> DataFrame:

@@ -15,6 +15,7 @@ from hearthmart.operators.aggregates import (
     with_keys,
 )
 from hearthmart.operators.selection import first_per_key
+from hearthmart.operators.skew import skew_join
 from hearthmart.operators.validation import failing_rows
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.runtime.concurrency import run_together
@@ -47,9 +48,10 @@ def first_matches(crosswalk: DataFrame, source: str, target: str) -> DataFrame:
 
 def tract_routes(tract_map: DataFrame, tract_zip: DataFrame) -> DataFrame:
     """For each 2020 ``tract``: its ``tract_10``, whether that is ``in_tract_zip``, and its ``zip``, or nulls."""
-    old_tracts = first_matches(tract_map, "geoid_tract_20", "geoid_tract_10")
+    firsts = first_matches(tract_map, "geoid_tract_20", "geoid_tract_10")
+    old_tracts = firsts.selectExpr("geoid_tract_20 AS tract", "geoid_tract_10 AS tract_10")
     zips = first_matches(tract_zip, "tract", "zip").selectExpr("tract AS tract_10", "true AS in_tract_zip", "zip")
-    return old_tracts.selectExpr("geoid_tract_20 AS tract", "geoid_tract_10 AS tract_10").join(zips, "tract_10", "left")
+    return skew_join(old_tracts, zips, ["tract_10"], "left")
 
 
 def tract_zips(tract_map: DataFrame, tract_zip: DataFrame) -> DataFrame:

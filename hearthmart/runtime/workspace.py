@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from hearthmart.runtime.filesystem import TemporaryFolder
-
-BROADCAST_LIMIT_SETTING = "spark.hearthmart.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+from hearthmart.runtime.limits import broadcast_limit
 
 
 @dataclass(frozen=True)
@@ -56,11 +54,10 @@ def stage(rows: DataFrame, *, partition_by: tuple[str, ...] = (), **metrics: str
         rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in wanted.items())), path, partition_by
     )
     figures = dict(observation.get)
-    broadcast_limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return Staged(
         rows=spark.read.schema(rows.schema).parquet(path),
         count=figures.pop("_count"),
-        fits_broadcast=figures.pop("_bytes") <= broadcast_limit,
+        fits_broadcast=figures.pop("_bytes") <= broadcast_limit(rows),
         metrics=figures,
         discard=partial(folder.release, path),
     )

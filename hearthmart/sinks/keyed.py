@@ -31,12 +31,15 @@ class KeyedTable:
         self._commits = SnapshotTable(spark, folder, name, "commit_no")
         self._merge = merge
         self._compact_every = compact_every
+        self._written: list[str] = []
 
     def exists(self) -> bool:
-        return bool(self._commits.labels())
+        """Whether any batch has been applied."""
+        return bool(self._labels())
 
     def has_batch(self, batch_id: int | str) -> bool:
-        return any(label.partition(".")[2] == f"batch-{batch_id}" for label in self._commits.labels())
+        """Whether this batch has been applied."""
+        return any(label.partition(".")[2] == f"batch-{batch_id}" for label in self._labels())
 
     def apply(self, batch_id: int | str, changes: DataFrame) -> None:
         """Merge in ``changes``, which has one row per key. A ``batch_id`` takes effect only once."""
@@ -60,13 +63,18 @@ class KeyedTable:
     def obsolete_folders(self) -> list[str]:
         """Folders whose Parquet files a compaction has superseded. Their markers still record the batch ids."""
         live = self._live_labels()
-        return [self._commits.folder_of(label) for label in self._commits.labels() if label not in live]
+        return [self._commits.folder_of(label) for label in self._labels() if label not in live]
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
-        last = max((int(label.partition(".")[0]) for label in self._commits.labels()), default=0)
-        self._commits.save(rows, f"{last + 1:010d}.{kind}")
+        labels, self._written = self._labels(), []
+        number = int(labels[-1].partition(".")[0]) + 1 if labels else 1
+        self._written = [*labels, self._commits.save(rows, f"{number:010d}.{kind}")]
+
+    def _labels(self) -> list[str]:
+        """The only writer knows all commits without listing them, which keeps a long stream's batches fast."""
+        return self._written or self._commits.labels()
 
     def _live_labels(self) -> list[str]:
-        labels = self._commits.labels()
+        labels = self._labels()
         compactions = [place for place, label in enumerate(labels) if label.partition(".")[2] == _COMPACTED]
         return labels[max(compactions, default=0) :]

@@ -33,7 +33,7 @@ class Run:
 
     def has(self, name: str) -> bool:
         """Whether this run's snapshot of a table is complete."""
-        return self.label in self.table(name).labels()
+        return self.table(name).has(self.label)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store this run's snapshot of a table, and return it as stored."""

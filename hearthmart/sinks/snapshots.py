@@ -36,14 +36,13 @@ class SnapshotTable:
         self._files = FileSystem(spark.sparkContext, self.path)
         self._saved_schemas: dict[str, StructType] = {}
 
-    def write_ids(self) -> dict[str, str]:
-        """For each complete label, in ascending order, the id of the write that filled it."""
-        markers = (path.split("/")[-2:] for path in self._files.glob(self.path, f"{self.column}=*/{_MARKER}*"))
-        return dict(sorted((folder.partition("=")[2], file.removeprefix(_MARKER)) for folder, file in markers))
-
     def labels(self) -> list[str]:
         """The complete labels, in ascending order."""
-        return list(self.write_ids())
+        return list(self._write_ids())
+
+    def has(self, label: str) -> bool:
+        """Whether a label is complete. Unlike ``labels``, this does not list the whole table."""
+        return bool(self._write_ids([label]))
 
     def save(self, rows: DataFrame, label: str | None = None, *, write_id: str | None = None) -> str:
         """Store ``rows`` under ``label``, by default the current time, and return the label.
@@ -70,21 +69,19 @@ class SnapshotTable:
 
     def read_all(self, labels: Sequence[str] | None = None) -> DataFrame:
         """All complete partitions, or the chosen ones: the label, then the columns of the greatest label."""
-        complete = self.write_ids()
-        chosen = sorted(complete if labels is None else labels)
-        if not chosen or not complete.keys() >= set(chosen):
-            raise FileNotFoundError(f"{self.path} has the labels {list(complete)}, not {chosen or 'any'}")
+        chosen = self._write_ids(labels)
+        if not chosen or len(chosen) < len(set(labels or ())):
+            raise FileNotFoundError(f"{self.path} lacks a complete {self.column} {' or '.join(labels or ())}".strip())
         folders = [self.folder_of(label) for label in chosen]
-        columns = self._saved_schemas.get(complete[chosen[-1]]) or self.spark.read.parquet(folders[-1]).schema
+        columns = self._saved_schemas.get(chosen[max(chosen)]) or self.spark.read.parquet(folders[-1]).schema
         # Declaring the label's type keeps labels such as 007 from being read as numbers.
         schema = StructType([*columns, StructField(self.column, StringType())])
         stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return stored.selectExpr(self.column, f"* EXCEPT ({self.column})")
 
     def folder_of(self, label: str) -> str:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label consists of letters, digits, '.', '_' and '-', unlike {label!r}")
-        return f"{self.path}/{self.column}={label}"
+        """Where a label's files lie."""
+        return f"{self.path}/{self.column}={_checked(label)}"
 
     def publish(self, bucket: str) -> "SnapshotTable":
         """Copy all snapshots to ``bucket``, under the same relative path, and return the copy.
@@ -93,8 +90,21 @@ class SnapshotTable:
         replaced since.
         """
         copy = SnapshotTable(self.spark, bucket, self.name, self.column)
-        published = copy.write_ids()
-        for label, write_id in self.write_ids().items():
+        published = copy._write_ids()
+        for label, write_id in self._write_ids().items():
             if published.get(label) != write_id:
                 copy.save(self.read(label), label, write_id=write_id)
         return copy
+
+    def _write_ids(self, labels: Sequence[str] | None = None) -> dict[str, str]:
+        """For each complete label, in ascending order, the id of the write that filled it."""
+        wanted = ["*"] if labels is None else map(_checked, labels)
+        patterns = (f"{self.column}={label}/{_MARKER}*" for label in wanted)
+        markers = (path.split("/")[-2:] for pattern in patterns for path in self._files.glob(self.path, pattern))
+        return dict(sorted((folder.partition("=")[2], file.removeprefix(_MARKER)) for folder, file in markers))
+
+
+def _checked(label: str) -> str:
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"a label consists of letters, digits, '.', '_' and '-', unlike {label!r}")
+    return label

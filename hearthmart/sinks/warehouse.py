@@ -32,7 +32,7 @@ class FolderWarehouse:
 
     def append(self, name: str, rows: DataFrame, load_id: str) -> None:
         table = self._table(name)
-        if load_id not in table.labels():
+        if not table.has(load_id):
             table.save(rows, load_id)
 
     def read(self, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hearthmart.runtime.limits import shuffle_partitions
 from hearthmart.sinks.keyed import KeyedTable, keep_latest
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import schema_ddl
@@ -48,11 +49,13 @@ class StreamOutput:
     """The folder for a streaming job's tables and checkpoints. Starting a job again on the same folder resumes it.
 
     With an ``interval`` such as ``"5 minutes"`` the job runs until stopped. Without one it works off what has
-    arrived and ends, which suits a scheduler.
+    arrived and ends, which suits a scheduler. ``partitions`` replaces the session's number of shuffle partitions,
+    which is usually sized for whole tables; every batch writes a file for each, and the first start fixes them.
     """
 
     folder: str
     interval: str | None = None
+    partitions: int | None = None
 
     def start(
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -60,7 +63,13 @@ class StreamOutput:
         """Call ``handle`` with each batch and its id. After a failure it gets the same batch again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start()
+        conf, usual = stream.sparkSession.conf, shuffle_partitions(stream)
+        # A query copies the session's settings when it starts.
+        conf.set("spark.sql.shuffle.partitions", self.partitions or usual)
+        try:
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start()
+        finally:
+            conf.set("spark.sql.shuffle.partitions", usual)
 
     def upsert(
         self, name: str, updates: DataFrame, keys: Sequence[str], view: Callable[[DataFrame], DataFrame] | None = None

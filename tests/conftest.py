@@ -8,8 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from hearthmart.operators.skew import TASK_LIMIT_SETTING
-from hearthmart.runtime.workspace import BROADCAST_LIMIT_SETTING
+from hearthmart.runtime.limits import BROADCAST_LIMIT_SETTING, TASK_LIMIT_SETTING
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
 

@@ -19,7 +19,7 @@ from hearthmart.operators.ranking import aggregate_with_median, with_rank
 from hearthmart.operators.reach import Neighborhood, two_step_reach
 from hearthmart.operators.selection import distinct_up_to_noise, first_per_key
 from hearthmart.operators.similarity import similar_vectors
-from hearthmart.operators.skew import Groups
+from hearthmart.operators.skew import skew_join
 from hearthmart.operators.spatial import nearest_on_sphere, sums_within
 from tests.comparison import assert_same_table, rows_of
 from tests.tables import frame, prices
@@ -90,7 +90,7 @@ def test_ranks_and_medians(spark):
 def test_a_hot_key_is_spread_over_tasks_and_joined_exactly(spark):
     rows = spark.range(3_000).selectExpr("if(id < 2000, 0, nullif(id % 50, 1)) AS key", "id")
     partners = frame(spark, "key bigint, name string", [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
-    joined = Groups(rows, ["key"]).join(partners, "left")
+    joined = skew_join(rows, partners, ["key"], "left")
     assert_same_table(joined, rows.join(partners, "key", "left"))
     per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < sum(per_task) / 4

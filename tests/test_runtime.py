@@ -9,7 +9,8 @@ import pytest
 
 from hearthmart.runtime.concurrency import run_together
 from hearthmart.runtime.filesystem import TemporaryFolder
-from hearthmart.runtime.workspace import BROADCAST_LIMIT_SETTING, scratch_folder, stage
+from hearthmart.runtime.limits import BROADCAST_LIMIT_SETTING
+from hearthmart.runtime.workspace import scratch_folder, stage
 from tests.conftest import settings
 
 
