@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthmart.operators.aggregates import aggregate, finish_totals, mean, merge_totals, running_totals, total
+from hearthmart.operators.aggregates import aggregate, finish_totals, mean, running_totals, total
 from hearthmart.operators.skew import skew_join
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.appraisals import APPRAISAL_SOURCES, appraisal_rows, tract_zips, zip_totals

@@ -51,7 +51,8 @@ def region_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_ratios(facts: DataFrame) -> DataFrame:
     """Each source's price over its price in the previous calendar year, where both are positive."""
     before = "OVER (PARTITION BY zip ORDER BY year)"
-    ratios = [f"if(lag(year) {before} + 1L = year, {name} / lag({name}) {before}, NULL) AS {name}_ratio" for name in PRICES]
+    follows_on = f"lag(year) {before} + 1L = year"
+    ratios = [f"if({follows_on}, {name} / lag({name}) {before}, NULL) AS {name}_ratio" for name in PRICES]
     return positive_prices(facts).selectExpr(*ZIP_YEAR, *ratios)
 
 

@@ -15,20 +15,22 @@ from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.home_values import date_columns, monthly_index
 from hearthmart.plans.postal import zip_states
 from hearthmart.plans.sales import IS_TOTAL, SALES_KEY, read_sales, sales_rows
-from hearthmart.sources.tables import read_tables
+from hearthmart.sources.tables import SALES_FIGURES, read_tables
+
+_WEIGHT = "if(median_sale_price > 0 AND homes_sold > 0, homes_sold, NULL)"
+_WEIGHTED_PRICE = f"sum({_WEIGHT} * median_sale_price) / sum({_WEIGHT})"
 
 
 def property_type_sales(sales: DataFrame) -> DataFrame:
     """Yearly figures per ZIP and property type, with spellings that differ in case or padding merged."""
     kind = F.coalesce(F.nullif(ascii_lower(F.trim("property_type")), F.lit("")), F.lit("unknown"))
-    weight = F.expr("if(median_sale_price > 0 AND homes_sold > 0, homes_sold, NULL)")
     return aggregate(
-        sales.withColumns({"property_type": kind, "weight": weight}),
+        sales.withColumn("property_type", kind),
         [*ZIP_YEAR, "property_type"],
         row_count="count(*)",
         homes_sold="coalesce(sum(homes_sold), 0D)",
         mean_price="avg(median_sale_price)",
-        weighted_price="sum(weight * median_sale_price) / sum(weight)",
+        weighted_price=_WEIGHTED_PRICE,
     )
 
 
@@ -37,6 +39,26 @@ def sales_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return property_type_sales(read_sales(spark, data_dir))
 
 
+def settled_figures(sales: DataFrame) -> DataFrame:
+    """Yearly figures that count each sale once: from the latest version of each period's total row alone."""
+    versions = sales.where(IS_TOTAL).select(*ZIP_YEAR, "period_end", "received_at", *SALES_FIGURES)
+    latest = last_per_key(versions, [*ZIP_YEAR, "period_end"], ["received_at", *SALES_FIGURES])
+    return aggregate(
+        latest,
+        ZIP_YEAR,
+        periods="count(*)",
+        homes_sold="sum(homes_sold)",
+        new_listings="sum(new_listings)",
+        mean_inventory="avg(inventory)",
+        weighted_price=_WEIGHTED_PRICE,
+    )
+
+
+def settled_sales_zip_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales without the overcounting of pooled totals, repeats, revisions and summed inventory."""
+    return settled_figures(read_sales(spark, data_dir))
+
+
 def supply_in_months(sales: DataFrame) -> DataFrame:
     """Closing inventory over mean monthly sales, per ZIP and year, from the latest revision of each period."""
     revision_order = ["received_at", "homes_sold", "inventory"]

@@ -72,11 +72,9 @@ def smoothed_prices(prices: DataFrame, tract_zip: DataFrame, tolerance: float =
         if step % _STEPS_PER_STAGE == 0:
             state = stage(state).rows
 
-    entries = ", ".join(
-        f"{year}, {y}_own, coalesce({y}_count, 0L), coalesce({y}, {y}_own)" for y, year in years.items()
-    )
-    rows = state.selectExpr("zip", f"stack({len(years)}, {entries}) AS (year, own_price, neighbor_count, smoothed_price)")
-    return rows.where("own_price IS NOT NULL")
+    entries = (f"{year}, {y}_own, coalesce({y}_count, 0L), coalesce({y}, {y}_own)" for y, year in years.items())
+    stacked = f"stack({len(years)}, {', '.join(entries)}) AS (year, own_price, neighbor_count, smoothed_price)"
+    return state.selectExpr("zip", stacked).where("own_price IS NOT NULL")
 
 
 def value_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:

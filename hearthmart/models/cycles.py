@@ -35,10 +35,11 @@ def metro_activity(sales: DataFrame, listings: DataFrame, metros: DataFrame) ->
         roll_up(listings.where("active_listing_count >= 0"), keys, [mean("inventory", "log1p(active_listing_count)")]),
     ]
     year_before = "OVER (PARTITION BY zip ORDER BY month_no RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)"
+    growth = [f"{name} - max({name}) {year_before} AS {name}" for name in ("sales", "inventory")]
     changes = (
         side_by_side(counts, keys)
         .withColumn("month_no", month_number("month"))
-        .selectExpr("zip", "last_day(month) AS date", *(f"{c} - max({c}) {year_before} AS {c}" for c in ("sales", "inventory")))
+        .selectExpr("zip", "last_day(month) AS date", *growth)
     )
     return aggregate(
         changes.join(metros.hint("merge"), "zip"),

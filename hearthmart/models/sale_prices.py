@@ -47,18 +47,18 @@ def predict(prices: DataFrame, model: dict[str, Calibration]) -> DataFrame:
 
     Agreement is judged against the middle one of three sources, or else against the most precise one.
     """
-    ranked = sorted(model, key=lambda name: model[name].spread)
-    guesses = [f"{name}_guess" for name in ranked]
-    listed = ", ".join(guesses)
-    rows = prices.selectExpr(
-        "*", *(f"if({name} > 0, least(ln({name}) + {model[name].offset}D, 700), NULL) AS {name}_guess" for name in ranked)
-    ).selectExpr("*", f"coalesce({' + '.join(guesses)} - least({listed}) - greatest({listed}), {listed}) AS anchor")
-    weights = [
-        f"if(abs({name}_guess - anchor) <= {_OVERRULE_AT * model[name].spread}D, {model[name].spread**-2}D, 0D)"
-        for name in ranked
-    ]
-    terms = [f"{weight} * coalesce({guess}, 0D)" for weight, guess in zip(weights, guesses)]
-    return rows.selectExpr(*prices.columns, f"exp(({' + '.join(terms)}) / ({' + '.join(weights)})) AS predicted_price")
+    by_precision = sorted(model.items(), key=lambda entry: entry[1].spread)
+    logs = [f"ln(nullif({name}, double('inf'))) + {fit.offset}D AS {name}_log" for name, fit in by_precision]
+    guesses = ", ".join(f"{name}_log" for name, _ in by_precision)
+    middle = f"{guesses.replace(',', ' +')} - least({guesses}) - greatest({guesses})"
+    weights = {
+        name: f"if(abs({name}_log - anchor) <= {_OVERRULE_AT * fit.spread}D, {fit.spread**-2}D, 0D)"
+        for name, fit in by_precision
+    }
+    weighted = " + ".join(f"{weight} * coalesce({name}_log, 0D)" for name, weight in weights.items())
+    mean = f"coalesce(try_divide({weighted}, {' + '.join(weights.values())}), 0D)"
+    anchored = prices.selectExpr("*", *logs).selectExpr("*", f"coalesce({middle}, {guesses}) AS anchor")
+    return anchored.selectExpr(*prices.columns, f"exp({mean}) AS predicted_price")
 
 
 def estimated_sale_prices(facts: DataFrame, first_test_year: int) -> DataFrame:

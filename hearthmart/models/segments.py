@@ -27,8 +27,8 @@ def segment_markets(markets: DataFrame, segments: int = 5) -> DataFrame:
     points = staged.rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(axes)})")))
     clustered = KMeans(k=segments, seed=0, maxIter=100, tol=0.005).fit(points).transform(points)
     lowest_zips = dict(clustered.groupBy("prediction").min("zip").collect())
-    numbering = F.lit(sorted(lowest_zips, key=lowest_zips.get))
-    return clustered.select("zip", *TRAITS, F.array_position(numbering, F.col("prediction")).cast("int").alias("segment"))
+    number = F.array_position(F.lit(sorted(lowest_zips, key=lowest_zips.get)), F.col("prediction"))
+    return clustered.select("zip", *TRAITS, number.cast("int").alias("segment"))
 
 
 def market_segments(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:

@@ -62,3 +62,20 @@ def zipcode_table(spark: SparkSession, data_dir: str, run: Run | None = None) ->
     run = run or Run(spark)
     directory, wide = read_tables(spark, data_dir, "postal_codes", "home_values")
     return run.save(DIMENSION_TABLE, checked_dimension(directory, value_series(wide), run))
+
+
+def primary_entries(dimension: DataFrame) -> DataFrame:
+    """Each ZIP's best row, with the number of ``entries`` it was chosen from.
+
+    The best row has a state, a city and coordinates, and among those the highest accuracy.
+    """
+    gaps = "int(state IS NULL) + int(city IS NULL) + int(latitude IS NULL OR longitude IS NULL)"
+    order = f"struct({gaps}, -coalesce(accuracy, 0), state, city, latitude, longitude, accuracy)"
+    best = aggregate(dimension, ["zip"], entry=f"min_by(struct(* EXCEPT (zip)), {order})", entries="count(*)")
+    return best.select("zip", "entry.*", "entries")
+
+
+def unique_zipcode_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ZIP dimension with exactly one row per ZIP, so that joining it never multiplies facts."""
+    directory, wide = read_tables(spark, data_dir, "postal_codes", "home_values")
+    return primary_entries(zip_dimension(directory, value_series(wide)))

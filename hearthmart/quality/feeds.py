@@ -113,6 +113,31 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incomplete_years(rows: DataFrame) -> DataFrame:
+    """The ZIP-years that lack a month for which the feed has rows of other ZIPs."""
+    zips = aggregate(rows, ZIP_YEAR, months="bit_or(shiftleft(1, month(month)))")
+    # One row per calendar year.
+    feed = F.broadcast(aggregate(zips, ["year"], feed_months="bit_or(months)"))
+    missing = "filter(sequence(1, 12), month -> getbit(feed_months - months, month) = 1)"
+    return (
+        zips.join(feed, "year")
+        .where("months != feed_months")
+        .selectExpr(
+            *ZIP_YEAR,
+            "bit_count(months) AS months_present",
+            "bit_count(feed_months) AS months_expected",
+            f"array_join(CAST({missing} AS array<string>), ',') AS missing_months",
+        )
+    )
+
+
+def partial_year_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ZIP-years whose yearly sums are too low because months are missing from a feed."""
+    sources = read_sources(spark, data_dir, MONTHLY_FEEDS)
+    rows = {"listings": listing_rows(sources["listings"]), "zip_sales": sales_rows(sources["zip_sales"])}
+    return _by_source({name: incomplete_years(usable) for name, usable in rows.items()})
+
+
 def totals_against_details(sales: DataFrame) -> DataFrame:
     """Homes sold per ZIP and year by the total rows, by the rows of single property types, and by both."""
     sides = [total("total", f"if({IS_TOTAL}, homes_sold, NULL)"), total("detail", f"if({IS_TOTAL}, NULL, homes_sold)")]

@@ -16,6 +16,7 @@ TRACTS = [-3, *range(1_000, 1_090), 2**63 - 1]
 
 _BAD_ZIPS = [None, "", " ", "12a", "+12", "-12", "1 2", "12\n", "\t12", "12.0", "١٢", "1" * 19, "120-0001"]
 _BAD_DATES = [None, "", "2021-02-30", "2021-1-31", "2021-01-31 ", "2021-01-31\n", "2021-01-31T00", "20210131", "2021"]
+_ODD_TYPES = [None, "", "all homes", "CONDO ", "Ökohaus"]
 _BAD_MONTHS = [None, "", "202100", "202113", "20211", " 202101", "202101\n", "2021-1", "Total"]
 
 
@@ -72,7 +73,7 @@ class _Maker:
         return {
             "region": self.mostly(label.format(self.zip_text()), [None], 0.02),
             "period_end": self.mostly(str(self.mostly(month, [month.replace(day=15), date(2024, 2, 29)])), _BAD_DATES),
-            "property_type": self.mostly(self.pick(["All Homes", "Condo"]), [None, "", "all homes", "CONDO ", "Ökohaus"]),
+            "property_type": self.mostly(self.pick(["All Homes", "Condo"]), _ODD_TYPES),
             **{name: self.figure() for name in SALES_FIGURES},
             "received_at": self.arrival(month),
         }

@@ -110,7 +110,10 @@ def workbook(rows_xml: str, strings_xml: str = "") -> bytes:
         f'<workbook {_SHEET_NAMESPACE} xmlns:r="{_RELATIONSHIPS}"><sheets>'
         '<sheet name="data" sheetId="2" r:id="rId2"/><sheet name="notes" sheetId="1" r:id="rId1"/></sheets></workbook>'
     )
-    entries = (f'<Relationship Id="{id}" Type="{_RELATIONSHIPS}/{kind}" Target="{to}"/>' for id, (kind, to) in links.items())
+    entries = (
+        f'<Relationship Id="{link}" Type="{_RELATIONSHIPS}/{kind}" Target="{target}"/>'
+        for link, (kind, target) in links.items()
+    )
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{''.join(entries)}</Relationships>"
     return zipped(**parts)
 

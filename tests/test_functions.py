@@ -63,8 +63,10 @@ def test_only_exact_calendar_dates_and_months_are_read(spark, ansi):
 @pytest.mark.parametrize(
     ("data_type", "readings"),
     [
-        ("double", {"007": 7, "-.5": -0.5, " 1e3 ": 1000, "1d": None, "nan": None, "1,5": None, "": None, "0x1p1": None}),
-        ("bigint", {"007": 7, "-3": -3, "12.0": 12, "1.2E1": 12, "1.5": None, "9" * 19: None, "1e999": None, "NA": None}),
+        ("double", {"007": 7, "-.5": -0.5, " 1e3 ": 1000}),
+        ("double", {"1d": None, "nan": None, "1,5": None, "": None, "0x1p1": None}),
+        ("bigint", {"007": 7, "-3": -3, "12.0": 12, "1.2E1": 12}),
+        ("bigint", {"1.5": None, "9" * 19: None, "1e999": None, "NA": None}),
         ("int", {"2020": 2020, "3000000000": None, "3e9": None}),
     ],
 )
@@ -78,7 +80,8 @@ def test_utc_dates_ignore_the_session_time_zone(spark):
 
 
 def test_month_ends_fill_the_calendar():
-    assert month_ends([date(2020, 2, 3), date(2019, 12, 31)]) == [date(2019, 12, 31), date(2020, 1, 31), date(2020, 2, 29)]
+    days = month_ends([date(2020, 2, 3), date(2019, 12, 31)])
+    assert days == [date(2019, 12, 31), date(2020, 1, 31), date(2020, 2, 29)]
 
 
 def test_noise_is_no_difference(spark):
@@ -89,10 +92,12 @@ def test_noise_is_no_difference(spark):
 
 
 def test_great_circle_distances(spark):
-    a = [{"latitude": 0.0, "longitude": 179.5}, {"latitude": 90.0, "longitude": 0.0}, {"latitude": 1.1, "longitude": 2.2}]
-    b = [{"latitude": 0.0, "longitude": -179.5}, {"latitude": -90.0, "longitude": 0.0}, a[2]]
+    def positions(*points):
+        return [{"latitude": latitude, "longitude": longitude} for latitude, longitude in points]
+
+    a, b = positions((0, 179.5), (90, 0), (1.1, 2.2)), positions((0, -179.5), (-90, 0), (1.1, 2.2))
     degree = math.radians(6371)
-    assert evaluate(spark, great_circle_km("a", "b"), a=a, b=b) == [pytest.approx(degree), pytest.approx(180 * degree), 0]
+    assert evaluate(spark, great_circle_km("a", "b"), a=a, b=b) == pytest.approx([degree, 180 * degree, 0], 1e-9, 0)
 
 
 def test_place_keys(spark):

@@ -41,11 +41,11 @@ def test_a_merge_touches_only_new_and_changed_keys_and_survives_failure(spark, t
     assert rows_of(table.read()) == [(1, 0.3, "old"), (2, None, "new"), (3, 3.0, "old"), (4, None, "new")]
 
 
-@pytest.mark.parametrize(("day", "quarter_start"), [(date(2021, 6, 30), "2021-04-01"), (date(2022, 1, 1), "2022-01-01")])
-def test_a_past_state_equals_a_rebuild_from_the_rows_known_then(spark, odd_dir, day, quarter_start):
+@pytest.mark.parametrize(("day", "snapshot"), [(date(2021, 6, 30), "2021-04-01"), (date(2022, 1, 1), "2022-01-01")])
+def test_a_past_state_equals_a_rebuild_from_the_rows_known_then(spark, odd_dir, day, snapshot):
     sales = read_sales(spark, odd_dir)
     state = state_as_of(sales_versions(sales), day)
-    rebuilt = yearly_sales(sales.where(f"received_at < TIMESTAMP '{quarter_start} 00:00:00Z'"))
+    rebuilt = yearly_sales(sales.where(f"received_at < TIMESTAMP '{snapshot} 00:00:00Z'"))
     assert_same_table(state, rebuilt.select(state.columns))
 
 
@@ -61,7 +61,8 @@ def test_a_late_row_gets_its_full_weight_and_marks_its_batch(spark, tmp_path):
     table = YearlySalesTable(spark, str(tmp_path))
     table.refresh(1, source_table(spark, "zip_sales", [sale(1, "2020-01-31", 10)] * 3 + [sale(2, "2020-01-31")]))
     table.refresh(2, source_table(spark, "zip_sales", [sale(1, "2020-02-29", 50)]))
-    assert rows_of(table.read(), "zip", "median_sale_price", "homes_sold", "last_batch") == [(1, 20, 0, 2), (2, None, 0, 1)]
+    figures = rows_of(table.read(), "zip", "median_sale_price", "homes_sold", "last_batch")
+    assert figures == [(1, 20, 0, 2), (2, None, 0, 1)]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 2, 1)])

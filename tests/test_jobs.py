@@ -26,7 +26,11 @@ CLEAN_SOURCES = {
     "zip_sales": [sale(602, "2021-01-31", 100), sale(602, None, 5)],
     "listings": [listing(602, "202101", 120), listing("all", "Total")],
     "home_values": [{"regionname": 602, "metro": "Alpha, AA", "d_2021_01_31": 90.0}],
-    "postal_codes": [{"country_code": "US", "postal_code": "00602"}] * 2 + [{"country_code": "CA", "postal_code": "K1"}],
+    "postal_codes": [
+        {"country_code": "US", "postal_code": "00602"},
+        {"country_code": "US", "postal_code": "00602"},
+        {"country_code": "CA", "postal_code": "K1"},
+    ],
 }
 
 MALFORMED = {

@@ -119,7 +119,8 @@ def test_every_fault_gets_its_status(spark):
 
 def test_only_sound_files_count_as_repeats_and_faulty_ones_are_quarantined(spark, tmp_path):
     good = worked_example.LISTINGS
-    files = [landed("listings", text) for text in ("", good, good, "")] + [landed("tract_map", worked_example.TRACT_MAP)]
+    files = [landed("listings", text) for text in ("", good, good, "")]
+    files.append(landed("tract_map", worked_example.TRACT_MAP))
     data_dir, run = write_tables(tmp_path, landed_files=files), Run(spark)
     assert rows_of(scans.landed_file_check(spark, data_dir, run)) == [
         (1, "listings", "unreadable", None, False),
@@ -173,7 +174,7 @@ def test_sample_files_read_as_pandas_reads_them(spark, sample_dir, feed, scan):
             frame = frame[list(layout.columns)].iloc[: -1 if layout.footer else None]
         except (ValueError, KeyError, EOFError, zipfile.BadZipFile, gzip.BadGzipFile):
             continue
-        numbers = {name: pd.to_numeric(frame[name], "coerce") for name, kind in layout.columns.items() if kind != "string"}
+        numbers = {name: pd.to_numeric(frame[name], "coerce") for name in frame if layout.columns[name] != "string"}
         frames.append(frame.assign(file_id=file["file_id"], row_no=frame.index + 1, **numbers))
     actual = scan(spark, sample_dir).toArrow()
     assert_same_table(actual, pa.concat_tables(pa.Table.from_pandas(frame, actual.schema) for frame in frames))

@@ -94,7 +94,8 @@ def test_identical_paths_have_no_factors_and_name_each_other(spark, tmp_path):
     levels = {f"d_{day:%Y_%m_%d}": 100.0 + step**2 for step, day in enumerate(quarter_ends(LAST_QUARTER_END))}
     data_dir = write_tables(tmp_path, home_values=[{"regionname": name, **levels} for name in range(4)])
     assert growth_factors(spark, data_dir).isEmpty()
-    assert rows_of(approx_similar_markets(spark, data_dir).where("zip = 1")) == [(1, 1, 0, 0), (1, 2, 2, 0), (1, 3, 3, 0)]
+    similar = approx_similar_markets(spark, data_dir)
+    assert rows_of(similar.where("zip = 1")) == [(1, 1, 0, 0), (1, 2, 2, 0), (1, 3, 3, 0)]
 
 
 def test_similar_markets_are_the_nearest_paths(spark, any_dir):

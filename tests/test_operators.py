@@ -58,8 +58,9 @@ def test_the_first_row_is_kept_whole_even_where_it_is_null(spark, kind):
 
 
 def test_side_by_side_is_a_full_outer_join(spark):
-    a, b, c = (prices(spark, *rows).toDF("zip", name) for name, rows in
-               {"a": [(1, 1.0), (2, None)], "b": [(2, -2.0), (3, 3.0)], "c": [(3, None), (4, None)]}.items())
+    a = frame(spark, "zip int, a double", [(1, 1.0), (2, None)])
+    b = frame(spark, "zip int, b double", [(2, -2.0), (3, 3.0)])
+    c = frame(spark, "zip int, c double", [(3, None), (4, None)])
     assert_same_table(side_by_side([a, b, c], ["zip"]), a.join(b, "zip", "full").join(c, "zip", "full"))
 
 
@@ -74,7 +75,7 @@ def test_noise_does_not_separate_values_at_a_rounding_boundary(spark):
 def test_ranks_and_medians(spark):
     random = Random(2)
     sizes = {"hot": 200, "odd": 51, None: 40, "small": 4, "single": 1}
-    rows = [(key, random.choice([None, 5.0, float(random.randint(-30, 30))])) for key in sizes for _ in range(sizes[key])]
+    rows = [(key, random.choice([None, 5, random.randint(-30, 30)])) for key in sizes for _ in range(sizes[key])]
     rows += [("blank", None)] * 20
     values = {key: [v for k, v in rows if k == key and v is not None] for key, _ in rows}
     table = frame(spark, "key string, value double", rows)
@@ -128,7 +129,8 @@ def test_each_neighbor_is_summed_once_however_groups_overlap(spark, narrow):
         groups[node].add(group)
     expected = {a: sum(2**b for b in groups if b != a and groups[a] & groups[b]) for a in groups}
 
-    neighborhood = Neighborhood(frame(spark, "node bigint, area bigint", [*memberships, (1, None)]), "node", "area", narrow)
+    table = frame(spark, "node bigint, area bigint", [*memberships, (1, None)])
+    neighborhood = Neighborhood(table, "node", "area", narrow)
     sums = dict(neighborhood.sums(spark.range(40).selectExpr("id AS node", "1L << int(id) AS bit"), ["bit"]).collect())
     assert {node: sums.get(node) or 0 for node in groups} == expected
 
@@ -157,7 +159,8 @@ def test_nearest_points_on_the_sphere_are_exact(spark):
     for name, position in points:
         distances = [(kilometres(position, there), other) for other, there in points if other != name]
         ordered = sorted((round(km * 1000), other, km) for km, other in distances if km <= 25)
-        expected += [(name, place, other, pytest.approx(km, abs=1e-9)) for place, (_, other, km) in enumerate(ordered[:5], 1)]
+        for place, (_, other, km) in enumerate(ordered[:5], 1):
+            expected.append((name, place, other, pytest.approx(km, abs=1e-9)))
     assert rows_of(nearest_on_sphere(frame(spark, POINTS, points), 5, 25)) == expected
 
 
@@ -174,7 +177,8 @@ def test_sums_within_a_radius_count_every_source_once(spark, monkeypatch, block)
     for _, here in points:
         near = [(name, km) for name, there in points[1::2] if (km := kilometres(here, there)) <= 10]
         if near:
-            expected[here] = pytest.approx([sum(name for name, _ in near), sum(name * (1 + km**2) for name, km in near)])
+            amounts, distances = np.transpose(near)
+            expected[here] = pytest.approx([amounts.sum(), amounts @ (1 + distances**2)])
     assert {tuple(position): plain + weighted for position, plain, weighted in sums.collect()} == expected
 
 

@@ -22,7 +22,8 @@ def test_columns_are_found_by_name(spark, tmp_path):
 
 def test_columns_without_a_header_are_named_by_position(spark, tmp_path):
     (tmp_path / "a.txt").write_text("a|1\nb\n")
-    assert rows_of(read_text(spark, str(tmp_path), Layout(PAIR, separator="|", header=False))) == [("a", 1), ("b", None)]
+    layout = Layout(PAIR, separator="|", header=False)
+    assert rows_of(read_text(spark, str(tmp_path), layout)) == [("a", 1), ("b", None)]
 
 
 def test_a_missing_column_stops_the_read(spark, tmp_path):
