@@ -49,6 +49,12 @@ def drop_last_per_key(rows: DataFrame, keys: Sequence[str], position: str) -> Da
     return rows.join(last.lookup, position, "left_anti").select(*rows.columns)
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``seen`` lacks. Unlike ``subtract``, it shuffles once and reduces copies first."""
+    both = rows.selectExpr("*", "false AS _seen").union(seen.select(*rows.columns, F.lit(True)))
+    return aggregate(both, rows.columns, _seen="bool_or(_seen)").where("NOT _seen").drop("_seen")
+
+
 def distinct_up_to_noise(rows: DataFrame, compared: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of rows that agree in the ``compared`` columns, keep the first by ``order``; doubles may differ by noise.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthmart.functions.dates import utc_date
 from hearthmart.functions.parsing import iso_date, region_zip
 from hearthmart.operators.aggregates import aggregate
-from hearthmart.operators.skew import join_groups
+from hearthmart.operators.selection import unseen_rows
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.sales import SALES_KEY, malformed_sales, sales_rows, yearly_sales
 from hearthmart.runtime.concurrency import run_together
@@ -41,7 +41,7 @@ def maintain_distinct_sales(raw: DataFrame, output: StreamOutput) -> LiveTable:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         run = output.batch_run(spark, batch_id)
-        rows = sales_rows(batch).select(*SALES_KEY, *SALES_FIGURES).distinct()
+        rows = sales_rows(batch).select(*SALES_KEY, *SALES_FIGURES)
         run_together(
             spark, lambda: _append_unseen(rows, run), lambda: run.quarantine(DISTINCT_SALES, malformed_sales(batch))
         )
@@ -72,12 +72,13 @@ def maintain_weekly_deliveries(raw: DataFrame, output: StreamOutput) -> LiveTabl
 def _append_unseen(rows: DataFrame, run: Run) -> None:
     table = run.table(DISTINCT_SALES)
     if not table.labels():
-        run.save(DISTINCT_SALES, rows)
+        run.save(DISTINCT_SALES, rows.distinct())
         return
-    arrived = stage(rows, first_day="coalesce(min(unix_date(period_end)), 0)")
-    # Files of older periods are skipped by their statistics, and a small batch filters the rest without a shuffle.
-    seen = table.read_all().where(f"period_end >= date_from_unix_date({arrived.metrics['first_day']})")
-    if arrived.fits_broadcast:
-        seen = join_groups(seen, arrived.lookup, rows.columns, "left_semi")
-    run.save(DISTINCT_SALES, join_groups(arrived.rows, seen, rows.columns, "left_anti"))
-    arrived.discard()
+    keys = ["zip", "period_end"]
+    touched = stage(rows.select(*keys).distinct(), first_day="coalesce(min(unix_date(period_end)), 0)")
+    # Files of older periods are skipped by their statistics, and a small batch filters the rest before the shuffle.
+    seen = table.read_all().where(f"period_end >= date_from_unix_date({touched.metrics['first_day']})")
+    if touched.fits_broadcast:
+        seen = seen.join(touched.lookup, keys, "left_semi")
+    run.save(DISTINCT_SALES, unseen_rows(rows, seen))
+    touched.discard()
