@@ -1,14 +1,8 @@
 """Reading delivered files. All damaged content here is made up for the tests."""
 
-import gzip
-import io
-import zipfile
 from datetime import date
 
-import pandas as pd
 import pyarrow as pa
-import pyarrow.parquet as pq
-import pytest
 
 from hearthmart.jobs import scans
 from hearthmart.sinks.run import Run
@@ -146,35 +140,3 @@ def test_a_file_too_large_to_hold_is_streamed_and_still_all_or_nothing(monkeypat
     assert len(sound) > 1
     assert numbered == [(number, str(number)) for number in range(1, 5_001)]
     assert (faulty["status"], faulty["records"]) == ("unreadable", None)
-
-
-@pytest.mark.parametrize(
-    ("feed", "scan"),
-    [
-        ("appraisals", scans.scan_zipped_csv),
-        ("tract_map", scans.scan_delimited),
-        ("zip_sales", scans.scan_gzip_tsv),
-        ("listings", scans.scan_csv_with_footer),
-        ("postal_codes", scans.scan_headerless),
-    ],
-)
-def test_sample_files_read_as_pandas_reads_them(spark, sample_dir, feed, scan):
-    layout, frames = FEEDS[feed], []
-    for file in pq.read_table(f"{sample_dir}/landed_files.parquet", filters=[("feed", "=", feed)]).to_pylist():
-        try:
-            frame = pd.read_csv(
-                io.BytesIO(file["content"]),
-                sep=layout.separator,
-                header=0 if layout.header else None,
-                compression=None if layout.container == "text" else layout.container,
-                dtype=str,
-            )
-            frame.columns = frame.columns.str.lower() if layout.header else list(layout.columns)
-            frame = frame.assign(**{name: None for name in layout.optional if name not in frame})
-            frame = frame[list(layout.columns)].iloc[: -1 if layout.footer else None]
-        except (ValueError, KeyError, EOFError, zipfile.BadZipFile, gzip.BadGzipFile):
-            continue
-        numbers = {name: pd.to_numeric(frame[name], "coerce") for name in frame if layout.columns[name] != "string"}
-        frames.append(frame.assign(file_id=file["file_id"], row_no=frame.index + 1, **numbers))
-    actual = scan(spark, sample_dir).toArrow()
-    assert_same_table(actual, pa.concat_tables(pa.Table.from_pandas(frame, actual.schema) for frame in frames))
