@@ -16,7 +16,7 @@ from hearthmart.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Wareho
 from hearthmart.sources.landing import read_landing_folder
 from hearthmart.sources.tables import read_tables
 from hearthmart.streaming.appraisals import maintain_yearly_appraisals
-from hearthmart.streaming.ingest import FileIngest
+from hearthmart.streaming.ingest import ingest_files
 from hearthmart.streaming.output import StreamOutput, read_stream
 from hearthmart.streaming.prices import maintain_price_alerts, maintain_price_matches
 from hearthmart.streaming.sales import maintain_distinct_sales, maintain_weekly_deliveries, maintain_yearly_sales
@@ -29,7 +29,7 @@ _STREAMS = {
     "price_matches": (maintain_price_matches, ["zip_sales", "listings"], []),
     "price_alerts": (maintain_price_alerts, ["listings"], []),
     "yearly_appraisals": (maintain_yearly_appraisals, ["appraisals"], ["tract_map", "tract_zip"]),
-    "file_ingest": (lambda files, output: FileIngest(files.sparkSession, output).start(files), ["landed_files"], []),
+    "file_ingest": (ingest_files, ["landed_files"], []),
 }
 
 

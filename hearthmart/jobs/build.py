@@ -21,7 +21,7 @@ BUILT_TABLES = (APPRAISAL_TABLE, FACT_TABLE, DIMENSION_TABLE)
 PUBLISHED_TABLES = (DIMENSION_TABLE, APPRAISAL_TABLE)
 LOADED_TABLES = (DIMENSION_TABLE, FACT_TABLE)
 
-_UNIQUE_KEYS = {APPRAISAL_TABLE: ZIP_YEAR, FACT_TABLE: ZIP_YEAR}
+_UNIQUE_KEYS = {FACT_TABLE: ZIP_YEAR}
 
 
 class Job:

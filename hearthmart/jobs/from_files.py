@@ -30,8 +30,7 @@ def landed_sources(files: DataFrame, run: Run, feeds: Sequence[str] = ALL_SOURCE
         lambda: run.quarantine("landed_files", verdicts.where(f"is_repeat OR NOT {IS_SOUND}")),
     )
     return {
-        feed: delivery.rows(feed)
-        .join(repeats.lookup, "file_id", "left_anti")
+        feed: delivery.rows(feed, without=repeats.lookup)
         .selectExpr("struct(file_id, row_no) AS pos", "* EXCEPT (file_id, row_no)")
         .withColumnsRenamed(SERIES_NAMES)
         for feed in feeds
@@ -39,7 +38,10 @@ def landed_sources(files: DataFrame, run: Run, feeds: Sequence[str] = ALL_SOURCE
 
 
 def appraisal_job(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """From appraisal archives, tract maps and crosswalk workbooks to a saved table per ZIP and year."""
+    """From appraisal archives, tract maps and crosswalk workbooks to a saved table per ZIP and year.
+
+    A full job with the same run label continues from this table.
+    """
     run = run or Run(spark)
     files = read_table(spark, data_dir, "landed_files").where(F.col("feed").isin(*APPRAISAL_SOURCES))
     sources = landed_sources(files, run, APPRAISAL_SOURCES)

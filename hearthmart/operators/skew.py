@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.operators.aggregates import aggregate
-from hearthmart.runtime.limits import source_bytes, task_limit
+from hearthmart.runtime.limits import has_tiny_sources, task_limit
 from hearthmart.runtime.workspace import stage
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -18,6 +18,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], *, ordinary: Transform, hot: Transform) -> DataFrame:
     """Apply ``ordinary`` to the groups that fit one task and ``hot``, which means the same, to the others."""
+    if has_tiny_sources(rows):
+        return ordinary(rows)
     staged = stage(rows)
     hot_keys = _hot_keys(staged.rows, keys) if staged.count > task_limit(rows) else None
     if hot_keys is None:
@@ -40,7 +42,7 @@ class SaltedRows:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = list(keys)
-        self._hot_keys = _hot_keys(rows, keys) if source_bytes(rows) > 8 * task_limit(rows) else None
+        self._hot_keys = None if has_tiny_sources(rows) else _hot_keys(rows, keys)
 
     def join(self, partners: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, copying only the partners of hot keys.

@@ -84,7 +84,12 @@ def yearly_appraisals(raw: DataFrame, tract_map: DataFrame, tract_zip: DataFrame
 
 
 def checked_yearly_appraisals(raw: DataFrame, tract_map: DataFrame, tract_zip: DataFrame, run: Run) -> DataFrame:
-    """Compute ``yearly_appraisals``, and meanwhile reject the map rows that lead an appraised tract nowhere."""
+    """Compute ``yearly_appraisals``, and meanwhile reject the map rows that lead an appraised tract nowhere.
+
+    A run that has already saved the figures, as a stage of its own, gets those.
+    """
+    if run.has(APPRAISAL_TABLE):
+        return run.read(APPRAISAL_TABLE)
     yearly, _ = run_together(
         run.spark,
         lambda: stage(yearly_appraisals(raw, tract_map, tract_zip)),

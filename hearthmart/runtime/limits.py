@@ -21,7 +21,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table that ``rows`` is computed from. Needs no job; huge if unknown."""
+def has_tiny_sources(rows: DataFrame) -> bool:
+    """Whether every table behind ``rows`` is known to be a few megabytes at most. Needs no job.
+
+    Measuring such data would take longer than any plan for it.
+    """
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
+    limit = 8 * task_limit(rows)
+    return all(int(tables.apply(place).stats().sizeInBytes()) <= limit for place in range(tables.size()))

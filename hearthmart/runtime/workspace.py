@@ -1,12 +1,13 @@
 """Intermediate tables in storage that every executor shares.
 
 Jobs cut lineage by writing Parquet below ``spark.checkpoint.dir``. A lost executor then costs only its running
-tasks, and the write measures the table, which is what every broadcast in this library is decided on.
+tasks, and the write measures the table, which is what decides whether it may be broadcast.
 """
 
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, partial
 from pathlib import Path
@@ -43,6 +44,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _workspace(spark).new_child(purpose)
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like ``scratch_folder``, but freed at the end of the ``with`` block."""
+    folder = _workspace(spark)
+    path = folder.new_child(purpose)
+    try:
+        yield path
+    finally:
+        folder.release(path)
+
+
 def stage(rows: DataFrame, *, partition_by: tuple[str, ...] = (), **metrics: str) -> Staged:
     """Compute ``rows`` once into shared storage. ``metrics`` are SQL aggregates taken in the same pass."""
     spark = rows.sparkSession

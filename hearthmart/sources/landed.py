@@ -37,10 +37,15 @@ class Delivery:
         """One row per file, as in ``check_files``."""
         return self._staged.rows.where("first_row_no = 1").select(*_VERDICT)
 
-    def rows(self, feed: str) -> DataFrame:
-        """The typed rows of a feed's sound files, after ``file_id`` and the row's number in its file."""
+    def rows(self, feed: str, without: DataFrame | None = None) -> DataFrame:
+        """The typed rows of a feed's sound files, after ``file_id`` and the row's number in its file.
+
+        ``without`` lists the ``file_id`` of files to leave out.
+        """
         layout = self._layouts[feed]
         blocks = self._staged.rows.where(F.col("rows_of") == feed)
+        if without is not None:
+            blocks = blocks.join(without, "file_id", "left_anti")
         records = blocks.selectExpr("* EXCEPT (records)", "posexplode(records) AS (offset, fields)")
         if layout.footer:
             records = records.where("first_row_no + offset < row_count")

@@ -1,7 +1,7 @@
 """The task that turns landed files into blocks of text fields. Typing and everything after it is left to Spark."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 from itertools import chain, islice
@@ -9,6 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 
+from hearthmart.errors import SchemaError
 from hearthmart.functions.parsing import MISSING_TOKENS
 from hearthmart.sources.containers import DAMAGE, read_records
 from hearthmart.sources.layouts import Layout
@@ -30,8 +31,10 @@ BLOCK_SCHEMA = pa.schema(
 
 FIELDS_PER_BLOCK = 2_000
 BLOCKS_PER_BATCH = 200
-# A file with more fields is read twice, first to check it and then to emit it, so that it is never held unpacked.
-FIELDS_IN_MEMORY = 1_000_000
+# A file with more blocks is read twice, first to check it and then to emit it, so that it is never held unpacked.
+BLOCKS_IN_MEMORY = 500
+
+_Block = dict[str, Any]
 
 
 @dataclass(frozen=True)
@@ -53,36 +56,43 @@ def unpack_files(
         {"first_row_no": 1, **file, **block}
         for batch in batches
         for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"])
-        for block in _file_blocks(content.as_py(), layouts.get(file["feed"]), with_rows)
+        for block in _all_or_nothing(content.as_py(), layouts.get(file["feed"]), with_rows)
     )
     while some := list(islice(blocks, BLOCKS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some, BLOCK_SCHEMA)
 
 
-def _file_blocks(content: bytes, layout: Layout | None, with_rows: bool) -> Iterator[dict[str, Any]]:
+def _all_or_nothing(content: bytes, layout: Layout | None, with_rows: bool) -> Iterable[_Block]:
+    """A file's blocks with its verdict, which is only known once it has been read to its end."""
     if layout is None:
-        yield {"status": "unknown_feed", "reason": "no layout is declared for the feed"}
-        return
+        return [{"status": "unknown_feed", "reason": "no layout is declared for the feed"}]
     try:
-        header, records = _open(content, layout)
-        held = list(islice(records, FIELDS_IN_MEMORY // (header.width + 1)))
-        row_count, problem = _inspect(chain(held, records), header)
+        blocks = _read_blocks(content, layout, with_rows)
+        held = list(islice(blocks, BLOCKS_IN_MEMORY))
+        row_count = sum(block["rows"] for block in chain(held, blocks))
+    except SchemaError as error:
+        return [{"status": "bad_columns", "reason": str(error)}]
     except DAMAGE as error:
-        yield {"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}
-        return
-    if problem:
-        yield {"status": "bad_columns", "reason": problem}
-        return
+        return [{"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}]
     verdict = {"status": "ok", "row_count": row_count}
     if not (with_rows and row_count):
-        yield verdict
-        return
-    records = iter(held) if len(held) == row_count else _open(content, layout)[1]
-    padding, size = [""] * (header.width + 1), FIELDS_PER_BLOCK // len(header.places) + 1
-    for start in range(0, row_count, size):
-        padded = (record + padding for record in islice(records, size))
-        fields = [[record[place] for place in header.places] for record in padded]
-        yield {**verdict, "first_row_no": start + 1, "dates": header.dates, "records": fields}
+        return [verdict]
+    blocks = held if len(held) < BLOCKS_IN_MEMORY else _read_blocks(content, layout, with_rows)
+    return (verdict | block for block in blocks)
+
+
+def _read_blocks(content: bytes, layout: Layout, with_rows: bool) -> Iterator[_Block]:
+    """Wrong columns are only raised at the end, because damage further on is the graver fault."""
+    header, records = _open(content, layout)
+    padding, row_no, problem = [""] * (header.width + 1), 1, header.problem
+    while rows := list(islice(records, FIELDS_PER_BLOCK // len(header.places) + 1)):
+        problem = problem or _stray_value(rows, header)
+        padded = (row + padding for row in rows) if with_rows and not problem else ()
+        declared = [tuple(map(row.__getitem__, header.places)) for row in padded]
+        yield {"first_row_no": row_no, "rows": len(rows), "dates": header.dates, "records": declared}
+        row_no += len(rows)
+    if problem:
+        raise SchemaError(problem)
 
 
 def _open(content: bytes, layout: Layout) -> tuple[_Header, Iterator[list[str]]]:
@@ -118,11 +128,8 @@ def _heading_date(name: str) -> date | None:
         return None
 
 
-def _inspect(records: Iterator[list[str]], header: _Header) -> tuple[int, str | None]:
-    """Read to the end, so that late damage shows; return the number of rows and what is wrong with the columns."""
-    row_count, problem = 0, header.problem
-    for row_count, record in enumerate(records, 1):
-        for place in header.strays:
-            if not problem and place < len(record) and record[place] not in MISSING_TOKENS:
-                problem = f"row {row_count} has a value in the unknown column {header.strays[place]!r}"
-    return row_count, problem
+def _stray_value(rows: list[list[str]], header: _Header) -> str | None:
+    for place, name in header.strays.items():
+        if any(row[place] not in MISSING_TOKENS for row in rows if place < len(row)):
+            return f"the unknown column {name!r} has values"
+    return None

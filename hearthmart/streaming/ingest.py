@@ -33,10 +33,6 @@ class FileIngest:
         self._ledger = KeyedTable(spark, output.folder, "file_ledger", _merge_entries)
         self._staging = {feed: SnapshotTable(spark, output.folder, f"staging/{feed}") for feed in layouts}
 
-    def start(self, files: DataFrame) -> LiveTable:
-        """Consume a stream of landed files. The live table is the ledger."""
-        return LiveTable(self.ledger, [self._output.start("file_ingest", files, self.load)])
-
     def ledger(self) -> DataFrame:
         """Per feed and file name: its deliveries, the faulty ones, and the file that was loaded with its rows."""
         return self._ledger.read().drop("loaded_in")
@@ -95,6 +91,12 @@ class FileIngest:
         table.save(table.read(label).join(losers, "file_id", "left_anti"), label)
 
 
+def ingest_files(files: DataFrame, output: StreamOutput, layouts: Mapping[str, Layout] = FEEDS) -> LiveTable:
+    """Load a stream of landed files. The live table is the ledger."""
+    ingest = FileIngest(files.sparkSession, output, layouts)
+    return LiveTable(ingest.ledger, [output.start("file_ingest", files, ingest.load)])
+
+
 def _merge_entries(entries: DataFrame) -> DataFrame:
     return aggregate(
         entries,

@@ -72,6 +72,13 @@ def test_first_match_follows_file_id_before_row_number(spark, tmp_path):
     assert rows_of(saved, "zip", "year", "VALUE_count") == [(602, 2020, 10), (602, 2021, 5), (999, 2020, 30)]
 
 
+def test_the_full_job_continues_from_the_appraisal_stage(spark, clean_dir, tmp_path):
+    run = Run(spark)
+    appraisal_job(spark, write_tables(tmp_path / "files", landed_files=worked_example.FILES), run)
+    full_job(spark, clean_dir, Job(run, publish=False, load=False))
+    assert rows_of(run.read("house_price_table"), "year", "VALUE_count_uad") == [(2020, 40), (2021, 5)]
+
+
 @pytest.mark.parametrize("source", MALFORMED)
 def test_malformed_rows_are_quarantined_whole_or_stop_a_strict_run(spark, tmp_path, source):
     query, row, columns = MALFORMED[source]

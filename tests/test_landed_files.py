@@ -129,7 +129,7 @@ def test_only_sound_files_count_as_repeats_and_faulty_ones_are_quarantined(spark
 
 
 def test_a_file_too_large_to_hold_is_streamed_and_still_all_or_nothing(monkeypatch):
-    monkeypatch.setattr(unpacking, "FIELDS_IN_MEMORY", 100)
+    monkeypatch.setattr(unpacking, "BLOCKS_IN_MEMORY", 2)
     text = "name,size\n" + "".join(f"row,{number}\n" for number in range(1, 5_001))
     files = arrow_table("landed_files", [landed("feed", gzipped(text)), landed("feed", gzipped(text)[:-9])])
 
@@ -137,6 +137,6 @@ def test_a_file_too_large_to_hold_is_streamed_and_still_all_or_nothing(monkeypat
     *sound, faulty = pa.Table.from_batches(batches).to_pylist()
 
     numbered = [(block["first_row_no"] + i, size) for block in sound for i, (_, size) in enumerate(block["records"])]
-    assert len(sound) > 1
+    assert len(sound) > 2
     assert numbered == [(number, str(number)) for number in range(1, 5_001)]
     assert (faulty["status"], faulty["records"]) == ("unreadable", None)

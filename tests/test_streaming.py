@@ -12,7 +12,7 @@ from hearthmart.sinks.snapshots import SnapshotTable
 from hearthmart.sources.tables import read_table, read_tables
 from hearthmart.specs import spec_sql
 from hearthmart.streaming.appraisals import maintain_yearly_appraisals
-from hearthmart.streaming.ingest import FileIngest
+from hearthmart.streaming.ingest import FileIngest, ingest_files
 from hearthmart.streaming.output import StreamOutput, read_stream
 from hearthmart.streaming.prices import maintain_price_alerts, maintain_price_matches
 from hearthmart.streaming.sales import maintain_distinct_sales, maintain_weekly_deliveries, maintain_yearly_sales
@@ -122,7 +122,7 @@ def test_each_file_name_is_loaded_once_and_the_lowest_sound_id_wins(spark, inbox
 
     def run(destination, *files):
         inbox.deliver("landed_files", arrow_table("landed_files", files))
-        FileIngest(spark, destination).start(inbox.stream("landed_files")).wait()
+        ingest_files(inbox.stream("landed_files"), destination).wait()
 
     run(output, tracts(5, "a", 50), tracts(6, "b", 60), landed("listings", "", "c", file_id=1))
     with pytest.raises(StreamingQueryException):
