@@ -63,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     target = build.add_mutually_exclusive_group()
     target.add_argument("--warehouse", help="folder of warehouse tables; by default OUTPUT/warehouse")
     target.add_argument("--database", help="catalog database of warehouse tables")
-    build.add_argument("--format", default="parquet", help="table format in that database")
+    build.add_argument("--format", help="table format in that database, if not the catalog's default")
     build.add_argument("--publish", action=argparse.BooleanOptionalAction, default=True)
     build.add_argument("--load", action=argparse.BooleanOptionalAction, default=True)
 

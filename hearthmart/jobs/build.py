@@ -100,7 +100,7 @@ def build_tables(sources: Sources, run: Run) -> dict[str, DataFrame]:
 
 
 def full_job(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
-    """Run the whole job on the source tables in ``data_dir`` and return its control totals."""
+    """Run the whole job on the source tables and return its control totals."""
     job = job or Job(Run(spark))
     job.execute(read_sources(spark, data_dir, ALL_SOURCES))
     return job.summary()

@@ -1,8 +1,9 @@
 """Parquet tables that grow by one labelled partition per run, and their copies in a bucket."""
 
 import re
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,7 @@ class SnapshotTable:
         if self._files.exists(target):
             pending = f"{self.path}/_pending/{attempt}"
             write_parquet(rows, pending)
-            self._files.move(target, f"{self.path}/_replaced/{label}-{attempt}")
+            self._files.move(target, f"{self.path}/_replaced/{label}/{time.time_ns()}")
             self._files.move(pending, target)
         else:
             write_parquet(rows, target)
@@ -63,6 +64,12 @@ class SnapshotTable:
         self._saved_schemas[write_id or attempt] = rows.schema
         return label
 
+    def rewrite(self, label: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a snapshot by a function of its rows, even if an earlier attempt died in the middle of the swap."""
+        set_aside = [] if self.has(label) else self._files.glob(self.path, f"_replaced/{label}/*/{_MARKER}*")
+        rows = self.spark.read.parquet(max(set_aside).rpartition("/")[0]) if set_aside else self.read(label)
+        self.save(change(rows), label)
+
     def read(self, label: str) -> DataFrame:
         """The rows saved under one label."""
         return self.read_all([label]).drop(self.column)

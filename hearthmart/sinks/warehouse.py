@@ -45,7 +45,7 @@ class FolderWarehouse:
 
 
 class CatalogWarehouse:
-    """Tables in a database of any Spark catalog, in the ``table_format`` of any installed connector.
+    """Tables in a database of any Spark catalog, in its default format or in ``table_format``.
 
     The tables carry a ``load_id`` column by which a retried load is recognised. A load is as atomic as the
     format's appends are. Pass ``partitioned=False`` for connectors that cannot partition by that column.
@@ -55,7 +55,7 @@ class CatalogWarehouse:
         self,
         spark: SparkSession,
         database: str,
-        table_format: str = "parquet",
+        table_format: str | None = None,
         options: Mapping[str, str] | None = None,
         partitioned: bool = True,
     ):

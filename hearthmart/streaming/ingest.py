@@ -87,8 +87,7 @@ class FileIngest:
 
     def _drop_rows(self, contest: Staged, feed: str, label: str) -> None:
         losers = contest.lookup.where(_SUPERSEDES).selectExpr("standing_file_id AS file_id")
-        table = self._staging[feed]
-        table.save(table.read(label).join(losers, "file_id", "left_anti"), label)
+        self._staging[feed].rewrite(label, lambda rows: rows.join(losers, "file_id", "left_anti"))
 
 
 def ingest_files(files: DataFrame, output: StreamOutput, layouts: Mapping[str, Layout] = FEEDS) -> LiveTable:

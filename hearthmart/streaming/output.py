@@ -40,6 +40,7 @@ class LiveTable:
         return self
 
     def stop(self) -> None:
+        """End the queries. A batch that is cut short is done again at the next start."""
         for query in self.queries:
             query.stop()
 

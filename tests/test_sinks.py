@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.errors import PySparkException
 
+from hearthmart.runtime.filesystem import FileSystem
 from hearthmart.sinks.keyed import KeyedTable, keep_latest
 from hearthmart.sinks.snapshots import SnapshotTable
 from hearthmart.sinks.warehouse import CatalogWarehouse, FolderWarehouse, load_snapshots
@@ -60,6 +61,24 @@ def test_files_of_an_interrupted_save_are_never_read(spark, table):
     assert rows_of(table.read("b")) == [(2, 2.0)]
 
 
+def test_a_rewrite_that_dies_between_its_two_moves_can_be_retried(spark, table, monkeypatch):
+    def double(rows):
+        return rows.selectExpr("zip", "2 * price AS price")
+
+    def move_aside_only(files, source, target, move=FileSystem.move):
+        if "_pending" in source:
+            raise OSError("the storage is gone")
+        move(files, source, target)
+
+    table.save(prices(spark, (1, 1.0)), "a")
+    table.rewrite("a", double)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="gone"):
+        patch.setattr(FileSystem, "move", move_aside_only)
+        table.rewrite("a", double)
+    table.rewrite("a", double)
+    assert rows_of(table.read_all()) == [("a", 1, 4.0)]
+
+
 def test_publishing_copies_new_and_replaced_snapshots_only(spark, table, tmp_path):
     def files(folder):
         return {path: path.stat().st_mtime_ns for path in (tmp_path / folder).rglob("*.parquet")}
