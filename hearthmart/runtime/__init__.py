@@ -1 +1 @@
-"""What jobs need around Spark itself: shared scratch space, file metadata and concurrent actions."""
+"""What jobs need around Spark itself: shared scratch space, size limits, file metadata and concurrency."""

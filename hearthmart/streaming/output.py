@@ -7,13 +7,22 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthmart.runtime.limits import shuffle_partitions
+from hearthmart.runtime.settings import session_settings
 from hearthmart.sinks.keyed import KeyedTable, keep_latest
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import schema_ddl
 
 _POLL_SECONDS = 10
 
+# State never expires here, so unless the session says otherwise it is kept off the executors' heaps.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_stream(spark: SparkSession, folder: str, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in and below ``folder``, as a stream with the declared schema of ``source``."""
@@ -64,13 +73,13 @@ class StreamOutput:
         """Call ``handle`` with each batch and its id. After a failure it gets the same batch again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-        conf, usual = stream.sparkSession.conf, shuffle_partitions(stream)
+        spark = stream.sparkSession
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A query copies the session's settings when it starts.
-        conf.set("spark.sql.shuffle.partitions", self.partitions or usual)
-        try:
+        with session_settings(spark, settings):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start()
-        finally:
-            conf.set("spark.sql.shuffle.partitions", usual)
 
     def upsert(
         self, name: str, updates: DataFrame, keys: Sequence[str], view: Callable[[DataFrame], DataFrame] | None = None

@@ -2,13 +2,13 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from hearthmart.runtime.limits import BROADCAST_LIMIT_SETTING, TASK_LIMIT_SETTING
+from hearthmart.runtime.settings import session_settings
 from tests.odd_tables import odd_tables
 from tests.tables import write_tables
 
@@ -51,18 +51,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply session settings that are otherwise unset."""
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Make small data take the plans of large data: nothing is broadcast, and modest groups count as hot."""
@@ -72,5 +60,5 @@ def tight_limits(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, values):
+    with session_settings(spark, values):
         yield

@@ -15,7 +15,7 @@ from hearthmart.functions.geo import great_circle_km
 from hearthmart.functions.names import place_key
 from hearthmart.functions.numbers import differs
 from hearthmart.functions.parsing import iso_date, region_zip, typed_field_sql, year_month, zip_code
-from tests import conftest
+from hearthmart.runtime.settings import session_settings
 from tests.tables import instant
 
 
@@ -55,7 +55,7 @@ def test_only_exact_calendar_dates_and_months_are_read(spark, ansi):
     years, months = ["2020", "2100", "0000", "0999", "202", " 202", "+2020"], ["02", "12", "13", "00", "2", " 2"]
     days = [f"{y}-{m}-{d}" for y in years for m in months for d in ("29", "31", "00", "1", "1 ", "1T", "01\n")]
     codes = [y + m + end for y in years for m in months for end in ("", "\n")]
-    with conftest.settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, iso_date("text"), text=days) == [plain_date(text, "%Y-%m-%d") for text in days]
         assert evaluate(spark, year_month("text"), text=codes) == [plain_date(text, "%Y%m") for text in codes]
 

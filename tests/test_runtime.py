@@ -10,8 +10,8 @@ import pytest
 from hearthmart.runtime.concurrency import run_together
 from hearthmart.runtime.filesystem import TemporaryFolder
 from hearthmart.runtime.limits import BROADCAST_LIMIT_SETTING
+from hearthmart.runtime.settings import session_settings
 from hearthmart.runtime.workspace import scratch_folder, stage
-from tests.conftest import settings
 
 
 def test_tables_are_staged_below_the_checkpoint_folder_and_measured(spark):
@@ -31,7 +31,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_a_broadcast_is_decided_by_bytes_and_not_by_rows(spark):
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         assert stage(spark.range(10).selectExpr("'short' AS text")).fits_broadcast
         assert not stage(spark.range(10).selectExpr("struct(repeat('long', 50) AS text) AS nested")).fits_broadcast
         assert not stage(spark.range(1).selectExpr("array(id) AS unmeasured")).fits_broadcast
@@ -43,6 +43,13 @@ def test_a_temporary_folder_releases_only_its_own_children(spark, tmp_path):
     assert tmp_path.exists()
 
 
+def test_session_settings_are_restored(spark):
+    before = spark.conf.getAll
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", BROADCAST_LIMIT_SETTING: "1"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.getAll == before
+
+
 def test_all_actions_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

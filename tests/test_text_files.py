@@ -4,10 +4,10 @@ import pytest
 
 from hearthmart.errors import SchemaError
 from hearthmart.operators.selection import first_per_key
+from hearthmart.runtime.settings import session_settings
 from hearthmart.sources.layouts import Layout
 from hearthmart.sources.text import read_text
 from tests.comparison import rows_of
-from tests.conftest import settings
 from tests.tables import gzipped
 
 PAIR = {"name": "string", "size": "int"}
@@ -36,7 +36,7 @@ def test_a_missing_column_stops_the_read(spark, tmp_path):
 def test_row_order_and_footers_survive_any_split(spark, tmp_path, split_bytes):
     for name, sizes in {"a.csv": range(100), "b.csv": range(100, 500)}.items():
         (tmp_path / name).write_text("name,size\n" + "".join(f"k{size % 2},{-size}\n" for size in sizes) + "Total\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         rows = read_text(spark, str(tmp_path), Layout(PAIR, footer=True), ordered=True)
     assert [-row.size for row in rows.orderBy("pos").collect()] == list(range(500))
     assert rows_of(first_per_key(rows, ["name"], ["pos"]), "name", "size") == [("k0", 0), ("k1", -1)]
