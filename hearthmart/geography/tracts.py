@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.operators.aggregates import aggregate, with_keys
 from hearthmart.operators.graphs import connected_components, nearest_seeds
+from hearthmart.operators.joins import attach
 from hearthmart.operators.reach import two_step_reach
 from hearthmart.operators.skew import skew_join
 from hearthmart.plans.appraisals import tract_routes
@@ -18,8 +19,9 @@ def resolved_crosswalk(tract_map: DataFrame, tract_zip: DataFrame) -> DataFrame:
     exits = tract_zip.selectExpr("tract AS via", "zip AS target")
     reach = two_step_reach(*(with_keys(links, links.columns).distinct() for links in (entries, exits)))
     reached = reach.pairs.selectExpr("source AS tract", "1L AS width")
-    if reach.hubs is not None:
-        reached = reached.union(reach.hubs.select("source", "width"))
+    if reach.bundles:
+        widths = aggregate(reach.bundles.targets, ["bundle"], width="count(*)")
+        reached = reached.union(attach(reach.bundles.sources, widths, ["bundle"]).select("source", "width"))
     counts = aggregate(reached, ["tract"], zips="sum(width)")
     routes = tract_routes(tract_map, tract_zip).join(counts, "tract", "left")
     return routes.selectExpr("tract AS tract_20", "tract_10", "zip", "coalesce(zips, 0L) AS reachable_zips")

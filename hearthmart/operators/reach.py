@@ -7,45 +7,73 @@ from pyspark.sql import DataFrame
 
 from hearthmart.operators.aggregates import aggregate, with_keys
 from hearthmart.operators.joins import attach, union_all
-from hearthmart.operators.selection import last_per_key
 from hearthmart.operators.skew import SaltedRows, skew_join
+from hearthmart.runtime.concurrency import run_together
 from hearthmart.runtime.workspace import stage
 
 # A group with more targets than this is wide.
 NARROW_GROUP = 32
 
 
+@dataclass(frozen=True)
+class Bundles:
+    """Sets of targets that many sources reach alike: ``source`` to ``bundle``, and ``bundle`` to ``target``."""
+
+    sources: DataFrame
+    targets: DataFrame
+
+
 @dataclass(frozen=True)
 class Reach:
-    """Who reaches whom, with every target of a source accounted for exactly once.
+    """Who reaches whom. Each target of a source is either in one of its ``bundles`` or in ``pairs``, never twice.
 
-    Attributes:
-        hubs: ``source``, ``via``, ``width``: the source reaches all targets of its widest wide group. None if no
-            group is wide.
-        pairs: ``source``, ``target``: everything else that the source reaches.
+    ``bundles`` is None if no group is wide.
     """
 
-    hubs: DataFrame | None
+    bundles: Bundles | None
     pairs: DataFrame
 
 
 def two_step_reach(entries: DataFrame, exits: DataFrame, narrow: int = NARROW_GROUP) -> Reach:
-    """Combine distinct ``source`` to ``via`` rows with distinct ``via`` to ``target`` rows; no id may be null."""
+    """Combine distinct ``source`` to ``via`` rows with distinct ``via`` to ``target`` rows; no id may be null.
+
+    A source's widest group, its *hub*, is one bundle. What its other wide groups add to that is a second one,
+    shared by all sources with the same wide groups. Only narrow groups give pairs.
+    """
     wide = stage(aggregate(exits, ["via"], width="count(*)").where(f"width > {narrow}"))
     if not wide.count:
         return Reach(None, skew_join(entries, exits, ["via"]).select("source", "target").distinct())
-    hubs = stage(last_per_key(attach(entries, wide.rows, ["via"]), ["source"], ["width", "via"])).rows
-    beside_hub = skew_join(entries, hubs.selectExpr("source", "via AS hub"), ["source"], "left")
-    detours = stage(beside_hub.where("NOT via <=> hub")).rows
-    reached = stage(skew_join(detours, exits, ["via"]).selectExpr("source", "hub AS via", "target").distinct()).rows
-    return Reach(hubs, skew_join(reached, exits, ["via", "target"], "left_anti").select("source", "target"))
+
+    def beyond_hub(steps: DataFrame) -> DataFrame:
+        reached = stage(skew_join(steps, exits, ["via"]).drop("via").distinct()).rows
+        return skew_join(reached, exits.withColumnRenamed("via", "hub"), ["hub", "target"], "left_anti").drop("hub")
+
+    sized = attach(entries, wide.rows, ["via"], "left")
+    set_hash = _bundle("rest", "bit_xor(xxhash64(1, via))", "bit_xor(xxhash64(2, via))")
+    profiles = aggregate(with_keys(sized, ["width"]), ["source"], hub="max_by(via, (width, via))", bundle=set_hash)
+    steps = stage(skew_join(sized, profiles, ["source"], "left")).rows
+    shared_steps = steps.where("width IS NOT NULL AND via != hub").select("bundle", "hub", "via").distinct()
+    rests, singles = run_together(
+        entries.sparkSession,
+        lambda: stage(beyond_hub(shared_steps)).rows,
+        lambda: beyond_hub(steps.where("width IS NULL").drop("width")),
+    )
+
+    to_hubs = steps.where("via = hub")
+    in_hubs = attach(exits, to_hubs.select("via").distinct(), ["via"])
+    hub_bundle = f"{_bundle('hub', 'via')} AS bundle"
+    bundles = Bundles(
+        sources=to_hubs.selectExpr("source", hub_bundle).unionByName(to_hubs.select("source", "bundle")),
+        targets=in_hubs.selectExpr(hub_bundle, "target").unionByName(rests),
+    )
+    return Reach(bundles, skew_join(singles, rests, ["bundle", "target"], "left_anti").select("source", "target"))
 
 
 class Neighborhood:
     """Nodes that are neighbours if they share a group, prepared for repeated sums over all neighbours.
 
-    Values travel along weighted links. The members of a wide group send theirs to the group, and read back its
-    total less their own part.
+    Values travel along weighted links. The members of a wide group send theirs to its bundles, and read back the
+    totals less their own part.
     """
 
     def __init__(self, memberships: DataFrame, node: str, group: str, narrow: int = NARROW_GROUP):
@@ -53,19 +81,18 @@ class Neighborhood:
         entries = with_keys(memberships, [node, group]).selectExpr(f"{node} AS source", f"{group} AS via").distinct()
         reach = two_step_reach(entries, entries.selectExpr("via", "source AS target"), narrow)
         pairs = reach.pairs.where("source != target")
-        if reach.hubs is None:
+        if reach.bundles is None:
             hops = [_links(pairs, "target", "source")]
         else:
-            own_box, group_box = "struct(false AS shared, source AS id)", "struct(true AS shared, via AS id)"
-            senders = attach(entries, reach.hubs.select("via").distinct(), ["via"])
+            private = _bundle("private", "source")
             outward = [
-                _links(pairs, "target", own_box),
-                _links(senders, "source", group_box),
-                _links(reach.hubs, "source", own_box, weight=-1),
+                _links(pairs, "target", private),
+                _links(reach.bundles.targets, "target", "bundle"),
+                _links(reach.bundles.sources.select("source").distinct(), "source", private, weight=-1),
             ]
             homeward = [
-                _links(entries.select("source").distinct(), own_box, "source"),
-                _links(reach.hubs, group_box, "source"),
+                _links(entries.select("source").distinct(), private, "source"),
+                _links(reach.bundles.sources, "bundle", "source"),
             ]
             hops = [union_all(outward), union_all(homeward)]
         self._hops = [SaltedRows(stage(links).rows, ["sender"]) for links in hops]
@@ -79,5 +106,9 @@ class Neighborhood:
         return rows.withColumnRenamed("sender", self._node)
 
 
+def _bundle(kind: str, high: str, low: str = "0L") -> str:
+    return f"struct('{kind}' AS kind, bigint({high}) AS high, {low} AS low)"
+
+
 def _links(rows: DataFrame, sender: str, receiver: str, weight: int = 1) -> DataFrame:
     return rows.selectExpr(f"{sender} AS sender", f"{receiver} AS receiver", f"{weight} AS weight")

@@ -113,11 +113,17 @@ def test_as_of_join_on_any_days(spark):
     assert rows_of(joined) == expected
 
 
-def test_a_wide_group_yields_no_pairs(spark):
-    members = spark.range(5_000).selectExpr("id AS source", "0L AS via")
+def test_wide_groups_yield_no_pairs_even_where_they_overlap(spark):
+    first, second = spark.range(4_000).selectExpr("id", "0L"), spark.range(1_000, 5_000).selectExpr("id", "1L")
+    members = first.union(second).toDF("source", "via")
+
     reach = two_step_reach(members, members.selectExpr("via", "source AS target"))
+
     assert reach.pairs.isEmpty()
-    assert reach.hubs.where("width = 5000").count() == 5_000
+    assert reach.bundles.targets.count() == 4_000 + 4_000 + 1_000
+    widths = reach.bundles.sources.join(reach.bundles.targets.groupBy("bundle").count(), "bundle")
+    reached = widths.groupBy("source").agg(F.sum("count").alias("targets"))
+    assert rows_of(reached.groupBy("targets").count()) == [(4_000, 2_000), (5_000, 3_000)]
 
 
 @pytest.mark.parametrize("narrow", [1, 4, 1_000])
