@@ -13,10 +13,11 @@ from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.home_values import positive_yearly_values, read_home_values
 from hearthmart.plans.sales import read_sales
 from hearthmart.runtime.concurrency import run_together
-from hearthmart.runtime.workspace import stage
+from hearthmart.runtime.workspace import Staged, stage
 from hearthmart.sources.tables import read_table
 
-_STEPS_PER_STAGE = 6
+_STEPS_PER_STAGE = 4
+_FINEST_TOLERANCE = 1e-14
 
 
 def morans_i(values: DataFrame, tract_zip: DataFrame) -> DataFrame:
@@ -55,26 +56,21 @@ def smoothed_prices(prices: DataFrame, tract_zip: DataFrame, tolerance: float =
     """
     staged, neighborhood = run_together(
         prices.sparkSession,
-        lambda: stage(prices, years="collect_set(year)"),
+        lambda: stage(prices, years="collect_set(year)", evenness="coalesce(min(own_price) / max(own_price), 1D)"),
         lambda: Neighborhood(tract_zip, "zip", "tract"),
     )
     years = {f"y{year}": year for year in sorted(staged.metrics["years"]) or [0]}
     own = aggregate(staged.rows, ["zip"], **{y: f"max(own_price) FILTER (WHERE year = {years[y]})" for y in years})
     counts = neighborhood.sums(own.selectExpr("zip", *(f"int({y} IS NOT NULL) AS {y}" for y in years)), list(years))
-    zips = stage(suffix_columns(own, ["zip"], "_own").join(suffix_columns(counts, ["zip"], "_count"), "zip", "left"))
-
-    highest, *lower = _smoothing_polynomial(tolerance)
-    state = zips.rows.selectExpr("*", *(f"{highest}D * {y}_own AS {y}" for y in years))
-    for step, coefficient in enumerate(lower, 1):
-        state = zips.rows.join(neighborhood.sums(state, list(years)), "zip", "left").selectExpr(
-            *zips.rows.columns, *(f"{coefficient}D * {y}_own + try_divide({y}, {y}_count) AS {y}" for y in years)
-        )
-        if step % _STEPS_PER_STAGE == 0:
-            state = stage(state).rows
+    own, counts = suffix_columns(own, ["zip"], "_own"), suffix_columns(counts, ["zip"], "_count")
+    zips = stage(own.join(counts, "zip", "left")).rows
 
+    # The error scales with the highest price, and the relative tolerance must hold for the lowest.
+    polynomial = _smoothing_polynomial(max(_FINEST_TOLERANCE, tolerance * staged.metrics["evenness"]))
+    smoothed = _apply_polynomial(polynomial, zips, neighborhood, list(years))
     entries = (f"{year}, {y}_own, coalesce({y}_count, 0L), coalesce({y}, {y}_own)" for y, year in years.items())
     stacked = f"stack({len(years)}, {', '.join(entries)}) AS (year, own_price, neighbor_count, smoothed_price)"
-    return state.selectExpr("zip", stacked).where("own_price IS NOT NULL")
+    return zips.join(smoothed, "zip", "left").selectExpr("zip", stacked).where("own_price IS NOT NULL")
 
 
 def value_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +84,22 @@ def _smoothing_polynomial(tolerance: float) -> list[float]:
     """Coefficients from the highest power down. Each degree cuts the error by a factor of 2 + √3."""
     degree = math.ceil(-math.log(tolerance, 2 + math.sqrt(3)))
     return Chebyshev.interpolate(lambda t: 1 / (2 - t), degree).convert(kind=Polynomial).coef[::-1].tolist()
+
+
+def _apply_polynomial(
+    coefficients: list[float], zips: DataFrame, neighborhood: Neighborhood, years: list[str]
+) -> DataFrame:
+    """Horner's scheme in the neighbours' mean, for the ZIPs that have neighbours."""
+    state = zips.selectExpr("zip", *(f"{coefficients[0]}D * {y}_own AS {y}" for y in years))
+    saved: Staged | None = None
+    for step, coefficient in enumerate(coefficients[1:], 1):
+        # A plain constant would be written into the generated code, which every step would then compile anew.
+        factor = f"array({coefficient}D)[int(zip & 0)]"
+        terms = [f"{factor} * {y}_own + try_divide({y}, {y}_count) AS {y}" for y in years]
+        state = neighborhood.sums(state, years).join(zips, "zip").selectExpr("zip", *terms)
+        if step % _STEPS_PER_STAGE == 0:
+            outdated, saved = saved, stage(state)
+            state = saved.rows
+            if outdated:
+                outdated.discard()
+    return state

@@ -83,7 +83,8 @@ def _block_sums(block: pa.Table, radius_km: float, weight: Weight) -> pa.Table:
     in_range = squared_chords <= (diameter * np.sin(radius_km / diameter)) ** 2
     weights = np.zeros(in_range.shape)
     weights[in_range] = weight(diameter * np.arcsin(np.sqrt(np.abs(squared_chords[in_range])) / diameter))
-    amounts = to_matrix(sources["amounts"])
+    # An infinite amount times a weight of 0 would spoil the sums of searchers that it is out of range for.
+    amounts = np.nan_to_num(to_matrix(sources["amounts"]))
     sums = to_vectors(np.hstack([in_range @ amounts, weights @ amounts]))
     return pa.table({"position": searchers["position"], "sums": sums}).filter(in_range.any(axis=1))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.analytics.sketches import approx_distinct_zips, approx_heavy_zips, approx_price_quantiles, heavy_zips
 from hearthmart.functions.dates import month_end
+from hearthmart.geography.adjacency import smoothed_prices
 from hearthmart.geography.cities import city_name_resolution, resolve_cities
 from hearthmart.models.cycles import market_turning_points, turning_points
 from hearthmart.models.growth import LAST_QUARTER_END, approx_similar_markets, growth_factors, quarter_ends
@@ -210,6 +211,17 @@ def test_turns_follow_on_from_each_other_and_separate_growth(spark, any_dir):
     assert growth["decline"] < 0 < growth["boom"]
 
 
+def test_smoothing_is_precise_for_small_prices_beside_huge_ones(spark):
+    own = np.array([1e4] + [1.0] * 29)
+    chain = frame(spark, "zip bigint, tract bigint", [(name, name + step) for name in range(30) for step in (0, 1)])
+    adjacent = np.eye(30, k=1) + np.eye(30, k=-1)
+    exact = np.linalg.solve(2 * np.eye(30) - adjacent / adjacent.sum(axis=1, keepdims=True), own)
+
+    table = frame(spark, "zip bigint, year int, own_price double", [(name, 2020, own[name]) for name in range(30)])
+
+    np.testing.assert_allclose(local(smoothed_prices(table, chain)).sort_values("zip")["smoothed_price"], exact, 1e-9)
+
+
 def test_spellings_are_merged_into_cities(spark):
     mentions = [
         ("AA", 1, "Saint Olmere", True),
