@@ -33,8 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contractions: list[DataFrame] = []
     while remaining.count:
         ranges = ceil(2 * remaining.count / min(_EDGES_PER_RANGE, task_limit(edges)))
-        both_ways = remaining.rows.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange(ranges, "a", "b")
-        hashed = both_ways.selectExpr("*", *(f"xxhash64({len(contractions)}, {end}) AS {end}_hash" for end in "ab"))
+        both_ways = remaining.rows.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+        ranged = both_ways.repartitionByRange(ranges, "a", "b") if ranges > 1 else both_ways.repartition(1)
+        hashed = ranged.selectExpr("*", *(f"xxhash64({len(contractions)}, {end}) AS {end}_hash" for end in "ab"))
         roots = stage(hashed.mapInArrow(_contract, "node bigint, root bigint")).rows
         remaining.discard()
         contractions.append(aggregate(roots, ["node"], leader="min(root)"))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from hearthmart.functions.dates import month_number
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.skew import skew_join
-from hearthmart.runtime.limits import has_tiny_sources
-from hearthmart.runtime.workspace import stage
+from hearthmart.runtime.workspace import Staged, stage
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
@@ -29,11 +28,9 @@ def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return aggregate(stacked, keys, **{name: f"max(`{name}`)" for name in stacked.columns if name not in keys})
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a smaller table to ``rows``: by broadcast if its measured size allows, else with hot keys salted."""
-    if has_tiny_sources(rows) and has_tiny_sources(lookup):
-        return rows.join(lookup, list(keys), how)
-    staged = stage(lookup)
+    staged = lookup if isinstance(lookup, Staged) else stage(lookup)
     if staged.fits_broadcast:
         return rows.join(staged.lookup, list(keys), how)
     return skew_join(rows, staged.lookup, keys, how)

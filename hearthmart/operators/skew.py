@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.operators.aggregates import aggregate
-from hearthmart.runtime.limits import has_tiny_sources, task_limit
+from hearthmart.runtime.limits import task_limit
 from hearthmart.runtime.workspace import stage
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -18,13 +18,10 @@ Transform = Callable[[DataFrame], DataFrame]
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], *, ordinary: Transform, hot: Transform) -> DataFrame:
     """Apply ``ordinary`` to the groups that fit one task and ``hot``, which means the same, to the others."""
-    if has_tiny_sources(rows):
-        return ordinary(rows)
-    staged = stage(rows)
-    hot_keys = _hot_keys(staged.rows, keys) if staged.count > task_limit(rows) else None
+    hot_keys = _hot_keys(rows, keys)
     if hot_keys is None:
-        return ordinary(staged.rows)
-    small, large = (join_groups(staged.rows, hot_keys, keys, how) for how in ("left_anti", "left_semi"))
+        return ordinary(rows)
+    small, large = (join_groups(rows, hot_keys, keys, how) for how in ("left_anti", "left_semi"))
     return ordinary(small).unionByName(hot(stage(large).rows))
 
 
@@ -36,13 +33,13 @@ def skew_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: st
 class SaltedRows:
     """The side of a join that may have hot keys, examined once for any number of joins.
 
-    The examination is one pass over the keys; sources too small for skew to matter are spared it.
+    The examination is one pass that reads the keys alone.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = list(keys)
-        self._hot_keys = None if has_tiny_sources(rows) else _hot_keys(rows, keys)
+        self._hot_keys = _hot_keys(rows, keys)
 
     def join(self, partners: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, copying only the partners of hot keys.
@@ -72,4 +69,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys whose rows don't fit one task, with the number of ``_pieces`` that would; None if there are none."""
     sizes = aggregate(rows, keys, _pieces=f"CAST(ceil(count(*) / {task_limit(rows)}) AS int)")
     found = stage(sizes.where("_pieces > 1"))
-    return found.lookup if found.count else None
+    if found.count:
+        return found.lookup
+    found.discard()
+    return None

@@ -16,6 +16,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority spelled out."""
+        return self._fs.makeQualified(self._path(path)).toUri().toString()
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match ``pattern``."""
         literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)

@@ -1,4 +1,4 @@
-"""The sizes by which operators choose between a plan for small and one for large data."""
+"""How much one broadcast and one task may hold. Operators compare counted rows and bytes with these limits."""
 
 from pyspark.sql import DataFrame
 
@@ -19,13 +19,3 @@ def task_limit(rows: DataFrame) -> int:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session of ``rows`` gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def has_tiny_sources(rows: DataFrame) -> bool:
-    """Whether every table behind ``rows`` is known to be a few megabytes at most. Needs no job.
-
-    Measuring such data would take longer than any plan for it.
-    """
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    limit = 8 * task_limit(rows)
-    return all(int(tables.apply(place).stats().sizeInBytes()) <= limit for place in range(tables.size()))

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from hearthmart.runtime.filesystem import TemporaryFolder
 from hearthmart.runtime.limits import broadcast_limit
@@ -81,18 +81,23 @@ def write_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
-def _row_bytes(schema: StructType, prefix: str = "") -> str:
-    """SQL for a row's size in memory. Arrays and maps are not measured, so they rule out a broadcast."""
-    sizes = [f"{8 * (len(schema) + 1)}D"]
-    for field in schema:
-        name = f"{prefix}`{field.name}`"
-        if isinstance(field.dataType, ArrayType | MapType):
-            return "double('inf')"
-        if isinstance(field.dataType, StringType | BinaryType):
-            sizes.append(f"coalesce(octet_length({name}), 0)")
-        elif isinstance(field.dataType, StructType):
-            sizes.append(_row_bytes(field.dataType, f"{name}."))
-    return " + ".join(sizes)
+def _row_bytes(schema: StructType, prefix: str = "", depth: int = 0) -> str:
+    """SQL for a row's size in memory."""
+    extras = (_extra_bytes(f"{prefix}`{field.name}`", field.dataType, depth) for field in schema)
+    return " + ".join([f"{8 * (len(schema) + 1)}D", *filter(None, extras)])
+
+
+def _extra_bytes(value: str, kind: DataType, depth: int) -> str | None:
+    """SQL for what a value takes beyond its slot of eight bytes. A map is not measured, and rules out a broadcast."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return _row_bytes(kind, f"{value}.", depth)
+    if isinstance(kind, ArrayType):
+        total, item = f"_total{depth}", f"_item{depth}"
+        each = _extra_bytes(item, kind.elementType, depth + 1) or "0"
+        return f"coalesce(aggregate({value}, 16D, ({total}, {item}) -> {total} + 8 + {each}), 0D)"
+    return "double('inf')" if isinstance(kind, MapType) else None
 
 
 def _workspace(spark: SparkSession) -> TemporaryFolder:

@@ -34,7 +34,9 @@ def test_a_broadcast_is_decided_by_bytes_and_not_by_rows(spark):
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         assert stage(spark.range(10).selectExpr("'short' AS text")).fits_broadcast
         assert not stage(spark.range(10).selectExpr("struct(repeat('long', 50) AS text) AS nested")).fits_broadcast
-        assert not stage(spark.range(1).selectExpr("array(id) AS unmeasured")).fits_broadcast
+        assert not stage(spark.range(1).selectExpr("map(id, id) AS unmeasured")).fits_broadcast
+        assert stage(spark.range(1).selectExpr("array(struct(id, string(id))) AS few")).fits_broadcast
+        assert not stage(spark.range(1).selectExpr("array(struct(id, repeat(id, 100000))) AS long")).fits_broadcast
 
 
 def test_a_temporary_folder_releases_only_its_own_children(spark, tmp_path):
