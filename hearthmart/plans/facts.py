@@ -21,6 +21,7 @@ from hearthmart.plans.home_values import (
 from hearthmart.plans.listings import checked_yearly_listings, listing_rows, without_footers, yearly_listings
 from hearthmart.plans.sales import checked_yearly_sales, sales_rows, yearly_sales
 from hearthmart.runtime.concurrency import run_together
+from hearthmart.runtime.workspace import passing_stages
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import read_table
 
@@ -106,12 +107,14 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_facts(yearly_tables(read_sources(spark, data_dir)))
 
 
+@passing_stages()
 def house_price_table(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Build the yearly fact table and save it as a snapshot; malformed rows are quarantined."""
     run = run or Run(spark)
     return run.save(FACT_TABLE, yearly_facts(checked_yearly_tables(read_sources(spark, data_dir), run)))
 
 
+@passing_stages()
 def house_price_monthly(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Build the monthly fact table and save it as a snapshot."""
     sources = read_sources(spark, data_dir, ("zip_sales", "listings", "home_values"))

@@ -7,7 +7,7 @@ from hearthmart.functions.parsing import year_month, zip_code
 from hearthmart.operators.aggregates import mean, roll_up, total
 from hearthmart.operators.columns import compute_once, nan_to_null
 from hearthmart.operators.selection import drop_last_per_key
-from hearthmart.operators.validation import failing_rows, roll_up_keeping_rest
+from hearthmart.operators.validation import failing_rows
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import read_table
@@ -55,11 +55,9 @@ def yearly_listings(listings: DataFrame) -> DataFrame:
 
 
 def checked_yearly_listings(body: DataFrame, run: Run) -> DataFrame:
-    """Roll raw rows up as ``yearly_listings`` does and reject the malformed ones, with a single scan for both."""
-    keys = {"zip": zip_code("postal_code"), "year": F.year(year_month("month_date_yyyymm"))}
-    yearly, unusable = roll_up_keeping_rest(body, keys, LISTING_MEASURES)
-    run.reject("listings", malformed_listings(unusable))
-    return yearly
+    """Reject the malformed rows, then roll the usable ones up. Rejects are filtered out, never shuffled."""
+    run.reject("listings", malformed_listings(body))
+    return yearly_listings(listing_rows(body))
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthmart.functions.parsing import iso_date, region_zip
 from hearthmart.operators.aggregates import mean, roll_up, total
 from hearthmart.operators.columns import compute_once, nan_to_null
-from hearthmart.operators.validation import failing_rows, roll_up_keeping_rest
+from hearthmart.operators.validation import failing_rows
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import read_table
@@ -54,11 +54,9 @@ def yearly_sales(sales: DataFrame) -> DataFrame:
 
 
 def checked_yearly_sales(raw: DataFrame, run: Run) -> DataFrame:
-    """Roll raw rows up as ``yearly_sales`` does and reject the malformed ones, with a single scan for both."""
-    keys = {"zip": region_zip("region"), "year": F.year(iso_date("period_end"))}
-    yearly, unusable = roll_up_keeping_rest(raw, keys, SALES_MEASURES)
-    run.reject("zip_sales", malformed_sales(unusable))
-    return yearly
+    """Reject the malformed rows, then roll the usable ones up. Rejects are filtered out, never shuffled."""
+    run.reject("zip_sales", malformed_sales(raw))
+    return yearly_sales(sales_rows(raw))
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:

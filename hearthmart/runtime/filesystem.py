@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark import SparkContext
 
@@ -26,9 +27,17 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(f"{literal}/{pattern}")) or ()
         return [status.getPath().toString() for status in matches]
 
-    def touch(self, path: str) -> None:
-        """Create an empty file; fails if it exists."""
-        self._fs.create(self._path(path), False).close()
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file; fails if it exists."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
 
     def move(self, source: str, target: str) -> None:
         destination = self._path(target)
@@ -44,7 +53,7 @@ class TemporaryFolder(FileSystem):
         super().__init__(context, parent)
         self._root = f"{parent.rstrip('/')}/hearthmart-{uuid.uuid4().hex}"
         self._children: set[str] = set()
-        self._fs.mkdirs(self._path(self._root))
+        self.make_folder(self._root)
         self._fs.deleteOnExit(self._path(self._root))
 
     def new_child(self, purpose: str) -> str:

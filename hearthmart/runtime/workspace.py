@@ -8,6 +8,7 @@ import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache, partial
 from pathlib import Path
@@ -21,6 +22,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from hearthmart.runtime.filesystem import TemporaryFolder
 from hearthmart.runtime.limits import broadcast_limit
 
+_DISCARDS: ContextVar[list[Callable[[], None]]] = ContextVar("discards")
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -30,7 +33,7 @@ class Staged:
     count: int
     fits_broadcast: bool
     metrics: dict[str, Any]
-    # Frees the table's space; ``rows`` must not be used afterwards.
+    # Frees the table's space, if that has not been done yet; ``rows`` must not be used afterwards.
     discard: Callable[[], None]
 
     @property
@@ -55,11 +58,25 @@ def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.release(path)
 
 
+@contextmanager
+def passing_stages() -> Iterator[None]:
+    """Free every table that is staged within the ``with`` block at its end. Results must have been stored by then."""
+    token = _DISCARDS.set(discards := [])
+    try:
+        yield
+    finally:
+        _DISCARDS.reset(token)
+        for discard in discards:
+            discard()
+
+
 def stage(rows: DataFrame, *, partition_by: tuple[str, ...] = (), **metrics: str) -> Staged:
     """Compute ``rows`` once into shared storage. ``metrics`` are SQL aggregates taken in the same pass."""
     spark = rows.sparkSession
     folder = _workspace(spark)
     path = folder.new_child("stage")
+    discard = cache(partial(folder.release, path))
+    _DISCARDS.get([]).append(discard)
     observation = Observation()
     wanted = {"_count": "count(*)", "_bytes": f"coalesce(sum({_row_bytes(rows.schema)}), 0D)", **metrics}
     write_parquet(
@@ -71,13 +88,13 @@ def stage(rows: DataFrame, *, partition_by: tuple[str, ...] = (), **metrics: str
         count=figures.pop("_count"),
         fits_broadcast=figures.pop("_bytes") <= broadcast_limit(rows),
         metrics=figures,
-        discard=partial(folder.release, path),
+        discard=discard,
     )
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (), /, **options: str) -> None:
     """Write a new Parquet folder; fails if ``path`` exists."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").options(**options)
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 

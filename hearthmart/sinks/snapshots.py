@@ -1,14 +1,20 @@
 """Parquet tables that grow by one labelled partition per run, and their copies in a bucket."""
 
+import json
 import re
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hearthmart.operators.joins import union_all
 from hearthmart.runtime.filesystem import FileSystem
 from hearthmart.runtime.workspace import write_parquet
 
@@ -21,12 +27,35 @@ def current_label() -> str:
     return datetime.now(UTC).strftime("%Y-%m-%d_%H-%M-%S")
 
 
+@dataclass(frozen=True)
+class Storage:
+    """How rows are written: the columns to partition by, and options for Spark's writer."""
+
+    partition_by: tuple[str, ...] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+class _Write(NamedTuple):
+    """Where a complete write lies."""
+
+    folder: str
+    id: str
+
+
+class _Manifest(NamedTuple):
+    """What a marker file says about its write."""
+
+    schema: str
+    partition_by: Sequence[str] = ()
+    supersedes: Sequence[str] = ()
+
+
 class SnapshotTable:
     """A folder of ``<column>=<label>`` partitions, which any Parquet reader can open as one table.
 
     A partition counts only once a marker file has been put into it, so this class never reads a half-written
-    one, even on storage without atomic renames. The marker's name identifies the write that filled the
-    partition. A table takes one writer per label at a time.
+    one. The marker's name identifies the write that filled the partition, and its content describes it. A table
+    takes one writer per label at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, column: str = "snapshot"):
@@ -35,55 +64,69 @@ class SnapshotTable:
         self.column = column
         self.path = f"{folder.rstrip('/')}/{name}"
         self._files = FileSystem(spark.sparkContext, self.path)
-        self._saved_schemas: dict[str, StructType] = {}
+        self._manifests: dict[str, _Manifest] = {}
 
     def labels(self) -> list[str]:
         """The complete labels, in ascending order."""
-        return list(self._write_ids())
+        return list(self._writes())
 
     def has(self, label: str) -> bool:
-        """Whether a label is complete. Unlike ``labels``, this does not list the whole table."""
-        return bool(self._write_ids([label]))
-
-    def save(self, rows: DataFrame, label: str | None = None, *, write_id: str | None = None) -> str:
+        """Whether a label is complete, or was so until another superseded it. This does not list the whole table."""
+        return bool(self._writes([label])) or self._files.exists(f"{self.path}/_superseded/{label}")
+
+    def save(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        *,
+        storage: Storage = Storage(),
+        supersedes: Sequence[str] = (),
+        write_id: str | None = None,
+    ) -> str:
         """Store ``rows`` under ``label``, by default the current time, and return the label.
 
-        Saving a label again replaces that partition only. Its earlier content stays readable until the new one
-        is written, and is then kept in ``_replaced``, which readers ignore.
+        Saving a label again replaces that partition only. Its earlier content is moved to ``_replaced`` and is read
+        from there until the new marker exists, so a crash at any step leaves the old rows or the new ones. The same
+        marker ends the labels that the new rows ``supersede``.
         """
-        label = label or current_label()
-        target, attempt = self.folder_of(label), uuid.uuid4().hex
-        if self._files.exists(target):
-            pending = f"{self.path}/_pending/{attempt}"
-            write_parquet(rows, pending)
+        label, write_id = label or current_label(), write_id or uuid.uuid4().hex
+        target = self.folder_of(label)
+        folder = f"{self.path}/_pending/{uuid.uuid4().hex}" if self._files.exists(target) else target
+        write_parquet(rows, folder, storage.partition_by, **storage.options)
+        if folder != target:
             self._files.move(target, f"{self.path}/_replaced/{label}/{time.time_ns()}")
-            self._files.move(pending, target)
-        else:
-            write_parquet(rows, target)
-        self._files.touch(f"{target}/{_MARKER}{write_id or attempt}")
-        self._saved_schemas[write_id or attempt] = rows.schema
+            self._files.move(folder, target)
+        self._manifests[write_id] = manifest = _Manifest(rows.schema.json(), storage.partition_by, supersedes)
+        self._files.write_text(f"{target}/.{write_id}", json.dumps(manifest._asdict()))
+        self._files.move(f"{target}/.{write_id}", f"{target}/{_MARKER}{write_id}")
+        for old, write in self._writes(supersedes).items():
+            self._files.move(write.folder, f"{self.path}/_superseded/{old}/{time.time_ns()}")
         return label
 
     def rewrite(self, label: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace a snapshot by a function of its rows, even if an earlier attempt died in the middle of the swap."""
-        set_aside = [] if self.has(label) else self._files.glob(self.path, f"_replaced/{label}/*/{_MARKER}*")
-        rows = self.spark.read.parquet(max(set_aside).rpartition("/")[0]) if set_aside else self.read(label)
-        self.save(change(rows), label)
+        """Replace a snapshot by a function of its rows."""
+        self.save(change(self.read(label)), label)
 
     def read(self, label: str) -> DataFrame:
         """The rows saved under one label."""
         return self.read_all([label]).drop(self.column)
 
     def read_all(self, labels: Sequence[str] | None = None) -> DataFrame:
-        """All complete partitions, or the chosen ones: the label, then the columns of the greatest label."""
-        chosen = self._write_ids(labels)
+        """All complete partitions, or the chosen ones, with the label in front.
+
+        The columns are those of the greatest label, then any that only others have; they are null where absent.
+        """
+        chosen = self._writes(labels)
         if not chosen or len(chosen) < len(set(labels or ())):
             raise FileNotFoundError(f"{self.path} lacks a complete {self.column} {' or '.join(labels or ())}".strip())
-        folders = [self.folder_of(label) for label in chosen]
-        columns = self._saved_schemas.get(chosen[max(chosen)]) or self.spark.read.parquet(folders[-1]).schema
-        # Declaring the label's type keeps labels such as 007 from being read as numbers.
-        schema = StructType([*columns, StructField(self.column, StringType())])
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        superseded = {old for write in chosen.values() for old in self._manifest(write).supersedes}
+        # Partitions that are in their place and stored alike share one scan.
+        scans: dict[tuple, list[str]] = defaultdict(list)
+        for label in sorted(chosen.keys() - superseded, reverse=True):
+            write, manifest = chosen[label], self._manifest(chosen[label])
+            displaced = None if write.folder.endswith(f"/{self.column}={label}") else label
+            scans[manifest.schema, displaced, *manifest.partition_by].append(write.folder)
+        stored = union_all([self._scan(folders, *alike[:2]) for alike, folders in scans.items()])
         return stored.selectExpr(self.column, f"* EXCEPT ({self.column})")
 
     def folder_of(self, label: str) -> str:
@@ -97,18 +140,44 @@ class SnapshotTable:
         replaced since.
         """
         copy = SnapshotTable(self.spark, bucket, self.name, self.column)
-        published = copy._write_ids()
-        for label, write_id in self._write_ids().items():
-            if published.get(label) != write_id:
-                copy.save(self.read(label), label, write_id=write_id)
+        published = {write.id for write in copy._writes().values()}
+        for label, write in self._writes().items():
+            if write.id not in published:
+                copy.save(self.read(label), label, write_id=write.id)
         return copy
 
-    def _write_ids(self, labels: Sequence[str] | None = None) -> dict[str, str]:
-        """For each complete label, in ascending order, the id of the write that filled it."""
-        wanted = ["*"] if labels is None else map(_checked, labels)
-        patterns = (f"{self.column}={label}/{_MARKER}*" for label in wanted)
-        markers = (path.split("/")[-2:] for pattern in patterns for path in self._files.glob(self.path, pattern))
-        return dict(sorted((folder.partition("=")[2], file.removeprefix(_MARKER)) for folder, file in markers))
+    def _scan(self, folders: Sequence[str], schema_json: str, displaced_label: str | None) -> DataFrame:
+        # Declaring the label's type keeps labels such as 007 from being read as numbers.
+        schema = StructType.fromJson(json.loads(schema_json)).add(self.column, "string")
+        reader = self.spark.read.schema(schema)
+        if displaced_label:
+            rows = reader.parquet(*folders).withColumn(self.column, F.lit(displaced_label))
+        else:
+            rows = reader.option("basePath", self.path).parquet(*folders)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _writes(self, labels: Sequence[str] | None = None) -> dict[str, _Write]:
+        """For each complete label, in ascending order, the write that holds its rows."""
+        found: dict[str, _Write] = {}
+        for wanted in ["*"] if labels is None else map(_checked, labels):
+            for write in self._marked(f"{self.column}={wanted}"):
+                found[write.folder.rpartition("=")[2]] = write
+            for write in reversed(self._marked(f"_replaced/{wanted}/*")) if wanted not in found else ():
+                label = write.folder.split("/")[-2]
+                if label not in found and not self._files.exists(f"{self.path}/_superseded/{label}"):
+                    found[label] = write
+        return dict(sorted(found.items()))
+
+    def _marked(self, folders: str) -> list[_Write]:
+        markers = self._files.glob(self.path, f"{folders}/{_MARKER}*")
+        return sorted(_Write(*marker.rsplit(f"/{_MARKER}", 1)) for marker in markers)
+
+    def _manifest(self, write: _Write) -> _Manifest:
+        if write.id not in self._manifests:
+            text = self._files.read_text(f"{write.folder}/{_MARKER}{write.id}")
+            stated = json.loads(text) if text else {"schema": self.spark.read.parquet(write.folder).schema.json()}
+            self._manifests[write.id] = _Manifest(**stated)
+        return self._manifests[write.id]
 
 
 def _checked(label: str) -> str:
