@@ -6,15 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthmart.functions.numbers import coarse_values
+from hearthmart.functions.numbers import coarse_values, differs
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.columns import double_columns
 from hearthmart.runtime.workspace import stage
 
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp"}
 
-# Irrational, so that no simple fraction sits on a rounding boundary and the two sets of boundaries are unrelated.
-_ROUNDING_SCALES = (1 / math.pi, 1 / math.e)
+# The relative difference that summing in another order may cause.
+_NOISE = 1e-12
+# Irrational, so that no simple fraction sits on a rounding boundary.
+_ROUNDING_SCALE = 1 / math.pi
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -55,22 +57,47 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return aggregate(both, rows.columns, _seen="bool_or(_seen)").where("NOT _seen").drop("_seen")
 
 
+def distinct_versions(rows: DataFrame, keys: Sequence[str], compared: Sequence[str], version: str) -> DataFrame:
+    """Drop the rows that agree with an earlier ``version`` of their key; doubles may differ by noise.
+
+    A key has at most one row per version.
+    """
+    noisy = [name for name in double_columns(rows) if name in compared]
+    doubles = f"CAST(array({', '.join(f'`{name}`' for name in noisy)}) AS array<double>)"
+    others = _struct([name for name in compared if name not in noisy])
+    entry = f"struct(`{version}` AS version, {doubles} AS doubles, {others} AS others, {_struct(rows.columns)} AS row)"
+
+    def repeats(late: Column, early: Column) -> Column:
+        changed = F.array_contains(F.zip_with(early.doubles, late.doubles, lambda a, b: differs(a, b, _NOISE)), True)
+        return (early.version < late.version) & (early.others == late.others) & ~changed
+
+    novel = F.filter("_versions", lambda late: ~F.exists("_versions", lambda early: repeats(late, early)))
+    return aggregate(rows, keys, _versions=f"collect_list({entry})").select(F.inline(novel.row))
+
+
 def distinct_up_to_noise(rows: DataFrame, compared: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of rows that agree in the ``compared`` columns, keep the first by ``order``; doubles may differ by noise.
 
-    Doubles are compared by a 128-bit hash of their first ten digits. Two nearly equal values can still be rounded
-    apart, so the survivors are compared once more with other rounding boundaries.
+    Doubles are rounded to ten digits, which puts each row into a cell, named by a 128-bit hash. Noise can carry
+    a value across a boundary, so the first row of each cell then competes in all cells within its reach.
     """
     noisy = [name for name in double_columns(rows) if name in compared]
     exact = [name for name in compared if name not in noisy]
     if not noisy:
         return first_per_key(rows, exact, order)
-    for scale in _ROUNDING_SCALES:
-        hashed = rows.withColumn("_coarse", coarse_values(noisy, scale)).selectExpr(
-            "* EXCEPT (_coarse)", "xxhash64(1, _coarse) AS _high", "xxhash64(2, _coarse) AS _low"
-        )
-        rows = first_per_key(hashed, ["_high", "_low", *exact], order).drop("_high", "_low")
-    return rows
+    cell = f"struct(xxhash64(1, _coarse) AS high, xxhash64(2, _coarse) AS low{''.join(f', `{c}`' for c in exact)})"
+    placed = rows.withColumn("_coarse", coarse_values(noisy, _ROUNDING_SCALE)).withColumn("_home", F.expr(cell))
+    firsts = stage(first_per_key(placed.drop("_coarse"), ["_home"], order)).rows
+    ends = (coarse_values(noisy, _ROUNDING_SCALE * (1 + shift)) for shift in (-_NOISE, _NOISE))
+    reach = """aggregate(_choices, array(CAST(array() AS array<double>)), (cells, choices) ->
+        flatten(transform(choices, value -> transform(cells, so_far -> array_append(so_far, value)))))"""
+    entrants = (
+        firsts.withColumn("_choices", F.zip_with(*ends, lambda low, high: F.array_distinct(F.array(low, high))))
+        .selectExpr("*", f"explode({reach}) AS _coarse")
+        .selectExpr("_home", f"{cell} AS _cell", f"{_struct(order)} AS _order")
+    )
+    ranked = entrants.withColumn("_place", F.row_number().over(Window.partitionBy("_cell").orderBy("_order", "_home")))
+    return firsts.join(ranked.where("_place > 1").select("_home"), "_home", "left_anti").drop("_home")
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Append-only warehouse tables, and the load that fills them from snapshots."""
+"""Warehouse tables, and the load that fills them from snapshots."""
 
 from collections.abc import Mapping, Sequence
 from typing import Protocol
@@ -6,49 +6,60 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthmart.operators.selection import distinct_up_to_noise
-from hearthmart.sinks.snapshots import SnapshotTable, current_label
+from hearthmart.operators.selection import distinct_up_to_noise, distinct_versions, first_per_key
+from hearthmart.runtime.workspace import passing_stages
+from hearthmart.sinks.snapshots import SnapshotTable, Storage, current_label
 
 LOAD_COLUMN = "load_id"
 
 
 class Warehouse(Protocol):
-    """A place for tables that only ever grow."""
+    """A place for tables that are filled load by load. A ``load_id`` takes effect only once."""
 
-    def append(self, name: str, rows: DataFrame, load_id: str) -> None:
-        """Add ``rows`` to the table, creating it if absent. A ``load_id`` takes effect only once."""
+    def append(self, name: str, rows: DataFrame, load_id: str, storage: Storage = Storage()) -> None:
+        """Add ``rows`` to the table, creating it if absent."""
+
+    def replace(self, name: str, rows: DataFrame, load_id: str, storage: Storage = Storage()) -> None:
+        """Make ``rows`` all that the table holds."""
+
+    def has(self, name: str) -> bool:
+        """Whether the table exists."""
 
     def read(self, name: str) -> DataFrame:
-        """All rows of the table, with the columns they were appended with."""
+        """All rows of the table, with the columns they were loaded with."""
 
 
 class FolderWarehouse:
-    """Parquet tables below one folder, with a subfolder per load. A load that fails leaves no rows behind."""
+    """Parquet tables below one folder, with a subfolder per load. A load that fails leaves the table as it was."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._tables: dict[str, SnapshotTable] = {}
 
-    def append(self, name: str, rows: DataFrame, load_id: str) -> None:
-        table = self._table(name)
-        if not table.has(load_id):
-            table.save(rows, load_id)
+    def append(self, name: str, rows: DataFrame, load_id: str, storage: Storage = Storage()) -> None:
+        if not (table := self._table(name)).has(load_id):
+            table.save(rows, load_id, storage=storage)
+
+    def replace(self, name: str, rows: DataFrame, load_id: str, storage: Storage = Storage()) -> None:
+        if not (table := self._table(name)).has(load_id):
+            table.save(rows, load_id, storage=storage, supersedes=table.labels())
+
+    def has(self, name: str) -> bool:
+        return bool(self._table(name).labels())
 
     def read(self, name: str) -> DataFrame:
         return self._table(name).read_all().drop(LOAD_COLUMN)
 
     def _table(self, name: str) -> SnapshotTable:
-        if name not in self._tables:
-            self._tables[name] = SnapshotTable(self._spark, self._folder, name, LOAD_COLUMN)
-        return self._tables[name]
+        return SnapshotTable(self._spark, self._folder, name, LOAD_COLUMN)
 
 
 class CatalogWarehouse:
     """Tables in a database of any Spark catalog, in its default format or in ``table_format``.
 
-    The tables carry a ``load_id`` column by which a retried load is recognised. A load is as atomic as the
-    format's appends are. Pass ``partitioned=False`` for connectors that cannot partition by that column.
+    The tables carry a ``load_id`` column by which a retried load is recognised, for as long as its rows are there.
+    A load is as atomic as the format's writes are. Pass ``partitioned=False`` for connectors that cannot partition
+    by that column.
     """
 
     def __init__(
@@ -63,20 +74,28 @@ class CatalogWarehouse:
         self._database = database
         self._format = table_format
         self._options = dict(options or {})
-        self._partition_by = LOAD_COLUMN if partitioned else None
+        self._partition_by = [LOAD_COLUMN] if partitioned else []
 
-    def append(self, name: str, rows: DataFrame, load_id: str) -> None:
-        table = f"{self._database}.{name}"
-        if self._spark.catalog.tableExists(table):
-            if not self._spark.table(table).where(F.col(LOAD_COLUMN) == load_id).isEmpty():
-                return
-        writer = rows.withColumn(LOAD_COLUMN, F.lit(load_id)).write.options(**self._options)
-        writer.saveAsTable(table, format=self._format, mode="append", partitionBy=self._partition_by)
+    def append(self, name: str, rows: DataFrame, load_id: str, storage: Storage = Storage()) -> None:
+        self._write(name, rows, load_id, storage, "append")
+
+    def replace(self, name: str, rows: DataFrame, load_id: str, storage: Storage = Storage()) -> None:
+        self._write(name, rows, load_id, storage, "overwrite")
+
+    def has(self, name: str) -> bool:
+        return self._spark.catalog.tableExists(f"{self._database}.{name}")
 
     def read(self, name: str) -> DataFrame:
         return self._spark.table(f"{self._database}.{name}").drop(LOAD_COLUMN)
 
+    def _write(self, name: str, rows: DataFrame, load_id: str, storage: Storage, mode: str) -> None:
+        table = f"{self._database}.{name}"
+        if not self.has(name) or self._spark.table(table).where(F.col(LOAD_COLUMN) == load_id).isEmpty():
+            writer = rows.withColumn(LOAD_COLUMN, F.lit(load_id)).write.options(**{**self._options, **storage.options})
+            writer.saveAsTable(table, self._format, mode, [*self._partition_by, *storage.partition_by] or None)
+
 
+@passing_stages()
 def load_snapshots(
     table: SnapshotTable,
     warehouse: Warehouse,
@@ -85,8 +104,11 @@ def load_snapshots(
     labels: Sequence[str] | None = None,
     ignore: Sequence[str] = (),
     unique_key: Sequence[str] = (),
+    exact: bool = False,
+    replace: bool = False,
+    storage: Storage = Storage(),
 ) -> None:
-    """Append the distinct rows of all snapshots to the warehouse table of the same name.
+    """Load the distinct rows of all snapshots into the warehouse table of the same name.
 
     Rows already in the warehouse are not looked at.
 
@@ -96,12 +118,17 @@ def load_snapshots(
         ignore: Columns that play no part in deciding whether two rows are the same. Of such rows the one from the
             earliest snapshot is kept, then the lowest in these columns.
         unique_key: Columns that identify a row within a snapshot. Knowing them saves a shuffle or two.
+        exact: The doubles were copied rather than computed, so the slightest difference is a real one.
+        replace: Replace the table's rows instead of adding to them.
     """
     labels = table.labels() if labels is None else labels
-    rows = table.read_all(labels)
-    compared = [name for name in rows.columns if name not in (table.column, *ignore)]
-    is_keyed = bool(unique_key) and set(unique_key) <= set(compared)
-    if len(labels) > 1 or not is_keyed:
-        grouped = rows.repartition(*unique_key) if is_keyed else rows
-        rows = distinct_up_to_noise(grouped, compared, [table.column, *ignore])
-    warehouse.append(table.name.rpartition("/")[2], rows.drop(table.column), load_id or current_label())
+    rows, order = table.read_all(labels), [table.column, *ignore]
+    compared = [name for name in rows.columns if name not in order]
+    if exact:
+        rows = first_per_key(rows, compared, order) if ignore else rows.select(*compared).distinct()
+    elif not unique_key or not set(unique_key) <= set(compared):
+        rows = distinct_up_to_noise(rows, compared, order)
+    elif len(labels) > 1:
+        rows = distinct_versions(rows, unique_key, compared, table.column)
+    write = warehouse.replace if replace else warehouse.append
+    write(table.name.rpartition("/")[2], rows.drop(table.column), load_id or current_label(), storage)

@@ -11,7 +11,7 @@ from hearthmart.sinks.keyed import KeyedTable, keep_latest
 from hearthmart.sinks.snapshots import SnapshotTable
 from hearthmart.sinks.warehouse import CatalogWarehouse, FolderWarehouse, load_snapshots
 from tests.comparison import rows_of
-from tests.tables import failing, prices
+from tests.tables import failing, frame, prices
 
 
 @pytest.fixture
@@ -120,6 +120,8 @@ def test_a_catalog_table_is_created_and_takes_each_load_once(spark, tmp_path):
     for load_id in ("a", "b", "a"):
         warehouse.append("prices", prices(spark, (1, 1.0)), load_id)
     assert rows_of(warehouse.read("prices")) == [(1, 1.0)] * 2
+    warehouse.replace("prices", prices(spark, (2, 2.0)), "c")
+    assert rows_of(warehouse.read("prices")) == [(2, 2.0)]
 
 
 def test_a_keyed_table_remembers_batches_across_compaction(spark, tmp_path):
@@ -132,3 +134,55 @@ def test_a_keyed_table_remembers_batches_across_compaction(spark, tmp_path):
 
     assert rows_of(reopen().read()) == [(0, 2.0), (2, None), (9, None), (10, None), (11, None)]
     assert len(reopen().obsolete_folders()) == 3
+
+
+@pytest.mark.parametrize("fatal_move", range(3))
+def test_a_crash_at_any_step_of_a_replacement_leaves_the_old_rows(spark, table, monkeypatch, fatal_move):
+    moves = iter(range(3))
+
+    def move_or_crash(files, source, target, move=FileSystem.move):
+        if next(moves) == fatal_move:
+            raise OSError("the storage is gone")
+        move(files, source, target)
+
+    table.save(prices(spark, (1, 1.0)), "a")
+    table.save(prices(spark, (2, 2.0)), "b")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="gone"):
+        patch.setattr(FileSystem, "move", move_or_crash)
+        table.save(prices(spark, (3, 3.0)), "b")
+    reopened = SnapshotTable(spark, *table.path.rsplit("/", 1))
+    assert rows_of(reopened.read_all()) == [("a", 1, 1.0), ("b", 2, 2.0)]
+    reopened.save(prices(spark, (3, 3.0)), "b")
+    assert rows_of(table.read_all()) == [("a", 1, 1.0), ("b", 3, 3.0)]
+
+
+def test_columns_of_older_snapshots_are_kept(spark, table):
+    table.save(prices(spark, (1, 1.0)), "a")
+    table.save(prices(spark, (2, 2.0)).withColumnRenamed("price", "rent"), "b")
+    assert rows_of(table.read_all(), "zip", "rent", "price") == [(1, None, 1.0), (2, 2.0, None)]
+
+
+def test_a_replacing_load_takes_effect_once_and_ends_the_earlier_ones(spark, warehouse, tmp_path):
+    warehouse.append("prices", prices(spark, (1, 1.0)), "a")
+    warehouse.replace("prices", prices(spark, (2, 2.0)), "b")
+    warehouse.append("prices", prices(spark, (3, 3.0)), "c")
+    warehouse.append("prices", prices(spark, (1, 1.0)), "a")
+    warehouse.replace("prices", prices(spark, (2, 2.0)), "b")
+    assert rows_of(warehouse.read("prices")) == [(2, 2.0), (3, 3.0)]
+    assert spark.read.parquet(str(tmp_path / "warehouse/prices")).count() == 2
+
+
+@pytest.mark.parametrize("unique_key", [[], ["zip"]])
+def test_noise_across_several_rounding_boundaries_at_once_separates_no_rows(spark, table, warehouse, unique_key):
+    boundaries = [scale * (1 + 2.0**-33) for scale in (math.pi, math.e, 4 * math.pi)]
+    for label, noise in (("a", 1e-15), ("b", -1e-15)):
+        row = (1, *(boundary * (1 + noise * (-1) ** place) for place, boundary in enumerate(boundaries)))
+        table.save(frame(spark, "zip bigint, x double, y double, z double", [row]), label)
+    load_snapshots(table, warehouse, unique_key=unique_key)
+    assert warehouse.read("prices").count() == 1
+
+
+def test_copied_doubles_are_compared_exactly(spark, table, warehouse):
+    table.save(prices(spark, (1, 40.1234567891), (1, 40.1234567892), (1, 40.1234567892)), "a")
+    load_snapshots(table, warehouse, exact=True)
+    assert rows_of(warehouse.read("prices")) == [(1, 40.1234567891), (1, 40.1234567892)]
