@@ -1,15 +1,23 @@
-"""Open one file's bytes as a stream of text records. Runs inside tasks: Spark reads neither ZIP nor XLSX."""
+"""Open one file as a stream of tables of text fields. Runs inside tasks: Spark reads neither ZIP nor XLSX."""
 
+import codecs
 import csv
 import gzip
 import io
 import lzma
 import posixpath
+import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain, islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+
 from hearthmart.sources.layouts import Layout
 
 # What the standard library raises on bytes that are cut off, encrypted, not UTF-8 or in another format.
@@ -26,27 +34,90 @@ DAMAGE = (
     RuntimeError,
 )
 
+# So much of a file is held at a time.
+CHUNK_BYTES = 4 << 20
+_SHEET_ROWS_AT_ONCE = 20_000
 _LONGEST_FIELD = 2**31 - 1
 
 
-def read_records(content: bytes, layout: Layout) -> Iterator[list[str]]:
-    """The file's non-empty records in order, header included. Raises one of ``DAMAGE`` at any point."""
-    if not content:
+def read_fields(file: BinaryIO, layout: Layout) -> tuple[list[str], Iterator[pa.Table]]:
+    """The file's first record, and its data rows in order, as tables with as many columns as that record has fields.
+
+    Short rows are padded, long ones cut, and empty lines skipped. One of ``DAMAGE`` may be raised at any point.
+    """
+    if not file.read(1):
         raise ValueError("the file is empty")
-    stream = io.BytesIO(content)
+    file.seek(0)
     if layout.container == "workbook":
-        return _first_sheet(zipfile.ZipFile(stream))
-    if layout.container == "gzip":
-        stream = gzip.open(stream)
-    elif layout.container == "zip":
-        archive = zipfile.ZipFile(stream)
-        members = archive.infolist()
-        if len(members) != 1:
+        records = _first_sheet(zipfile.ZipFile(file))
+        first = next(records, [])
+        rows = records if layout.header else chain([first], records)
+        parts = iter(lambda: list(islice(rows, _SHEET_ROWS_AT_ONCE)), [])
+        return first, (_as_table(part, max(len(first), 1)) for part in parts)
+    chunks = _whole_records(_unpacked(file, layout.container), layout.separator)
+    head = next(chunks, b"")
+    first = _split_record(head, layout.separator)
+    tables = (_parse(chunk, layout.separator, len(first)) for chunk in chain([head], chunks) if chunk)
+    return first, (table[layout.header and not number :] for number, table in enumerate(tables))
+
+
+def _unpacked(file: BinaryIO, container: str) -> BinaryIO:
+    if container == "zip":
+        archive = zipfile.ZipFile(file)
+        if len(members := archive.infolist()) != 1:
             raise ValueError(f"the archive has {len(members)} members")
-        stream = archive.open(members[0])
+        return archive.open(members[0])
+    return gzip.GzipFile(fileobj=file, mode="rb") if container == "gzip" else file
+
+
+def _whole_records(text: BinaryIO, separator: str) -> Iterator[bytes]:
+    """Valid UTF-8 in chunks that each hold a record and end with one. A quote counts only at the start of a field."""
+    stretch = rf'[^"\r\n]++|(?<=[^{re.escape(separator)}\r\n])"|"(?:[^"]++|"")*+"'
+    records = re.compile(rf"(?:(?:{stretch})*+[\r\n])*+".encode())
+    held = text.read(CHUNK_BYTES).removeprefix(codecs.BOM_UTF8)
+    while held:
+        more = text.read(max(CHUNK_BYTES, len(held) // 2))
+        end = records.match(held).end() if more else len(held)
+        chunk, held = held[:end], held[end:] + more
+        if chunk.decode().strip("\r\n"):
+            yield chunk
+
+
+def _parse(chunk: bytes, separator: str, width: int) -> pa.Table:
+    """Arrow parses the rows of the right width. The others are split one by one, and put back in their places."""
+    names, ragged = [str(place) for place in range(width)], {}
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        ragged[row.number - 1] = row.text.encode()
+        return "skip"
+
+    table = arrow_csv.read_csv(
+        # Behind a line feed, the first character cannot be taken for a byte order mark.
+        pa.py_buffer(b"\n" + chunk),
+        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(chunk) + 2),
+        arrow_csv.ParseOptions(delimiter=separator, newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
+    )
+    if not ragged:
+        return table
+    numbers = np.arange(len(table) + len(ragged))
+    if numbers[-1] in ragged:
+        # Arrow strips the last line end even where a quote that is never closed makes it part of the field.
+        ragged[numbers[-1]] = chunk[chunk.rindex(ragged[numbers[-1]]) :]
+    mended = _as_table([_split_record(text, separator) for text in ragged.values()], width)
+    return pa.concat_tables([table, mended]).take(np.argsort(np.append(np.delete(numbers, [*ragged]), [*ragged])))
+
+
+def _split_record(text: bytes, separator: str) -> list[str]:
+    """The fields of the first record in ``text``."""
     csv.field_size_limit(_LONGEST_FIELD)
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-    return filter(None, csv.reader(text, delimiter=layout.separator))
+    lines = io.TextIOWrapper(io.BytesIO(text), encoding="utf-8", newline="")
+    return next(filter(None, csv.reader(lines, delimiter=separator)), [])
+
+
+def _as_table(records: Sequence[list[str]], width: int) -> pa.Table:
+    columns = zip(*(record + [""] * (width - len(record)) for record in records))
+    return pa.table({str(place): pa.array(column, pa.string()) for place, column in zip(range(width), columns)})
 
 
 def _first_sheet(workbook: zipfile.ZipFile) -> Iterator[list[str]]:

@@ -1,8 +1,8 @@
 """Read many delivered files in parallel: archives, workbooks and delimited text.
 
-Files arrive as a DataFrame of ``file_id``, ``feed``, ``file_name`` and ``content``. Each is unpacked once, by the
-task that reads its bytes, into small blocks in shared storage. From there on a large file is as splittable as any
-Parquet table, however it was compressed.
+Files arrive as a DataFrame of ``file_id``, ``feed``, ``file_name`` and either their ``content`` or their ``path``.
+Each is streamed once, by one task, into small blocks in shared storage. From there on a large file is as splittable
+as any Parquet table, however it was compressed.
 """
 
 from collections.abc import Mapping
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthmart.functions.parsing import typed_field_sql
 from hearthmart.operators.aggregates import aggregate
+from hearthmart.operators.joins import attach
 from hearthmart.runtime.workspace import stage
 from hearthmart.sources.layouts import FEEDS, Layout
 from hearthmart.sources.unpacking import BLOCK_SCHEMA, unpack_files
@@ -21,7 +22,9 @@ from hearthmart.sources.unpacking import BLOCK_SCHEMA, unpack_files
 FILE_NAME = ["feed", "file_name"]
 IS_SOUND = "status = 'ok'"
 
-_VERDICT = ["file_id", "feed", "file_name", "status", "reason", "row_count"]
+_VERDICT = ["file_id", "feed", "file_name", "path", "status", "reason", "row_count"]
+# A file whose fault came to light after some of its rows had been passed on.
+_IS_BROKEN_OFF = f"NOT {IS_SOUND} AND first_row_no > 1"
 
 
 class Delivery:
@@ -29,13 +32,14 @@ class Delivery:
 
     def __init__(self, files: DataFrame, layouts: Mapping[str, Layout] = FEEDS):
         self._layouts = layouts
-        # Feed names come from the data, so only those of sound files may become folder names.
-        blocks = _blocks(files, layouts, with_rows=True).selectExpr("*", f"if({IS_SOUND}, feed, NULL) AS rows_of")
-        self._staged = stage(blocks, partition_by=("rows_of",) if len(layouts) > 1 else ())
+        # Feed names come from the data, so only the declared ones, which alone have rows, may become folder names.
+        blocks = _blocks(files, layouts, with_rows=True).selectExpr("*", "if(status IS NULL, feed, NULL) AS rows_of")
+        partition_by = ("rows_of",) if len(layouts) > 1 else ()
+        self._staged = stage(blocks, partition_by=partition_by, broken_off=f"count_if({_IS_BROKEN_OFF})")
 
     def verdicts(self) -> DataFrame:
         """One row per file, as in ``check_files``."""
-        return self._staged.rows.where("first_row_no = 1").select(*_VERDICT)
+        return self._closing_blocks().select(*_VERDICT)
 
     def rows(self, feed: str, without: DataFrame | None = None) -> DataFrame:
         """The typed rows of a feed's sound files, after ``file_id`` and the row's number in its file.
@@ -44,11 +48,12 @@ class Delivery:
         """
         layout = self._layouts[feed]
         blocks = self._staged.rows.where(F.col("rows_of") == feed)
+        if self._staged.metrics["broken_off"]:
+            broken_off = self._closing_blocks().where(_IS_BROKEN_OFF).select("file_id")
+            blocks = attach(blocks, broken_off, ["file_id"], "left_anti")
         if without is not None:
             blocks = blocks.join(without, "file_id", "left_anti")
         records = blocks.selectExpr("* EXCEPT (records)", "posexplode(records) AS (offset, fields)")
-        if layout.footer:
-            records = records.where("first_row_no + offset < row_count")
         columns = [
             f"{typed_field_sql(f'fields[{place}]', kind)} AS `{name}`"
             for place, (name, kind) in enumerate(layout.columns.items())
@@ -62,6 +67,9 @@ class Delivery:
         """Free the unpacked blocks."""
         self._staged.discard()
 
+    def _closing_blocks(self) -> DataFrame:
+        return self._staged.rows.where("rows_of IS NULL")
+
 
 def check_files(files: DataFrame, layouts: Mapping[str, Layout] = FEEDS) -> DataFrame:
     """Each file's ``status``, the ``reason`` for a fault, and a sound file's ``row_count``, footer included.
@@ -80,4 +88,7 @@ def mark_repeats(verdicts: DataFrame) -> DataFrame:
 
 def _blocks(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool) -> DataFrame:
     task = partial(unpack_files, layouts=dict(layouts), with_rows=with_rows)
-    return files.select("file_id", "feed", "file_name", "content").mapInArrow(task, from_arrow_schema(BLOCK_SCHEMA))
+    if "content" in files.columns:
+        # Unpacking costs far more than moving the packed bytes, so they are first spread evenly by size.
+        files = files.select("file_id", *FILE_NAME, "content").hint("rebalance", "file_id")
+    return files.mapInArrow(task, from_arrow_schema(BLOCK_SCHEMA))

@@ -1,24 +1,66 @@
-"""Turn a folder of downloads into the table of landed files."""
+"""List a folder of downloads as the table of landed files, without reading them."""
 
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hearthmart.operators.ranking import with_rank
+from hearthmart.operators.ranking import Groups, within_groups
+from hearthmart.runtime.filesystem import FileSystem
+from hearthmart.runtime.limits import shuffle_partitions
 from hearthmart.runtime.workspace import stage
 
+# ``below`` is the path from the landing folder on. Folders have no size.
+_ENTRY = pa.schema({"path": pa.string(), "below": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files at ``folder/<feed>/<file name>``, numbered by modification time and then by path.
+    """``file_id``, ``feed``, ``file_name`` and ``path`` of every file in ``folder``, empty and hidden ones included.
 
-    Only the file listing is sorted, never the contents. Spark skips empty files and cannot load one above 2 GB;
-    ``hearthmart.sources.text`` reads text of any size.
+    A file lies at ``<feed>/<file name>``, or at ``feed=<feed>/file_id=<number>/file_name=<file name>`` with
+    percent-encoded values, which lets a name arrive more than once. Files are numbered from 1 in the order of
+    those numbers, and where there are none by modification time and then by path. They are dealt to the partitions
+    in turn from the largest down, so that each gets about as many bytes.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    listing = files.selectExpr("path", "modificationTime", "0 AS everything")
-    numbered = with_rank(listing, ["everything"], ["modificationTime", "path"], "file_id")
-    return files.join(stage(numbered.select("path", "file_id")).lookup, "path").selectExpr(
+    root = FileSystem(spark.sparkContext, folder).uri(folder)
+    partitions, schema = shuffle_partitions(spark.range(0)), from_arrow_schema(_ENTRY)
+    start = spark.range(1, numPartitions=1).selectExpr("'' AS below", "bigint(NULL) AS size")
+    feeds = start.mapInArrow(partial(_expand, root=root, recursive=False), schema).repartition(partitions)
+    entries = feeds.mapInArrow(partial(_expand, root=root, recursive=True), schema)
+    files = entries.where("size IS NOT NULL").selectExpr(
+        "*", "try_cast(regexp_extract(below, '/file_id=([^/]*)/') AS bigint) AS stated", "stated IS NULL AS unnumbered"
+    )
+
+    def ranked(rows: DataFrame, groups: Groups) -> DataFrame:
+        numbered = groups.with_rank(rows, ["unnumbered", "stated", "modified", "below"], "file_id")
+        return groups.with_rank(numbered.withColumn("room", -F.col("size")), ["room", "below"], "turn")
+
+    listed = within_groups(stage(files).rows.withColumn("folder", F.lit(root)), ["folder"], ranked)
+    return listed.repartitionById(partitions, F.expr(f"int(turn % {partitions})")).selectExpr(
         "file_id",
-        "element_at(split(path, '/'), -2) AS feed",
-        "element_at(split(path, '/'), -1) AS file_name",
-        "modificationTime AS received_at",
-        "content",
+        _named("feed", "regexp_extract(below, '^([^/]*)/')"),
+        _named("file_name", "substring_index(below, '/', -1)"),
+        "path",
     )
+
+
+def _named(name: str, part: str) -> str:
+    decoded = f"try_url_decode(replace(substring({part}, {len(name) + 2}), '+', '%2B'))"
+    return f"nvl(if(startswith({part}, '{name}='), {decoded}, NULL), {part}) AS {name}"
+
+
+def _expand(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what it holds."""
+    storage, base = fs.FileSystem.from_uri(root)
+    base = base.rstrip("/") + "/"
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        found = [entry]
+        if entry["size"] is None:
+            infos = storage.get_file_info(fs.FileSelector(base + entry["below"], recursive=recursive))
+            found = [{"below": i.path.removeprefix(base), "size": i.size, "modified": i.mtime_ns} for i in infos]
+        yield pa.RecordBatch.from_pylist([{"path": f"{root}/{quote(each['below'])}"} | each for each in found], _ENTRY)

@@ -1,4 +1,4 @@
-"""Read plain or gzipped delimited text straight from paths, for files too large to be held as one value."""
+"""Read plain or gzipped delimited text with Spark's own reader, which splits a large plain file among tasks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

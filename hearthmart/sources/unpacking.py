@@ -1,25 +1,28 @@
 """The task that turns landed files into blocks of text fields. Typing and everything after it is left to Spark."""
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
-from itertools import chain, islice
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 
 from hearthmart.errors import SchemaError
 from hearthmart.functions.parsing import MISSING_TOKENS
-from hearthmart.sources.containers import DAMAGE, read_records
+from hearthmart.sources.containers import DAMAGE, read_fields
 from hearthmart.sources.layouts import Layout
 
-# A block holds consecutive rows of one file. Every file has a first block, even if it is faulty or has no rows.
+# A block holds consecutive rows of one file. Behind them comes a closing block, which has the file's ``status``.
 BLOCK_SCHEMA = pa.schema(
     {
         "file_id": pa.int64(),
         "feed": pa.string(),
         "file_name": pa.string(),
+        "path": pa.string(),
         "status": pa.string(),
         "reason": pa.string(),
         "row_count": pa.int64(),
@@ -29,19 +32,14 @@ BLOCK_SCHEMA = pa.schema(
     }
 )
 
-FIELDS_PER_BLOCK = 2_000
-BLOCKS_PER_BATCH = 200
-# A file with more blocks is read twice, first to check it and then to emit it, so that it is never held unpacked.
-BLOCKS_IN_MEMORY = 500
-
-_Block = dict[str, Any]
+_FIELDS_PER_BLOCK = 2_000
+_BYTES_PER_BATCH = 4 << 20
 
 
 @dataclass(frozen=True)
 class _Header:
     """Where a file keeps its columns. Place -1 stands for an absent column."""
 
-    width: int
     places: list[int]
     dates: list[date]
     strays: dict[int, str]
@@ -51,61 +49,79 @@ class _Header:
 def unpack_files(
     batches: Iterator[pa.RecordBatch], layouts: Mapping[str, Layout], with_rows: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Map batches of ``file_id``, ``feed``, ``file_name`` and ``content`` to batches of blocks."""
-    blocks = (
-        {"first_row_no": 1, **file, **block}
-        for batch in batches
-        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"])
-        for block in _all_or_nothing(content.as_py(), layouts.get(file["feed"]), with_rows)
-    )
-    while some := list(islice(blocks, BLOCKS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, BLOCK_SCHEMA)
-
-
-def _all_or_nothing(content: bytes, layout: Layout | None, with_rows: bool) -> Iterable[_Block]:
-    """A file's blocks with its verdict, which is only known once it has been read to its end."""
-    if layout is None:
-        return [{"status": "unknown_feed", "reason": "no layout is declared for the feed"}]
-    try:
-        blocks = _read_blocks(content, layout, with_rows)
-        held = list(islice(blocks, BLOCKS_IN_MEMORY))
-        row_count = sum(block["rows"] for block in chain(held, blocks))
-    except SchemaError as error:
-        return [{"status": "bad_columns", "reason": str(error)}]
-    except DAMAGE as error:
-        return [{"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}]
-    verdict = {"status": "ok", "row_count": row_count}
-    if not (with_rows and row_count):
-        return [verdict]
-    blocks = held if len(held) < BLOCKS_IN_MEMORY else _read_blocks(content, layout, with_rows)
-    return (verdict | block for block in blocks)
-
-
-def _read_blocks(content: bytes, layout: Layout, with_rows: bool) -> Iterator[_Block]:
+    """Map batches of files, each with its ``content`` or its ``path``, to batches of blocks. A file is read once."""
+    held, held_bytes = [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        for blocks in _file_blocks(file, layouts.get(file["feed"]), with_rows):
+            held.append(blocks)
+            held_bytes += blocks.get_total_buffer_size()
+            if held_bytes > _BYTES_PER_BATCH:
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _file_blocks(file: dict[str, Any], layout: Layout | None, with_rows: bool) -> Iterator[pa.RecordBatch]:
+    """The last rows wait for the verdict, so the footer is known and a small faulty file gives no rows at all."""
+    verdict, row_no, waiting = {"status": "unknown_feed", "reason": "no layout is declared for the feed"}, 1, None
+    if layout is not None:
+        with _open(file) as stream:
+            try:
+                first, tables = read_fields(stream, layout)
+                header = _match_header([name.lower() for name in first], layout)
+                for table in _checked(tables, header):
+                    if waiting and with_rows:
+                        yield _blocks(file, header, waiting, row_no)
+                    row_no, waiting = row_no + len(waiting or ()), table
+                verdict = {"status": "ok", "row_count": row_no - 1 + len(waiting or ())}
+            except SchemaError as error:
+                verdict = {"status": "bad_columns", "reason": str(error)}
+            except DAMAGE as error:
+                verdict = {"status": "unreadable", "reason": f"{type(error).__name__}: {error}"}
+    if verdict["status"] == "ok" and waiting and with_rows:
+        yield _blocks(file, header, waiting[: len(waiting) - layout.footer], row_no)
+    yield pa.RecordBatch.from_pylist([file | verdict | {"first_row_no": row_no}], BLOCK_SCHEMA)
+
+
+def _open(file: dict[str, Any]) -> pa.NativeFile:
+    if "content" in file:
+        return pa.BufferReader(file["content"] or b"")
+    storage, path = fs.FileSystem.from_uri(file["path"])
+    return storage.open_input_file(path)
+
+
+def _checked(tables: Iterator[pa.Table], header: _Header) -> Iterator[pa.Table]:
     """Wrong columns are only raised at the end, because damage further on is the graver fault."""
-    header, records = _open(content, layout)
-    padding, row_no, problem = [""] * (header.width + 1), 1, header.problem
-    while rows := list(islice(records, FIELDS_PER_BLOCK // len(header.places) + 1)):
-        problem = problem or _stray_value(rows, header)
-        padded = (row + padding for row in rows) if with_rows and not problem else ()
-        declared = [tuple(map(row.__getitem__, header.places)) for row in padded]
-        yield {"first_row_no": row_no, "rows": len(rows), "dates": header.dates, "records": declared}
-        row_no += len(rows)
+    problem = header.problem
+    for table in filter(len, tables):
+        if not (problem := problem or _stray_value(table, header)):
+            yield table
     if problem:
         raise SchemaError(problem)
 
 
-def _open(content: bytes, layout: Layout) -> tuple[_Header, Iterator[list[str]]]:
-    records = read_records(content, layout)
-    first = next(records, [])
-    if layout.header:
-        return _match_header([name.lower() for name in first], layout), records
-    width = len(layout.columns)
-    problem = None if len(first) == width else f"the first row has {len(first)} fields instead of {width}"
-    return _Header(width, list(range(width)), [], {}, problem), chain([first], records)
+def _blocks(file: dict[str, Any], header: _Header, table: pa.Table, row_no: int) -> pa.RecordBatch:
+    rows, width = len(table), len(header.places)
+    columns = [table[at].combine_chunks() if at >= 0 else pa.nulls(rows, pa.string()) for at in header.places]
+    fields = pa.concat_arrays(columns).take(np.arange(rows * width).reshape(width, rows).T.ravel())
+    starts = np.arange(0, rows, _FIELDS_PER_BLOCK // width + 1)
+    records = pa.ListArray.from_arrays(np.arange(rows + 1) * width, fields)
+    filled = {
+        "file_id": [file["file_id"]] * len(starts),
+        "feed": [file["feed"]] * len(starts),
+        "first_row_no": row_no + starts,
+        "dates": [header.dates] * len(starts),
+        "records": pa.ListArray.from_arrays(np.append(starts, rows), records),
+    }
+    return pa.record_batch([filled.get(c.name, pa.nulls(len(starts), c.type)) for c in BLOCK_SCHEMA], BLOCK_SCHEMA)
 
 
 def _match_header(names: list[str], layout: Layout) -> _Header:
+    if not layout.header:
+        width = len(layout.columns)
+        problem = None if len(names) == width else f"the first row has {len(names)} fields instead of {width}"
+        return _Header(list(range(width)), [], {}, problem)
     places = {column: names.index(column.lower()) if column.lower() in names else -1 for column in layout.columns}
     missing = [column for column, place in places.items() if place < 0 and column not in layout.optional]
     dated: dict[date, int] = {}
@@ -118,7 +134,7 @@ def _match_header(names: list[str], layout: Layout) -> _Header:
             elif name not in known:
                 strays[place] = name
     problem = f"the header lacks {', '.join(missing)}" if missing else None
-    return _Header(len(names), [*places.values(), *dated.values()], list(dated), strays, problem)
+    return _Header([*places.values(), *dated.values()], list(dated), strays, problem)
 
 
 def _heading_date(name: str) -> date | None:
@@ -128,8 +144,8 @@ def _heading_date(name: str) -> date | None:
         return None
 
 
-def _stray_value(rows: list[list[str]], header: _Header) -> str | None:
+def _stray_value(table: pa.Table, header: _Header) -> str | None:
     for place, name in header.strays.items():
-        if any(row[place] not in MISSING_TOKENS for row in rows if place < len(row)):
+        if not pc.all(pc.is_in(table[place], pa.array(MISSING_TOKENS))).as_py():
             return f"the unknown column {name!r} has values"
     return None

@@ -1,12 +1,17 @@
 """Reading delivered files. All damaged content here is made up for the tests."""
 
+import csv
+import io
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hearthmart.jobs import scans
 from hearthmart.sinks.run import Run
-from hearthmart.sources import unpacking
+from hearthmart.sources import containers, unpacking
 from hearthmart.sources.landed import Delivery, check_files
 from hearthmart.sources.layouts import FEEDS, Layout
 from tests import worked_example
@@ -128,15 +133,28 @@ def test_only_sound_files_count_as_repeats_and_faulty_ones_are_quarantined(spark
         assert rows_of(run.quarantined(report), "file_id") == [(1,), (4,)]
 
 
-def test_a_file_too_large_to_hold_is_streamed_and_still_all_or_nothing(monkeypatch):
-    monkeypatch.setattr(unpacking, "BLOCKS_IN_MEMORY", 2)
-    text = "name,size\n" + "".join(f"row,{number}\n" for number in range(1, 5_001))
-    files = arrow_table("landed_files", [landed("feed", gzipped(text)), landed("feed", gzipped(text)[:-9])])
+def unpacked(layout, *contents):
+    files = arrow_table("landed_files", [landed("feed", content) for content in contents])
+    return pa.Table.from_batches(unpacking.unpack_files(files.to_batches(), {"feed": layout}, True)).to_pylist()
 
-    batches = unpacking.unpack_files(files.to_batches(), {"feed": Layout(PAIR, container="gzip")}, with_rows=True)
-    *sound, faulty = pa.Table.from_batches(batches).to_pylist()
 
-    numbered = [(block["first_row_no"] + i, size) for block in sound for i, (_, size) in enumerate(block["records"])]
-    assert len(sound) > 2
-    assert numbered == [(number, str(number)) for number in range(1, 5_001)]
-    assert (faulty["status"], faulty["records"]) == ("unreadable", None)
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*'aé,,""\n\n \ufeff', "\r\n"]), max_size=40).map("".join), st.integers(3, 50))
+def test_chunks_of_any_size_give_the_rows_of_a_plain_reader(body, chunk_bytes):
+    with patch.object(containers, "CHUNK_BYTES", chunk_bytes):
+        *blocks, closing = unpacked(Layout(PAIR), f"name,size\n{body}")
+    expected = [(row + [""])[:2] for row in csv.reader(io.StringIO(body, newline="")) if row]
+    numbered = [pair for block in blocks for pair in enumerate(block["records"], block["first_row_no"])]
+    assert numbered == list(enumerate(expected, 1))
+    assert (closing["status"], closing["row_count"]) == ("ok", len(expected))
+
+
+def test_a_file_too_large_to_hold_is_streamed_and_still_all_or_nothing(spark):
+    count = 3 * containers.CHUNK_BYTES // 1000
+    packed = gzipped("name,size\n" + "".join(f"{'x' * 1000},{number}\n" for number in range(1, count + 1)))
+    files = source_table(spark, "landed_files", [landed("feed", packed), landed("feed", packed[:-9])])
+
+    delivery = Delivery(files, {"feed": Layout(PAIR, container="gzip", footer=True)})
+
+    assert rows_of(delivery.rows("feed"), "file_id", "row_no", "size") == [(1, n, n) for n in range(1, count)]
+    assert rows_of(delivery.verdicts(), "status", "row_count") == [("ok", count), ("unreadable", None)]
