@@ -5,6 +5,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthmart.operators.columns import double_columns
 from hearthmart.operators.gaussian import Gaussian, fit_gaussian
@@ -44,7 +45,7 @@ def impute_facts(facts: DataFrame) -> DataFrame:
         f"if(cells[{i}] IS NULL, exp(logs[{i}] + variances[{i}] / 2) * sqrt(expm1(variances[{i}])), NULL) AS {name}_sd"
         for i, name in enumerate(measures)
     ]
-    return estimates.selectExpr(*ZIP_YEAR, *values, *deviations)
+    return _with_ordered_quartiles(estimates.selectExpr(*ZIP_YEAR, *values, *deviations))
 
 
 def fact_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,20 @@ def fact_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_facts(read_facts(spark, data_dir))
 
 
+def _with_ordered_quartiles(filled: DataFrame) -> DataFrame:
+    """Move a filled median between the known quartiles, and filled quartiles to their side of the median."""
+    low, middle, high = "VALUE_p25_uad", "VALUE_median_uad", "VALUE_p75_uad"
+    known_low, known_high = (f"if({name}_sd IS NULL, {name}, NULL)" for name in (low, high))
+    bounded = {
+        middle: f"greatest(least({middle}, {known_high}), {known_low})",
+        low: f"least({low}, {middle}, {known_high})",
+        high: f"greatest({high}, {middle}, {known_low})",
+    }
+    for name, value in bounded.items():
+        filled = filled.withColumn(name, F.expr(f"if({name}_sd IS NULL, {name}, {value})"))
+    return filled
+
+
 def _estimate(
     batches: Iterator[pa.RecordBatch], level_model: Gaussian, swing_model: Gaussian
 ) -> Iterator[pa.RecordBatch]:

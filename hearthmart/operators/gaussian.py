@@ -1,21 +1,26 @@
 """A multivariate normal distribution fitted to vectors with gaps, by expectation maximisation.
 
 Rows with the same gaps enter the fit only through the sum of their outer products. One pass over the data takes
-these sums, and all iterations run on them.
+these sums, and all iterations run on them. The commonest patterns of gaps are iterated on in one process. Whenever
+they have settled, a Spark job brings the share of all others up to date (Neal and Hinton: A view of the EM
+algorithm that justifies incremental, sparse, and other variants, 1998).
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthmart.operators.vectors import sum_over_tasks, to_matrix, to_vectors
 from hearthmart.runtime.workspace import stage
 
-# Up to this many patterns of gaps are iterated on in one process; with more, every iteration is a Spark job.
+# The most patterns of gaps whose sums a process holds.
 PATTERNS_IN_MEMORY = 4_096
 # Added to every variance, so that constant and collinear columns can be conditioned on.
 _JITTER = 1e-6
@@ -32,6 +37,18 @@ class Gaussian:
     mean: np.ndarray
     covariance: np.ndarray
 
+    @classmethod
+    def from_moments(cls, moments: np.ndarray) -> "Gaussian":
+        """The distribution with the given sum of ``(1, v)(1, v)ᵀ``."""
+        mean, square = moments[0, 1:] / moments[0, 0], moments[1:, 1:] / moments[0, 0]
+        return cls(mean, (square + square.T) / 2 - np.outer(mean, mean) + _JITTER * np.eye(len(mean)))
+
+    def distance(self, other: "Gaussian") -> float:
+        """The largest difference of any parameter, in units of standard deviations."""
+        spread = np.sqrt(self.covariance.diagonal())
+        shifts = (self.mean - other.mean) / spread, (self.covariance - other.covariance) / np.outer(spread, spread)
+        return max(np.abs(shift).max() for shift in shifts)
+
     def fill(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace NaN by its expected value given the rest of the row. Also returns the variances that remain."""
         filled, variances = np.empty_like(vectors), np.empty_like(vectors)
@@ -59,27 +76,39 @@ class Gaussian:
 
 
 def fit_gaussian(
-    rows: DataFrame, vector: str, width: int, iterations: int = 60, in_memory: int = PATTERNS_IN_MEMORY
+    rows: DataFrame, vector: str, width: int, tolerance: float = 1e-3, in_memory: int = PATTERNS_IN_MEMORY
 ) -> Gaussian:
-    """Fit to the ``array<double>`` column ``vector``, whose gaps are null. ``width`` may be up to 62."""
+    """Fit to the ``array<double>`` column ``vector``, whose gaps are null. ``width`` may be up to 62.
+
+    The fit ends when a step over all patterns moves it by no more than ``tolerance``.
+    """
     partials = rows.select(vector).mapInArrow(_pattern_grams, _GRAMS)
-    grams = stage(partials.repartition("pattern").mapInArrow(_merge_grams, _GRAMS))
-    local = grams.rows.toArrow().combine_chunks().to_batches() if grams.count <= in_memory else None
+    grams = stage(partials.repartition("pattern").sortWithinPartitions("pattern").mapInArrow(_merge_grams, _GRAMS))
+    common = grams.rows.orderBy(F.expr("-gram[0]"), "pattern").limit(in_memory).toArrow().combine_chunks()
+    rare = grams.rows.where(f"pattern NOT IN ({', '.join(map(str, [-1, *common['pattern'].to_pylist()]))})")
+
+    def over_common(term: _Term) -> np.ndarray:
+        return _sum_terms(common.to_batches(), term, width)
+
+    def over_rare(term: _Term) -> np.ndarray | int:
+        summarize = partial(_sum_terms, term=term, width=width)
+        return sum_over_tasks(rare, summarize, width + 1) if grams.count > len(common) else 0
 
     def summed(term: _Term) -> np.ndarray:
-        if local is not None:
-            return _sum_terms(local, term, width)
-        return sum_over_tasks(grams.rows, partial(_sum_terms, term=term, width=width), width + 1)
+        return over_common(term) + over_rare(term)
 
     # Start from independent columns, each with the mean and variance of its known entries.
     moments = summed(lambda known, sums: sums.sum(axis=0))
     counts = summed(lambda known, sums: np.diag([0, *(sums[:, 0, 0] @ known)])).diagonal()[1:]
     mean, square = moments[0, 1:] / np.maximum(counts, 1), moments.diagonal()[1:] / np.maximum(counts, 1)
     model = Gaussian(mean, np.diag(np.where(counts > 1, square - mean**2, 1) + _JITTER))
-    for _ in range(iterations if grams.count else 0):
-        moments = summed(model.expected_moments)
-        mean, square = moments[0, 1:] / moments[0, 0], moments[1:, 1:] / moments[0, 0]
-        model = Gaussian(mean, (square + square.T) / 2 - np.outer(mean, mean) + _JITTER * np.eye(width))
+    steps = None
+    while grams.count and steps != 1:
+        rest, steps, change = over_rare(model.expected_moments), 0, np.inf
+        while change > tolerance:
+            improved = Gaussian.from_moments(over_common(model.expected_moments) + rest)
+            model, steps, change = improved, steps + 1, improved.distance(model)
+    grams.discard()
     return model
 
 
@@ -111,12 +140,13 @@ def _pattern_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _merge_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filled = filter(len, batches)
-    return _add_up(pair for batch in filled for pair in zip(batch["pattern"].to_pylist(), to_matrix(batch["gram"])))
+    """One sum per pattern, from batches that are sorted by it."""
+    pairs = (pair for b in filter(len, batches) for pair in zip(b["pattern"].to_pylist(), to_matrix(b["gram"])))
+    return _add_up((pattern, sum(gram for _, gram in alike)) for pattern, alike in groupby(pairs, itemgetter(0)))
 
 
 def _add_up(grams: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Sum by pattern in bounded memory. A pattern may come out more than once, which the fit doesn't mind."""
+    """Sum by pattern in bounded memory. A pattern that comes in more than once may still come out more than once."""
     while True:
         sums: dict[int, np.ndarray] = {}
         for pattern, gram in grams:

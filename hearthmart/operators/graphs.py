@@ -1,7 +1,5 @@
 """Connected components and nearest seeds on graphs of any size and depth. What is left after a step is staged."""
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 from math import ceil
@@ -9,9 +7,10 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthmart.operators.aggregates import aggregate
-from hearthmart.operators.joins import union_all
+from hearthmart.operators.joins import attach, union_all
 from hearthmart.operators.skew import skew_join
 from hearthmart.runtime.limits import task_limit
 from hearthmart.runtime.workspace import stage
@@ -65,26 +64,27 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     ``memberships`` has non-null ``node`` and ``via``; nodes that share a ``via`` are one hop apart. The search
     runs through these groups, so it never lists pairs of nodes. ``seeds`` has distinct ``node`` values.
 
-    Each hop is a Spark job over the rows not yet reached. Once those have been counted to fit one task, the
-    search is finished there, which spares a long chain its many nearly empty jobs.
+    The memberships are written once. Each hop looks its frontier up in them and writes only what is new, which is
+    whatever the last two hops have not reached.
     """
-    open_rows, reached = memberships.distinct(), seeds.selectExpr("node", "node AS seed")
-    pieces: list[DataFrame] = []
+    graph = stage(memberships.distinct())
+    frontier = stage(seeds.join(graph.rows.select("node").distinct(), "node").selectExpr("node", "node AS seed"))
+    pieces, recent = [], [frontier]
     for hops in count():
-        level = stage(skew_join(open_rows, reached, ["node"], "left"), found="count(seed)")
-        frontier, open_rows = level.rows.where("seed IS NOT NULL"), level.rows.where("seed IS NULL").drop("seed")
-        pieces.append(frontier.selectExpr("node", "seed", f"{hops} AS hops"))
-        if level.metrics["found"] in (0, level.count):
-            break
-        if hops and level.count <= task_limit(memberships):
-            tail = level.rows.coalesce(1).mapInArrow(_search_remainder, "node bigint, seed bigint, hops int")
-            pieces.append(tail.selectExpr("node", "seed", f"hops + {hops} AS hops"))
+        pieces.append(frontier.rows.withColumn("hops", F.lit(hops)))
+        if not frontier.count:
             break
         if len(pieces) == _MOST_PIECES:
             pieces = [stage(union_all(pieces)).rows]
-        offers = aggregate(frontier, ["via"], seed="min(seed)")
-        reached = aggregate(skew_join(open_rows, offers, ["via"]), ["node"], seed="min(seed)")
-    return union_all(pieces).distinct()
+        offers = stage(aggregate(attach(graph.rows, frontier, ["node"]), ["via"], seed="min(seed)"))
+        reached = aggregate(attach(graph.rows, offers, ["via"]), ["node"], seed="min(seed)")
+        for earlier in recent:
+            reached = reached.join(earlier.lookup, "node", "left_anti")
+        frontier = stage(reached)
+        recent = [recent[-1], frontier]
+        offers.discard()
+    graph.discard()
+    return union_all(pieces)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -99,20 +99,3 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, firsts, ends = np.unique(hashes, return_index=True, return_inverse=True)
         nodes = np.concatenate([edges["a"], edges["b"]])[firsts]
         yield pa.record_batch({"node": nodes, "root": nodes[component_roots(len(nodes), *np.split(ends, 2))]})
-
-
-def _search_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    groups, members, queue = defaultdict(list), defaultdict(list), []
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        groups[row["node"]].append(row["via"])
-        members[row["via"]].append(row["node"])
-        if row["seed"] is not None:
-            heapq.heappush(queue, (0, row["seed"], row["node"]))
-    found = []
-    while queue:
-        hops, seed, node = heapq.heappop(queue)
-        if node in groups:
-            found.append({"node": node, "seed": seed, "hops": hops})
-            for other in (other for via in groups.pop(node) for other in members.pop(via, ())):
-                heapq.heappush(queue, (hops + 1, seed, other))
-    yield pa.RecordBatch.from_pylist(found, pa.schema({"node": pa.int64(), "seed": pa.int64(), "hops": pa.int32()}))

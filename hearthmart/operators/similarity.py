@@ -1,11 +1,13 @@
 """Approximate nearest neighbours of short vectors, by an inverted file.
 
-Some of the vectors serve as landmarks. Every vector lives in the cell of its nearest landmark, and searches the
-cells of its several nearest ones. Cells are small where vectors are dense, and reported distances are exact.
+Some of the vectors serve as landmarks, about the square root of their number. Every vector lives in the cell of its
+nearest landmark, and searches the cells of its several nearest ones. How many it takes is measured on the data, so
+the recall holds at any size. Cells are small where vectors are dense, and reported distances are exact.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -13,33 +15,71 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.nearest import nearest_others
+from hearthmart.operators.selection import top_per_key
 from hearthmart.operators.vectors import to_matrix, to_vectors
-from hearthmart.runtime.workspace import Staged
+from hearthmart.runtime.limits import task_limit
+from hearthmart.runtime.workspace import Staged, stage
 
-# Bounds the broadcast. Beyond it cells grow, which costs time but no accuracy.
-MOST_LANDMARKS = 65_536
+_LEAST_PROBES = 16
+_TRIAL_POINTS = 500
 _DISTANCES_AT_ONCE = 1_000_000
 
 
-def similar_vectors(points: DataFrame, k: int, cell_size: int = 400, probes: int = 16) -> DataFrame:
-    """Each point's ``k`` nearest others by Euclidean distance. Exact while there are no more cells than probes."""
-    return nearest_others(points, k, partial(_search, cell_size=cell_size, probes=probes))
+def similar_vectors(points: DataFrame, k: int, cell_size: int = 400, recall: float = 0.97) -> DataFrame:
+    """Each point's ``k`` nearest others by Euclidean distance, of which about the share ``recall`` or more are right.
 
+    Cells hold ``cell_size`` points or more on average.
+    """
+    return nearest_others(points, k, partial(_search, cell_size=cell_size, recall=recall))
 
-def _search(candidates: Staged, n: int, cell_size: int, probes: int) -> DataFrame:
-    rows = candidates.rows
-    cells = min(candidates.count // cell_size + 1, MOST_LANDMARKS)
-    chosen = rows.where("is_site").orderBy(F.xxhash64("id")).limit(cells).select("position").collect()
-    landmarks = rows.sparkSession.sparkContext.broadcast(np.array([row.position for row in chosen]))
+
+def plan_search(candidates: Staged, n: int, cell_size: int, recall: float) -> tuple[np.ndarray, int]:
+    """The landmarks, and how many cells it takes for a sample of points to find ``recall`` of their true neighbours."""
+
+    def sample(size: int, seed: int) -> np.ndarray:
+        chosen = candidates.rows.where("is_site").orderBy(F.xxhash64("id", F.lit(seed))).limit(size)
+        return np.array([row.position for row in chosen.select("position").collect()])
+
+    landmarks = sample(min(candidates.count // cell_size, 2 * isqrt(candidates.count)) + 1, 0)
+    trials = sample(_TRIAL_POINTS, 1)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for vectors in (to_matrix(batch["position"]) for batch in filter(len, batches)):
+            nearest, distances = _nearest_rows(trials, vectors, n)
+            trial = np.repeat(np.arange(len(trials)), nearest.shape[1])
+            position = to_vectors(vectors[nearest.ravel()])
+            yield pa.record_batch({"trial": trial, "distance": distances.ravel(), "position": position})
+
+    compared = candidates.rows.mapInArrow(compare, "trial bigint, distance double, position array<double>")
+    truth = top_per_key(compared, ["trial"], ["distance"], n, "place")
+    needed = []
+    for row in truth.where("place > 1").collect():
+        home = np.linalg.norm(landmarks - row.position, axis=1).argmin()
+        distances = np.linalg.norm(landmarks - trials[row.trial], axis=1)
+        needed.append(np.count_nonzero(distances <= distances[home]))
     # Every cell holds at least its landmark, so n probes always find n candidates.
-    route = partial(_route, landmarks=landmarks, probes=max(probes, n))
-    routed = rows.mapInArrow(route, "id bigint, position array<double>, is_site boolean, cells array<bigint>")
-    visits = routed.selectExpr("id", "position", "is_site", "posexplode(cells) AS (probe, cell)")
+    return landmarks, max(int(np.quantile(needed or [0], recall, method="higher")), _LEAST_PROBES, n)
+
+
+def _search(candidates: Staged, n: int, cell_size: int, recall: float) -> DataFrame:
+    rows = candidates.rows
+    landmarks, probes = plan_search(candidates, n, cell_size, recall)
+    route = partial(_route, landmarks=rows.sparkSession.sparkContext.broadcast(landmarks), probes=probes)
+    routed = stage(rows.mapInArrow(route, "id bigint, position array<double>, is_site boolean, cells array<bigint>"))
+    residents = routed.rows.selectExpr("id", "position", "true AS resident", "cells[0] AS cell")
+    stays = residents.union(routed.rows.where("is_site").selectExpr("id", "position", "false", "explode(cells)"))
+    # A crowded cell is cut into tiles, each with a share of its residents and a share of its visitors.
+    side = task_limit(rows) // 2
+    shares = {"down": f"int(count_if(resident) / {side}) + 1", "across": f"int(count_if(NOT resident) / {side}) + 1"}
+    row, column = "pmod(hash(id), down) * across", "pmod(hash(id), across)"
+    tiles = f"if(resident, sequence({row}, {row} + across - 1), sequence({column}, down * across - 1, across))"
     found = (
-        visits.where("is_site OR probe = 0")
-        .groupBy("cell")
-        .applyInArrow(lambda cell: _search_cell(cell, n), "site bigint, other bigint, distance double")
+        stays.join(stage(aggregate(stays, ["cell"], **shares)).lookup, "cell")
+        .selectExpr(*stays.columns, f"explode({tiles}) AS tile")
+        .groupBy("cell", "tile")
+        .applyInArrow(lambda tile: _search_tile(tile, n), "site bigint, other bigint, distance double")
     )
     return found.selectExpr("*", "distance AS sort_key")
 
@@ -50,11 +90,10 @@ def _route(batches: Iterator[pa.RecordBatch], landmarks: Broadcast, probes: int)
         yield batch.append_column("cells", to_vectors(cells))
 
 
-def _search_cell(visits: pa.Table, n: int) -> pa.Table:
-    ids, vectors = visits["id"].to_numpy(), to_matrix(visits["position"])
-    searching, resident = visits["is_site"].to_numpy(), visits["probe"].to_numpy() == 0
-    nearest, distances = _nearest_rows(vectors[searching], vectors[resident], n)
-    sites = np.repeat(ids[searching], nearest.shape[1])
+def _search_tile(stays: pa.Table, n: int) -> pa.Table:
+    ids, vectors, resident = stays["id"].to_numpy(), to_matrix(stays["position"]), stays["resident"].to_numpy()
+    nearest, distances = _nearest_rows(vectors[~resident], vectors[resident], n)
+    sites = np.repeat(ids[~resident], nearest.shape[1])
     return pa.table({"site": sites, "other": ids[resident][nearest].ravel(), "distance": distances.ravel()})
 
 

@@ -176,6 +176,19 @@ def test_hidden_cells_are_imputed_closely_and_with_honest_uncertainty(facts):
         assert (filled[f"{name}_sd"] / truth[name]).median() <= 0.25
 
 
+def test_every_measure_is_imputed_better_than_by_its_median_and_quartiles_stay_in_order(facts):
+    measures = facts.columns[2:]
+    turn = F.expr("pmod(hash(zip, year), 26)")
+    masked = facts.withColumns({name: F.when(turn != place, F.col(name)) for place, name in enumerate(measures)})
+    truth, filled = (local(table).set_index(["zip", "year"]).sort_index() for table in (facts, impute_facts(masked)))
+    for name in measures:
+        actual = truth[name][filled[f"{name}_sd"].notna()].dropna()
+        assert (filled[name] - actual).abs().median() < (actual.median() - actual).abs().median(), name
+    for lower, upper in (("VALUE_p25_uad", "VALUE_median_uad"), ("VALUE_median_uad", "VALUE_p75_uad")):
+        touched = filled[filled[f"{lower}_sd"].notna() | filled[f"{upper}_sd"].notna()]
+        assert (touched[lower] <= touched[upper]).all()
+
+
 def test_imputation_fills_every_gap_and_changes_nothing_else(spark, odd_dir):
     facts = stated("house_price_table", odd_dir).set_index(["zip", "year"]).sort_index()
     result = local(fact_gap_imputation(spark, odd_dir)).set_index(["zip", "year"]).sort_index()

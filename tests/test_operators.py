@@ -4,6 +4,7 @@ import math
 import statistics
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -19,8 +20,10 @@ from hearthmart.operators.ranking import aggregate_with_median, with_rank
 from hearthmart.operators.reach import Neighborhood, two_step_reach
 from hearthmart.operators.selection import distinct_up_to_noise, first_per_key
 from hearthmart.operators.similarity import similar_vectors
-from hearthmart.operators.skew import skew_join
+from hearthmart.operators.skew import by_group_size, skew_join
 from hearthmart.operators.spatial import nearest_on_sphere, sums_within
+from hearthmart.runtime.limits import TASK_LIMIT_SETTING
+from hearthmart.runtime.settings import session_settings
 from tests.comparison import assert_same_table, rows_of
 from tests.tables import frame, prices
 
@@ -204,14 +207,41 @@ def test_similar_vectors_are_mostly_the_true_nearest(spark):
     assert (distances <= fifth[:, None] + 1e-12)[1_000:].mean() >= 0.95
 
 
-@pytest.mark.parametrize("in_memory", [100, 0])
+@pytest.mark.parametrize("in_memory", [100, 1, 0])
 def test_a_gaussian_is_recovered_although_large_values_are_the_missing_ones(spark, in_memory):
     mean, covariance = [1, 5], [[1, 0.8], [0.8, 1]]
     sample = np.random.default_rng(7).multivariate_normal(mean, covariance, 20_000)
     rows = [([a, None if a > 1.7 else b],) for a, b in sample.tolist()]
 
-    model = fit_gaussian(frame(spark, "vector array<double>", rows), "vector", 2, iterations=12, in_memory=in_memory)
+    model = fit_gaussian(frame(spark, "vector array<double>", rows), "vector", 2, in_memory=in_memory)
 
     np.testing.assert_allclose(model.mean, mean, atol=0.03)
     np.testing.assert_allclose(model.covariance, covariance, atol=0.05)
     np.testing.assert_allclose(np.ravel(model.fill(np.array([[2, np.nan]]))), [2, 5.8, 0, 0.36], atol=0.03)
+
+
+def test_a_hot_key_in_a_tiny_file_is_found(spark, tmp_path):
+    spark.range(2_000_000).selectExpr("least(id, 1) AS key").write.parquet(str(tmp_path / "keys"))
+    assert sum(file.stat().st_size for file in (tmp_path / "keys").iterdir()) < 100_000
+    rows = spark.read.parquet(str(tmp_path / "keys"))
+    hot = by_group_size(rows, ["key"], ordinary=lambda small: small.limit(0), hot=lambda large: large.distinct())
+    assert rows_of(hot) == [(1,)]
+
+
+def test_unreachable_nodes_are_not_written_at_every_hop(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    chain = frame(spark, "node bigint, via bigint", [(node, via) for node in range(5) for via in (node, node + 1)])
+    others = spark.range(100, 1_000_100).selectExpr("id AS node", "id div 2 AS via")
+    before = set(shared.glob("*/stage-*"))
+    found = nearest_seeds(chain.union(others), frame(spark, "node bigint", [(0,)]))
+    assert rows_of(found) == [(node, 0, node) for node in range(5)]
+    left = set(shared.glob("*/stage-*")) - before
+    assert sum(file.stat().st_size for folder in left for file in folder.iterdir()) < 100_000
+
+
+def test_cutting_crowded_cells_into_tiles_changes_no_neighbour(spark):
+    vectors = np.random.default_rng(8).normal(size=(600, 4))
+    table = frame(spark, "id bigint, position array<double>", enumerate(vectors.tolist()))
+    whole = similar_vectors(table, 3).toArrow()
+    with session_settings(spark, {TASK_LIMIT_SETTING: "200"}):
+        assert_same_table(similar_vectors(table, 3), whole)
