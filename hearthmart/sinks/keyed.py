@@ -48,13 +48,13 @@ class KeyedTable:
             if len(self._live_labels()) > self._compact_every:
                 self.compact()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``only`` filters by key, which it does before the versions are shuffled and merged."""
         live = self._live_labels()
         if len(live) == 1:
-            return self._commits.read(live[0])
+            return only(self._commits.read(live[0]))
         number = F.expr("CAST(substring_index(commit_no, '.', 1) AS bigint)")
-        return self._merge(self._commits.read_all(live).withColumn("commit_no", number))
+        return self._merge(only(self._commits.read_all(live)).withColumn("commit_no", number))
 
     def compact(self) -> None:
         """Store the current rows in one piece, so that reading them needs no merge."""

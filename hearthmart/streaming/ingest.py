@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.operators.aggregates import aggregate
+from hearthmart.operators.joins import attach
 from hearthmart.runtime.concurrency import run_together
-from hearthmart.runtime.workspace import Staged, stage
+from hearthmart.runtime.workspace import Staged, passing_stages, stage
 from hearthmart.sinks.keyed import KeyedTable
 from hearthmart.sinks.snapshots import SnapshotTable
 from hearthmart.sources.landed import FILE_NAME, IS_SOUND, Delivery
@@ -42,6 +43,7 @@ class FileIngest:
         table = self._staging[feed]
         return table.read_all().drop(table.column)
 
+    @passing_stages()
     def load(self, files: DataFrame, batch_id: int) -> None:
         """Load one batch of landed files."""
         if self._ledger.has_batch(batch_id):
@@ -61,8 +63,6 @@ class FileIngest:
             *(partial(self._drop_rows, contest, *place.rsplit("/", 1)) for place in contest.metrics["outdated"]),
         )
         self._ledger.apply(batch_id, contest.rows.select(*entries.columns))
-        contest.discard()
-        delivery.discard()
 
     def _entries(self, verdicts: DataFrame, label: str) -> DataFrame:
         footer_rows = F.col("feed").isin([feed for feed, layout in self._layouts.items() if layout.footer]).cast("int")
@@ -77,7 +77,8 @@ class FileIngest:
         return _merge_entries(files)
 
     def _beside_standing(self, entries: DataFrame) -> DataFrame:
-        standing = self._ledger.read() if self._ledger.exists() else entries.limit(0)
+        named_here = partial(attach, lookup=entries.select(*FILE_NAME), keys=FILE_NAME, how="left_semi")
+        standing = self._ledger.read(named_here) if self._ledger.exists() else entries.limit(0)
         loaded = standing.selectExpr(*FILE_NAME, "loaded_file_id AS standing_file_id", "loaded_in AS standing_in")
         return entries.join(loaded, FILE_NAME, "left")
 

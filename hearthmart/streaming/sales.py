@@ -10,14 +10,14 @@ from hearthmart.operators.selection import unseen_rows
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.sales import SALES_KEY, malformed_sales, sales_rows, yearly_sales
 from hearthmart.runtime.concurrency import run_together
-from hearthmart.runtime.workspace import stage
-from hearthmart.sinks.run import Run
-from hearthmart.sinks.snapshots import SnapshotTable
+from hearthmart.runtime.workspace import passing_stages, stage
+from hearthmart.sinks.snapshots import SnapshotTable, Storage
 from hearthmart.sources.tables import SALES_FIGURES
 from hearthmart.streaming.output import LiveTable, StreamOutput
 
 DISTINCT_SALES = "distinct_sales"
 LATE_AFTER_DAYS = 31
+MERGED_BATCHES = 16
 
 
 def maintain_yearly_sales(raw: DataFrame, output: StreamOutput) -> LiveTable:
@@ -36,18 +36,23 @@ def maintain_distinct_sales(raw: DataFrame, output: StreamOutput) -> LiveTable:
 
     The stored table is the memory of what has been seen. A state store would hold a second copy of every row
     forever, and would send all copies of a row through one task before dropping them.
+
+    The table is partitioned by month, and a batch reads only the months that it has rows for. Every 16th batch
+    takes in the rows of the 15 before it, every 256th those of 255 and so on, so the table stays in few pieces.
     """
     spark = raw.sparkSession
 
+    @passing_stages()
     def store(batch: DataFrame, batch_id: int) -> None:
-        run = output.batch_run(spark, batch_id)
-        rows = sales_rows(batch).select(*SALES_KEY, *SALES_FIGURES)
+        rows = sales_rows(batch).selectExpr(*SALES_KEY, *SALES_FIGURES, "year * 100 + month(period_end) AS month")
         run_together(
-            spark, lambda: _append_unseen(rows, run), lambda: run.quarantine(DISTINCT_SALES, malformed_sales(batch))
+            spark,
+            lambda: _append_unseen(rows, output, batch_id),
+            lambda: output.batch_run(spark, batch_id).quarantine(DISTINCT_SALES, malformed_sales(batch)),
         )
 
     table = SnapshotTable(spark, output.folder, DISTINCT_SALES)
-    return LiveTable(lambda: table.read_all().drop(table.column), [output.start(DISTINCT_SALES, raw, store)])
+    return LiveTable(lambda: table.read_all().drop(table.column, "month"), [output.start(DISTINCT_SALES, raw, store)])
 
 
 def weekly_deliveries(raw: DataFrame) -> DataFrame:
@@ -69,16 +74,19 @@ def maintain_weekly_deliveries(raw: DataFrame, output: StreamOutput) -> LiveTabl
     return output.upsert("weekly_deliveries", weekly_deliveries(raw), ["week_start"])
 
 
-def _append_unseen(rows: DataFrame, run: Run) -> None:
+def _append_unseen(rows: DataFrame, output: StreamOutput, batch_id: int) -> None:
+    run = output.batch_run(rows.sparkSession, batch_id)
     table = run.table(DISTINCT_SALES)
-    if not table.labels():
-        run.save(DISTINCT_SALES, rows.distinct())
+    if table.has(run.label):
         return
-    keys = ["zip", "period_end"]
-    touched = stage(rows.select(*keys).distinct(), first_day="coalesce(min(unix_date(period_end)), 0)")
-    # Files of older periods are skipped by their statistics, and a small batch filters the rest before the shuffle.
-    seen = table.read_all().where(f"period_end >= date_from_unix_date({touched.metrics['first_day']})")
-    if touched.fits_broadcast:
-        seen = seen.join(touched.lookup, keys, "left_semi")
-    run.save(DISTINCT_SALES, unseen_rows(rows, seen))
-    touched.discard()
+    arrived = stage(rows.distinct(), months="collect_set(month)")
+    fresh, labels = arrived.rows, table.labels()
+    if labels:
+        fresh = unseen_rows(fresh, table.read_all().where(F.col("month").isin(arrived.metrics["months"])))
+    span = 1
+    while (batch_id + 1) % (span * MERGED_BATCHES) == 0:
+        span *= MERGED_BATCHES
+    oldest = output.batch_run(rows.sparkSession, batch_id + 1 - span).label
+    if absorbed := [label for label in labels if label >= oldest]:
+        fresh = fresh.unionByName(table.read_all(absorbed).drop(table.column))
+    table.save(fresh.hint("rebalance", "month"), run.label, storage=Storage(("month",)), supersedes=absorbed)

@@ -1,6 +1,7 @@
 """Streaming jobs, fed in several batches and restarted in between."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,7 @@ from hearthmart.streaming.prices import maintain_price_alerts, maintain_price_ma
 from hearthmart.streaming.sales import maintain_distinct_sales, maintain_weekly_deliveries, maintain_yearly_sales
 from tests import worked_example
 from tests.comparison import assert_same_table, rows_of, run_sql
-from tests.tables import arrow_table, landed, listing
+from tests.tables import arrow_table, landed, listing, sale
 
 
 class CrashingOutput(StreamOutput):
@@ -140,3 +141,23 @@ def test_each_file_name_is_loaded_once_and_the_lowest_sound_id_wins(spark, inbox
     assert ingest.staged_rows("listings").count() == 3
     faulty = SnapshotTable(spark, output.folder, "quarantine/landed_files").read_all()
     assert rows_of(faulty, "file_id", "status") == [(1, "unreadable"), (9, "unknown_feed")]
+
+
+def test_a_batch_reads_only_its_own_months_and_batches_are_merged(inbox, output, monkeypatch):
+    def run(*rows):
+        inbox.deliver("zip_sales", arrow_table("zip_sales", rows))
+        return maintain_distinct_sales(inbox.stream("zip_sales"), output).wait()
+
+    monkeypatch.setattr("hearthmart.streaming.sales.MERGED_BATCHES", 3)
+    table, january, june = Path(output.folder, "distinct_sales"), sale(1, "2020-01-31"), sale(1, "2020-06-30")
+    run(january, june)
+    [later_file] = table.glob("*/month=202006/*.parquet")
+    content = later_file.read_bytes()
+    # Made unreadable for the test, so that a batch that touched it would fail.
+    later_file.write_bytes(bytes(len(content)))
+    run(january, sale(2, "2020-01-31"))
+    later_file.write_bytes(content)
+
+    assert rows_of(run(june, sale(3, "2020-06-30")).read(), "zip") == [(1,), (1,), (2,), (3,)]
+    assert len(list(table.glob("snapshot=*"))) == 1
+    assert run(sale("x", None)).read().count() == 4
