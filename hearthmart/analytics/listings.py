@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthmart.functions.dates import month_number
+from hearthmart.functions.dates import month_ends, month_number
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.ranking import Groups, within_groups
 from hearthmart.operators.selection import last_per_key
 from hearthmart.plans.facts import read_sources
-from hearthmart.plans.home_values import zip_metros
+from hearthmart.plans.home_values import date_columns, index_levels, read_home_values, value_series, zip_metros
 from hearthmart.plans.listings import listing_rows, read_listings, yearly_listings
 
+LEADING_SIGNALS = ("pending_ratio", "median_days_on_market")
+
 
 def heat_ranks(listings: DataFrame, metros: DataFrame) -> DataFrame:
     """Rank each metro's ZIPs, per year, by speed, demand and firm prices, and by the sum of those three ranks."""
@@ -63,3 +65,34 @@ def soft_streaks(listings: DataFrame, least_months: int = 3) -> DataFrame:
 def price_cut_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find unbroken runs of three or more months in which many of a ZIP's listings had price cuts."""
     return soft_streaks(read_listings(spark, data_dir))
+
+
+def lead_correlations(listings: DataFrame, wide: DataFrame, longest_lead: int = 12) -> DataFrame:
+    """Per metro, signal and lead: the correlation of a ZIP's signal with its home-value growth so many months later.
+
+    Only the last listings row of a ZIP and month counts. A ZIP's whole growth series joins its rows as one array,
+    so the pairs are made and summed without a shuffle of their own.
+    """
+    dates = month_ends(date_columns(wide))
+    first_month = dates[0].year * 12 + dates[0].month - 1 if dates else 0
+    zips = index_levels(wide, dates).join(zip_metros(value_series(wide)).hint("merge"), "zip")
+    series = zips.selectExpr("zip", "metro", "transform(levels, (now, at) -> ln(now / get(levels, at - 1))) AS growths")
+    latest = last_per_key(listings.select("zip", "month", "pos", *LEADING_SIGNALS), ["zip", "month"], ["pos"])
+    signals = ", ".join(f"'{name}', {name}" for name in LEADING_SIGNALS)
+    pairs = (
+        latest.join(series.hint("merge"), "zip")
+        .withColumn("lead_months", F.explode(F.lit(list(range(longest_lead + 1)))))
+        .withColumn("growth", F.get("growths", month_number("month") - first_month + F.col("lead_months")))
+        .selectExpr("metro", "lead_months", "growth", f"stack({len(LEADING_SIGNALS)}, {signals}) AS (signal, value)")
+        .where("value IS NOT NULL AND growth IS NOT NULL")
+    )
+    # Growth is computed, so it counts as constant if it varies by rounding alone.
+    varies = "count(*) > 2 AND min(value) < max(value) AND max(growth) - min(growth) > 1e-14"
+    pearson = "try_divide(covar_pop(value, growth), stddev_pop(value) * stddev_pop(growth))"
+    keys = ["metro", "signal", "lead_months"]
+    return aggregate(pairs, keys, pair_count="count(*)", correlation=f"if({varies}, {pearson}, NULL)")
+
+
+def listing_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, per metro, how many months pending demand and selling time run ahead of home-value growth."""
+    return lead_correlations(read_listings(spark, data_dir), read_home_values(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthmart.functions.dates import month_number
@@ -10,7 +10,7 @@ from hearthmart.functions.names import ascii_lower
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.joins import as_of_join, attach
 from hearthmart.operators.ranking import Groups, within_groups
-from hearthmart.operators.selection import last_per_key
+from hearthmart.operators.selection import first_per_key, last_per_key
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.home_values import date_columns, monthly_index
 from hearthmart.plans.postal import zip_states
@@ -23,9 +23,8 @@ _WEIGHTED_PRICE = f"sum({_WEIGHT} * median_sale_price) / sum({_WEIGHT})"
 
 def property_type_sales(sales: DataFrame) -> DataFrame:
     """Yearly figures per ZIP and property type, with spellings that differ in case or padding merged."""
-    kind = F.coalesce(F.nullif(ascii_lower(F.trim("property_type")), F.lit("")), F.lit("unknown"))
     return aggregate(
-        sales.withColumn("property_type", kind),
+        sales.withColumn("property_type", _plain_type()),
         [*ZIP_YEAR, "property_type"],
         row_count="count(*)",
         homes_sold="coalesce(sum(homes_sold), 0D)",
@@ -40,17 +39,29 @@ def sales_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settled_figures(sales: DataFrame) -> DataFrame:
-    """Yearly figures that count each sale once: from the latest version of each period's total row alone."""
-    versions = sales.where(IS_TOTAL).select(*ZIP_YEAR, "period_end", "received_at", *SALES_FIGURES)
-    latest = last_per_key(versions, [*ZIP_YEAR, "period_end"], ["received_at", *SALES_FIGURES])
+    """Yearly figures that count each sale once, from the latest version of each month's rows.
+
+    A month counts by its total if it has one, else by the sum of its property types, and else by its row without
+    a type. Labels are compared without case and padding.
+    """
+    month = [*ZIP_YEAR, "month"]
+    versions = sales.select(*month, _plain_type().alias("kind"), "received_at", "period_end", *SALES_FIGURES)
+    latest = last_per_key(versions, [*month, "kind"], ["received_at", "period_end", *SALES_FIGURES])
+    accounts = aggregate(
+        latest.withColumn("choice", F.expr("CASE kind WHEN 'all homes' THEN 1 WHEN 'unknown' THEN 3 ELSE 2 END")),
+        [*month, "choice"],
+        **{name: f"sum({name})" for name in ("homes_sold", "new_listings", "inventory")},
+        weight=f"sum({_WEIGHT})",
+        turnover=f"sum({_WEIGHT} * median_sale_price)",
+    )
     return aggregate(
-        latest,
+        first_per_key(accounts, month, ["choice"]),
         ZIP_YEAR,
         periods="count(*)",
         homes_sold="sum(homes_sold)",
         new_listings="sum(new_listings)",
         mean_inventory="avg(inventory)",
-        weighted_price=_WEIGHTED_PRICE,
+        weighted_price="sum(turnover) / sum(weight)",
     )
 
 
@@ -152,3 +163,7 @@ def sale_to_index_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every sales row with its ZIP's home-value index as of the period's end."""
     raw, wide = read_tables(spark, data_dir, "zip_sales", "home_values")
     return prices_against_index(sales_rows(raw), wide)
+
+
+def _plain_type() -> Column:
+    return F.coalesce(F.nullif(ascii_lower(F.trim("property_type")), F.lit("")), F.lit("unknown"))

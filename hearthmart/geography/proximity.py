@@ -9,7 +9,7 @@ from hearthmart.operators.skew import skew_join
 from hearthmart.operators.spatial import nearest_on_sphere, sums_within
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.home_values import date_columns, positive_yearly_values
-from hearthmart.plans.postal import us_entries
+from hearthmart.plans.postal import IS_ON_EARTH, us_entries
 from hearthmart.runtime.workspace import stage
 from hearthmart.sources.tables import read_table, read_tables
 
@@ -18,7 +18,7 @@ LOCAL_MARKET_KM = 25
 
 def zip_points(directory: DataFrame) -> DataFrame:
     """One ``position`` per ``zip``: the least of its possible coordinates."""
-    possible = us_entries(directory).where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    possible = us_entries(directory).where(IS_ON_EARTH)
     return aggregate(possible, ["zip"], position="min(struct(latitude, longitude))")
 
 

@@ -10,11 +10,13 @@ from hearthmart.operators.joins import attach
 from hearthmart.operators.validation import failing_rows
 from hearthmart.plans.home_values import first_observations, value_series
 from hearthmart.runtime.concurrency import run_together
+from hearthmart.runtime.workspace import passing_stages
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import read_table, read_tables
 
 DIMENSION_TABLE = "zipcode_table"
 IS_US = "country_code = 'US'"
+IS_ON_EARTH = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
 
 def us_entries(directory: DataFrame) -> DataFrame:
@@ -57,6 +59,7 @@ def us_postal_codes(spark: SparkSession, data_dir: str, run: Run | None = None)
     return us_entries(directory)
 
 
+@passing_stages()
 def zipcode_table(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Build the ZIP dimension and save it as a snapshot; malformed codes are quarantined."""
     run = run or Run(spark)
@@ -67,9 +70,9 @@ def zipcode_table(spark: SparkSession, data_dir: str, run: Run | None = None) ->
 def primary_entries(dimension: DataFrame) -> DataFrame:
     """Each ZIP's best row, with the number of ``entries`` it was chosen from.
 
-    The best row has a state, a city and coordinates, and among those the highest accuracy.
+    The best row has possible coordinates, then a state and a city, and among those the highest accuracy.
     """
-    gaps = "int(state IS NULL) + int(city IS NULL) + int(latitude IS NULL OR longitude IS NULL)"
+    gaps = f"({IS_ON_EARTH}) IS NOT TRUE, int(state IS NULL) + int(city IS NULL)"
     order = f"struct({gaps}, -coalesce(accuracy, 0), state, city, latitude, longitude, accuracy)"
     best = aggregate(dimension, ["zip"], entry=f"min_by(struct(* EXCEPT (zip)), {order})", entries="count(*)")
     return best.select("zip", "entry.*", "entries")

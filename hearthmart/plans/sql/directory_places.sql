@@ -1,3 +1,4 @@
-SELECT country_code AS country, postal_code AS code, place_name AS city, admin_name1 AS state_name,
-       admin_code1 AS state
-FROM postal_codes
+-- uses: stored_directory
+SELECT *
+FROM stored_directory AS places(
+    country, code, city, state_name, state, county_name, county, community_name, community, lat, lon, point_accuracy)

@@ -26,7 +26,7 @@ from hearthmart.plans.home_values import SERIES_NAMES, date_columns, read_home_v
 from hearthmart.plans.listings import LISTING_MEASURES, read_listings, without_footers, yearly_listings
 from hearthmart.plans.postal import IS_US, zip_states
 from hearthmart.plans.sales import read_sales, yearly_sales
-from hearthmart.sources.tables import LISTING_FIGURES, OPTIONAL_COLUMNS, read_table, read_tables
+from hearthmart.sources.tables import LISTING_FIGURES, OPTIONAL_COLUMNS, SCHEMAS, read_table, read_tables
 
 _TRACT_YEAR = ["tract", "year"]
 
@@ -53,9 +53,10 @@ def home_value_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def directory_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five columns of the postal directory, named by position."""
-    directory = read_table(spark, data_dir, "postal_codes")
-    return directory.select(directory.columns[:5]).toDF("country", "code", "city", "state_name", "state")
+    """The postal directory with its twelve columns named by position."""
+    areas = (f"{area}{part}" for area in ("state", "county", "community") for part in ("_name", ""))
+    directory = read_table(spark, data_dir, "postal_codes").select(*SCHEMAS["postal_codes"])
+    return nan_to_null(directory).toDF("country", "code", "city", *areas, "lat", "lon", "point_accuracy")
 
 
 def keyed_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from hearthmart.plans.listings import listing_rows, malformed_listings
 from hearthmart.plans.postal import malformed_postal_codes
 from hearthmart.plans.sales import IS_TOTAL, SALES_KEY, malformed_sales, read_sales, sales_rows
 from hearthmart.runtime.concurrency import run_together
+from hearthmart.runtime.workspace import stage
 from hearthmart.sinks.run import Run
 from hearthmart.sources.tables import read_table, read_tables
 
@@ -114,13 +115,17 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incomplete_years(rows: DataFrame) -> DataFrame:
-    """The ZIP-years that lack a month for which the feed has rows of other ZIPs."""
-    zips = aggregate(rows, ZIP_YEAR, months="bit_or(shiftleft(1, month(month)))")
-    # One row per calendar year.
-    feed = F.broadcast(aggregate(zips, ["year"], feed_months="bit_or(months)"))
+    """The ZIP-years that lack a calendar month between the feed's first and last, even if every ZIP lacks it."""
+    zips = stage(
+        aggregate(rows, ZIP_YEAR, months="bit_or(shiftleft(1, month(month)))", first="min(month)", last="max(month)"),
+        first="nvl(min(year * 12 + month(first)), 0)",
+        last="nvl(max(year * 12 + month(last)), 0)",
+    )
+    first, last = (f"{zips.metrics[end]} - year * 12" for end in ("first", "last"))
+    due = f"shiftleft(2, least({last}, 12)) - shiftleft(1, greatest({first}, 1))"
     missing = "filter(sequence(1, 12), month -> getbit(feed_months - months, month) = 1)"
     return (
-        zips.join(feed, "year")
+        zips.rows.withColumn("feed_months", F.expr(due))
         .where("months != feed_months")
         .selectExpr(
             *ZIP_YEAR,
