@@ -3,17 +3,19 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.catalog import find_queries
 from hearthmart.errors import MalformedRowsError, SchemaError
-from hearthmart.jobs.build import Job
-from hearthmart.jobs.from_files import landed_sources
-from hearthmart.plans.facts import ALL_SOURCES, read_sources
+from hearthmart.jobs.build import BUILT_TABLES, Job, LoadChoices, full_job
+from hearthmart.jobs.from_files import landing_folder_job
+from hearthmart.jobs.release import gated_release
+from hearthmart.plans.facts import read_sources
 from hearthmart.sinks.run import Run
+from hearthmart.sinks.snapshots import Storage
 from hearthmart.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
-from hearthmart.sources.landing import read_landing_folder
 from hearthmart.sources.tables import read_tables
 from hearthmart.streaming.appraisals import maintain_yearly_appraisals
 from hearthmart.streaming.ingest import ingest_files
@@ -21,6 +23,8 @@ from hearthmart.streaming.output import StreamOutput, read_stream
 from hearthmart.streaming.prices import maintain_price_alerts, maintain_price_matches
 from hearthmart.streaming.sales import maintain_distinct_sales, maintain_weekly_deliveries, maintain_yearly_sales
 
+_MOST_ROWS_SHOWN = 100
+
 # Each streaming job, the sources that it reads as streams, and those that it reads once.
 _STREAMS = {
     "yearly_sales": (maintain_yearly_sales, ["zip_sales"], []),
@@ -48,24 +52,39 @@ def _parser() -> argparse.ArgumentParser:
     batch = argparse.ArgumentParser(add_help=False, parents=[common])
     batch.add_argument("--label", help="the run's label, by default the time; give an earlier one to resume that run")
     batch.add_argument("--strict", action="store_true", help="stop at malformed rows instead of quarantining them")
+    loading = argparse.ArgumentParser(add_help=False, parents=[batch])
+    target = loading.add_mutually_exclusive_group()
+    target.add_argument("--warehouse", help="folder of warehouse tables; by default OUTPUT/warehouse")
+    target.add_argument("--database", help="catalog database of warehouse tables")
+    loading.add_argument("--format", help="table format in that database, if not the catalog's default")
+    loading.add_argument("--partition-by-load", action=argparse.BooleanOptionalAction, default=True)
     tables_help = "folder of source tables, each named <source>.parquet"
 
     parser = argparse.ArgumentParser(prog="hearthmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
 
-    build = commands.add_parser("build", parents=[batch], help="build, publish and load the three tables")
+    build = commands.add_parser("build", parents=[loading], help="build, publish and load the three tables")
     build.set_defaults(command=_build)
     origin = build.add_mutually_exclusive_group(required=True)
     origin.add_argument("--tables", help=tables_help)
     origin.add_argument("--landing", help="folder of raw files, in one subfolder per source")
     build.add_argument("--bucket", help="where to publish; by default OUTPUT/bucket")
-    target = build.add_mutually_exclusive_group()
-    target.add_argument("--warehouse", help="folder of warehouse tables; by default OUTPUT/warehouse")
-    target.add_argument("--database", help="catalog database of warehouse tables")
-    build.add_argument("--format", help="table format in that database, if not the catalog's default")
-    build.add_argument("--publish", action=argparse.BooleanOptionalAction, default=True)
-    build.add_argument("--load", action=argparse.BooleanOptionalAction, default=True)
+    for step in ("publish", "load"):
+        build.add_argument(f"--{step}", action=argparse.BooleanOptionalAction, default=True)
+        build.add_argument(f"--{step}-tables", nargs="+", choices=BUILT_TABLES, help="instead of the usual two")
+    snapshots = build.add_mutually_exclusive_group()
+    snapshots.add_argument("--snapshots", nargs="+", metavar="LABEL", help="load these snapshots instead of all")
+    snapshots.add_argument("--newest", action="store_const", const="newest", help="load the newest snapshot alone")
+    build.add_argument("--ignore", nargs="+", default=[], metavar="COLUMN", help="ignored when looking for repeats")
+    build.add_argument("--replace", action="store_true", help="replace the warehouse tables instead of appending")
+    build.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN", help="of the warehouse tables")
+    build.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="for the warehouse's writer")
+
+    release = commands.add_parser("release", parents=[loading], help="release the fact table unless it lost coverage")
+    release.set_defaults(command=_release)
+    release.add_argument("--tables", required=True, help=tables_help)
+    release.add_argument("--max-lost-share", type=float, default=0.01, help="of any source's released ZIP-years")
 
     query = commands.add_parser("query", parents=[batch], help="save one query's result as a snapshot")
     query.set_defaults(command=_query)
@@ -88,12 +107,30 @@ def _list(_: argparse.Namespace) -> None:
 
 def _build(arguments: argparse.Namespace) -> None:
     run = _run(arguments)
-    job = Job(run, arguments.bucket, _warehouse(run.spark, arguments), publish=arguments.publish, load=arguments.load)
+    storage = Storage(tuple(arguments.partition_by), _settings(arguments.option))
+    snapshots = arguments.snapshots or arguments.newest or "all"
+    job = Job(
+        run,
+        arguments.bucket,
+        _warehouse(run, arguments),
+        publish=arguments.publish and (arguments.publish_tables or True),
+        load=arguments.load and (arguments.load_tables or True),
+        choices=LoadChoices(snapshots, arguments.ignore, arguments.replace, storage),
+    )
     if arguments.landing:
-        job.execute(landed_sources(read_landing_folder(run.spark, arguments.landing), run))
+        totals = landing_folder_job(arguments.landing, job)
     else:
-        job.execute(read_sources(run.spark, arguments.tables, ALL_SOURCES))
-    job.summary().orderBy("table_name", "destination").show(truncate=False)
+        totals = full_job(run.spark, arguments.tables, job)
+    totals.orderBy("table_name", "destination").show(_MOST_ROWS_SHOWN, truncate=False)
+
+
+def _release(arguments: argparse.Namespace) -> None:
+    run = _run(arguments)
+    sources = partial(read_sources, run.spark, arguments.tables)
+    report = gated_release(sources, run, _warehouse(run, arguments), arguments.max_lost_share)
+    report.show(truncate=False)
+    if not report.first().released:
+        raise SystemExit("hearthmart: the fact table was held back")
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -116,7 +153,7 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
-    settings = {"spark.ui.enabled": "false"} | dict(setting.partition("=")[::2] for setting in arguments.conf)
+    settings = {"spark.ui.enabled": "false"} | _settings(arguments.conf)
     return SparkSession.builder.appName("hearthmart").config(map=settings).getOrCreate()
 
 
@@ -126,7 +163,11 @@ def _run(arguments: argparse.Namespace) -> Run:
     return run
 
 
-def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse | None:
+def _settings(pairs: Sequence[str]) -> dict[str, str]:
+    return dict(pair.partition("=")[::2] for pair in pairs)
+
+
+def _warehouse(run: Run, arguments: argparse.Namespace) -> Warehouse:
     if arguments.database:
-        return CatalogWarehouse(spark, arguments.database, arguments.format)
-    return FolderWarehouse(spark, arguments.warehouse) if arguments.warehouse else None
+        return CatalogWarehouse(run.spark, arguments.database, arguments.format, None, arguments.partition_by_load)
+    return FolderWarehouse(run.spark, arguments.warehouse or f"{run.output_dir}/warehouse")

@@ -1,6 +1,9 @@
 """The main job: build the three housing tables, publish two of them and load two into the warehouse."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +16,41 @@ from hearthmart.plans.appraisals import APPRAISAL_TABLE
 from hearthmart.plans.facts import ALL_SOURCES, FACT_TABLE, Sources, checked_yearly_tables, read_sources, yearly_facts
 from hearthmart.plans.postal import DIMENSION_TABLE, checked_dimension
 from hearthmart.runtime.concurrency import run_together
+from hearthmart.runtime.workspace import passing_stages
 from hearthmart.sinks.run import Run
-from hearthmart.sinks.snapshots import SnapshotTable
+from hearthmart.sinks.snapshots import SnapshotTable, Storage
 from hearthmart.sinks.warehouse import FolderWarehouse, Warehouse, load_snapshots
 
 BUILT_TABLES = (APPRAISAL_TABLE, FACT_TABLE, DIMENSION_TABLE)
 PUBLISHED_TABLES = (DIMENSION_TABLE, APPRAISAL_TABLE)
 LOADED_TABLES = (DIMENSION_TABLE, FACT_TABLE)
 
-_UNIQUE_KEYS = {FACT_TABLE: ZIP_YEAR}
+_UNIQUE_KEYS = {APPRAISAL_TABLE: ZIP_YEAR, FACT_TABLE: ZIP_YEAR}
+
+
+@dataclass(frozen=True)
+class LoadChoices:
+    """How a job loads its tables. Columns named here that a table lacks do not apply to it.
+
+    Attributes:
+        snapshots: Which snapshots to load: all, the one with the greatest label, or those with the given labels.
+        ignore: Columns that play no part in deciding whether two rows are repeats.
+        replace: Replace what the warehouse table holds, instead of adding to it.
+        storage: The warehouse tables' partition columns, and options for their writer.
+    """
+
+    snapshots: Literal["all", "newest"] | Sequence[str] = "all"
+    ignore: Sequence[str] = ()
+    replace: bool = False
+    storage: Storage = Storage()
 
 
 class Job:
     """A run together with its destinations.
 
-    The bucket and the warehouse default to folders in the run's output folder. A destination whose flag is off
-    is not touched. Every step takes effect once per run label, so a job that was stopped is resumed by starting
-    it again with the same label.
+    The bucket and the warehouse default to folders in the run's output folder. ``publish`` and ``load`` are flags,
+    or name the tables to use instead of the usual two; all other tables there stay untouched. Every step takes
+    effect once per run label, so a job that was stopped is resumed by starting it again with the same label.
     """
 
     def __init__(
@@ -38,32 +59,40 @@ class Job:
         bucket: str | None = None,
         warehouse: Warehouse | None = None,
         *,
-        publish: bool = True,
-        load: bool = True,
+        publish: bool | Sequence[str] = True,
+        load: bool | Sequence[str] = True,
+        choices: LoadChoices = LoadChoices(),
     ):
         self.run = run
         self.bucket = bucket or f"{run.output_dir}/bucket"
         self.warehouse = warehouse or FolderWarehouse(run.spark, f"{run.output_dir}/warehouse")
-        self.published_tables = PUBLISHED_TABLES if publish else ()
-        self.loaded_tables = LOADED_TABLES if load else ()
-        self._copies: dict[str, SnapshotTable] = {}
+        self.published_tables = _chosen_tables(publish, PUBLISHED_TABLES)
+        self.loaded_tables = _chosen_tables(load, LOADED_TABLES)
+        self.choices = choices
 
-    def execute(self, sources: Sources) -> None:
-        """Build all tables, then take each through its destinations independently of the others."""
+    @passing_stages()
+    def execute(self, open_sources: Callable[[], Sources]) -> None:
+        """Build all tables, then take each through its destinations independently of the others.
+
+        The sources are opened only if the run still lacks a snapshot.
+        """
         run = self.run
-        tables = {} if all(map(run.has, BUILT_TABLES)) else build_tables(sources, run)
+        tables = {} if all(map(run.has, BUILT_TABLES)) else build_tables(open_sources(), run)
 
         def store(name: str) -> None:
-            if tables:
-                run.save(name, tables[name])
-            self._deliver(name)
+            stored = run.save(name, tables[name]) if tables else run.read(name)
+            steps = [partial(run.table(name).publish, self.bucket)] if name in self.published_tables else []
+            if name in self.loaded_tables:
+                steps.append(partial(self._load, run.table(name), stored.columns))
+            run_together(run.spark, *steps)
 
         run_together(run.spark, *(partial(store, name) for name in BUILT_TABLES))
 
     def summary(self) -> DataFrame:
-        """Control totals of every table in every destination, measured on what ``execute`` left there."""
-        stored = {("snapshot", name): self.run.table(name).read_all().drop("snapshot") for name in BUILT_TABLES}
-        stored |= {("bucket", name): copy.read_all().drop("snapshot") for name, copy in self._copies.items()}
+        """Control totals of the job's tables in every destination, measured on what is stored there."""
+        tables = {("snapshot", name): self.run.table(name) for name in BUILT_TABLES}
+        tables |= {("bucket", name): SnapshotTable(self.run.spark, self.bucket, name) for name in self.published_tables}
+        stored = {place: table.read_all().drop(table.column) for place, table in tables.items()}
         stored |= {("warehouse", name): self.warehouse.read(name) for name in self.loaded_tables}
         places = ", ".join(f"('{destination}', '{name}')" for destination, name in stored)
         empty_tables = self.run.spark.sql(f"VALUES {places} AS places(destination, table_name)")
@@ -76,17 +105,21 @@ class Job:
             value_sum="coalesce(sum(value), 0D)",
         )
 
-    def _deliver(self, name: str) -> None:
-        table, steps = self.run.table(name), []
-        if name in self.published_tables:
-            steps.append(partial(self._publish, table))
-        if name in self.loaded_tables:
-            key = _UNIQUE_KEYS.get(name, ())
-            steps.append(partial(load_snapshots, table, self.warehouse, self.run.label, unique_key=key))
-        run_together(self.run.spark, *steps)
-
-    def _publish(self, table: SnapshotTable) -> None:
-        self._copies[table.name] = table.publish(self.bucket)
+    def _load(self, table: SnapshotTable, columns: Sequence[str]) -> None:
+        labels, storage = self.choices.snapshots, self.choices.storage
+        if isinstance(labels, str):
+            labels = {"all": table.labels(), "newest": table.labels()[-1:]}[labels]
+        load_snapshots(
+            table,
+            self.warehouse,
+            self.run.label,
+            labels=labels,
+            ignore=[name for name in self.choices.ignore if name in columns],
+            unique_key=_UNIQUE_KEYS.get(table.name, ()),
+            exact=table.name == DIMENSION_TABLE,
+            replace=self.choices.replace,
+            storage=Storage(tuple(name for name in storage.partition_by if name in columns), storage.options),
+        )
 
 
 def build_tables(sources: Sources, run: Run) -> dict[str, DataFrame]:
@@ -102,10 +135,18 @@ def build_tables(sources: Sources, run: Run) -> dict[str, DataFrame]:
 def full_job(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Run the whole job on the source tables and return its control totals."""
     job = job or Job(Run(spark))
-    job.execute(read_sources(spark, data_dir, ALL_SOURCES))
+    job.execute(partial(read_sources, spark, data_dir, ALL_SOURCES))
     return job.summary()
 
 
+def _chosen_tables(choice: bool | Sequence[str], usual: tuple[str, ...]) -> tuple[str, ...]:
+    if isinstance(choice, bool):
+        return usual if choice else ()
+    if unknown := set(choice) - set(BUILT_TABLES):
+        raise ValueError(f"the job builds no table {', '.join(sorted(unknown))}")
+    return tuple(choice)
+
+
 def _row_figures(rows: DataFrame, destination: str, name: str) -> DataFrame:
     doubles = double_columns(rows)
     filled_others = " + ".join(f"int(`{column}` IS NOT NULL)" for column in rows.columns if column not in doubles)

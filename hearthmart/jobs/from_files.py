@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.jobs.build import Job
+from hearthmart.operators.aggregates import aggregate
+from hearthmart.operators.joins import union_all
 from hearthmart.plans.appraisals import APPRAISAL_SOURCES, APPRAISAL_TABLE, checked_yearly_appraisals
 from hearthmart.plans.facts import ALL_SOURCES, FACT_TABLE
 from hearthmart.plans.home_values import SERIES_NAMES
 from hearthmart.runtime.concurrency import run_together
-from hearthmart.runtime.workspace import stage
+from hearthmart.runtime.workspace import passing_stages, stage
 from hearthmart.sinks.run import Run
 from hearthmart.sources.landed import IS_SOUND, Delivery, mark_repeats
+from hearthmart.sources.landing import read_landing_folder
 from hearthmart.sources.layouts import FEEDS
 from hearthmart.sources.tables import read_table
 
@@ -37,6 +40,7 @@ def landed_sources(files: DataFrame, run: Run, feeds: Sequence[str] = ALL_SOURCE
     }
 
 
+@passing_stages()
 def appraisal_job(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """From appraisal archives, tract maps and crosswalk workbooks to a saved table per ZIP and year.
 
@@ -51,7 +55,20 @@ def appraisal_job(spark: SparkSession, data_dir: str, run: Run | None = None) ->
 def full_job_from_files(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:
     """Run the whole job on the landed files. Returns the fact table: the warehouse's, or else the snapshot."""
     job = job or Job(Run(spark))
-    job.execute(landed_sources(read_table(spark, data_dir, "landed_files"), job.run))
+    job.execute(lambda: landed_sources(read_table(spark, data_dir, "landed_files"), job.run))
     if FACT_TABLE in job.loaded_tables:
         return job.warehouse.read(FACT_TABLE)
     return job.run.read(FACT_TABLE)
+
+
+def landing_folder_job(landing: str, job: Job) -> DataFrame:
+    """Run the whole job on the raw files in the folder ``landing``, whatever their size.
+
+    Returns the job's control totals, and then the number of files that were left out, by reason (as
+    ``destination``) and feed (as ``table_name``). The quarantine lists each of those with its path.
+    """
+    job.execute(lambda: landed_sources(read_landing_folder(job.run.spark, landing), job.run))
+    left_out = job.run.quarantined("landed_files").selectExpr(
+        "if(is_repeat, 'repeat', status) AS destination", "feed AS table_name"
+    )
+    return union_all([job.summary(), aggregate(left_out, left_out.columns, row_count="count(*)")])

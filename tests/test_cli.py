@@ -1,11 +1,16 @@
 """The command line."""
 
 import os
+from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
 
 from hearthmart.cli import main
+from hearthmart.jobs.build import Job
+from hearthmart.jobs.from_files import landing_folder_job
+from hearthmart.sinks.run import Run
 from hearthmart.sources.landing import read_landing_folder
 from tests import worked_example
 from tests.comparison import rows_of
@@ -23,8 +28,45 @@ def landing(tmp_path):
 
 
 def test_landed_files_are_numbered_by_arrival(spark, landing):
-    expected = [(n, file["feed"], file["file_name"], file["content"]) for n, file in enumerate(worked_example.FILES, 1)]
-    assert rows_of(read_landing_folder(spark, landing).drop("received_at")) == expected
+    expected = [(n, file["feed"], file["file_name"]) for n, file in enumerate(worked_example.FILES, 1)]
+    files = read_landing_folder(spark, landing)
+    assert rows_of(files.drop("path")) == expected
+    assert files.selectExpr("spark_partition_id()").distinct().count() == len(expected)
+
+
+def test_every_file_that_is_left_out_is_accounted_for(spark, landing):
+    # The faulty deliveries are made up for the test.
+    extras = {
+        "zip_sales/empty 100%#?.gz": b"",
+        "feed=tract_map/file_id=10/file_name=a%2Fb+c": b"GEOID_TRACT_20|GEOID_TRACT_10\n1001000400|1001009200\n",
+        "feed=tract_map/file_id=9/file_name=a%2Fb+c": b"GEOID_TRACT_20|GEOID_TRACT_10\n",
+        "listings/_hidden.csv": b"<html>",
+        "stray.txt": b"x",
+    }
+    for name, content in extras.items():
+        Path(landing, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(landing, name).write_bytes(content)
+    job = Job(Run(spark))
+
+    totals = landing_folder_job(landing, job)
+
+    assert rows_of(totals.where("zip_count IS NULL"), "destination", "table_name", "row_count") == [
+        ("bad_columns", "listings", 1),
+        ("repeat", "tract_map", 1),
+        ("unknown_feed", "", 1),
+        ("unreadable", "zip_sales", 1),
+    ]
+    [(name, path)] = rows_of(job.run.quarantined("landed_files").where("is_repeat"), "file_name", "path")
+    assert name == "a/b+c" and "file_id=10" in unquote(path)
+    assert rows_of(job.warehouse.read("house_price_table")) == worked_example.FACTS
+
+
+def test_load_choices_reach_the_warehouse(spark, landing, tmp_path):
+    choices = "--no-publish --load-tables house_price_table --newest --replace --ignore zip year --partition-by year"
+    main(["build", "--landing", landing, "--output", f"{tmp_path}/o", *choices.split(), "--option", "compression=gzip"])
+    [table] = (tmp_path / "o/warehouse").iterdir()
+    assert rows_of(spark.read.parquet(str(table)), "zip") == [(602,), (602,), (10001,), (20002,)]
+    assert list(table.glob("load_id=*/year=2020/*.gz.parquet"))
 
 
 def test_build_from_a_landing_folder(spark, landing, tmp_path, capsys):

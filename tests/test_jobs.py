@@ -1,23 +1,29 @@
 """The jobs from end to end."""
 
+from functools import partial
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from hearthmart.errors import MalformedRowsError, SchemaError
-from hearthmart.jobs.build import BUILT_TABLES, Job, full_job
+from hearthmart.jobs.build import BUILT_TABLES, Job, LoadChoices, full_job
 from hearthmart.jobs.from_files import appraisal_job, full_job_from_files
+from hearthmart.jobs.release import CANDIDATE_TABLE, gated_release
 from hearthmart.plans.appraisals import appraisal_zip_year
-from hearthmart.plans.facts import house_price_table
+from hearthmart.plans.facts import house_price_table, read_sources
 from hearthmart.plans.home_values import home_value_zip_year
 from hearthmart.plans.listings import listings_zip_year
 from hearthmart.plans.postal import us_postal_codes, zipcode_table
-from hearthmart.plans.sales import sales_zip_year
+from hearthmart.plans.sales import checked_yearly_sales, sales_zip_year
+from hearthmart.quality.lineage import fact_lineage
 from hearthmart.sinks.run import Run
+from hearthmart.sinks.snapshots import Storage
 from hearthmart.sinks.warehouse import FolderWarehouse
 from tests import worked_example
 from tests.comparison import assert_same_table, rows_of
-from tests.tables import arrow_table, landed, listing, sale, write_tables
+from tests.tables import arrow_table, landed, listing, sale, source_table, write_tables
 
 CLEAN_SOURCES = {
     "appraisals": [{"seriesid": "COUNT", "purpose": "Both", "tract": 1, "year": 2020, "value": 4.0}],
@@ -109,10 +115,10 @@ def test_footers_absent_dates_and_foreign_codes_pass_a_strict_job_whose_flags_ar
 
 def test_a_stopped_job_resumes_without_losing_or_doubling_anything(spark, clean_dir, tmp_path):
     class Unreachable(FolderWarehouse):
-        def append(self, name, rows, load_id):
+        def append(self, name, *load):
             if name == "house_price_table":
                 raise ConnectionError(name)
-            super().append(name, rows, load_id)
+            super().append(name, *load)
 
     output = str(tmp_path / "out")
     warehouse = Unreachable(spark, f"{output}/warehouse")
@@ -122,8 +128,8 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_anything(spark, clean_
     written = {path: path.stat().st_mtime_ns for path in (tmp_path / "out").rglob("*.parquet")}
 
     undisturbed = full_job(spark, clean_dir).toArrow()
-    for _ in range(2):
-        assert_same_table(full_job(spark, clean_dir, Job(Run(spark, output, "monday"))), undisturbed)
+    for sources in (str(tmp_path / "gone"), clean_dir):
+        assert_same_table(full_job(spark, sources, Job(Run(spark, output, "monday"))), undisturbed)
     assert {path: path.stat().st_mtime_ns for path in written} == written
 
 
@@ -163,3 +169,70 @@ def test_an_unknown_home_value_column_stops_the_run_only_if_it_has_values(spark,
     assert rows_of(home_value_zip_year(spark, blank)) == [(602, 2021, 90)]
     with pytest.raises(SchemaError, match=column):
         home_value_zip_year(spark, with_rows_in_front(tmp_path, "home_values", {column: 1.0}))
+
+
+def test_millions_of_equal_malformed_rows_all_reach_the_quarantine(spark):
+    copies = source_table(spark, "zip_sales", [sale("x", "2021-01-31")]).selectExpr("*", "explode(sequence(1, 2000)) a")
+    run = Run(spark)
+    assert checked_yearly_sales(copies.selectExpr("*", "explode(sequence(1, 1500)) b").drop("a", "b"), run).isEmpty()
+    assert run.quarantined("zip_sales").count() == 3_000_000
+
+
+def test_a_finished_job_leaves_no_stage_behind(spark, tmp_path):
+    def stages():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/stage-*"))
+
+    before = stages()
+    assert full_job_from_files(spark, write_tables(tmp_path, landed_files=worked_example.FILES)).count() == 5
+    assert stages() == before
+
+
+def test_a_second_run_follows_the_callers_choices_and_leaves_other_tables_alone(spark, clean_dir, tmp_path):
+    output = str(tmp_path / "out")
+    full_job(spark, clean_dir, Job(Run(spark, output, "monday")))
+    later_dir = with_rows_in_front(tmp_path, "zip_sales", sale(9, "2019-01-31", 5), sale(8, "2022-01-31", 5))
+    run = Run(spark, output, "tuesday")
+    choices = LoadChoices("newest", ["zip", "year"], replace=True, storage=Storage(("year",)))
+    job = Job(run, publish=["house_price_table"], load=["zip_uad_table", "house_price_table"], choices=choices)
+
+    full_job(spark, later_dir, job)
+
+    assert rows_of(job.warehouse.read("house_price_table"), "zip", "year") == [(8, 2022), (602, 2020), (602, 2021)]
+    everything = Job(run, publish=BUILT_TABLES, load=BUILT_TABLES).summary().where("destination != 'snapshot'")
+    assert [row[2] for row in rows_of(everything)] == [6, 1, 2, 3, 1, 1]
+    with pytest.raises(ValueError, match="rents"):
+        Job(run, load=["rents"])
+
+
+def test_a_table_that_has_lost_a_source_is_held_back(spark, tmp_path):
+    warehouse = FolderWarehouse(spark, str(tmp_path / "warehouse"))
+
+    def release(label, zips):
+        data_dir = write_tables(tmp_path / label, zip_sales=[sale(number, "2021-01-31") for number in zips])
+        run = Run(spark, str(tmp_path / "out"), label)
+        return run, tuple(gated_release(partial(read_sources, spark, data_dir), run, warehouse).collect()[1])
+
+    assert release("a", range(100))[1] == ("zip_sales", 100, 0, True, 100)
+    held, report = release("b", range(2, 300))
+    assert report == ("zip_sales", 298, 2, False, 100)
+    assert held.has(CANDIDATE_TABLE) and not held.has("house_price_table")
+    assert release("c", range(1, 102))[1] == release("c", [])[1] == ("zip_sales", 101, 1, True, 101)
+
+
+def test_lineage_names_every_file_behind_a_fact_row(spark, tmp_path):
+    files = [*worked_example.FILES, worked_example.FILES[3]]
+    assert rows_of(fact_lineage(spark, write_tables(tmp_path, landed_files=files))) == [
+        (602, 2020, 1, "appraisals", 7),
+        (602, 2020, 2, "tract_map", 2),
+        (602, 2020, 3, "tract_zip", 2),
+        (602, 2020, 4, "listings", 2),
+        (602, 2020, 5, "zip_sales", 2),
+        (602, 2020, 6, "home_values", 1),
+        (602, 2021, 1, "appraisals", 1),
+        (602, 2021, 2, "tract_map", 1),
+        (602, 2021, 3, "tract_zip", 1),
+        (10001, 2021, 4, "listings", 1),
+        (10001, 2021, 5, "zip_sales", 1),
+        (20002, 2021, 6, "home_values", 1),
+        (30003, 2021, 6, "home_values", 1),
+    ]
