@@ -70,13 +70,17 @@ def passing_stages() -> Iterator[None]:
             discard()
 
 
-def stage(rows: DataFrame, *, partition_by: tuple[str, ...] = (), **metrics: str) -> Staged:
-    """Compute ``rows`` once into shared storage. ``metrics`` are SQL aggregates taken in the same pass."""
+def stage(rows: DataFrame, *, partition_by: tuple[str, ...] = (), lasting: bool = False, **metrics: str) -> Staged:
+    """Compute ``rows`` once into shared storage. ``metrics`` are SQL aggregates taken in the same pass.
+
+    A ``lasting`` table is exempt from ``passing_stages``.
+    """
     spark = rows.sparkSession
     folder = _workspace(spark)
     path = folder.new_child("stage")
     discard = cache(partial(folder.release, path))
-    _DISCARDS.get([]).append(discard)
+    if not lasting:
+        _DISCARDS.get([]).append(discard)
     observation = Observation()
     wanted = {"_count": "count(*)", "_bytes": f"coalesce(sum({_row_bytes(rows.schema)}), 0D)", **metrics}
     write_parquet(
