@@ -17,7 +17,7 @@ from hearthmart.llm.mixing import plan_mix
 from hearthmart.llm.queries import cycling_weights, read_corpus_table, training_examples
 from hearthmart.llm.simhash import drop_near_duplicates
 from hearthmart.llm.toxicity import drop_toxic
-from hearthmart.runtime.workspace import stage
+from hearthmart.runtime.workspace import passing_stages, stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to shared storage and read again."""
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for _, apply in STAGES:
-        written = stage(apply(spark, docs, sf_dir))
+        with passing_stages():
+            written = stage(apply(spark, docs, sf_dir), lasting=True)
         if previous:
             previous.discard()
         docs, previous = written.rows, written
