@@ -48,7 +48,7 @@ class RepeatSearch:
 
     length: int = 200
     # Longer anchors are unique more often, and make more fragments.
-    anchor_length: int = 64
+    anchor_length: int = 96
     # The bytes of fragments that a shard should have. Its tuples take about sixty times as many.
     shard_bytes: int = 2 << 20
     # What a task's queues hold in memory. The rest goes to files below ``spark.checkpoint.dir``.

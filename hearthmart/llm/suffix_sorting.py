@@ -160,41 +160,35 @@ class _Step:
         chains, bounds = flat_bytes(batch["chain"])
         entries, keys, link = chains.view(np.int64), batch["key"].to_numpy(), batch["link"].to_numpy()
         rows, entry, sizes = np.arange(len(batch)), bounds[:-1] // 8 + link, []
-        layers, inducers = [], [rows]
+        # Layer d has the suffixes that start d symbols before popped ones.
+        layers, inducers = [], []
         while len(rows):
             before = entries[entry - 1]
             induces = (link[rows] > len(sizes)) & (before & LONGEST_STRING == (sign < 0) * LONGEST_STRING)
             inside = np.flatnonzero(induces & (sign * (before // LONGEST_STRING) < keys[-1]))
-            layers.append((rows, entries[entry], before, induces))
+            layers.append((rows, entries[entry], before, induces, np.full(len(rows), len(sizes), np.uint16)))
             inducers.append(sum(sizes) + inside)
             sizes.append(len(rows))
             rows, entry = rows[inside], entry[inside] - 1
-        columns = [*map(np.concatenate, zip(*layers)), np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)]
-        inducer, place = np.concatenate(inducers), np.arange(sum(sizes))
-        # Equal keys keep the order of their inducers. Each pass settles one more layer.
-        for _ in sizes[1:]:
-            arrival = np.append(inducers[0], len(batch) + stable_order(place[inducer[len(batch) :]]))
-            order = arrival[stable_order(sign * (columns[1][arrival] // LONGEST_STRING))]
-            place[order] = np.arange(len(order))
-        if sizes[1:]:
+        # Where the suffix that each one induces stands in this step; -1 if it does not.
+        self.next_places, columns = np.full(sum(sizes), -1), layers[0]
+        if layers[1:]:
+            columns, inducer = list(map(np.concatenate, zip(*layers))), np.concatenate(inducers)
+            order, place = _merged_order(sign * (columns[1] // LONGEST_STRING), inducer)
             columns = [column[order] for column in columns]
+            self.next_places[place[inducer]] = place[len(batch) :]
         self._rows, own, before, self.induces, self._depth = columns
+        self._offsets = (own - entries[bounds[self._rows] // 8]).astype(np.uint16)
         self.codes, self.next_codes = own // LONGEST_STRING, before // LONGEST_STRING
         self.next_widths = (own - before).astype(np.uint16)
         self.positions = batch["position"].to_numpy()[self._rows] - self._depth
         self.common = batch["common"].to_numpy()[self._rows] * (self._depth == 0)
-        # Where the suffix that each one induces stands in this step; -1 if it does not.
-        self.next_places = np.full(len(place), -1)
-        self.next_places[place[inducer[len(batch) :]]] = place[len(batch) :]
 
     def compare_texts(self, previous: bytes) -> bytes:
         """Extend ``common`` as far as the carried bytes agree, and return those of the last suffix."""
         text, bounds = flat_bytes(self._batch["text"])
-        chains, chain_bounds = flat_bytes(self._batch["chain"])
-        offsets, first = chains.view(np.uint16), chain_bounds[self._rows] // 2
-        link = (self._batch["link"].to_numpy()[self._rows] - self._depth).astype(np.int64)
-        start, stop = bounds[self._rows] + (offsets[first + 4 * link] - offsets[first]), bounds[self._rows + 1]
-        room = np.minimum((stop - start)[1:], (stop - start)[:-1])
+        start, stop = bounds[self._rows] + self._offsets, bounds[1:][self._rows]
+        room = np.minimum(stop[1:] - start[1:], stop[:-1] - start[:-1])
         words = np.ndarray(len(text) + 1, "<u8", np.append(text, np.zeros(8, np.uint8)), strides=1)
         pairs = np.flatnonzero(self.common[1:] < room)
         while len(pairs):
@@ -214,6 +208,25 @@ class _Step:
         return pa.record_batch(columns, self._batch.schema.names)
 
 
+def _merged_order(keys: np.ndarray, inducer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of popped and induced suffixes, and its inverse. The induced ones come last, each with its inducer.
+
+    Equal keys keep the order of their inducers. Each pass sorts the keys in which an inducer has just moved.
+    """
+    popped, order, place = len(keys) - len(inducer), stable_order(keys), np.empty(len(keys), np.int64)
+    place[order] = np.arange(len(keys))
+    slots = np.flatnonzero(order >= popped)
+    group = np.cumsum(np.diff(keys[order[slots]], prepend=0) != 0)
+    while True:
+        turn = group * len(keys) + place[inducer[order[slots] - popped]]
+        unsorted = np.flatnonzero(np.bincount(group[1:][turn[1:] < turn[:-1]], minlength=group[-1] + 1)[group])
+        if not len(unsorted):
+            return order, place
+        moved = slots[unsorted]
+        order[moved] = order[moved[stable_order(turn[unsorted])]]
+        place[order[moved]] = moved
+
+
 def _sweep(queue: PriorityQueue, sign: int) -> Iterator[_Step]:
     """Pop all suffixes in order, and push the one before each if it falls (``sign`` 1) or if it rises (-1)."""
     last_text = b""
