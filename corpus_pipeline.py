@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables. All
 but the last return the columns that they were given, whatever these are. A null text counts as empty, a null id is
-an id like any other, texts are read whole, and no rows in means no rows out.
+an id like any other, texts are read whole, and no rows in means no rows out. Ties go to the least id. Repeated rows
+share their fate in the filtering stages, and count once in near-dedup and in the mix.
 """
 
 from collections.abc import Callable

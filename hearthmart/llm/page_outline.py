@@ -50,6 +50,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# No character has such a number, and Python refuses to read very long ones.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # A class such as "has-sidebar" describes the layout around an element, not the element.
 _LAYOUT_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 
@@ -111,7 +113,7 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].is_furniture:
-            self._text.append(text := unescape(text))
+            self._text.append(text := unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
             self._has_prose = self._has_prose or not self._in_link and any(map(str.isalnum, text))
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -162,7 +164,9 @@ def _classify(tag: str, attributes: str, scope: int) -> tuple[int, bool]:
     words, role, hidden = (), "", False
     if attributes and tag not in ("html", "body"):
         values = {name: "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes.lower())}
-        words = re.findall("[a-z]+", _LAYOUT_CLASS.sub("", f"{values.get('class', '')} {values.get('id', '')}"))
+        # A heading's id repeats its words, whatever they are.
+        name = "" if re.fullmatch("h[1-6]", tag) else values.get("id", "")
+        words = re.findall("[a-z]+", _LAYOUT_CLASS.sub("", f"{values.get('class', '')} {name}"))
         role = values.get("role", "")
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     # Inside the content, a header holds its title.

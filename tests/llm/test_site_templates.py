@@ -27,8 +27,9 @@ def pages(spark, rows):
         ("<ul><li><a href=/>Home</a><li><a href=/x>More</a></ul><P>1 < 2, see <a href=/>this</A>", "1 < 2, see this"),
         ("<div hidden>x</div><div class='Cookie-Bar'>c</div><table><tr><td>a<td>b</table><p class=", "a b"),
         ("<div>" * 20_000 + "deep<script>cut off", "deep"),
+        (f"<h2 id=social-life>Social life</h2>&#{'9' * 5000};", "Social life \ufffd"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup(html, text):
     assert Outline(html).main_text() == text
