@@ -1,9 +1,8 @@
 """Date the turns of each metro's market between boom, plateau and decline."""
 
 import math
-from collections.abc import Iterable
-from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,18 +87,29 @@ def market_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return turning_points(prices.join(activity, ["metro", "date"], "left"))
 
 
-def cheapest_phases(scores: Iterable[float]) -> list[str]:
-    """The phases with the least total of ``TURN_COST`` per turn and each score's distance from its phase's range."""
-    best = {phase: (0.0, []) for phase in PHASES}
-    for score in scores:
-        leading_cost, leading_path = min(best.values(), key=itemgetter(0))
-        for phase, (low, high) in PHASES.items():
-            cost, path = min(best[phase], (leading_cost + TURN_COST, leading_path), key=itemgetter(0))
-            # No single month can pay for a turn.
-            miss = min(max(low - score, score - high, 0.0), TURN_COST / 2) if math.isfinite(score) else 0.0
-            best[phase] = (cost + miss, [*path, phase])
-    return min(best.values(), key=itemgetter(0))[1]
+def cheapest_phases(scores: np.ndarray) -> np.ndarray:
+    """Per row of scores, the phases with the least total of ``TURN_COST`` per turn and distance from their ranges.
+
+    Phases are numbered as in ``PHASES``. A score that is not finite fits any of them.
+    """
+    low, high = np.array(list(PHASES.values())).T
+    known = np.where(np.isfinite(scores), scores, np.nan)[:, :, None]
+    # No single month can pay for a turn.
+    misses = np.nan_to_num(np.clip(np.maximum(low - known, known - high), 0, TURN_COST / 2))
+    costs, came_from = np.zeros((len(scores), len(PHASES))), []
+    for month in range(scores.shape[1]):
+        turning = costs.min(axis=1, keepdims=True) + TURN_COST
+        came_from.append(np.where(costs <= turning, np.arange(len(PHASES)), costs.argmin(axis=1, keepdims=True)))
+        costs = np.minimum(costs, turning) + misses[:, month]
+    phases = [costs.argmin(axis=1, keepdims=True)]
+    for earlier in came_from[:0:-1]:
+        phases.append(np.take_along_axis(earlier, phases[-1], axis=1))
+    return np.hstack(phases[::-1])
 
 
 def _label_phases(scores: pd.Series) -> pd.Series:
-    return scores.map(lambda months: cheapest_phases(months.tolist()))
+    lengths = scores.str.len().to_numpy()
+    present = np.arange(lengths.max()) < lengths[:, None]
+    padded = np.full(present.shape, np.nan)
+    padded[present] = np.concatenate(scores.to_numpy())
+    return pd.Series(np.split(np.array(list(PHASES), object)[cheapest_phases(padded)[present]], lengths.cumsum()[:-1]))

@@ -43,19 +43,18 @@ def as_of_join(
 
     ``history`` has at most one row per key and date, and none after ``latest``. Each history row is offered to the
     months in which it is current, which makes this an equi-join on key and month: a row meets about one
-    candidate, and a hot key is spread over its months. Months are counted from the last day of the month before,
+    candidate, and a month that is still hot is salted. Months are counted from the last day of the month before,
     so that month-end observations fall into exactly one.
     """
     end = f"DATE '{latest.isoformat()}'"
     spans = history.withColumn("_until", F.lead(since).over(Window.partitionBy(*keys).orderBy(since)))
     months = F.sequence(month_number(f"{since} + 1"), month_number(f"coalesce(_until, {end} + 1)"))
-    renamed = {key: f"_history_{key}" for key in keys}
-    offers = spans.withColumn("_offered", F.explode(months)).withColumnsRenamed(renamed)
+    # Size estimates ignore the rows that a generator adds, so Spark must not pick a broadcast from them.
+    offers = spans.withColumn("_month", F.explode(months)).hint("merge")
+    placed = SaltedRows(rows.withColumn("_month", month_number(f"least({at}, {end}) + 1")), [*keys, "_month"])
+    rows, offers, equal = placed.spread(offers)
+    renamed = {key: f"_history_{key}" for key in equal}
     conditions = [f"{key} = {other}" for key, other in renamed.items()]
-    conditions += ["_month = _offered", f"{since} <= {at}", f"(_until IS NULL OR {at} < _until)"]
-    return (
-        rows.withColumn("_month", month_number(f"least({at}, {end}) + 1"))
-        # Size estimates ignore the rows that a generator adds, so Spark must not pick a broadcast from them.
-        .join(offers.hint("merge"), F.expr(" AND ".join(conditions)), "left")
-        .drop("_month", "_offered", "_until", *renamed.values())
-    )
+    conditions += [f"{since} <= {at}", f"(_until IS NULL OR {at} < _until)"]
+    joined = rows.join(offers.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), "left")
+    return joined.drop("_month", "_salt", "_until", *renamed.values())

@@ -42,17 +42,22 @@ class SaltedRows:
         self._hot_keys = _hot_keys(rows, keys)
 
     def join(self, partners: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the keys, copying only the partners of hot keys.
+        """Join on the keys."""
+        rows, partners, keys = self.spread(partners)
+        return rows.join(partners, keys, how).drop("_salt")
+
+    def spread(self, partners: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides and the columns to join them on, which may include a ``_salt``. Hot keys' partners are copied.
 
         A retried task must send every row where the lost one did. So the salt comes from the row's input partition
         and its values, except the doubles, whose last bits can change when they are computed again.
         """
         if self._hot_keys is None:
-            return self._rows.join(partners, self._keys, how)
+            return self._rows, partners, self._keys
         values = "".join(f", `{name}`" for name, kind in self._rows.dtypes if "double" not in kind)
         salted = self._salt(self._rows, f"pmod(hash(spark_partition_id(){values}), coalesce(_pieces, 1))")
         copied = self._salt(partners, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-        return salted.join(copied.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        return salted, copied.hint("merge"), [*self._keys, "_salt"]
 
     def _salt(self, rows: DataFrame, salt: str) -> DataFrame:
         return join_groups(rows, self._hot_keys, self._keys, "left").withColumn("_salt", F.expr(salt)).drop("_pieces")

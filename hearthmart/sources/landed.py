@@ -63,10 +63,6 @@ class Delivery:
             columns += ["dates", f"transform({texts}, text -> {typed_field_sql('text', 'double')}) AS cells"]
         return records.selectExpr("file_id", "first_row_no + offset AS row_no", *columns)
 
-    def discard(self) -> None:
-        """Free the unpacked blocks."""
-        self._staged.discard()
-
     def _closing_blocks(self) -> DataFrame:
         return self._staged.rows.where("rows_of IS NULL")
 

@@ -1,17 +1,46 @@
 """Reports and audits on rows whose results were worked out by hand."""
 
 import math
+from datetime import date
 
 import pytest
 
 from hearthmart.analytics.listings import listing_lead_lag
 from hearthmart.analytics.sales import settled_sales_zip_year
+from hearthmart.catalog import find_queries
+from hearthmart.functions.dates import month_end
 from hearthmart.plans.postal import unique_zipcode_table
 from hearthmart.quality.feeds import partial_year_audit
 from tests.comparison import rows_of
 from tests.tables import instant, listing, sale, write_tables
 
 FOOTER = listing("all", "Total")
+MONTH_ENDS = [month_end(date(2021, 1, 1), step) for step in range(12)]
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """The sorted rows of the named query on the given source rows."""
+    return lambda name, **sources: rows_of(find_queries()[name](spark, write_tables(tmp_path, **sources)))
+
+
+def series(zip_code, *values, **others):
+    return {"regionname": zip_code, **others} | {f"d_{day:%Y_%m_%d}": value for day, value in zip(MONTH_ENDS, values)}
+
+
+def all_homes(day, price=None, **others):
+    return sale(1, day, price, property_type="All Homes", **others)
+
+
+def appraised(tract, value, seriesid="COUNT"):
+    return {"seriesid": seriesid, "purpose": "Both", "tract": tract, "year": 2020, "value": value}
+
+
+def crosswalks(old_tracts, zips):
+    return {
+        "tract_map": [dict(zip(("geoid_tract_20", "geoid_tract_10", "land_area"), row)) for row in old_tracts],
+        "tract_zip": [dict(zip(("tract", "zip", "res_ratio"), row)) for row in zips],
+    }
 
 
 def test_a_month_that_no_zip_has_is_missing_too(spark, tmp_path):
@@ -62,3 +91,111 @@ def test_a_signal_that_runs_one_month_ahead_correlates_fully_at_that_lead(spark,
         (3, 1, None),
     ]
     assert found.where("signal != 'pending_ratio' AND correlation IS NOT NULL").isEmpty()
+
+
+def test_supply_takes_the_last_known_inventory_and_breaks_ties_by_homes_sold(report):
+    rows = [
+        all_homes("2021-01-31", homes_sold=1.0, inventory=99.0),
+        all_homes("2021-01-31", homes_sold=2.0, inventory=12.0),
+        all_homes("2021-01-31", homes_sold=50.0, received_at=instant("2021-02-01")),
+        all_homes("2021-02-28", homes_sold=4.0, inventory=math.nan),
+        all_homes("2022-01-31", homes_sold=0.0, inventory=5.0),
+    ]
+    assert report("months_of_supply", zip_sales=rows) == [(1, 2021, 12, 3, 4), (1, 2022, 5, 0, None)]
+
+
+def test_a_streak_crosses_the_year_and_ends_at_a_gap_or_an_unknown(report):
+    months = {"202011": 1, "202012": 2, "202101": 1, "202103": 1, "202104": 1, "202105": math.nan, "202106": 1}
+    rows = [listing(1, month, active_listing_count=4.0, price_reduced_count=cuts) for month, cuts in months.items()]
+    assert report("price_cut_streaks", listings=[*rows, FOOTER]) == [(1, date(2020, 11, 1), date(2021, 1, 1), 3, 4)]
+
+
+def test_a_drawdown_takes_the_earliest_of_equal_peaks_and_troughs(report):
+    rows = [series(1, 10, 10, None, 5, 5, 0, 10), series(2, 1, 1, 2), series(3, 4, 3)]
+    assert report("home_value_drawdown", home_values=rows) == [
+        (1, 0.5, MONTH_ENDS[0], MONTH_ENDS[3], MONTH_ENDS[6]),
+        (2, 1, None, None, None),
+        (3, 0.75, MONTH_ENDS[0], MONTH_ENDS[1], None),
+    ]
+
+
+def test_only_inner_gaps_are_filled(report):
+    filled = report("home_value_gap_fill", home_values=[series(1, None, 10, 0, math.nan, 40, None)])
+    assert filled == [(1, MONTH_ENDS[step], 10 * step, step in (2, 3)) for step in range(1, 5)]
+
+
+def test_a_zip_that_enters_the_data_does_not_move_its_metro(report):
+    rows = [series(1, 10, 20, None, 5, metro="M"), series(2, None, 900, None, 7, metro="M"), series(3, 1, 9)]
+    index = report("metro_chained_index", home_values=rows)
+    assert [row[2:] for row in index] == [(0, 100), (1, 200), (0, 200), (0, 200)]
+
+
+def test_an_outlier_lies_strictly_beyond_six_deviations_in_a_group_of_eight(report):
+    prices = {1: [9, 9, 10, 10, 10, 11, 16, 17, 17, 9], 2: [9, 9, 10, 10, 11, 11, 99], 3: [10] * 8 + [99]}
+    rows = [sale(zip_code, "2021-01-31", price) for zip_code in prices for price in prices[zip_code]]
+    assert report("sale_price_outliers", zip_sales=rows) == [(1, MONTH_ENDS[0], None, 17, 10, 1)] * 2
+
+
+def test_gaps_do_not_lengthen_the_trailing_year(report):
+    sold = [("2020-01-31", 100, 1.0), ("2020-12-31", 200, 3.0), ("2021-01-31", 600, 1.0), ("2021-02-28", 0, 9.0)]
+    rolling = report("rolling_sale_price", zip_sales=[all_homes(day, price, homes_sold=n) for day, price, n in sold])
+    assert [row[2:] for row in rolling] == [(1, 100, 1), (4, 175, 2), (4, 300, 2)]
+
+
+def test_no_year_stands_in_for_a_missing_one(report):
+    prices = {2016: 100, 2017: 150, 2019: 200, 2020: 0, 2021: 50}
+    growth = report("yearly_price_growth", zip_sales=[sale(1, f"{year}-01-31", prices[year]) for year in prices])
+    assert [row[3] for row in growth] == [None, 1.5, None, None, None]
+
+
+def test_a_sale_meets_the_latest_index_on_or_before_its_day(report):
+    rows = [sale(1, day, 100) for day in ("2021-01-30", "2021-01-31", "2021-03-30", "2030-01-01")]
+    matched = report("sale_to_index_asof", zip_sales=rows, home_values=[series(1, 50, None, 25)])
+    assert [row[4:] for row in matched] == [(None,) * 3, *[(MONTH_ENDS[0], 50, 2)] * 2, (MONTH_ENDS[2], 25, 4)]
+
+
+def test_tied_zips_share_a_heat_rank(report):
+    days = {1: 10.0, 2: 10.0, 3: 30.0, 4: None}
+    rows = [listing(n, "202101", median_days_on_market=days[n], active_listing_count=5.0) for n in days]
+    ranks = report("market_heat_ranking", listings=[*rows, FOOTER], home_values=[series(n, 1, metro="M") for n in days])
+    assert [row[3:] for row in ranks] == [(1, 1, 1, 1), (1, 1, 1, 1), (3, 1, 1, 3)]
+
+
+def test_the_footer_audit_warns_where_data_was_dropped(report):
+    rows = [listing(1, None), listing(1, "202101"), FOOTER, listing(" 1 ", "202102", file_id=2)]
+    assert report("footer_audit", listings=rows) == [(1, 3, "Total", 2, False, 1), (2, 4, "202102", 0, True, 0)]
+
+
+def test_null_and_nan_do_not_make_a_repeated_key_conflict(report):
+    rows = [sale(n, "2021-01-31", price) for n, price in [(1, None), (1, math.nan), (2, 5), (2, 5), (2, 6), (3, 1)]]
+    assert report("repeated_key_audit", zip_sales=rows) == [("zip_sales", 2021, 6, 3, 2, 1, 3)]
+
+
+def test_totals_may_differ_from_their_details_by_half_a_home(report):
+    rows = [all_homes("2021-01-31", homes_sold=3.5), sale(1, "2021-01-31", homes_sold=3.0)]
+    rows.append(sale(1, "2021-02-28", homes_sold=1.0, property_type="all homes"))
+    assert report("sales_total_reconciliation", zip_sales=rows) == [(1, 2021, 3.5, 4, 7.5, 2, 1)]
+
+
+def test_every_appraisal_is_accounted_for_at_the_hop_that_loses_it(report):
+    maps = crosswalks([(2, None), (2, 50), (3, 30), (4, 40), (5, 50)], [(40, None), (40, 7), (50, 8), (50, 9)])
+    rows = [appraised(tract, 10.0) for tract in (None, 1, 2, 3, 4, 5, 5)]
+    assert [row[1:] for row in report("crosswalk_loss", appraisals=rows, **maps)] == [
+        ("mapped", 2, 1, 20),
+        ("no_tract", 1, 0, 10),
+        *((outcome, 1, 1, 10) for outcome in ("not_in_tract_map", "not_in_tract_zip", "null_tract_10", "null_zip")),
+    ]
+    assert report("tract_zip_lookup", **maps) == [(2, None, None, 2), (3, 30, None, 0), (4, 40, None, 1), (5, 50, 8, 2)]
+
+
+def test_weights_follow_both_shares_and_what_reaches_no_zip_is_lost(report):
+    maps = crosswalks([(1, 10, 3), (1, 11, 1), (1, 12, 0)], [(10, 7, 0.25), (10, 8, 0.25), (12, 9, 1.0)])
+    rows = [appraised(1, 80.0), appraised(1, 500.0, "MEAN")]
+    assert report("appraisal_weighted_allocation", appraisals=rows, **maps) == [(7, 2020, 30, 500), (8, 2020, 30, 500)]
+
+
+def test_each_zip_gets_the_first_problem_that_applies(report):
+    places = [(2, "A"), (2, None), (3, None), (3, None), (4, "A"), (5, "A")]
+    entries = [{"country_code": "US", "postal_code": str(code), "place_name": name} for code, name in places]
+    problems = report("dimension_integrity", postal_codes=entries, zip_sales=[sale(n, "2021-01-31") for n in (1, 5)])
+    assert problems == [(1, "missing", 1, 0), (2, "conflicting", 0, 2), (3, "repeated", 0, 2), (4, "unused", 0, 1)]
