@@ -87,7 +87,7 @@ class Outline:
         self.subtrees: list[Subtree] = []
         self._open, self._open_tags = [_Element("", UNMARKED, False, 0)], Counter()
         self._text: list[str] = []
-        self._in_link, self._has_prose = False, False
+        self._in_link = self._has_link = self._has_prose = False
         parts = _MARKUP.split(html)
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -114,6 +114,7 @@ class Outline:
     def _add_text(self, text: str) -> None:
         if not self._open[-1].is_furniture:
             self._text.append(text := unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
+            self._has_link |= self._in_link
             self._has_prose = self._has_prose or not self._in_link and any(map(str.isalnum, text))
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -154,9 +155,9 @@ class Outline:
     def _end_block(self) -> None:
         if self._text:
             if text := " ".join("".join(self._text).split()):
-                self.blocks.append(Block(text, self._open[-1].scope, not self._has_prose))
+                self.blocks.append(Block(text, self._open[-1].scope, self._has_link and not self._has_prose))
                 self._open[-1].content.append(text.encode())
-            self._text, self._has_prose = [], False
+            self._text, self._has_link, self._has_prose = [], False, False
 
 
 def _classify(tag: str, attributes: str, scope: int) -> tuple[int, bool]:

@@ -18,7 +18,6 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthmart.llm.arrays import slices_by_weight, spread
 from hearthmart.llm.documents import KEY, TOKEN, beside, texts, unpack
