@@ -13,6 +13,7 @@ from hearthmart.jobs.build import BUILT_TABLES, Job, LoadChoices, full_job
 from hearthmart.jobs.from_files import landing_folder_job
 from hearthmart.jobs.release import gated_release
 from hearthmart.plans.facts import read_sources
+from hearthmart.runtime.workspace import passing_stages
 from hearthmart.sinks.run import Run
 from hearthmart.sinks.snapshots import Storage
 from hearthmart.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
@@ -133,6 +134,7 @@ def _release(arguments: argparse.Namespace) -> None:
         raise SystemExit("hearthmart: the fact table was held back")
 
 
+@passing_stages()
 def _query(arguments: argparse.Namespace) -> None:
     run, query = _run(arguments), find_queries()[arguments.name]
     context = {"run": run, "job": Job(run)}
