@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 one side is an aggregate, and it never splits a window.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -50,11 +51,11 @@ class SaltedRows:
         """Both sides and the columns to join them on, which may include a ``_salt``. Hot keys' partners are copied.
 
         A retried task must send every row where the lost one did. So the salt comes from the row's input partition
-        and its values, except the doubles, whose last bits can change when they are computed again.
+        and its values, except for maps, which have no hash, and doubles, whose last bits can change.
         """
         if self._hot_keys is None:
             return self._rows, partners, self._keys
-        values = "".join(f", `{name}`" for name, kind in self._rows.dtypes if "double" not in kind)
+        values = "".join(f", `{name}`" for name, kind in self._rows.dtypes if not re.search("double|map<", kind))
         salted = self._salt(self._rows, f"pmod(hash(spark_partition_id(){values}), coalesce(_pieces, 1))")
         copied = self._salt(partners, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
         return salted, copied.hint("merge"), [*self._keys, "_salt"]
