@@ -153,7 +153,11 @@ def _replace(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:
 
 
 class _Step:
-    """The next suffixes of a sweep, in order: a popped batch, and what it induces below its own greatest key."""
+    """The next suffixes of a sweep, in order: a popped batch, and what it induces below its own greatest key.
+
+    ``codes`` are keys without their sign. ``next_codes`` and ``next_widths`` describe the symbol before each suffix,
+    and mean something only where the suffix ``induces`` another in this sweep.
+    """
 
     def __init__(self, batch: pa.RecordBatch, sign: int):
         self._batch = batch
@@ -229,23 +233,40 @@ def _merged_order(keys: np.ndarray, inducer: np.ndarray) -> tuple[np.ndarray, np
 
 def _sweep(queue: PriorityQueue, sign: int) -> Iterator[_Step]:
     """Pop all suffixes in order, and push the one before each if it falls (``sign`` 1) or if it rises (-1)."""
-    last_text = b""
-    # The keys induced from the current key, each with the least common prefix since its latest inducer, ascending.
-    open_codes, open_common = np.zeros(0, np.int64), np.zeros(0, np.uint16)
+    last_text, induction = b"", _Induction()
     for batch in queue:
-        step, held = _Step(batch, sign), len(open_codes)
+        step = _Step(batch, sign)
         last_text = step.compare_texts(last_text)
-        inducers = np.flatnonzero(step.induces)
-        codes = np.append(open_codes, step.next_codes[inducers])
+        inducers, common = induction.advance(step)
+        beyond = step.next_places[inducers] < 0
+        queue.push(step.tuples(inducers[beyond], sign * step.next_codes[inducers[beyond]], common[beyond], back=1))
+        yield step
+
+
+class _Induction:
+    """Hands common prefixes on from the inducers of a sweep to the suffixes that they induce.
+
+    One key can fill many steps. So the latest inducer of each key induced from it is remembered, with the prefix
+    that it shares with the sweep's last suffix, and stands in front of the next step.
+    """
+
+    def __init__(self) -> None:
+        self._codes, self._shared = np.zeros(0, np.int64), np.zeros(0, np.uint16)
+
+    def advance(self, step: _Step) -> tuple[np.ndarray, np.ndarray]:
+        """Complete ``step.common``. Returns its inducers, by induced key, and their suffixes' common prefixes."""
+        held, inducers = len(self._codes), np.flatnonzero(step.induces)
+        codes = np.append(self._codes, step.next_codes[inducers])
         order = stable_order(codes)
         codes, times = codes[order], np.append(np.arange(held), held + inducers)[order]
+        # Successive inducers of one key, whose suffixes will be neighbours.
         follows = np.flatnonzero(codes[1:] == codes[:-1]) + 1
         after, through = times[follows - 1], times[follows]
         widths, places = step.next_widths[through - held], step.next_places[through - held]
+        # Suffixes induced within the step lie between other inducers, so their prefixes are raised until all hold.
         inside = np.flatnonzero(places >= 0)
         while True:
-            gaps = np.concatenate([np.zeros(min(held, 1), np.uint16), open_common[:-1], step.common])
-            gaps[held] = min([gaps[held], *open_common[-1:]])
+            gaps = self._gaps(step)
             least = _RangeMinima(gaps)
             induced = widths[inside] + least(after[inside], through[inside])
             if np.all(induced <= step.common[places[inside]]):
@@ -253,14 +274,23 @@ def _sweep(queue: PriorityQueue, sign: int) -> Iterator[_Step]:
             step.common[places[inside]] = np.maximum(induced, step.common[places[inside]])
         common = np.zeros(len(codes), np.uint16)
         common[follows] = widths + least(after, through)
-        queued = np.flatnonzero((times >= held) & (sign * codes >= sign * step.codes[-1]))
-        queue.push(step.tuples(times[queued] - held, sign * codes[queued], common[queued], back=1))
-        opened = np.argmax(step.codes == step.codes[-1])
-        latest = np.flatnonzero((np.diff(codes, append=-1) != 0) & (times >= (held + opened if opened else 0)))
-        since = np.append(np.minimum.accumulate(gaps[:0:-1])[::-1], np.uint16(LONGEST_STRING - 1))[times[latest]]
-        order = np.argsort(since)[np.count_nonzero(since == 0) :]
-        open_codes, open_common = codes[latest][order], since[order]
-        yield step
+
+        last_key_from = np.argmax(step.codes == step.codes[-1])
+        latest = (np.diff(codes, append=-1) != 0) & (times >= (held + last_key_from if last_key_from else 0))
+        self._remember(codes[latest], times[latest], gaps)
+        return times[times >= held] - held, common[times >= held]
+
+    def _gaps(self, step: _Step) -> np.ndarray:
+        """What each remembered inducer, and then each suffix of the step, shares with the one before it."""
+        if not len(self._shared):
+            return step.common
+        bridge = min(self._shared[-1], step.common[0])
+        return np.concatenate([[np.uint16(0)], self._shared[:-1], [bridge], step.common[1:]])
+
+    def _remember(self, codes: np.ndarray, times: np.ndarray, gaps: np.ndarray) -> None:
+        shared = np.append(np.minimum.accumulate(gaps[:0:-1])[::-1], np.uint16(LONGEST_STRING - 1))[times]
+        order = np.argsort(shared)[np.count_nonzero(shared == 0) :]
+        self._codes, self._shared = codes[order], shared[order]
 
 
 class _RangeMinima:
