@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthmart.operators.aggregates import aggregate
+
 # The columns that identify a document even where ids are null or repeated.
 KEY = ("doc_id", "text_hash")
 
@@ -30,6 +32,15 @@ def beside(docs: DataFrame, findings: DataFrame, how: str = "left", also: str =
     return pack(docs).join(findings, same, how)
 
 
+def once_beside(docs: DataFrame, findings: DataFrame, also: str = "true") -> DataFrame:
+    """Each of the ``findings`` beside one packed row of its document, which ``n_rows`` list: the least as JSON.
+
+    Only the documents that are listed more than once are grouped.
+    """
+    single, repeated = (beside(docs, findings.where(rows), "inner", also) for rows in ("n_rows = 1", "n_rows > 1"))
+    return single.unionByName(aggregate(repeated, findings.columns, row="min_by(row, to_json(row))"))
+
+
 def unpack(packed: DataFrame, **columns: str) -> DataFrame:
     """The original columns again, with the SQL expressions ``columns`` added or put in their place."""
     row = F.col("row")

@@ -9,16 +9,17 @@ so every prefix of it has the target proportions too.
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.llm.cumulative import with_running
-from hearthmart.llm.documents import KEY, TOKEN, beside, texts, unpack
+from hearthmart.llm.documents import KEY, TOKEN, once_beside, texts, unpack
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.skew import join_groups
 from hearthmart.runtime.limits import shuffle_partitions, task_limit
 from hearthmart.runtime.workspace import Staged, stage
 
+_DOCUMENT = (*KEY, "source", "size", "n_rows")
 _TOKEN_END = r"r'(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])'"
 
 
@@ -28,7 +29,7 @@ class Mix:
 
     # One row per document: KEY, source, its size in tokens, and the source_size and target of its source.
     sizes: DataFrame
-    # One row per use of a document: KEY, source, size, epoch, the n_tokens taken and the token_offset in the mix.
+    # One row per use of a document, with its epoch, the n_tokens taken and the token_offset in the mix.
     schedule: Staged
 
     def usage(self) -> DataFrame:
@@ -38,13 +39,9 @@ class Mix:
 
     def arrange(self, docs: DataFrame) -> DataFrame:
         """The mix itself: a row of ``docs`` per use, sorted by ``token_offset``, with ``epoch`` and ``n_tokens``."""
-        uses = beside(docs, self.schedule.lookup, "inner", "row.source <=> source").repartitionByRange("token_offset")
-        # Picks the same one of a document's repeated rows on every run.
-        listing = Window.partitionBy("token_offset").orderBy(F.to_json(F.col("row").dropFields("text")))
-        once = uses.withColumn("listing", F.row_number().over(listing)).where("listing = 1")
         rest = f"element_at(split(row.text, {_TOKEN_END}, int(n_tokens) + 1), -1)"
         return unpack(
-            once.sortWithinPartitions("token_offset"),
+            once_beside(docs, self.schedule.lookup, "row.source <=> source").sort("token_offset"),
             text=f"IF(n_tokens = size, row.text, left(row.text, length(row.text) - length({rest})))",
             epoch="epoch",
             n_tokens="n_tokens",
@@ -66,7 +63,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, *, share: float = 1.0, max_epo
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative, and max_epochs must be at least 1")
     counted = texts(docs, "source").selectExpr(*KEY, "source", f"bigint(regexp_count(text, {TOKEN})) AS size")
-    sizes = stage(counted.distinct(), tokens="nvl(sum(size), 0)")
+    sizes = stage(aggregate(counted, counted.columns, n_rows="count(*)"), tokens="nvl(sum(size), 0)")
     targets = _targets(sizes.rows, weights, share * sizes.metrics["tokens"], max_epochs)
     sized = join_groups(sizes.rows, targets.lookup, ["source"])
     range_rows = min(task_limit(docs), ceil((sizes.count + 1) / (8 * shuffle_partitions(docs))))
@@ -76,7 +73,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, *, share: float = 1.0, max_epo
     served = with_running(queued.rows, [], ["finish", "source"], ranges=spans, served="n_tokens")
     schedule = stage(
         served.where(F.col("served") <= targets.metrics["budget"]).selectExpr(
-            *KEY, "source", "size", "epoch", "n_tokens", "served - n_tokens AS token_offset"
+            *_DOCUMENT, "epoch", "n_tokens", "served - n_tokens AS token_offset"
         )
     )
     queued.discard()
@@ -108,11 +105,11 @@ def _with_finish_times(sized: DataFrame, range_rows: int, seed: int) -> DataFram
     drawn = (
         sized.where("size > 0 AND quota > 0")
         .selectExpr("*", "explode(sequence(0, int((quota - 1) div source_size))) AS epoch")
-        .selectExpr(*KEY, "source", "size", "quota", "n_docs", "epoch", f"epoch + {draw} AS turn")
+        .selectExpr(*_DOCUMENT, "quota", "n_docs", "epoch", f"epoch + {draw} AS turn")
     )
     ranges = f"floor(turn * ceil(n_docs / {range_rows}))"
     queued = with_running(drawn, ["source"], ["turn", *KEY], ranges=ranges, through="size")
     stop = "IF(through - size < quota, least(through, quota), through)"
     return queued.selectExpr(
-        *KEY, "source", "size", "epoch", f"{stop} - (through - size) AS n_tokens", f"{stop} / quota AS finish"
+        *_DOCUMENT, "epoch", f"{stop} - (through - size) AS n_tokens", f"{stop} / quota AS finish"
     )

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearthmart.llm.arrays import slices_by_weight
+from hearthmart.operators.aggregates import aggregate
+from hearthmart.runtime.workspace import Staged, stage
 
 # Sums of so many products of 8-bit numbers stay below 2^24, where single precision is exact.
 _EXACT_DIMENSIONS = 1024
@@ -39,12 +41,12 @@ def nearest_by_inner_product(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = _usable(queries), _usable(candidates)
-    down, across = (_block_count(rows, block_values) for rows in (queries, candidates))
-    left = queries.selectExpr(
+    asking, offered = _usable(queries), _usable(candidates)
+    down, across = (max(ceil(side.count * side.metrics["width"] / block_values), 1) for side in (asking, offered))
+    left = asking.rows.selectExpr(
         "*", f"int(pmod(xxhash64(id), {down})) AS tile_row", f"explode(sequence(0, {across - 1})) AS tile_column"
     )
-    right = candidates.selectExpr(
+    right = offered.rows.selectExpr(
         "*", f"explode(sequence(0, {down - 1})) AS tile_row", f"int(pmod(xxhash64(id), {across})) AS tile_column"
     )
 
@@ -74,26 +76,18 @@ class _Block(NamedTuple):
     error_norm: np.ndarray
 
 
-def _usable(rows: DataFrame) -> DataFrame:
+def _usable(rows: DataFrame) -> Staged:
     finite = "forall(embedding, x -> nvl(abs(x) < double('inf'), false))"
     usable = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-    return usable.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
-
-
-def _block_count(rows: DataFrame, block_values: int) -> int:
-    (values,) = rows.selectExpr("count(*) * nvl(max(size(vector)), 0)").first()
-    return max(ceil(values / block_values), 1)
+    named = usable.selectExpr("bigint(vec_id) AS id", "embedding")
+    return stage(aggregate(named, ["id"], vector="min(embedding)"), width="nvl(max(size(vector)), 0)")
 
 
 def _quantise(rows: pa.Table, width: int) -> _Block:
-    lists = rows["vector"].combine_chunks()
+    rows = rows.sort_by("id")
+    ids, lists = rows["id"].to_numpy(), rows["vector"].combine_chunks()
     vectors = np.zeros((len(lists), width))
     vectors[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
-    ids, firsts = np.unique(rows["id"].to_numpy(), return_index=True)
-    if len(ids) < len(lists):
-        order = np.lexsort(vectors.T[::-1])
-        firsts = order[np.unique(rows["id"].to_numpy()[order], return_index=True)[1]]
-    vectors = vectors[firsts]
     peak = np.abs(vectors).max(axis=1)
     scaled = vectors / peak[:, None] * 127
     codes = np.rint(scaled)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearthmart.llm.arrays import slices_by_weight, spread
-from hearthmart.llm.documents import KEY, TOKEN, beside, texts, unpack
+from hearthmart.llm.documents import KEY, TOKEN, once_beside, texts, unpack
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.graphs import component_roots, connected_components
 from hearthmart.operators.joins import attach
@@ -87,9 +87,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     an empty table gives an empty result.
     """
     kept = stage(near_duplicate_groups(docs, **options).where("is_representative").select(*KEY, "n_rows"))
-    single = beside(docs, kept.lookup.where("n_rows = 1"), "left_semi")
-    repeated = aggregate(beside(docs, kept.lookup.where("n_rows > 1"), "inner"), KEY, row="min_by(row, to_json(row))")
-    return unpack(single.union(repeated.select("row")))
+    return unpack(once_beside(docs, kept.lookup))
 
 
 def spanning_links(distinct: DataFrame, max_distance: int, tile_side: int) -> DataFrame:

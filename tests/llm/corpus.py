@@ -16,8 +16,8 @@ def prose(seed: int, n_words: int) -> str:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    """``rows`` with extra columns, each of which holds its own name."""
-    return rows.withColumns({name: F.lit(name) for name in CLASHING})
+    """``rows`` with extra columns that hold their own names, and a map, which cannot be sorted or hashed."""
+    return rows.withColumns({name: F.lit(name) for name in CLASHING} | {"tags": F.expr("map('a', 1)")})
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
