@@ -3,14 +3,22 @@
 Texts are cut into chunks of lines where a rolling hash over the line hashes has a local minimum (Bjørner, Blass and
 Gurevich: Content-dependent chunking for differential compression, 2010). A boundary depends only on the lines
 around it, so the inside of a passage is cut alike wherever it is pasted.
+
+Its ends, though, share a chunk with the text around it, and a short passage is nothing but ends. So the rolling
+hashes of all *seams*, the pairs of adjacent lines, are counted too (after Lu, Jin and Du: Frequency based chunking
+for data de-duplication, 2010). A long stretch of seams that recur is cut a second time, wherever the documents that
+hold them change. Hashes only propose chunks; what is removed has been compared byte for byte.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.llm.documents import KEY, beside, texts, unpack
+from hearthmart.llm.documents import KEY, TOKEN, beside, texts, unpack
 from hearthmart.operators.aggregates import aggregate
-from hearthmart.runtime.workspace import stage
+from hearthmart.operators.joins import attach
+from hearthmart.runtime.workspace import Staged, stage
+
+_SPAN_TEXT = r"array_join(slice(lines, first_line + 1, n_lines), '\n')"
 
 
 def line_chunks(docs: DataFrame, *, window: int = 2, radius: int = 1) -> DataFrame:
@@ -22,42 +30,43 @@ def line_chunks(docs: DataFrame, *, window: int = 2, radius: int = 1) -> DataFra
     """
     if not 1 <= window <= 64 or radius < 1:
         raise ValueError("window must be between 1 and 64, and radius at least 1")
-    rolled = " ^ ".join(["own", *(_rotated(f"nvl(get(hashes, at - {age}), 0)", age) for age in range(1, window))])
     around = ", ".join(f"get(rolling, at + {step})" for step in range(-radius, radius + 1) if step)
     is_start = f"at > {radius} AND at < size(rolling) - {radius} AND rolling[at] < least({around})"
     starts = f"filter(sequence(0, size(rolling) - 1), at -> at = 0 OR {is_start})"
     return (
-        texts(docs)
-        .selectExpr(*KEY, r"split(text, '\n') AS lines")
-        .selectExpr(*KEY, "lines", "transform(lines, line -> xxhash64(line)) AS hashes")
-        .selectExpr(*KEY, "lines", f"transform(hashes, (own, at) -> {rolled}) AS rolling")
+        _hashed_lines(docs, window)
         .selectExpr(*KEY, "lines", f"array_append({starts}, size(lines)) AS cuts")
         .selectExpr("*", "explode(sequence(0, size(cuts) - 2)) AS number")
         .selectExpr(*KEY, "lines", "cuts[number] AS first_line", "cuts[number + 1] - cuts[number] AS n_lines")
-        .selectExpr(*KEY, "first_line", "n_lines", r"array_join(slice(lines, first_line + 1, n_lines), '\n') AS chunk")
+        .selectExpr(*KEY, "first_line", "n_lines", f"{_SPAN_TEXT} AS chunk")
     )
 
 
-def drop_repeated_chunks(docs: DataFrame, *, window: int = 2, radius: int = 1) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, *, window: int = 2, radius: int = 1, passage_words: int = 50) -> DataFrame:
     """Every row of ``docs``, its ``text`` without repeated chunks, and ``n_removed_lines``.
 
-    Of the chunks that are equal byte for byte, the first in order of ``doc_id`` (null first) and line stays, also
-    within one text. Chunks of one line or of white space alone always stay. A text that loses every line becomes
-    empty; a null text stays null. Repeated rows are one document, extra columns pass through, and an empty table
-    gives an empty result.
+    The chunks are those of ``line_chunks``, and those of the second cut through each recurring stretch of
+    ``passage_words`` words or more. A single line is a chunk only if it has that many words itself, as an unwrapped
+    paragraph does. Chunks of white space alone always stay.
+
+    Of one cut's chunks that are equal byte for byte, the first in order of ``doc_id`` (null first) and line stays,
+    also within one text. A text that loses every line becomes empty; a null text stays null. Long texts are read
+    whole. Repeated rows are one document, extra columns pass through, and an empty table gives an empty result.
 
     Equal chunks are folded before the shuffle, and losers are found by place, so a frequent chunk is no hot key.
     """
-    chunks = (
-        line_chunks(docs, window=window, radius=radius)
-        .where(r"n_lines > 1 AND chunk RLIKE r'\S'")
-        .selectExpr("xxhash64(chunk) AS hash", "chunk", "struct(doc_id, text_hash, first_line, n_lines) AS place")
-    )
+    if passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
+    spans = stage(_hashed_spans(docs, window, radius, passage_words))
+    stretches = stage(_stretches(_recurring(spans.rows)))
+    chunks = stage(_proposed_chunks(docs, stretches, passage_words))
     # The hash only speeds up the sort; it is the bytes that decide.
-    originals = aggregate(chunks, ["hash", "chunk"], place="min(place)").select("place")
-    copies = chunks.select("place").join(originals.hint("merge"), "place", "left_anti").select("place.*")
+    originals = aggregate(chunks.rows, ["hash", "kind", "chunk"], place="min(place)").select("place")
+    copies = chunks.rows.select("place").join(originals.hint("merge"), "place", "left_anti").select("place.*")
     numbers = "sequence(first_line, first_line + n_lines - 1)"
-    removals = stage(aggregate(copies, KEY, gone=f"flatten(collect_set({numbers}))"))
+    removals = stage(aggregate(copies, KEY, gone=f"array_distinct(flatten(collect_set({numbers})))"))
+    for used in (spans, stretches, chunks):
+        used.discard()
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), gone), at -> lines[at]), '\n')"
     return unpack(
         beside(docs, removals.lookup).withColumn("lines", F.expr(r"IF(gone IS NULL, NULL, split(row.text, '\n'))")),
@@ -66,5 +75,64 @@ def drop_repeated_chunks(docs: DataFrame, *, window: int = 2, radius: int = 1) -
     )
 
 
+def _hashed_lines(docs: DataFrame, window: int) -> DataFrame:
+    """Each text's ``lines``, their ``hashes``, and these ``rolling`` over the last ``window`` lines."""
+    rolled = " ^ ".join(["own", *(_rotated(f"nvl(get(hashes, at - {age}), 0)", age) for age in range(1, window))])
+    return (
+        texts(docs)
+        .selectExpr(*KEY, r"split(text, '\n') AS lines")
+        .selectExpr("*", "transform(lines, line -> xxhash64(line)) AS hashes")
+        .selectExpr("*", f"transform(hashes, (own, at) -> {rolled}) AS rolling")
+    )
+
+
+def _hashed_spans(docs: DataFrame, window: int, radius: int, passage_words: int) -> DataFrame:
+    """The place, ``kind`` and ``hash`` of every chunk, every seam, and every line that has room for a passage."""
+    chunks = line_chunks(docs, window=window, radius=radius).where("n_lines > 1")
+    seams = "transform(slice(rolling, 2, size(rolling)), (hash, first_line) -> struct('seam', first_line, 2, hash))"
+    lines = "transform(hashes, (hash, first_line) -> struct('line', first_line, 1, hash))"
+    long_lines = f"filter({lines}, span -> octet_length(lines[span.first_line]) >= {2 * passage_words - 1})"
+    return chunks.selectExpr(*KEY, "'chunk' AS kind", "first_line", "n_lines", "xxhash64(chunk) AS hash").union(
+        _hashed_lines(docs, 2).selectExpr(*KEY, f"inline(concat({seams}, {long_lines}))")
+    )
+
+
+def _recurring(spans: DataFrame) -> DataFrame:
+    """The spans whose hash occurs in another place too, with a checksum of the documents that are its ``holders``."""
+    place = "xxhash64(doc_id, text_hash, first_line)"
+    counted = aggregate(spans, ["hash"], recurs=f"min({place}) < max({place})", holders="sum(hash(doc_id, text_hash))")
+    return attach(spans, counted.where("recurs").drop("recurs"), ["hash"])
+
+
+def _stretches(recurring: DataFrame) -> DataFrame:
+    """Per document, its ``stretches`` of adjacent seams, each with its ``chunks``. Any other span is one of each."""
+
+    def run(*alike: str) -> str:
+        rank = f"row_number() OVER (PARTITION BY {', '.join([*KEY, *alike])} ORDER BY first_line)"
+        return f"first_line - IF(kind = 'seam', {rank}, 0)"
+
+    by_document = recurring.distinct().repartition(*KEY)
+    runs = by_document.selectExpr("*", f"{run('kind')} AS stretch", f"{run('kind', 'holders')} AS chunk")
+    stretch, extent = [*KEY, "kind", "stretch"], "max(first_line + n_lines) - min(first_line)"
+    chunks = aggregate(runs, [*stretch, "holders", "chunk"], n_lines=extent, first_line="min(first_line)")
+    listed = "collect_list(struct(first_line, n_lines))"
+    stretches = aggregate(chunks, stretch, chunks=listed, n_lines=extent, first_line="min(first_line)")
+    return aggregate(stretches, KEY, stretches="collect_list(struct(kind, first_line, n_lines, chunks))")
+
+
+def _proposed_chunks(docs: DataFrame, stretches: Staged, passage_words: int) -> DataFrame:
+    """The text, ``kind``, ``hash`` and ``place`` of each ``chunk`` that may be removed if it has an equal."""
+    return (
+        beside(docs.select("doc_id", "text"), stretches.lookup, "inner")
+        .selectExpr(*KEY, "stretches", r"split(row.text, '\n') AS lines")
+        .selectExpr(*KEY, "lines", "inline(stretches)")
+        .where(f"kind = 'chunk' OR regexp_count({_SPAN_TEXT}, {TOKEN}) >= {passage_words}")
+        .selectExpr(*KEY, "lines", "kind", "inline(chunks)")
+        .selectExpr("kind", f"{_SPAN_TEXT} AS chunk", "struct(doc_id, text_hash, first_line, n_lines) AS place")
+        .where(r"chunk RLIKE r'\S'")
+        .withColumn("hash", F.xxhash64("chunk"))
+    )
+
+
 def _rotated(value: str, bits: int) -> str:
     return f"(shiftleft({value}, {bits}) | shiftrightunsigned({value}, {64 - bits}))"

@@ -1,4 +1,5 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 import xxhash
@@ -25,23 +26,62 @@ def chunks_by_hand(text, window, radius):
     return [split[start:stop] for start, stop in zip([0, *cuts], [*cuts, len(split)])]
 
 
+def passages_by_hand(split, holders):
+    """The line numbers of each chunk of the second cut. ``holders`` lists the documents of each pair of lines."""
+    found = [range(at, at + 1) for at, line in enumerate(split) if len(line.split()) >= 50]
+    held = [holders[seam] for seam in pairwise(split)]
+    for recurs, stretch in groupby(range(len(held)), lambda at: len(held[at]) > 1):
+        seams = list(stretch)
+        if recurs and len(" ".join(split[seams[0] : seams[-1] + 2]).split()) >= 50:
+            runs = (list(run) for _, run in groupby(seams, held.__getitem__))
+            found += [range(run[0], run[-1] + 2) for run in runs]
+    return found
+
+
+def deduplicated_by_hand(rows, window, radius):
+    holders, first_places, expected = defaultdict(list), {}, {}
+    for doc_id, text in rows:
+        for seam in pairwise(text.split("\n")):
+            holders[seam].append(doc_id)
+    for doc_id, text in rows:
+        split, gone = text.split("\n"), set()
+        cuts = accumulate(map(len, chunks_by_hand(text, window, radius)), initial=0)
+        chunks = [range(start, stop) for start, stop in pairwise(cuts) if stop - start > 1]
+        for cut, pieces in enumerate([chunks, passages_by_hand(split, holders)]):
+            for chunk in pieces:
+                content, place = "\n".join(split[at] for at in chunk), (doc_id, chunk.start)
+                if content.strip() and first_places.setdefault((cut, content), place) != place:
+                    gone.update(chunk)
+        expected[doc_id] = ("\n".join(line for at, line in enumerate(split) if at not in gone), len(gone))
+    return expected
+
+
 @pytest.mark.parametrize(("window", "radius"), [(2, 1), (3, 2)])
 def test_the_result_is_that_of_reading_the_corpus_in_order(spark, window, radius):
     shared = lines(99, 40)
     rows = [(n, "\n".join(lines(n, n % 5) + shared[n % 7 : 40 - n % 3] + lines(50 + n, n % 4))) for n in range(30)]
     rows += [(40, rows[3][1]), (41, "\n".join(lines(77, 12) * 3)), (42, "one line"), (43, "one line"), (44, "\n\n")]
-    seen, expected = set(), {}
-    for doc_id, text in rows:
-        kept = []
-        for chunk in chunks_by_hand(text, window, radius):
-            if len(chunk) == 1 or not "".join(chunk).strip() or tuple(chunk) not in seen:
-                kept += chunk
-            seen.add(tuple(chunk))
-        expected[doc_id] = ("\n".join(kept), text.count("\n") + 1 - len(kept))
+    rows += [(n, "\n".join(lines(100 + n, 3) + lines(98, 12) + lines(200 + n, 2))) for n in range(50, 55)]
+    expected = deduplicated_by_hand(rows, window, radius)
     result = drop_repeated_chunks(documents(spark, rows), window=window, radius=radius).collect()
     assert {row.doc_id: (row.text, row.n_removed_lines) for row in result} == expected
     assert expected[40][0] == ""
-    assert all(expected[n][1] >= 15 for n in range(1, 30)), "a shifted passage must still be recognised"
+    assert all(expected[n][1] == 40 - n % 3 - n % 7 for n in range(1, 30)), "a shifted passage must go whole"
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_a_pasted_passage_goes_whole_however_few_its_lines(spark):
+    rows, expected = [], {}
+    for n_lines in range(1, 7):
+        passage = [prose(9000 + 10 * n_lines + line, 60 // n_lines) for line in range(n_lines)]
+        for copy in range(15):
+            doc_id = 100 * n_lines + copy
+            before, after = lines(doc_id, copy % 4), [*lines(doc_id + 50, 1 + copy % 3), "All rights reserved."]
+            rows.append((doc_id, "\n".join(before + passage + after)))
+            expected[doc_id] = "\n".join(before + after) if copy else rows[-1][1]
+        rows.append((100 * n_lines + 99, expected[100 * n_lines]))
+        expected[100 * n_lines + 99] = ""
+    assert {row.doc_id: row.text for row in drop_repeated_chunks(documents(spark, rows)).collect()} == expected
 
 
 def test_odd_rows(spark):
