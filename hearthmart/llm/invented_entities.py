@@ -10,8 +10,8 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from hearthmart.llm.span_model import Span
 
-# In a format, # is a digit, % a hex digit, ? a letter or digit, & a capital or digit, ~ a lower-case word and ^ a
-# capitalised one. The entity is the part between braces.
+# In a format, # is a digit, % a hex digit, ? a letter or digit, & a capital or digit, * a capital, ~ a lower-case
+# word and ^ a capitalised one. The entity is the part between braces.
 ENTITY_FORMATS: dict[str, tuple[str, ...]] = {
     "email": ("{~@~.com}", "{~.~@~.org}", "{~.##@~#.~.com}", "{~_~##@~.net}", "{~ [at] ~ [dot] com}", "{~(at)~.org}"),
     "ip": (
@@ -37,7 +37,10 @@ ENTITY_FORMATS: dict[str, tuple[str, ...]] = {
         "api_key={#" + "?" * 27 + "}",
         "Bearer {#" + "?" * 35 + "}",
         "password: {^##??}",
+        "password: {~}",
+        'password = "{^^}"',
         "{AKIA" + "&" * 15 + "#}",
+        "{AKIA" + "*" * 16 + "}",
     ),
     "name": (
         "Mr. {^ ^}",
@@ -88,9 +91,16 @@ HARMLESS_FORMATS = (
     "@~",
     "Dear ~,",
     "name is ~",
+    "## " + "*" * 20,
 )
 
-_ALPHABETS = {"#": digits, "%": digits + "abcdef", "?": ascii_letters + digits, "&": ascii_uppercase + digits}
+_ALPHABETS = {
+    "#": digits,
+    "%": digits + "abcdef",
+    "?": ascii_letters + digits,
+    "&": ascii_uppercase + digits,
+    "*": ascii_uppercase,
+}
 # Punctuation that prose puts right behind an entity.
 _ENDINGS = ("", "", "", "", ".", ",", ";", ")", "!!", "***", "%", "$", "#", "&")
 

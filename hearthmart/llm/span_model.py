@@ -2,8 +2,9 @@
 
 See Sarawagi and Cohen: Semi-Markov conditional random fields for information extraction, 2004. A segment is scored
 by hashed features of its whole span and of its surroundings, and by the type of the segment before it. Entities
-have a bounded number of tokens, stay within a line, and hold or closely follow a trigger: a digit, an at sign or a
-cue for a name. Text far from any trigger thus has only one segmentation, and is never tokenised.
+have a bounded number of tokens, stay within a line, and hold or closely follow a trigger: a digit, an at sign, the
+prefix of an access key, or a cue for a name or a password. Text far from any trigger thus has only one segmentation,
+and is never tokenised.
 """
 
 import re
@@ -25,10 +26,15 @@ Span = tuple[str, int, int]
 _LABELS = len(KINDS) + 1
 _FEATURE_BITS = 17
 _TOKEN = re.compile(r"[^\W_]+|\S")
-_TRIGGERS = (*"0123456789@", "[at]", "(at)")
+# How cloud access key ids begin. They need not hold a digit.
+_KEY_PREFIX = "AKIA"
+_TRIGGERS = (*"0123456789@", "[at]", "(at)", _KEY_PREFIX)
 _TRIGGER = re.compile("|".join(map(re.escape, _TRIGGERS)))
 # Titles and phrases that announce a person's name.
 _NAME_CUES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear ", "name is ", "Name:", "signed by ", "Regards,")
+# Phrases that announce a password, which may be any word.
+_SECRET_CUES = ("password:", "password=", "password =", "Password:")
+_CUES = _NAME_CUES + _SECRET_CUES
 _CUE_REACH = 2
 _CONTEXT_TOKENS = 3
 # The rest of a word, and as many more of its line as an entity and its context can have tokens.
@@ -90,7 +96,7 @@ class Passage:
 def passages(text: str) -> Iterator[Passage]:
     """The stretches of ``text`` that can hold an entity, with enough tokens around them for all its features."""
     triggers = [match.start() for match in _TRIGGER.finditer(text)] if any(map(text.__contains__, _TRIGGERS)) else []
-    cues = sorted(match.end() for cue in _NAME_CUES if cue in text for match in re.finditer(re.escape(cue), text))
+    cues = sorted(match.end() for cue in _CUES if cue in text for match in re.finditer(re.escape(cue), text))
     stretches: list[list[int]] = []
     backwards, word_end = text[::-1] if triggers or cues else "", -1
     for mark in sorted(triggers + cues):
@@ -205,7 +211,7 @@ def _shape(word: str, digits: int) -> tuple[int, int]:
     """A token's class, and its class with its length: exact for a number, and rough for a mix of letters and digits."""
     if not word.isalnum():
         return 8 + ord(word), 8 + ord(word) << 8
-    if not digits:
+    if not digits and not word.startswith(_KEY_PREFIX):
         case = 1 if word.islower() else 2 if word.istitle() else 3
         return case, case << 8
     if digits == len(word):
