@@ -1,5 +1,6 @@
 """A stored table with one current row per key, updated batch by batch."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from hearthmart.operators.selection import last_per_key
 from hearthmart.sinks.snapshots import SnapshotTable
 
 # Reduces all versions of each key to one row. The versions carry their batch's number in ``commit_no``.
+# Merging some consecutive batches first must not change the result.
 Merge = Callable[[DataFrame], DataFrame]
 
 _COMPACTED = "compacted"
@@ -23,8 +25,9 @@ class KeyedTable:
     """Plain Parquet that is merged by key.
 
     A batch writes only its own rows, so its cost does not depend on the size of the table, and a batch that fails
-    leaves the table as it was. Reading merges the batches since the last compaction, which happens after every
-    ``compact_every`` of them. The table takes one writer at a time.
+    leaves the table as it was. Reading merges at most ``compact_every`` pieces. When there are more, the newest are
+    stored as one, and an older piece joins them only once they have as many rows as it. So small batches never cause
+    a large table to be copied. The table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, merge: Merge, compact_every: int = 16):
@@ -46,15 +49,14 @@ class KeyedTable:
         if not self.has_batch(batch_id):
             self._commit(changes, f"batch-{batch_id}")
             if len(self._live_labels()) > self._compact_every:
-                self.compact()
+                self._compact_newest()
 
     def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``only`` filters by key, which it does before the versions are shuffled and merged."""
         live = self._live_labels()
         if len(live) == 1:
             return only(self._commits.read(live[0]))
-        number = F.expr("CAST(substring_index(commit_no, '.', 1) AS bigint)")
-        return self._merge(only(self._commits.read_all(live)).withColumn("commit_no", number))
+        return self._merged(only(self._commits.read_all(live)))
 
     def compact(self) -> None:
         """Store the current rows in one piece, so that reading them needs no merge."""
@@ -65,6 +67,16 @@ class KeyedTable:
         live = self._live_labels()
         return [self._commits.folder_of(label) for label in self._labels() if label not in live]
 
+    def _compact_newest(self) -> None:
+        pieces = self._live_labels()
+        sizes = Counter(dict(self._commits.read_all(pieces).groupBy("commit_no").count().collect()))
+        while len(pieces) > 2 and sizes[pieces[0]] > sum(sizes[newer] for newer in pieces[1:]):
+            del pieces[0]
+        self._commit(self._merged(self._commits.read_all(pieces)), f"{_COMPACTED}-{pieces[0].partition('.')[0]}")
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        return self._merge(versions.withColumn("commit_no", F.expr("bigint(substring_index(commit_no, '.', 1))")))
+
     def _commit(self, rows: DataFrame, kind: str) -> None:
         labels, self._written = self._labels(), []
         number = int(labels[-1].partition(".")[0]) + 1 if labels else 1
@@ -75,6 +87,11 @@ class KeyedTable:
         return self._written or self._commits.labels()
 
     def _live_labels(self) -> list[str]:
-        labels = self._labels()
-        compactions = [place for place, label in enumerate(labels) if label.partition(".")[2] == _COMPACTED]
-        return labels[max(compactions, default=0) :]
+        """A compaction replaces the commits from the number at the end of its label on, or all if it has none."""
+        live: list[str] = []
+        for label in self._labels():
+            kind, _, first = label.partition(".")[2].partition("-")
+            if kind == _COMPACTED:
+                live = [older for older in live if older < first]
+            live.append(label)
+        return live

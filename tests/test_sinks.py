@@ -136,6 +136,24 @@ def test_a_keyed_table_remembers_batches_across_compaction(spark, tmp_path):
     assert len(reopen().obsolete_folders()) == 3
 
 
+def test_a_keyed_table_is_copied_only_once_its_batches_have_as_many_rows(spark, tmp_path):
+    def reopen():
+        return KeyedTable(spark, str(tmp_path), "prices", keep_latest(["zip"]), compact_every=2)
+
+    def is_copied():
+        return any(folder.endswith("batch-load") for folder in reopen().obsolete_folders())
+
+    reopen().apply("load", prices(spark, *((n, 0.0) for n in range(20))))
+    for batch in range(1, 4):
+        reopen().apply(batch, prices(spark, (0, float(batch)), (batch, None)))
+    current = [(0, 3.0), (1, None), (2, None), (3, None), *((n, 0.0) for n in range(4, 20))]
+    assert rows_of(reopen().read()) == current and not is_copied()
+
+    added = [(n, 1.0) for n in range(20, 36)]
+    reopen().apply("growth", prices(spark, *added))
+    assert rows_of(reopen().read()) == current + added and is_copied()
+
+
 @pytest.mark.parametrize("fatal_move", range(3))
 def test_a_crash_at_any_step_of_a_replacement_leaves_the_old_rows(spark, table, monkeypatch, fatal_move):
     moves = iter(range(3))
