@@ -7,7 +7,7 @@ tasks, and the write measures the table, which is what decides whether it may be
 import re
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache, partial
@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from hearthmart.runtime.filesystem import TemporaryFolder
 from hearthmart.runtime.limits import broadcast_limit
+from hearthmart.runtime.settings import session_settings
 
 _DISCARDS: ContextVar[list[Callable[[], None]]] = ContextVar("discards")
 
@@ -70,6 +71,11 @@ def passing_stages() -> Iterator[None]:
             discard()
 
 
+def passing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of each action in the ``with`` block when it ends. Staged tables don't need them."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def stage(rows: DataFrame, *, partition_by: tuple[str, ...] = (), lasting: bool = False, **metrics: str) -> Staged:
     """Compute ``rows`` once into shared storage. ``metrics`` are SQL aggregates taken in the same pass.
 
