@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hearthmart.llm.documents import KEY, TOKEN, beside, texts, unpack
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.joins import attach
-from hearthmart.runtime.workspace import Staged, stage
+from hearthmart.runtime.workspace import passing_shuffles, stage
 
 _SPAN_TEXT = r"array_join(slice(lines, first_line + 1, n_lines), '\n')"
 
@@ -57,16 +57,12 @@ def drop_repeated_chunks(docs: DataFrame, *, window: int = 2, radius: int = 1, p
     """
     if passage_words < 1:
         raise ValueError("passage_words must be at least 1")
-    spans = stage(_hashed_spans(docs, window, radius, passage_words))
-    stretches = stage(_stretches(_recurring(spans.rows)))
-    chunks = stage(_proposed_chunks(docs, stretches, passage_words))
-    # The hash only speeds up the sort; it is the bytes that decide.
-    originals = aggregate(chunks.rows, ["hash", "kind", "chunk"], place="min(place)").select("place")
-    copies = chunks.rows.select("place").join(originals.hint("merge"), "place", "left_anti").select("place.*")
-    numbers = "sequence(first_line, first_line + n_lines - 1)"
-    removals = stage(aggregate(copies, KEY, gone=f"array_distinct(flatten(collect_set({numbers})))"))
-    for used in (spans, stretches, chunks):
-        used.discard()
+    with passing_shuffles(docs.sparkSession):
+        spans = stage(_hashed_spans(docs, window, radius, passage_words))
+        chunks = stage(_proposed_chunks(docs, _stretches(_recurring(spans.rows)), passage_words))
+        spans.discard()
+        removals = stage(_copied_lines(chunks.rows))
+    chunks.discard()
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), gone), at -> lines[at]), '\n')"
     return unpack(
         beside(docs, removals.lookup).withColumn("lines", F.expr(r"IF(gone IS NULL, NULL, split(row.text, '\n'))")),
@@ -120,10 +116,10 @@ def _stretches(recurring: DataFrame) -> DataFrame:
     return aggregate(stretches, KEY, stretches="collect_list(struct(kind, first_line, n_lines, chunks))")
 
 
-def _proposed_chunks(docs: DataFrame, stretches: Staged, passage_words: int) -> DataFrame:
+def _proposed_chunks(docs: DataFrame, stretches: DataFrame, passage_words: int) -> DataFrame:
     """The text, ``kind``, ``hash`` and ``place`` of each ``chunk`` that may be removed if it has an equal."""
     return (
-        beside(docs.select("doc_id", "text"), stretches.lookup, "inner")
+        beside(docs.select("doc_id", "text"), stretches.hint("merge"), "inner")
         .selectExpr(*KEY, "stretches", r"split(row.text, '\n') AS lines")
         .selectExpr(*KEY, "lines", "inline(stretches)")
         .where(f"kind = 'chunk' OR regexp_count({_SPAN_TEXT}, {TOKEN}) >= {passage_words}")
@@ -134,5 +130,14 @@ def _proposed_chunks(docs: DataFrame, stretches: Staged, passage_words: int) ->
     )
 
 
+def _copied_lines(chunks: DataFrame) -> DataFrame:
+    """Per document, the numbers of the lines that are ``gone`` because an equal of their chunk comes first."""
+    # The hash only speeds up the sort; it is the bytes that decide.
+    originals = aggregate(chunks, ["hash", "kind", "chunk"], place="min(place)").select("place")
+    copies = chunks.select("place").join(originals.hint("merge"), "place", "left_anti").select("place.*")
+    numbers = "sequence(first_line, first_line + n_lines - 1)"
+    return aggregate(copies, KEY, gone=f"array_distinct(flatten(collect_set({numbers})))")
+
+
 def _rotated(value: str, bits: int) -> str:
     return f"(shiftleft({value}, {bits}) | shiftrightunsigned({value}, {64 - bits}))"
