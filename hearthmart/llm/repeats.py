@@ -30,8 +30,7 @@ from hearthmart.operators.joins import attach, union_all
 from hearthmart.operators.skew import join_groups
 from hearthmart.runtime.filesystem import FileSystem
 from hearthmart.runtime.limits import shuffle_partitions
-from hearthmart.runtime.settings import session_settings
-from hearthmart.runtime.workspace import Staged, passing_folder, stage
+from hearthmart.runtime.workspace import Staged, passing_folder, passing_shuffles, stage
 
 # A piece is part of a text. It holds the windows that start in so many bytes from its origin on.
 _PIECE = (*KEY, "origin")
@@ -76,8 +75,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
         .selectExpr("*", f"explode(sequence(0, length(data) - {search.length}, {_PIECE_WINDOWS})) AS origin")
         .selectExpr(*_PIECE, f"substring(data, origin + 1, {_PIECE_WINDOWS + search.length - 1}) AS data")
     )
-    # Every step is staged, so its shuffle files are of no use once it has ended.
-    with session_settings(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with passing_shuffles(docs.sparkSession):
         spans = _repeated_spans(pieces, search)
         removals = stage(_maximal_spans(spans.rows))
     spans.discard()
