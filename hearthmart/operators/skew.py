@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthmart.functions.identifiers import quoted
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.runtime.limits import task_limit
 from hearthmart.runtime.workspace import stage
@@ -55,7 +56,7 @@ class SaltedRows:
         """
         if self._hot_keys is None:
             return self._rows, partners, self._keys
-        values = "".join(f", `{name}`" for name, kind in self._rows.dtypes if not re.search("double|map<", kind))
+        values = "".join(f", {quoted(name)}" for name, kind in self._rows.dtypes if not re.search("double|map<", kind))
         salted = self._salt(self._rows, f"pmod(hash(spark_partition_id(){values}), coalesce(_pieces, 1))")
         copied = self._salt(partners, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
         return salted, copied.hint("merge"), [*self._keys, "_salt"]
@@ -67,7 +68,7 @@ class SaltedRows:
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a per-group table back to its rows. As in grouping, null keys are equal."""
     renamed = {key: f"_group_{key}" for key in keys}
-    same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    same = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items()))
     return rows.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 

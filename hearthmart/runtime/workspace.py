@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from hearthmart.functions.identifiers import quoted
 from hearthmart.runtime.filesystem import TemporaryFolder
 from hearthmart.runtime.limits import broadcast_limit
 from hearthmart.runtime.settings import session_settings
@@ -110,7 +111,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()
 
 def _row_bytes(schema: StructType, prefix: str = "", depth: int = 0) -> str:
     """SQL for a row's size in memory."""
-    extras = (_extra_bytes(f"{prefix}`{field.name}`", field.dataType, depth) for field in schema)
+    extras = (_extra_bytes(prefix + quoted(field.name), field.dataType, depth) for field in schema)
     return " + ".join([f"{8 * (len(schema) + 1)}D", *filter(None, extras)])
 
 

@@ -11,7 +11,7 @@ from hearthmart.runtime.concurrency import run_together
 from hearthmart.runtime.filesystem import TemporaryFolder
 from hearthmart.runtime.limits import BROADCAST_LIMIT_SETTING
 from hearthmart.runtime.settings import session_settings
-from hearthmart.runtime.workspace import scratch_folder, stage
+from hearthmart.runtime.workspace import passing_shuffles, scratch_folder, stage
 
 
 def test_tables_are_staged_below_the_checkpoint_folder_and_measured(spark):
@@ -23,6 +23,19 @@ def test_tables_are_staged_below_the_checkpoint_folder_and_measured(spark):
     assert not any(path.exists() for path in files)
 
 
+def test_columns_of_any_name_can_be_staged(spark):
+    rows = spark.range(1).selectExpr("'x' AS `a``b`", "array(named_struct('c`.d', 'y')) AS `e.f g`")
+    staged = stage(rows)
+    assert staged.rows.dtypes == rows.dtypes and staged.rows.collect() == rows.collect()
+    assert staged.fits_broadcast
+
+
+def test_a_staged_table_outlives_the_shuffles_that_made_it(spark):
+    with passing_shuffles(spark):
+        staged = stage(spark.range(9).selectExpr("id % 3 AS key").groupBy("key").count())
+    assert sorted(staged.rows.collect()) == [(0, 3), (1, 3), (2, 3)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
