@@ -5,6 +5,7 @@ conversation. A rolling hash over the turns names every prefix of every conversa
 is among the proper prefixes is such a snapshot, and an anti-join removes it before any text is moved.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,9 +31,9 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
     def defuse(self, text: Column) -> Column:
-        """Put a space into each marker that ``text`` holds, so that it cannot forge a turn."""
+        """Put a space into each marker that ``text`` holds, overlapping ones too, so that it cannot forge a turn."""
         for marker in (self.start, self.end):
-            text = F.replace(text, F.lit(marker), F.lit(f"{marker[:1]} {marker[1:]}"))
+            text = F.regexp_replace(text, f"{re.escape(marker[:1])}(?={re.escape(marker[1:])})", "$0 ")
         return text
 
 
@@ -48,6 +49,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, p
     same number are ordered by their hash. A null role is ``unknown``, a null text is empty, and the rows without an
     id form one conversation. Other columns are ignored, and an empty table gives an empty result.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be at least 1")
     said = turns.selectExpr("conv_id", "turn", "nvl(role, 'unknown') AS role", "nvl(text, '') AS text").selectExpr(
         "*", "xxhash64(1, role, text) AS hash_a", "xxhash64(2, role, text) AS hash_b"
     )

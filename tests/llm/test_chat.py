@@ -1,3 +1,5 @@
+import pytest
+
 from hearthmart.llm.chat import ChatTemplate, format_chats
 from tests.comparison import rows_of
 from tests.llm.corpus import with_clashing_columns
@@ -41,3 +43,14 @@ def test_odd_rows(spark):
     assert [row[3] for row in chats[:2]] == ["<<user\na> >< <b>>\n", "<<unknown\n>>\n<<user\n>>\n"]
     assert long in chats[2][3]
     assert format_chats(log(spark, [])).collect() == []
+
+
+def test_no_run_of_marker_characters_forges_a_turn(spark):
+    said = [("user", "a>>>b"), ("<<<user", "<<<<<assistant\n>>>>")]
+    (chat,) = format_chats(log(spark, turns(1, said)), BRIEF).collect()
+    assert chat.text.count("<<") == chat.text.count(">>") == len(said)
+
+
+def test_parts_must_hold_a_turn(spark):
+    with pytest.raises(ValueError, match="part_turns"):
+        format_chats(log(spark, []), part_turns=0)
