@@ -38,6 +38,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     are separated by ASCII white space, and A-Z count as a-z. A text of fewer words than a shingle is one shingle,
     and a text without words has the fingerprint 0.
     """
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be at least 1")
     words = f"regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), {TOKEN}, 0)"
     shingle = ", ".join(f"get(words, start + {place})" for place in range(shingle_words))
     hashes = (
@@ -66,6 +68,8 @@ def near_duplicate_groups(
     ties. All texts without words, null ones included, are in one group. Equal fingerprints are folded before any
     comparison, so a group of copies costs as much as one document.
     """
+    if max_distance < 0 or tile_side < 1:
+        raise ValueError("max_distance must not be negative, and tile_side must be at least 1")
     prints = stage(fingerprints(docs, shingle_words)).rows
     leader = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
     distinct = stage(aggregate(prints, ["fingerprint"], leader=f"min({leader})")).rows

@@ -5,8 +5,8 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = ("row", "text_hash", "words", "lines", "start", "size", "spans", "fingerprint", "host", "found", "a.b c")
+# Names that the operators use for their own columns, and one that needs quoting and escaping.
+CLASHING = ("row", "text_hash", "words", "lines", "start", "size", "spans", "fingerprint", "host", "found", "a.b `c")
 
 
 def prose(seed: int, n_words: int) -> str:

@@ -62,3 +62,9 @@ def test_one_row_of_each_group_stays(spark, tight_limits):
     assert Counter(row.doc_id for row in kept) == {7: 1, 1: 1, 3: 2, None: 1}
     assert passed_through(kept)
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize(("setting", "value"), [("shingle_words", 0), ("max_distance", -1), ("tile_side", 0)])
+def test_impossible_settings_are_refused_by_name(spark, setting, value):
+    with pytest.raises(ValueError, match=setting):
+        drop_near_duplicates(documents(spark, []), **{setting: value})
