@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthmart.functions.identifiers import quoted
+
 
 def double_columns(rows: DataFrame) -> list[str]:
     """The names of all double columns, in order."""
@@ -13,9 +15,8 @@ def double_columns(rows: DataFrame) -> list[str]:
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Make null the only missing value: Spark would spread NaN through sums and rank it above every number."""
-    return rows.selectExpr(
-        *(f"nanvl(`{name}`, NULL) AS `{name}`" if kind == "double" else f"`{name}`" for name, kind in rows.dtypes)
-    )
+    columns = ((quoted(name), kind) for name, kind in rows.dtypes)
+    return rows.selectExpr(*(f"nanvl({sql}, NULL) AS {sql}" if kind == "double" else sql for sql, kind in columns))
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

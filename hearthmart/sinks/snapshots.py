@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthmart.functions.identifiers import quoted
 from hearthmart.operators.joins import union_all
 from hearthmart.runtime.filesystem import FileSystem
 from hearthmart.runtime.workspace import write_parquet
@@ -154,7 +155,7 @@ class SnapshotTable:
             rows = reader.parquet(*folders).withColumn(self.column, F.lit(displaced_label))
         else:
             rows = reader.option("basePath", self.path).parquet(*folders)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def _writes(self, labels: Sequence[str] | None = None) -> dict[str, _Write]:
         """For each complete label, in ascending order, the write that holds its rows."""

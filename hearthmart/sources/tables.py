@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthmart.errors import SchemaError
+from hearthmart.functions.identifiers import quoted
 from hearthmart.runtime.concurrency import run_together
 
 # The publishers' names for the figures of the sales and listings feeds.
@@ -118,7 +119,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         *(
             f"CAST(`{column}` AS {declared[column.lower()]}) AS {column.lower()}"
             if column.lower() in declared
-            else f"`{column}`"
+            else quoted(column)
             for column in stored.columns
         )
     )
