@@ -1,11 +1,11 @@
 """Find benchmark items inside documents, in Spark SQL alone.
 
-1. Items are sorted into size classes. For each class, a window of nearly its size slides over every document and is
-   summed up in a 64-bit SimHash of its word pairs. Items are fingerprinted at every offset, so documents can be
-   stepped through in strides, and a copy of an item still holds one of its windows exactly.
+1. Items are sorted into classes by the size of a window that every passage at the threshold shares with them. For
+   each class, such a window slides word by word over every document and item, and is summed up in a 64-bit SimHash
+   of its word pairs.
 2. Fingerprints are looked up block by block in an index of the items' (Norouzi, Punjani and Fleet: Fast search in
    Hamming space with multi-index hashing, 2012), which finds every pair within the radius.
-3. Each hit tells where the item would begin. The passage there is compared with it exactly.
+3. Every passage that holds enough hits of an item to reach the threshold is compared with it exactly.
 
 While the index fits a broadcast, the first two steps are one scan without a shuffle.
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations, count, pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.llm.documents import KEY, PLAIN_WORDS, beside, texts, unpack
@@ -22,10 +22,18 @@ from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.joins import attach
 from hearthmart.runtime.workspace import Staged, stage
 
-# Items of more word pairs share the largest class and are searched by all their windows of its size. This keeps
-# the generated code small enough for the JVM to compile.
-_LARGEST_CLASS = 64
+# No window has more word pairs. This keeps the generated code small enough for the JVM to compile.
+_LARGEST_CLASS = 63
 _PAIR_HASHES = "transform(slice(words, 2, size(words)), (word, at) -> xxhash64(words[at], word))"
+# The first word of each passage that holds ``min_hits`` of the ascending ``hits``, listed by the first hit in it.
+_PASSAGE_STARTS = """
+flatten(transform(
+    transform(
+        slice(hits, min_hits, size(hits)),
+        (last, at) -> greatest(last + size + 1 - n_words, get(hits, at - 1) + 1)
+    ),
+    (earliest, at) -> IF(earliest > hits[at], array(), sequence(earliest, hits[at]))
+))"""
 
 
 @dataclass(frozen=True)
@@ -79,22 +87,31 @@ def find_leaks(
     Jaccard index of the shingles of the item and of the passage of its length that starts at ``word`` (from 0;
     the first among equals). Shingles count as often as they occur, and weigh less the more items share them.
     Items with the same words are one item, under their least id. Items of fewer words than a shingle, null ones
-    included, match nothing.
+    included, match nothing. No passage that reaches ``threshold`` is missed, whatever the Hamming radius. A copy that
+    an end of the document cuts off is compared as far as it goes.
     """
     if shingle_words < 2 or not 0 < threshold <= 1:
         raise ValueError("shingles need two words or more, and the threshold must be above 0 and at most 1")
     items = _items(benchmark, shingle_words)
-    classes = sorted(items.metrics["classes"]) or [Row(size=1, stride=1)]
-    width = max(kind.size for kind in classes) | 1
+    weights, wanted = _weighted_shingles(items, shingle_words)
+    items = _with_bounds(items, wanted, shingle_words, threshold)
+    sizes = sorted(items.metrics["sizes"]) or [1]
+    width = max(sizes) | 1
     every_offset = items.rows.withColumn("pairs", F.expr(_PAIR_HASHES)).selectExpr(
         "*", "explode(sequence(0, size(pairs) - size)) AS start"
     )
-    windows = stage(_with_simhash(every_offset, width).select("item", "n_words", "start", "fingerprint"))
-    hits = hamming.matches(_document_windows(docs, classes, width), windows.rows).select(*KEY, "start", "near")
+    windows = stage(_with_simhash(every_offset, width).select("item", "size", "start", "fingerprint"))
+    hits = (
+        hamming.matches(_document_windows(docs, sizes, width), windows.rows)
+        .select(*KEY, "size", "start", "near")
+        .distinct()
+        .join(windows.lookup.withColumnsRenamed({"start": "offset", "fingerprint": "near"}), ["near", "size"])
+    )
     places = (
-        hits.distinct()
-        .join(windows.lookup.withColumnsRenamed({"start": "offset", "fingerprint": "near"}), "near")
-        .selectExpr(*KEY, "struct(item, start - offset AS word, n_words) AS place")
+        aggregate(hits, [*KEY, "item"], hits="sort_array(collect_set(start))", origins="collect_set(start - offset)")
+        .join(items.lookup.select("item", "n_words", "size", "min_hits"), "item")
+        .selectExpr(*KEY, "item", "n_words", "origins", f"explode({_PASSAGE_STARTS}) AS word")
+        .selectExpr(*KEY, "struct(item, word, n_words, array_contains(origins, word) AS aligned) AS place")
     )
     candidates = stage(aggregate(places, KEY, places="collect_set(place)"))
     passages = (
@@ -103,10 +120,14 @@ def find_leaks(
         .join(candidates.lookup, F.expr("id <=> doc_id AND hash = text_hash"))
         .selectExpr(*KEY, "places", f"{PLAIN_WORDS} AS words")
         .selectExpr(*KEY, "words", "inline_outer(places)")
+        .where("aligned OR word BETWEEN 0 AND greatest(size(words) - n_words, 0)")
         .selectExpr(*KEY, "item", "word", "slice(words, greatest(word, 0) + 1, n_words + least(word, 0)) AS words")
+        .join(items.lookup.selectExpr("item", "words AS item_words", "max_lost"), "item")
+        .where("size(array_except(item_words, words)) <= max_lost")
+        .select(*KEY, "item", "word", "words")
         .distinct()
     )
-    verified = _similarities(passages, items, shingle_words).where(F.col("similarity") >= threshold)
+    verified = _similarities(passages, items, weights, wanted, shingle_words).where(F.col("similarity") >= threshold)
     best = aggregate(verified, [*KEY, "item", "item_id"], best="max(struct(similarity, -greatest(word, 0) AS early))")
     return best.selectExpr(*KEY, "item_id", "best.similarity AS similarity", "-best.early AS word")
 
@@ -129,32 +150,68 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> Staged:
-    """The distinct items with the window ``size`` and ``stride`` of their class.
+    """The distinct items that have a shingle."""
+    worded = benchmark.selectExpr("item_id", f"{PLAIN_WORDS} AS words").where(f"size(words) >= {shingle_words}")
+    items = aggregate(worded, ["words"], item_id="min(item_id)")
+    return stage(items.selectExpr("*", "xxhash64(words) AS item", "size(words) AS n_words"))
+
+
+def _weight(items: Staged, n_holders: str) -> str:
+    """SQL for the weight of a shingle. It is a whole number, so that sums are reproducible."""
+    return f"bigint(1000 * ln(1 + {max(items.count, 1)} / {n_holders}))"
+
+
+def _weighted_shingles(items: Staged, shingle_words: int) -> tuple[Staged, Staged]:
+    """The ``weight`` of each shingle, and each item's shingles with theirs."""
+    wanted = _shingle_counts(items.rows, ["item"], shingle_words).withColumnRenamed("times", "item_times")
+    weights = stage(aggregate(wanted, ["shingle"], weight=_weight(items, "count(*)")))
+    return weights, stage(wanted.join(weights.lookup, "shingle"), lightest="nvl(min(weight), 0)")
+
 
-    Classes grow by the root of two. A window and a stride together fit into the shortest item of their class.
+def _with_bounds(items: Staged, wanted: Staged, shingle_words: int, threshold: float) -> Staged:
+    """The items with their ``item_total`` weight, and with what holds for every passage that reaches ``threshold``.
+
+    It lacks at most ``max_lost`` of the item's shingles. The others form runs that only a foreign shingle can break,
+    or a fork, where the item repeats the overlap of two shingles. So it has ``min_hits`` of the item's windows of
+    ``size`` word pairs unchanged. Sizes are rounded down to one less than a power of two, to keep the classes few.
     """
-    worded = benchmark.selectExpr("item_id", f"{PLAIN_WORDS} AS words").where(f"size(words) >= {shingle_words}")
-    shortest = f"least(int(ceil(pow(2, floor(2 * log2(size(words) - 1)) / 2))), size(words) - 1, {_LARGEST_CLASS})"
-    items = aggregate(worded, ["words"], item_id="min(item_id)").selectExpr(
+
+    def affordable(surcharge: float) -> str:
+        spent = f"so_far.spent + weight + {surcharge}D"
+        step = f"struct(so_far.n + int({spent} <= {1 - threshold + 1e-9}D * item_total) AS n, {spent} AS spent)"
+        return f"aggregate(weights, struct(0 AS n, 0D AS spent), (so_far, weight) -> {step}).n"
+
+    weighed = aggregate(
+        wanted.rows,
+        ["item"],
+        item_total="sum(weight * item_times)",
+        weights="sort_array(flatten(collect_list(array_repeat(weight, int(item_times)))))",
+    )
+    overlaps = f"transform(sequence(1, size(weights) + 1), first -> xxhash64(slice(words, first, {shingle_words - 1})))"
+    bounded = items.rows.join(weighed, "item").selectExpr(
         "*",
-        "xxhash64(words) AS item",
-        "size(words) AS n_words",
-        f"greatest(int({shortest} / 4), 1) AS stride",
-        f"{shortest} - stride + 1 AS size",
+        f"least({affordable(0)}, size(weights) - 1) AS max_lost",
+        f"{affordable(threshold * wanted.metrics['lightest'])} AS max_foreign",
+        f"2 * (size(weights) + 1 - size(array_distinct({overlaps}))) AS max_forks",
+        "max_foreign + max_forks + 1 AS max_runs",
+        f"ceil((size(weights) - max_lost) / max_runs) + {shingle_words - 2} AS run_pairs",
+        "shiftleft(1, length(bin(run_pairs + 1)) - 1) - 1 AS rounded",
+        f"least(greatest(rounded, {shingle_words - 1}), {_LARGEST_CLASS}) AS size",
+        f"size(weights) - max_lost - max_runs * greatest(size - {shingle_words - 1}, 0) AS min_hits",
     )
-    return stage(items, classes="collect_set(struct(size, stride))")
+    columns = [*items.rows.columns, "item_total", "max_lost", "size", "min_hits"]
+    return stage(bounded.select(*columns), sizes="collect_set(size)")
 
 
-def _document_windows(docs: DataFrame, classes: Sequence[Row], width: int) -> DataFrame:
-    kinds = ", ".join(f"struct({kind.size} AS size, {kind.stride} AS stride)" for kind in classes)
+def _document_windows(docs: DataFrame, sizes: Sequence[int], width: int) -> DataFrame:
     windows = (
         texts(docs)
         .selectExpr(*KEY, f"{PLAIN_WORDS} AS words")
         .selectExpr(*KEY, f"{_PAIR_HASHES} AS pairs")
-        .selectExpr("*", f"inline(array({kinds}))")
-        .selectExpr("*", "explode(IF(size(pairs) < size, array(), sequence(0, size(pairs) - size, stride))) AS start")
+        .selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS size")
+        .selectExpr("*", "explode(IF(size(pairs) < size, array(), sequence(0, size(pairs) - size))) AS start")
     )
-    return _with_simhash(windows, width).select(*KEY, "start", "fingerprint")
+    return _with_simhash(windows, width).select(*KEY, "size", "start", "fingerprint")
 
 
 def _with_simhash(windows: DataFrame, width: int) -> DataFrame:
@@ -192,16 +249,9 @@ def _in_new_method(rows: DataFrame) -> DataFrame:
     return rows.coalesce(2**31 - 1)
 
 
-def _similarities(passages: DataFrame, items: Staged, shingle_words: int) -> DataFrame:
-    """The ``similarity`` of each passage to its item. Weights are whole numbers, so that sums are reproducible."""
-
-    def weight(n_items: str) -> str:
-        return f"bigint(1000 * ln(1 + {max(items.count, 1)} / {n_items}))"
-
-    wanted = _shingle_counts(items.rows, ["item", "item_id"], shingle_words).withColumnRenamed("times", "item_times")
-    weights = stage(aggregate(wanted, ["shingle"], weight=weight("count(*)")))
-    wanted = stage(wanted.join(weights.lookup, "shingle"))
-    totals = stage(aggregate(wanted.rows, ["item", "item_id"], item_total="sum(weight * item_times)"))
+def _similarities(passages: DataFrame, items: Staged, weights: Staged, wanted: Staged, shingle_words: int) -> DataFrame:
+    """The ``similarity`` of each passage to its item."""
+    totals = stage(items.rows.select("item", "item_id", "item_total"))
     found = (
         _shingle_counts(passages, [*KEY, "item", "word"], shingle_words)
         .join(weights.lookup, "shingle", "left")
@@ -211,7 +261,7 @@ def _similarities(passages: DataFrame, items: Staged, shingle_words: int) -> Dat
         found,
         [*KEY, "item", "word"],
         shared="sum(nvl(weight, 0) * least(times, nvl(item_times, 0)))",
-        total=f"sum(nvl(weight, {weight('1')}) * times)",
+        total=f"sum(nvl(weight, {_weight(items, '1')}) * times)",
     )
     return attach(sums, totals, ["item"]).withColumn("similarity", F.expr("shared / (total + item_total - shared)"))
 

@@ -51,6 +51,48 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
     assert found == [(n, n, pytest.approx(s)) for n, s in enumerate(expected)]
 
 
+def best_passages(rows, items, threshold):
+    wanted = [shingles(item) for item in items]
+    spread = Counter(shingle for counts in wanted for shingle in counts)
+
+    def weigh(counts):
+        return sum(n * int(1000 * log(1 + len(items) / max(spread[shingle], 1))) for shingle, n in counts.items())
+
+    for doc_id, text in rows:
+        words, held = text.split(), shingles(text)
+        for item_id, own in enumerate(wanted):
+            if own & held:
+                size = own.total() + 4
+                passages = [shingles(" ".join(words[at : at + size])) for at in range(len(words) - size + 1)]
+                scores = [weigh(own & passage) / weigh(own | passage) for passage in passages]
+                if max(scores) >= threshold:
+                    yield doc_id, item_id, scores.index(max(scores)), pytest.approx(max(scores))
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_edited_copies_are_found_as_by_trying_every_passage(spark, threshold):
+    items = [prose(size, size) for size in range(15, 60, 4)]
+    items += [f"{prose(1, 25)} {prose(n, 12)}" for n in (2, 3, 4)] + [" ".join([prose(5, 6)] * 7)]
+    # The corrupted copies are made up for the test: a word is replaced, inserted or deleted, or two parts swap.
+    copies = [
+        " ".join(edited)
+        for words in map(str.split, items)
+        for head, tail in ((words[:at], words[at:]) for at in range(0, len(words), 3))
+        for edited in ([*head, "changed", *tail[1:]], [*head, "added", *tail], head + tail[1:], tail + head)
+    ]
+    rows = [(n, f"{prose(100 + n, 40 + n % 11)} {copy} {prose(5000 + n, 40)}") for n, copy in enumerate(copies)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items), threshold=threshold)
+    assert rows_of(leaks, "doc_id", "item_id", "word", "similarity") == list(best_passages(rows, items, threshold))
+
+
+def test_only_an_end_of_the_document_shortens_a_passage(spark):
+    words = prose(1, 44).split()
+    head, tail = " ".join(words[:38]), " ".join(words[6:])
+    rows = [(1, f"{prose(2, 9)} {head}"), (2, f"{tail} {prose(2, 9)}"), (3, f"{head} {prose(2, 9)}")]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [" ".join(words)]))
+    assert rows_of(leaks, "doc_id", "word", "similarity") == [(1, 9, 0.85), (2, 0, 0.85)]
+
+
 @pytest.mark.parametrize("blocks", [HammingBlocks(7, 4), HammingBlocks(5, 3)])
 def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark, blocks):
     random = Random(0)
