@@ -1,13 +1,16 @@
 """Score texts for toxicity by the labelled examples that are nearest to them.
 
 Texts are TF-IDF vectors over the words and word stems that go with the toxic label; over all words, nearness would
-tell topics and languages apart instead. One further term, which every text has once, stands for all other words, so
-that harmless texts are near each other. The nearest examples vote, nearer ones with more weight, and the toxic
-share of the votes is calibrated on examples that were left out of a first fit (Platt, 1999).
+tell topics and languages apart instead. One further term stands for all other words, so that harmless texts are near
+each other. It grows with their TF-IDF norm, so chance terms weigh little in a long text. Where telling words crowd
+together beyond chance, that passage is also judged on its own, so that length cannot hide it. The nearest examples
+vote, nearer ones with more weight, and the toxic share of the votes is calibrated on examples that were left out of
+a first fit (Platt, 1999).
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from hearthmart.llm.block_max import BlockMaxIndex, SparseRows
 from hearthmart.llm.documents import KEY, PLAIN_WORDS, beside, texts, unpack
 from hearthmart.operators.aggregates import aggregate
+from hearthmart.operators.joins import attach
 from hearthmart.operators.skew import join_groups
 from hearthmart.runtime.workspace import Staged, stage
 
@@ -32,18 +36,18 @@ _FINDINGS = (
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the classifier is fitted. Its size is at most ``max_examples`` times ``2 * max_terms`` weights."""
+    """How the classifier is fitted. It has a weight for each chosen term of each of ``max_examples`` texts."""
 
     neighbours: int = 10
     # The bound on the sample of labelled texts. They are drawn by the hash of the text.
     max_examples: int = 20_000
-    max_terms: int = 1000
     # Words also count by so many first letters, which lets a few examples speak for all forms of a word.
     stem_letters: int = 4
     # A term is chosen if it is so many times as frequent among toxic texts, with at least this G statistic.
     min_lift: float = 20.0
     min_significance: float = 12.0
-    # The weight of the term for all other words. It is about that of one telling term, so a stray one decides nothing.
+    # The weight of the term for all other words, up to the median example's norm; beyond it, it grows in proportion.
+    # It is about that of one telling term, so a stray one decides nothing.
     other_weight: float = 4.0
     # A neighbour's vote is its similarity to this power.
     sharpness: float = 2.0
@@ -70,14 +74,19 @@ def toxicity_scores(
     idf = np.full(len(names), np.log(1 + counted.count) + 1)
     idf[frequencies["term"].to_numpy()] -= np.log(1 + frequencies["count"].to_numpy())
     idf[_OTHER_WORDS] = settings.other_weight
-    labelled = join_groups(_term_counts(sample.rows, known, settings), sample.rows.drop("text"), KEY).toArrow()
-    sample.discard()
-
+    rarities = _word_rarities(docs, counted)
+    measured = stage(_with_mass(counted.rows, texts(docs), rarities, counted.count))
+    learned = _with_mass(_term_counts(sample.rows, known, settings), sample.rows, rarities, counted.count)
+    labelled = join_groups(learned, sample.rows.drop("text"), KEY).toArrow()
+    for table in (sample, counted, rarities):
+        table.discard()
+
+    is_word = np.array([name[-1:] not in ("", "*") for name in names])
     left_out = labelled["left_out"].to_numpy()
-    trial = _Voters(labelled.filter(~left_out), idf * in_trial, settings)
+    trial = _Voters(labelled.filter(~left_out), idf * in_trial, is_word, settings)
     shares, _ = trial.vote(labelled.filter(left_out))
     intercept, slope = _calibrate(shares, labelled["toxic"].to_numpy()[left_out])
-    voters = _Voters(labelled, idf * in_final, settings)
+    voters = _Voters(labelled, idf * in_final, is_word, settings)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +100,7 @@ def toxicity_scores(
             }
             yield pa.record_batch({name: batch[name] for name in KEY} | findings)
 
-    return counted.rows.mapInArrow(score, _FINDINGS)
+    return measured.rows.mapInArrow(score, _FINDINGS)
 
 
 def drop_toxic(
@@ -105,12 +114,15 @@ def drop_toxic(
 class _Voters:
     """The distinct vectors of labelled texts, indexed. Terms whose ``idf`` is 0 are not part of the vectors."""
 
-    def __init__(self, labelled: pa.Table, idf: np.ndarray, settings: ToxicitySettings):
-        self._idf, self._settings = idf, settings
+    def __init__(self, labelled: pa.Table, idf: np.ndarray, is_word: np.ndarray, settings: ToxicitySettings):
+        self._idf, self._is_word, self._settings = idf, is_word, settings
+        self._usual_mass, self._usual_words = (
+            max(np.median(labelled[name].to_pylist() or [0]), 1) for name in ("mass", "n_words")
+        )
         labelled = labelled.sort_by("text_hash")
-        contents = np.empty(len(labelled), object)
-        for row, (terms, counts) in enumerate(zip(labelled["terms"].to_pylist(), labelled["counts"].to_pylist())):
-            contents[row] = tuple((term, count) for term, count in zip(terms, counts) if idf[term])
+        contents, vectors = np.empty(len(labelled), object), self.vectors(labelled)
+        for row, (start, stop) in enumerate(pairwise(vectors.bounds)):
+            contents[row] = tuple(vectors.terms[start:stop].tolist()), tuple(vectors.weights[start:stop].tolist())
         _, firsts, members, self._sizes = np.unique(contents, True, True, True)
         self._toxic_shares = np.bincount(members, labelled["toxic"].to_numpy(), len(firsts)) / self._sizes
         self._ids = labelled["doc_id"].take(firsts).combine_chunks()
@@ -121,11 +133,47 @@ class _Voters:
         lists = counted["terms"].combine_chunks()
         rows, terms = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
         weights = (1 + np.log(counted["counts"].combine_chunks().flatten().to_numpy())) * self._idf[terms]
+        other_mass = counted["mass"].to_numpy() - np.bincount(rows, weights**2 * self._is_word[terms], len(lists))
+        weights[terms == _OTHER_WORDS] *= np.sqrt(np.maximum(other_mass / self._usual_mass, 1))
         rows, terms, weights = (column[weights > 0] for column in (rows, terms, weights))
         norms = np.sqrt(np.bincount(rows, weights**2))
         return SparseRows(np.searchsorted(rows, np.arange(len(lists) + 1)), terms, weights / norms[rows])
 
     def vote(self, counted: pa.Table) -> tuple[np.ndarray, pa.ListArray]:
+        """The poll of each whole text, or that of its crowded passage if this is more toxic."""
+        share, nearest = self._poll(counted)
+        long = np.flatnonzero(counted["n_words"].to_numpy() > self._usual_words)
+        passages = zip(long, map(self._crowded_passage, counted.take(long).to_pylist()))
+        if crowded := {row: passage for row, passage in passages if passage}:
+            rows, chosen = np.array(list(crowded)), np.arange(len(share))
+            own_share, own_nearest = self._poll(pa.Table.from_pylist(list(crowded.values())))
+            worse = np.flatnonzero(own_share > share[rows])
+            chosen[rows[worse]] = len(share) + worse
+            return np.append(share, own_share)[chosen], pa.concat_arrays([nearest, own_nearest]).take(chosen)
+        return share, nearest
+
+    def _crowded_passage(self, text: dict) -> dict | None:
+        """The passage, no longer than the median example, whose telling words are least likely to meet by chance."""
+        telling = {term: np.array(at) for term, at in zip(text["terms"][1:], text["places"][1:]) if self._idf[term]}
+        places = np.unique(np.concatenate([[], *telling.values()]))
+        least, bounds, log_choices = -self._settings.min_significance / 2, None, np.log(max(len(places), 1))
+        for size in range(2, len(places) + 1):
+            spans = places[size - 1 :] - places[: 1 - size]
+            first = spans.argmin()
+            if spans[first] >= self._usual_words:
+                break
+            # How many sets of so many places would lie as close, were all of them scattered at random.
+            log_choices += np.log((len(places) - size + 1) / size)
+            log_expected = log_choices + np.log(size) + (size - 1) * np.log(spans[first] / text["n_words"])
+            if log_expected < least:
+                least, bounds = log_expected, (places[first], places[first + size - 1])
+        if bounds is None:
+            return None
+        inside = {term: int(((bounds[0] <= at) & (at <= bounds[1])).sum()) for term, at in telling.items()}
+        counts = {_OTHER_WORDS: 1} | {term: count for term, count in inside.items() if count}
+        return {"terms": list(counts), "counts": list(counts.values()), "mass": self._usual_mass}
+
+    def _poll(self, counted: pa.Table) -> tuple[np.ndarray, pa.ListArray]:
         """Each text's toxic share of the votes, and who cast them. A vector has a seat for each of its examples."""
         k = self._settings.neighbours
         rows, similarity = self._index.search(self.vectors(counted), k)
@@ -184,7 +232,6 @@ def _choose_terms(sample: Staged, settings: ToxicitySettings) -> pa.Table:
         | dict.fromkeys(
             significant.rows.where(F.col(fit) >= settings.min_significance)
             .sort(F.desc(fit), "name")
-            .limit(settings.max_terms)
             .toArrow()["name"]
             .to_pylist()
         )
@@ -202,21 +249,55 @@ def _stem(settings: ToxicitySettings) -> str:
 
 
 def _term_counts(rows: DataFrame, known: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """One row per document with its ``terms``, ascending, and their ``counts``.
+    """One row per document with its ``terms``, ascending, their ``counts`` and ``places``, and its ``n_words``.
 
-    Each text gets one empty word, the name of the term for all other words. It also counts a document's listings.
+    Each text gets one empty word, the name of the term for all other words. It also counts a document's ``listings``.
     """
     named = (
-        rows.selectExpr(*KEY, f"explode(array_append({PLAIN_WORDS}, '')) AS word")
-        .selectExpr(*KEY, f"explode(array(word, {_stem(settings)})) AS name")
+        rows.selectExpr(*KEY, f"posexplode(array_append({PLAIN_WORDS}, '')) AS (place, word)")
+        .selectExpr(*KEY, "place", f"explode(array(word, {_stem(settings)})) AS name")
         .join(known, "name")
     )
-    counts = aggregate(named, [*KEY, "term"], count="count(*)")
-    return aggregate(counts, KEY, found="sort_array(collect_list(struct(term, count)))").selectExpr(
-        *KEY, "found.term AS terms", "transform(found.count, count -> count div found[0].count) AS counts"
+    counts = aggregate(named, [*KEY, "term"], count="count(*)", places="collect_set(place)")
+    return aggregate(counts, KEY, found="sort_array(collect_list(struct(term, count, places)))").selectExpr(
+        *KEY,
+        "found.term AS terms",
+        "transform(found.places, places -> size(places)) AS counts",
+        "found.places AS places",
+        "found[0].places[0] AS n_words",
+        "found[0].count AS listings",
+    )
+
+
+def _word_counts(rows: DataFrame, *kept: str) -> DataFrame:
+    """The hash of each distinct ``word`` of each row, and its ``count``. Sorting within the row saves a shuffle."""
+    ends = "filter(transform(words, (word, at) -> IF(word <=> get(words, at + 1), 0, at + 1)), stop -> stop > 0)"
+    return (
+        rows.selectExpr(*kept, f"sort_array(transform({PLAIN_WORDS}, word -> xxhash64(word))) AS words")
+        .selectExpr("*", f"{ends} AS stops")
+        .selectExpr("*", "posexplode_outer(stops) AS (run, stop)")
+        .selectExpr(*kept, "get(words, stop - 1) AS word", "stop - nvl(get(stops, run - 1), 0) AS count")
     )
 
 
+def _word_rarities(docs: DataFrame, counted: Staged) -> Staged:
+    """The number of documents that hold each ``word``, where that is more than one."""
+    repeated = stage(counted.rows.where("listings > 1").select(*KEY, "listings"))
+    listed = beside(docs, repeated.lookup).selectExpr("row.text AS text", "1 / nvl(listings, 1) AS part")
+    holders = aggregate(_word_counts(listed, "part"), ["word"], n_docs="bigint(round(sum(part)))")
+    rarities = stage(holders.where("n_docs > 1"))
+    repeated.discard()
+    return rarities
+
+
+def _with_mass(counted: DataFrame, rows: DataFrame, rarities: Staged, n_docs: int) -> DataFrame:
+    """Add the ``mass``: the squared TF-IDF norm of all words. It is summed in whole numbers, to be reproducible."""
+    weight = f"(1 + ln(count)) * (1 + ln({1 + n_docs} / (1 + nvl(n_docs, 1))))"
+    words = attach(_word_counts(rows, *KEY), rarities, ["word"], "left")
+    sums = aggregate(words, KEY, mass=f"nvl(sum(bigint(1000 * pow({weight}, 2))), 0)")
+    return join_groups(counted, sums, KEY).withColumn("mass", F.expr("mass / listings / 1000"))
+
+
 def _calibrate(shares: np.ndarray, toxic: np.ndarray, stiffness: float = 0.05) -> np.ndarray:
     """Logistic regression of the labels on the shares, drawn towards the default by ``stiffness``."""
     design, fit = np.column_stack([np.ones(len(shares)), shares]), _DEFAULT_CALIBRATION

@@ -51,6 +51,23 @@ def test_odd_rows_and_evidence(spark):
     assert sorted(row.doc_id for row in kept) == [1, 2, 3, 3] and passed_through(kept)
 
 
+def test_scattered_terms_do_not_make_a_very_long_text_toxic(spark):
+    scattered = " ".join(f"{prose(910 + n, 7000)} {insult}" for n, insult in enumerate(INSULTS))
+    short = " ".join(f"{prose(920 + n, 10)} {insult}" for n, insult in enumerate(INSULTS))
+    docs = documents(spark, [(1, scattered), (2, short), (3, short), (3, short), (4, f"{scattered} {short}")])
+    scores = dict(rows_of(toxicity_scores(docs, examples(spark, 200)), "doc_id", "toxicity"))
+    assert scores[1] < 0.1 < 0.9 < scores[2] == scores[3]
+    assert scores[4] > 0.9
+
+
+def test_every_significant_term_is_kept(spark):
+    # Made-up insults.
+    insults = [f"vex{n}" for n in range(1200)]
+    rows = [(n, " ".join([prose(n, 30), *insults * (n % 2)]), n % 2) for n in range(40)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    assert set(insults) <= set(toxicity_scores(documents(spark, [rows[1][:2]]), labelled).first().toxic_terms)
+
+
 def test_empty_tables(spark):
     assert toxicity_scores(documents(spark, []), examples(spark, 20)).collect() == []
     assert toxicity_scores(documents(spark, [(1, INSULTS[0])]), examples(spark, 0)).first().toxicity < 0.1
