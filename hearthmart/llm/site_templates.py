@@ -1,8 +1,8 @@
 """Extract the main text of web pages by removing what recurs across each site.
 
-Every element subtree is hashed, Spark counts the hashes per host, and the subtrees that most pages of a host share
+Every element subtree is hashed, Spark counts the hashes per host, and the subtrees that many pages of a host share
 are its template (Gibson, Punera and Tomkins: The volume and evolution of web page templates, 2005). Menus, adverts
-and comments differ from page to page, so those are recognised by their markup instead.
+and comments need not recur that often, so those are recognised by their markup as well.
 """
 
 from collections.abc import Iterator
@@ -22,28 +22,35 @@ from hearthmart.runtime.workspace import Staged, stage
 
 _AUTHORITY = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^]]*]|[^/?#:]*)"
 _HOST = f"lower(regexp_extract(nvl(row.url, ''), r'{_AUTHORITY}'))"
+_PAGE = "xxhash64(row.html)"
+_SUBTREES = "host string, page bigint, version bigint, inner array<bigint>, outer array<bigint>"
 
 
 @dataclass(frozen=True)
 class TemplateRule:
-    """A subtree is template if it is on more than ``min_share`` of a host's pages, and on ``min_pages`` at least."""
+    """A subtree is template if it is on more than ``min_share`` of a host's pages, and on ``min_pages`` at least.
+
+    Outside articles, so is one on ``min_section_pages``, however many pages the host has.
+    """
 
     min_share: float = 0.5
     min_pages: int = 3
     # The evidence that it takes to overrule a page's own claim that a subtree is part of its article.
     min_article_pages: int = 12
+    # A section or language has a template of its own, but a few revisions of one page must keep their shared text.
+    min_section_pages: int = 12
 
 
 def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Staged:
-    """For each ``host`` that has one, the hashes of the subtrees of its ``template``.
+    """For each ``page`` that has any, by its ``host`` and the hash of its HTML, its ``template`` subtrees' hashes.
 
     Pages with the same text count once, so that copies of an article do not make it template. Counts are folded
-    before each shuffle and keyed by subtree, which spreads a large host. A template cannot have more subtrees than
-    the host's average page, divided by ``rule.min_share``.
+    before each shuffle and keyed by subtree, which spreads a large host. A host's template grows with its sections,
+    so each page is given only the part that it holds.
     """
-    hosted = pack(pages).selectExpr(f"{_HOST} AS host", "row.html AS html").where("host != '' AND html IS NOT NULL")
-    hashed = hosted.mapInArrow(_hash_subtrees, "host string, version bigint, inner array<bigint>, outer array<bigint>")
-    listed = hashed.selectExpr(
+    hosted = pack(pages).selectExpr(f"{_HOST} AS host", f"{_PAGE} AS page", "row.html AS html")
+    hashed = stage(hosted.where("host != '' AND html IS NOT NULL").mapInArrow(_hash_subtrees, _SUBTREES))
+    listed = hashed.rows.selectExpr(
         "host", "version", "stack(3, true, inner, false, outer, false, array(bigint(NULL))) AS (in_article, subtrees)"
     ).selectExpr("host", "version", "in_article", "explode(subtrees) AS subtree")
     # The null subtree is on every page.
@@ -52,9 +59,14 @@ def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Sta
     frequent = stage(counts.where(f"subtree IS NULL OR {enough}"))
     totals = frequent.rows.where("subtree IS NULL").selectExpr("host", "n_pages AS host_pages")
     shared = attach(frequent.rows.where("subtree IS NOT NULL"), totals, ["host"])
-    recurring = shared.where(F.col("n_pages") > rule.min_share * F.col("host_pages"))
-    templates = stage(aggregate(recurring, ["host"], template="collect_list(subtree)"))
-    frequent.discard()
+    of_section = F.expr(f"NOT in_article AND n_pages >= {rule.min_section_pages}")
+    of_host = F.col("n_pages") > rule.min_share * F.col("host_pages")
+    recurring = stage(shared.where(of_host | of_section).select("host", "subtree"))
+    held = hashed.rows.selectExpr("host", "page", "explode(concat(inner, outer)) AS subtree")
+    found = attach(held, recurring, ["host", "subtree"])
+    templates = stage(aggregate(found, ["host", "page"], template="collect_set(subtree)"))
+    for table in (hashed, frequent, recurring):
+        table.discard()
     return templates
 
 
@@ -75,12 +87,13 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
         hashes = (frozenset(() if template is None else template.tolist()) for template in templates)
         return pd.Series([Outline(html or "").main_text(each) for html, each in zip(sources, hashes)], dtype=object)
 
-    hosted = attach(pack(pages).withColumn("host", F.expr(_HOST)), site_templates(pages, rule), ["host"], "left")
+    keyed = pack(pages).selectExpr("row", f"{_HOST} AS host", f"{_PAGE} AS page")
+    hosted = attach(keyed, site_templates(pages, rule), ["host", "page"], "left")
     return unpack(hosted.withColumn("main_text", main_text("row.html", "template")), text="main_text")
 
 
 def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page: its host, a hash of its text, and the hashes of its subtrees inside and outside articles."""
+    """Per page: its keys, a hash of its text, and the hashes of its subtrees inside and outside articles."""
     for batch in batches:
         versions, inner, outer = [], [], []
         for html in batch["html"]:
@@ -90,4 +103,5 @@ def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             inner.append(list({tree.hash for tree in outline.subtrees if tree.scope == IN_ARTICLE}))
             outer.append(list({tree.hash for tree in outline.subtrees if tree.scope != IN_ARTICLE}))
         hashes = (pa.array(lists, pa.list_(pa.int64())) for lists in (inner, outer))
-        yield pa.record_batch([batch["host"], versions, *hashes], ["host", "version", "inner", "outer"])
+        columns = [batch["host"], batch["page"], versions, *hashes]
+        yield pa.record_batch(columns, ["host", "page", "version", "inner", "outer"])

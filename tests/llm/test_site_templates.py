@@ -52,6 +52,16 @@ def test_unmarked_templates_are_learned_per_host(spark, tight_limits):
     assert (texts[101], texts[201]) == ("Refrain 1", "1")
 
 
+def test_each_section_of_a_host_loses_its_template_outside_articles(spark):
+    bodies = [f"<div>Welcome to section {n % 3}</div><p>{prose(n, 8)}</p>" for n in range(36)]
+    bodies += [f"<article><p>Refrain</p><p>{n}</p></article>" for n in range(15)]
+    bodies += [f"<p>Same story</p><p>Revision {n}</p>" for n in range(4)]
+    expected = [prose(n, 8) for n in range(36)] + [f"Refrain {n}" for n in range(15)]
+    expected += [f"Same story Revision {n}" for n in range(4)]
+    rows = [(n, f"http://large.example/{n}", body) for n, body in enumerate(bodies)]
+    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == list(enumerate(expected))
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "", ""), (None, "no url", "<p>x" * 200_000), *[(3, "http://a.example", "<p>y")] * 2]
     result = extract_main_text(pages(spark, rows)).collect()
