@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthmart.llm.documents import pack, texts, unpack
 from hearthmart.llm.invented_entities import invent_examples
-from hearthmart.llm.span_model import KINDS, Span, SpanModel
+from hearthmart.llm.span_model import KINDS, Span, SpanModel, gate_hides
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.runtime.workspace import stage
 
@@ -76,13 +76,24 @@ def fit_span_model(examples: DataFrame, *, shard_examples: int = 600, epochs: in
     Each shard of about ``shard_examples`` trains a model of its own, and their weights are averaged (Mann, McDonald,
     Mohri, Silberman and Walker: Efficient large-scale distributed training of conditional maximum entropy models,
     2009). The model has the same size however many examples there are. Without any, it finds nothing.
+
+    If any span has neither a trigger nor a cue, the model scores every token of every text, which takes longer.
     """
+
+    def labelled(rows: pa.Table | pa.RecordBatch) -> list[tuple[str, list[Span]]]:
+        return [(row["text"], [(s["kind"], s["start"], s["end"]) for s in row["spans"]]) for row in rows.to_pylist()]
+
+    def try_gate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"hides": [any(gate_hides(*example) for example in labelled(batch))]})
+
     usable = stage(examples.select("text", "spans").dropna().distinct())
+    gated = usable.rows.mapInArrow(try_gate, "hides boolean").where("hides").count() == 0
     shards = max(round(usable.count / shard_examples), 1)
 
     def train(shard: pa.Table) -> pa.Table:
-        rows, own = shard.sort_by("draw").to_pylist(), SpanModel.blank()
-        own.learn([(row["text"], [(s["kind"], s["start"], s["end"]) for s in row["spans"]]) for row in rows], epochs)
+        own = SpanModel.blank(gated)
+        own.learn(labelled(shard.sort_by("draw")), epochs)
         cells = np.flatnonzero(own.weights)
         return pa.table({"cell": cells, "weight": own.weights.ravel()[cells]})
 
@@ -90,7 +101,7 @@ def fit_span_model(examples: DataFrame, *, shard_examples: int = 600, epochs: in
     trained = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(train, "cell bigint, weight float")
     mean = aggregate(trained, ["cell"], weight=f"sum(weight) / {shards}").toArrow()
     usable.discard()
-    model = SpanModel.blank()
+    model = SpanModel.blank(gated)
     model.weights.ravel()[mean["cell"].to_numpy()] = mean["weight"].to_numpy()
     return model
 

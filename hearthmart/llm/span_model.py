@@ -2,9 +2,9 @@
 
 See Sarawagi and Cohen: Semi-Markov conditional random fields for information extraction, 2004. A segment is scored
 by hashed features of its whole span and of its surroundings, and by the type of the segment before it. Entities
-have a bounded number of tokens, stay within a line, and hold or closely follow a trigger: a digit, an at sign, the
-prefix of an access key, or a cue for a name or a password. Text far from any trigger thus has only one segmentation,
-and is never tokenised.
+have a bounded number of tokens and stay within a line. A gated model also wants them to hold or closely follow a
+trigger: a digit, an at sign, the prefix of an access key, or a cue for a name or a password. Text far from any trigger
+then has only one segmentation, and is never tokenised. Without the gate, all segments of all lines are scored.
 """
 
 import re
@@ -26,6 +26,7 @@ Span = tuple[str, int, int]
 _LABELS = len(KINDS) + 1
 _FEATURE_BITS = 17
 _TOKEN = re.compile(r"[^\W_]+|\S")
+_LINE = re.compile(r"\S.*")
 # How cloud access key ids begin. They need not hold a digit.
 _KEY_PREFIX = "AKIA"
 _TRIGGERS = (*"0123456789@", "[at]", "(at)", _KEY_PREFIX)
@@ -43,7 +44,7 @@ _TOKENS_AT_ONCE = 512
 
 
 class Passage:
-    """The tokens around some triggers. Segment ``[t, d]`` is the ``d + 1`` tokens up to and including token ``t``."""
+    """Consecutive tokens of a line. Segment ``[t, d]`` is the ``d + 1`` tokens up to and including token ``t``."""
 
     def __init__(self, text: str, start: int, end: int, triggers: Sequence[int], cues: Sequence[int]):
         found = list(_TOKEN.finditer(text, start, end))
@@ -93,8 +94,13 @@ class Passage:
         return mask, np.column_stack([_feature_rows(number, parts) for number, parts in enumerate(features)])
 
 
-def passages(text: str) -> Iterator[Passage]:
+def passages(text: str, gated: bool = True) -> Iterator[Passage]:
     """The stretches of ``text`` that can hold an entity, with enough tokens around them for all its features."""
+    if not gated:
+        for line in _LINE.finditer(text):
+            every_token = [token.start() for token in _TOKEN.finditer(text, *line.span())]
+            yield Passage(text, *line.span(), every_token, [])
+        return
     triggers = [match.start() for match in _TRIGGER.finditer(text)] if any(map(text.__contains__, _TRIGGERS)) else []
     cues = sorted(match.end() for cue in _CUES if cue in text for match in re.finditer(re.escape(cue), text))
     stretches: list[list[int]] = []
@@ -113,27 +119,37 @@ def passages(text: str) -> Iterator[Passage]:
         yield Passage(text, start, end, *inside)
 
 
+def gate_hides(text: str, spans: Sequence[Span]) -> bool:
+    """Whether any of ``spans`` can be learnt and found only without the gate."""
+
+    def learnable(gated: bool) -> int:
+        return sum(_lesson(passage, spans)[2][:, 1:].sum() for passage in passages(text, gated))
+
+    return bool(spans and learnable(True) < learnable(False))
+
+
 @dataclass(frozen=True)
 class SpanModel:
     """A weight for each label after each label, then one for each label with each hashed feature."""
 
     weights: np.ndarray
+    gated: bool = True
 
     @classmethod
-    def blank(cls) -> "SpanModel":
+    def blank(cls, gated: bool = True) -> "SpanModel":
         """A model that finds nothing."""
-        return cls(np.zeros((_LABELS + (1 << _FEATURE_BITS), _LABELS), np.float32))
+        return cls(np.zeros((_LABELS + (1 << _FEATURE_BITS), _LABELS), np.float32), gated)
 
     def find(self, text: str) -> list[Span]:
         """The entities of the best segmentation. Ties go to no entity, then to the first kind and the shortest."""
-        return [span for passage in passages(text) for span in self._decode(passage)]
+        return [span for passage in passages(text, self.gated) for span in self._decode(passage)]
 
     def learn(self, examples: Iterable[tuple[str, Sequence[Span]]], epochs: int, rate: float = 0.3) -> None:
         """Raise the likelihood of the examples' spans by stochastic gradient ascent.
 
         Spans that are no candidate segments count as unlabelled.
         """
-        lessons = [_lesson(passage, spans) for text, spans in examples for passage in passages(text)]
+        lessons = [_lesson(passage, spans) for text, spans in examples for passage in passages(text, self.gated)]
         for epoch in range(epochs):
             for mask, features, segments, transitions in lessons:
                 expected_segments, expected_transitions = self._marginals(self._scores(mask, features))
