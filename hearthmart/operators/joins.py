@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from hearthmart.functions.dates import month_number
 from hearthmart.operators.aggregates import aggregate
 from hearthmart.operators.skew import SaltedRows, skew_join
+from hearthmart.runtime.concurrency import run_together
+from hearthmart.runtime.limits import task_count
 from hearthmart.runtime.workspace import Staged, stage
 
 
@@ -18,13 +20,17 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
     """The full outer join of tables whose keys are unique and not null, and whose other columns differ in name.
 
     A chain of outer joins sorts every input and shuffles again after each link. Stacking the tables and folding
     each key's rows takes one shuffle, and none if the tables come straight from aggregations by the same keys.
+
+    Spark sizes the fold's tasks by compressed shuffle bytes, although in memory every row is as wide as the result.
+    With ``spread_by``, which names some or all of the keys, the tables are staged and counted instead, and dealt by
+    these columns over as many tasks as the task limit asks for. That computes all their columns, used or not.
     """
-    stacked = union_all(tables)
+    stacked = _spread_stack(tables, spread_by) if spread_by else union_all(tables)
     return aggregate(stacked, keys, **{name: f"max(`{name}`)" for name in stacked.columns if name not in keys})
 
 
@@ -58,3 +64,9 @@ def as_of_join(
     conditions += [f"{since} <= {at}", f"(_until IS NULL OR {at} < _until)"]
     joined = rows.join(offers.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), "left")
     return joined.drop("_month", "_salt", "_until", *renamed.values())
+
+
+def _spread_stack(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    staged = run_together(tables[0].sparkSession, *(partial(stage, table) for table in tables))
+    stacked = union_all([table.rows for table in staged])
+    return stacked.repartition(task_count(stacked, sum(table.count for table in staged)), *keys)

@@ -78,9 +78,15 @@ def checked_yearly_tables(sources: Sources, run: Run) -> dict[str, DataFrame]:
     return dict(zip(builders, run_together(run.spark, *builders.values())))
 
 
-def yearly_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def yearly_facts(tables: Mapping[str, DataFrame], spread_by: Sequence[str] = ()) -> DataFrame:
     """One row per ZIP and year that any of the yearly tables covers; the columns of the others are null."""
-    return side_by_side([suffix_columns(tables[name], ZIP_YEAR, tag) for name, tag in SUFFIXES.items()], ZIP_YEAR)
+    tagged = [suffix_columns(tables[name], ZIP_YEAR, tag) for name, tag in SUFFIXES.items()]
+    return side_by_side(tagged, ZIP_YEAR, spread_by)
+
+
+def facts_to_save(tables: Mapping[str, DataFrame], run: Run) -> DataFrame:
+    """``yearly_facts`` in tasks of bounded size. A run that has already saved them gets those."""
+    return run.read(FACT_TABLE) if run.has(FACT_TABLE) else yearly_facts(tables, spread_by=ZIP_YEAR)
 
 
 def positive_prices(facts: DataFrame) -> DataFrame:
@@ -111,7 +117,7 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def house_price_table(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Build the yearly fact table and save it as a snapshot; malformed rows are quarantined."""
     run = run or Run(spark)
-    return run.save(FACT_TABLE, yearly_facts(checked_yearly_tables(read_sources(spark, data_dir), run)))
+    return run.save(FACT_TABLE, facts_to_save(checked_yearly_tables(read_sources(spark, data_dir), run), run))
 
 
 @passing_stages()

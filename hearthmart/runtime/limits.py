@@ -1,10 +1,15 @@
 """How much one broadcast and one task may hold. Operators compare counted rows and bytes with these limits."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 BROADCAST_LIMIT_SETTING = "spark.hearthmart.broadcastBytes"
 TASK_LIMIT_SETTING = "spark.hearthmart.taskRows"
 
+# A task with less than this share of the task limit is not worth starting.
+_LEAST_SHARE = 0.05
+
 
 def broadcast_limit(rows: DataFrame) -> int:
     """The most bytes, as rows in memory, that the session of ``rows`` allows a broadcast to have."""
@@ -16,6 +21,12 @@ def task_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TASK_LIMIT_SETTING, "500000"))
 
 
+def task_count(rows: DataFrame, count: int) -> int:
+    """The number of tasks among which ``count`` rows stay within the task limit, or more if cores would be idle."""
+    needed = count / task_limit(rows)
+    return max(1, ceil(needed), min(int(needed / _LEAST_SHARE), rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session of ``rows`` gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
