@@ -13,7 +13,7 @@ from hearthmart.operators.columns import double_columns
 from hearthmart.operators.joins import union_all
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.appraisals import APPRAISAL_TABLE
-from hearthmart.plans.facts import ALL_SOURCES, FACT_TABLE, Sources, checked_yearly_tables, read_sources, yearly_facts
+from hearthmart.plans.facts import ALL_SOURCES, FACT_TABLE, Sources, checked_yearly_tables, facts_to_save, read_sources
 from hearthmart.plans.postal import DIMENSION_TABLE, checked_dimension
 from hearthmart.runtime.concurrency import run_together
 from hearthmart.runtime.workspace import passing_stages
@@ -129,7 +129,7 @@ def build_tables(sources: Sources, run: Run) -> dict[str, DataFrame]:
         lambda: checked_yearly_tables(sources, run),
         lambda: checked_dimension(sources["postal_codes"], sources["home_values"], run),
     )
-    return {APPRAISAL_TABLE: yearly["appraisals"], FACT_TABLE: yearly_facts(yearly), DIMENSION_TABLE: dimension}
+    return {APPRAISAL_TABLE: yearly["appraisals"], FACT_TABLE: facts_to_save(yearly, run), DIMENSION_TABLE: dimension}
 
 
 def full_job(spark: SparkSession, data_dir: str, job: Job | None = None) -> DataFrame:

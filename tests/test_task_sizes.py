@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hearthmart.jobs.build import Job, full_job
 from hearthmart.operators.joins import side_by_side
 from hearthmart.plans import ZIP_YEAR
-from hearthmart.plans.facts import house_price_table
+from hearthmart.plans.facts import FACT_TABLE, house_price_table
 from hearthmart.runtime.limits import TASK_LIMIT_SETTING
 from hearthmart.runtime.settings import session_settings
+from hearthmart.sinks.run import Run
 from tests.comparison import assert_same_table
 from tests.tables import frame, write_tables
 
@@ -43,3 +45,9 @@ def test_tables_spread_by_part_of_their_key_are_still_joined_in_full(spark):
     a = frame(spark, "zip int, year int, a double", [(1, 2020, 1.0), (1, 2021, 2.0), (2, 2020, None)])
     b = frame(spark, "zip int, year int, b double", [(1, 2021, -2.0), (3, 2020, 3.0)])
     assert_same_table(side_by_side([a, b], ZIP_YEAR, spread_by=["zip"]), a.join(b, ["zip", "year"], "full"))
+
+
+def test_a_job_folds_its_facts_in_small_tasks(spark, index_dir):
+    run = Run(spark)
+    full_job(spark, index_dir, Job(run, publish=False, load=False))
+    assert_written_by_small_tasks(run.read(FACT_TABLE))
