@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from hearthmart.jobs.build import Job, full_job
 from hearthmart.operators.joins import side_by_side
 from hearthmart.plans import ZIP_YEAR
-from hearthmart.plans.facts import FACT_TABLE, house_price_table
+from hearthmart.plans.appraisals import APPRAISAL_TABLE, appraisal_zip_year
+from hearthmart.plans.facts import FACT_TABLE, facts_to_save, house_price_table, read_sources, yearly_tables
 from hearthmart.runtime.limits import TASK_LIMIT_SETTING
 from hearthmart.runtime.settings import session_settings
 from hearthmart.sinks.run import Run
 from tests.comparison import assert_same_table
-from tests.tables import frame, write_tables
+from tests.tables import failing, frame, write_tables
 
 TASK_ROWS = 50
 ZIPS = 200
@@ -51,3 +52,12 @@ def test_a_job_folds_its_facts_in_small_tasks(spark, index_dir):
     run = Run(spark)
     full_job(spark, index_dir, Job(run, publish=False, load=False))
     assert_written_by_small_tasks(run.read(FACT_TABLE))
+
+
+def test_a_resumed_job_folds_missing_facts_in_small_tasks_and_saved_ones_not_again(spark, index_dir):
+    run = Run(spark)
+    run.save(APPRAISAL_TABLE, appraisal_zip_year(spark, index_dir, run))
+    full_job(spark, index_dir, Job(Run(spark, run.output_dir, run.label), publish=False, load=False))
+
+    broken = {name: failing(rows) for name, rows in yearly_tables(read_sources(spark, index_dir)).items()}
+    assert_written_by_small_tasks(facts_to_save(broken, Run(spark, run.output_dir, run.label)))
