@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hearthmart.jobs.build import Job, full_job
+from hearthmart.jobs.build import Job, LoadChoices, full_job
 from hearthmart.operators.joins import side_by_side
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.appraisals import APPRAISAL_TABLE, appraisal_zip_year
@@ -11,7 +11,8 @@ from hearthmart.plans.facts import FACT_TABLE, facts_to_save, house_price_table,
 from hearthmart.runtime.limits import TASK_LIMIT_SETTING
 from hearthmart.runtime.settings import session_settings
 from hearthmart.sinks.run import Run
-from tests.comparison import assert_same_table
+from hearthmart.sinks.snapshots import Storage
+from tests.comparison import assert_same_table, rows_of
 from tests.tables import failing, frame, write_tables
 
 TASK_ROWS = 50
@@ -61,3 +62,12 @@ def test_a_resumed_job_folds_missing_facts_in_small_tasks_and_saved_ones_not_aga
 
     broken = {name: failing(rows) for name, rows in yearly_tables(read_sources(spark, index_dir)).items()}
     assert_written_by_small_tasks(facts_to_save(broken, Run(spark, run.output_dir, run.label)))
+
+
+def test_a_job_with_load_choices_finds_repeats_across_small_tasks(spark, index_dir):
+    choices = LoadChoices("newest", ZIP_YEAR, replace=True, storage=Storage(("year",)))
+    job = Job(Run(spark), publish=False, load=[FACT_TABLE], choices=choices)
+    full_job(spark, index_dir, job)
+
+    assert_written_by_small_tasks(job.run.read(FACT_TABLE))
+    assert rows_of(job.warehouse.read(FACT_TABLE), *ZIP_YEAR) == [(code, YEARS[0]) for code in range(ZIPS)]
