@@ -36,7 +36,7 @@ def coverage_check(candidate: DataFrame, last_release: DataFrame, max_lost_share
                    count_if(old_{source}) AS released_pairs)"""
         for source in _SOURCE_SUFFIXES
     )
-    pairs = side_by_side([coverage(candidate, "new"), coverage(last_release, "old")], ZIP_YEAR)
+    pairs = side_by_side([coverage(candidate, "new"), coverage(last_release, "old")], ZIP_YEAR, spread_by=ZIP_YEAR)
     sources = aggregate(pairs, [], sources=f"array({counts})").selectExpr("inline(sources)")
     return sources.withColumn("is_acceptable", F.expr("lost_pairs / greatest(released_pairs, 1)") <= max_lost_share)
 
@@ -52,10 +52,12 @@ def gated_release(
     before it is acted on, so a resumed run comes to the same decision.
     """
     if not run.has(CANDIDATE_TABLE):
-        run.save(CANDIDATE_TABLE, yearly_facts(checked_yearly_tables(open_sources(), run)))
+        run.save(CANDIDATE_TABLE, yearly_facts(checked_yearly_tables(open_sources(), run), spread_by=ZIP_YEAR))
     candidate = run.read(CANDIDATE_TABLE)
-    last_release = warehouse.read(FACT_TABLE) if warehouse.has(FACT_TABLE) else candidate.limit(0)
-    check = run.save(CHECK_TABLE, coverage_check(candidate, last_release, max_lost_share))
+    if not run.has(CHECK_TABLE):
+        last_release = warehouse.read(FACT_TABLE) if warehouse.has(FACT_TABLE) else candidate.limit(0)
+        run.save(CHECK_TABLE, coverage_check(candidate, last_release, max_lost_share))
+    check = run.read(CHECK_TABLE)
     if released := check.where("NOT is_acceptable").isEmpty():
         warehouse.replace(FACT_TABLE, run.save(FACT_TABLE, candidate), run.label)
     outcome = {"released": F.lit(released), "warehouse_rows": F.lit(warehouse.read(FACT_TABLE).count()).cast("bigint")}

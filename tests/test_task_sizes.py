@@ -1,9 +1,13 @@
 """What one task holds follows the task limit, not the size of the input."""
 
+import re
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from hearthmart.jobs.build import Job, LoadChoices, full_job
+from hearthmart.jobs.release import CANDIDATE_TABLE, coverage_check, gated_release
 from hearthmart.operators.joins import side_by_side
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.appraisals import APPRAISAL_TABLE, appraisal_zip_year
@@ -12,6 +16,7 @@ from hearthmart.runtime.limits import TASK_LIMIT_SETTING
 from hearthmart.runtime.settings import session_settings
 from hearthmart.sinks.run import Run
 from hearthmart.sinks.snapshots import Storage
+from hearthmart.sinks.warehouse import FolderWarehouse
 from tests.comparison import assert_same_table, rows_of
 from tests.tables import failing, frame, write_tables
 
@@ -71,3 +76,18 @@ def test_a_job_with_load_choices_finds_repeats_across_small_tasks(spark, index_d
 
     assert_written_by_small_tasks(job.run.read(FACT_TABLE))
     assert rows_of(job.warehouse.read(FACT_TABLE), *ZIP_YEAR) == [(code, YEARS[0]) for code in range(ZIPS)]
+
+
+def fixed_task_counts(rows, capsys):
+    """The partitions of each shuffle that Spark may not coalesce."""
+    rows.explain("formatted")
+    return [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)]
+
+
+def test_a_release_is_built_and_checked_in_small_tasks(spark, index_dir, tmp_path, capsys):
+    run = Run(spark)
+    gated_release(partial(read_sources, spark, index_dir), run, FolderWarehouse(spark, str(tmp_path / "warehouse")))
+
+    assert_written_by_small_tasks(run.read(CANDIDATE_TABLE))
+    check = coverage_check(run.read(CANDIDATE_TABLE), run.read(FACT_TABLE), 0.01)
+    assert fixed_task_counts(check, capsys) == [2 * ZIPS * len(YEARS) // TASK_ROWS]
