@@ -17,6 +17,7 @@ from hearthmart.plans.home_values import (
     zip_metros,
 )
 from hearthmart.plans.postal import zip_states
+from hearthmart.runtime.limits import task_count
 from hearthmart.sources.tables import read_tables
 
 _IN_ORDER = "OVER (PARTITION BY zip ORDER BY date)"
@@ -108,7 +109,9 @@ def metro_links(wide: DataFrame) -> DataFrame:
     """Each metro's month-on-month ``link``, over the ``matched_zips`` that have an index in both months."""
     dates = month_ends(date_columns(wide))
     zips = index_levels(wide, dates).join(zip_metros(value_series(wide)).hint("merge"), "zip")
-    cells = zips.selectExpr("metro", "levels", "posexplode(levels) AS (place, level)").selectExpr(
+    # Tasks are sized by cells, not by ZIPs. Ranges keep a small metro's ZIPs together and still split a huge one.
+    spread = zips.repartitionByRange(task_count(wide, wide.count() * len(dates)), "metro", "zip")
+    cells = spread.selectExpr("metro", "levels", "posexplode(levels) AS (place, level)").selectExpr(
         "metro", "place", "level", "if(level IS NOT NULL, get(levels, place - 1), NULL) AS before"
     )
     months = aggregate(

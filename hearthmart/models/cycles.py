@@ -36,7 +36,7 @@ def metro_activity(sales: DataFrame, listings: DataFrame, metros: DataFrame) ->
     year_before = "OVER (PARTITION BY zip ORDER BY month_no RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)"
     growth = [f"{name} - max({name}) {year_before} AS {name}" for name in ("sales", "inventory")]
     changes = (
-        side_by_side(counts, keys)
+        side_by_side(counts, keys, spread_by=["zip"])
         .withColumn("month_no", month_number("month"))
         .selectExpr("zip", "last_day(month) AS date", *growth)
     )

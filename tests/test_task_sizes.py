@@ -6,8 +6,10 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from hearthmart.analytics.home_values import metro_links
 from hearthmart.jobs.build import Job, LoadChoices, full_job
 from hearthmart.jobs.release import CANDIDATE_TABLE, coverage_check, gated_release
+from hearthmart.models.cycles import metro_activity
 from hearthmart.operators.joins import side_by_side
 from hearthmart.plans import ZIP_YEAR
 from hearthmart.plans.appraisals import APPRAISAL_TABLE, appraisal_zip_year
@@ -18,7 +20,7 @@ from hearthmart.sinks.run import Run
 from hearthmart.sinks.snapshots import Storage
 from hearthmart.sinks.warehouse import FolderWarehouse
 from tests.comparison import assert_same_table, rows_of
-from tests.tables import failing, frame, write_tables
+from tests.tables import failing, frame, source_table, write_tables
 
 TASK_ROWS = 50
 ZIPS = 200
@@ -91,3 +93,21 @@ def test_a_release_is_built_and_checked_in_small_tasks(spark, index_dir, tmp_pat
     assert_written_by_small_tasks(run.read(CANDIDATE_TABLE))
     check = coverage_check(run.read(CANDIDATE_TABLE), run.read(FACT_TABLE), 0.01)
     assert fixed_task_counts(check, capsys) == [2 * ZIPS * len(YEARS) // TASK_ROWS]
+
+
+def test_monthly_activity_gets_tasks_in_proportion_to_its_rows(spark, capsys):
+    zips = spark.range(ZIPS).selectExpr("id AS zip", "'Alpha' AS metro")
+    months = zips.selectExpr("zip", "stack(2, DATE '2020-01-01', 0D, DATE '2021-01-01', e() - 1) AS (month, n)")
+    sales = months.selectExpr("zip", "month", "'All Homes' AS property_type", "n AS homes_sold")
+    activity = metro_activity(sales, months.withColumnRenamed("n", "active_listing_count"), zips)
+
+    assert fixed_task_counts(activity, capsys) == [4 * ZIPS // TASK_ROWS]
+    assert rows_of(activity, "sales_growth", "inventory_growth") == [(None, None), pytest.approx((1, 1))]
+
+
+def test_one_huge_metro_is_linked_in_tasks_sized_by_its_cells(spark, capsys):
+    rows = [{"regionname": code, "metro": "Alpha", "d_2020_01_31": 2.0, "d_2020_02_29": 3.0} for code in range(ZIPS)]
+    links = metro_links(source_table(spark, "home_values", rows))
+
+    assert fixed_task_counts(links, capsys) == [2 * ZIPS // TASK_ROWS]
+    assert rows_of(links, "matched_zips", "link") == [(0, 1), (ZIPS, 1.5)]
